@@ -1,0 +1,120 @@
+"""Atomic upserts on plain Parquet, for clusters without a table format that has ``MERGE``."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickertone.sources.folders import child_names, exists
+from tickertone.sources.tables import no_rows
+
+# A write's folder is named after its version, its kind and the writer's position in its inputs.
+_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>changes|snapshot)(?P<position>(-\d+)*)")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key, kept by one writer at a time.
+
+    An upsert writes just its own rows, as a new numbered folder that counts once Spark has marked
+    it complete. So it costs as much as it changes, and a stop halfway leaves the table as it was.
+    After ``snapshot_after`` upserts the current rows are written out whole, which keeps reads
+    short; folders before the newest complete snapshot are no longer read and may be expired.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    snapshot_after: int = 32
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally just those found in ``matching``, a frame of key columns."""
+        return self._current(matching).select(*self._columns)
+
+    def upsert(
+        self, rows: DataFrame, remove_if: Column | None = None, position: Sequence[int] = ()
+    ) -> None:
+        """Insert or replace rows, at most one per key. Repeating an upsert is harmless.
+
+        The keys of rows that meet ``remove_if`` leave the table. ``position`` is committed with
+        the rows, for a writer that must know afterwards how much of its input it has applied.
+        """
+        if len(self._live_writes()) >= self.snapshot_after:
+            self._write(self.read(), "snapshot", F.lit(False), self.position())
+        self._write(rows, "changes", F.lit(False) if remove_if is None else remove_if, position)
+
+    def version(self) -> int:
+        """The number of the latest complete write, or 0 if there is none."""
+        return max((int(write["version"]) for write in self._live_writes()), default=0)
+
+    def position(self) -> list[int]:
+        """The position given with the latest complete upsert."""
+        live = self._live_writes()
+        return [int(part) for part in live[0]["position"].split("-")[1:]] if live else []
+
+    def tickers_changed_after(self, version: int) -> DataFrame:
+        """The tickers with a row that may have changed since the table had this version."""
+        newer = [write for write in self._live_writes() if int(write["version"]) > version]
+        return self._scan(newer).select("ticker").distinct()
+
+    def read_last_touched(self) -> DataFrame:
+        """All current rows of the tickers in the latest upsert, whose own rows are ``changed``."""
+        version = self.version()
+        rows = self._current(self.tickers_changed_after(version - 1))
+        return rows.select(*self._columns, (F.col("_version") == version).alias("changed"))
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _current(self, matching: DataFrame | None) -> DataFrame:
+        writes = self._live_writes()
+        rows = self._scan(writes)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(writes) > 1:
+            values = [name for name in rows.columns if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(
+                *(F.max_by(name, "_version").alias(name) for name in values)
+            )
+        return rows.filter(~F.col("_removed"))
+
+    def _write(self, rows: DataFrame, kind: str, removed: Column, position: Sequence[int]) -> None:
+        version = 1 + max((int(write["version"]) for write in self._writes()), default=0)
+        folder = "-".join([f"{version:010d}", kind, *map(str, position)])
+        rows.select(
+            *self._columns,
+            F.lit(version).cast("long").alias("_version"),
+            removed.eqNullSafe(True).alias("_removed"),
+        ).write.parquet(f"{self.path}/{folder}")
+        if not self._is_complete(folder):
+            raise RuntimeError("The output committer must be set to write _SUCCESS markers.")
+
+    def _scan(self, writes: list[re.Match[str]]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _removed boolean"
+        if not writes:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.string}" for w in writes))
+
+    def _is_complete(self, folder: str) -> bool:
+        return exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+
+    def _writes(self) -> list[re.Match[str]]:
+        """Every write that was begun, oldest first."""
+        return list(filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))))
+
+    def _live_writes(self) -> list[re.Match[str]]:
+        """The complete writes from the newest back to the newest snapshot."""
+        live = []
+        for write in reversed(self._writes()):
+            if self._is_complete(write.string):
+                live.append(write)
+                if write["kind"] == "snapshot":
+                    break
+        return live
