@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,27 +25,30 @@ from tickertone.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (
-    activity,
-    authors,
-    coverage,
-    mining,
-    models,
-    network,
-    pages,
-    prices,
-    refresh,
-    sentiment,
-    store,
-    studies,
-)
-
 
 def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules, under its own name."""
+    """Every ready-made query under its name."""
+    return queries_in(
+        activity,
+        authors,
+        coverage,
+        mining,
+        models,
+        network,
+        pages,
+        prices,
+        refresh,
+        sentiment,
+        store,
+        studies,
+    )
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the given modules define."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -21,6 +21,8 @@ def build_session(
             "spark.sql.adaptive.enabled": "true",
             # Split a skewed join even where that costs the next operator a shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # Recording the call site of every column expression doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
