@@ -17,6 +17,7 @@ TICKERS = ["zqvu", "brk.b", "0007", "a/b=c", "é", "flat", "Upper", ""]
 _AUTHORS = ["QuorvelWire"] * 10 + [None, "", " ann", "Émile", "émile"]
 _AUTHORS += [f"user{number}" for number in range(25)]
 _TAGS = ["bullish"] * 5 + ["bearish"] * 4 + ["BULLISH", "Bearish", "neutral", " bullish", "", None]
+_BODIES = [None, "", 'a "quoted",\nline', "$ZQVU, $zqvu and $BRK.B. up 🚀", "US$flat $5 $0007-"]
 _UNREADABLE = [None, "", "Tue, 30 Feb 2016 10:00:00 -0000", "Mon, 07 Mar 2016 10:00:00 +0000"]
 _PAUSES = [SECOND * 0, SECOND, HOUR / 2, HOUR / 2 + SECOND, 4 * HOUR, 8 * HOUR, DAY, -HOUR] * 5
 _PAUSES += [2 * DAY - SECOND, 2 * DAY, 3 * DAY - SECOND, 3 * DAY, -2 * DAY]
@@ -57,7 +58,7 @@ def _messages(rng: random.Random) -> list[dict]:
         for step in sorted(rng.sample(range(-300, 900), 700 if ticker == "zqvu" else 150)):
             time += rng.choice(_PAUSES)
             created = rng.choice(_UNREADABLE) if rng.random() < 0.03 else time
-            body = rng.choice([None, "", 'a "quoted",\nline', "up up 🚀", "down we go"])
+            body = rng.choice(_BODIES)
             rows.append(
                 message(
                     ticker, step * _ID_STEP, rng.choice(_TAGS), created, rng.choice(_AUTHORS), body
@@ -89,7 +90,8 @@ def _replies(rng: random.Random) -> list[dict]:
         step = rng.randrange(-300, 0, 3)
         time = rng.choice([_START + step * HOUR * 9, _START - step * HOUR * 9, None])
         usual = element(step * _ID_STEP, rng.choice(_TAGS), time, body=str(rng.random()))
-        return rng.choice([usual] * 8 + [None, {**usual, "id": None}, {"id": step, "sentiment": {}}])
+        unusual = [None, {**usual, "id": None}, {"id": step, "sentiment": {}}]
+        return rng.choice([usual] * 8 + unusual)
 
     rows = []
     for reply_id in range(-200_000, 200_000, 5_000):
@@ -142,8 +144,8 @@ def _pages(rng: random.Random) -> list[dict]:
             fetched_at=_START + rng.randint(0, 6) * 12 * HOUR,
         )
         html = row["html"]
-        variants = [html, html.replace('"', "'"), html.replace("\n", "\r\n"), f"<!--{html}-->", None]
-        rows.append({**row, "html": rng.choices(variants, [4, 2, 2, 1, 1])[0]})
+        variants = [html, html.replace('"', "'"), html.replace("\n", "\r\n"), f"<!--{html}-->"]
+        rows.append({**row, "html": rng.choices([*variants, None], [4, 2, 2, 1, 1])[0]})
     latest = _START + 9 * DAY
     return [
         *rows,

@@ -39,7 +39,7 @@ def element(
     body: str | None = "text",
 ) -> dict:
     """A message as the feed delivers it."""
-    created_at = time.strftime("%a, %d %b %Y %H:%M:%S -0400") if isinstance(time, datetime) else time
+    created_at = f"{time:%a, %d %b %Y %H:%M:%S} -0400" if isinstance(time, datetime) else time
     return {
         "id": message_id,
         "author": author,
@@ -60,7 +60,7 @@ def message(ticker: str, message_id: int, *fields: object, **named_fields: objec
 
 def reply(reply_id: int, ticker: str, content: list | str | None, **columns: object) -> dict:
     """A landed reply, from its elements or from a raw payload."""
-    payload = json.dumps({"more": True, "messages": content}) if isinstance(content, list) else content
+    payload = json.dumps({"messages": content}) if isinstance(content, list) else content
     row = {"reply_id": reply_id, "run_id": 1, "ticker": ticker, "fetched_at": NOON}
     return {**row, "max_id": None, "payload": payload, **columns}
 

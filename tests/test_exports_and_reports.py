@@ -51,7 +51,8 @@ def test_sentiment_export_is_replaced_by_a_rerun(spark, paths, tmp_path):
     assert_rows(exported, [("007", MONDAY, math.log(2)), ("007", MONDAY + 2 * DAY, -math.log(2))])
     assert [folder.name for folder in tmp_path.glob("sentiment/ticker=*")] == ["ticker=007"]
     assert lines_in(tmp_path / "sentiment/ticker=007")[0] == "trading_day,sentiment"
-    assert exports.export_sentiment(spark, messages, text_list(tmp_path, ""), str(tmp_path)).isEmpty()
+    blank = text_list(tmp_path, "")
+    assert exports.export_sentiment(spark, messages, blank, str(tmp_path)).isEmpty()
 
 
 def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
@@ -92,7 +93,8 @@ def test_user_sizes_are_written_as_report_lines(spark, paths, tmp_path, caplog):
 
 
 def test_unreadable_messages_are_quarantined_with_their_raw_time(spark, paths, tmp_path):
-    assert exports.export_parsed_messages(spark, paths("ticker_messages"), str(tmp_path)).count() == 28
+    both_sets = exports.export_parsed_messages(spark, paths("ticker_messages"), str(tmp_path))
+    assert both_sets.count() == 28
     quarantined = spark.read.parquet(str(tmp_path / "parsed_messages/status=quarantined"))
     assert_rows(quarantined.select("ticker", "id", "created_at"), [("007", 3, "just now")])
 

@@ -97,6 +97,11 @@ def test_words_leave_out_names_and_numbers(spark):
     assert_maps(spark, text.words, cases)
 
 
+def test_cashtags_keep_inner_dots_and_dashes(spark):
+    cases = {"$BRK.B. or $a-p, $A-P! US$5": ["brk.b", "a-p"], "none": [], None: None}
+    assert_maps(spark, text.cashtags, cases)
+
+
 def test_stream_id_comes_from_the_first_element_that_has_one(spark):
     cases = {
         '<div class="a" data-id="12"><p data-id="13">': "12",

@@ -78,12 +78,15 @@ def test_catching_up_reports_early_stops_and_can_be_repeated(spark, feed, histor
     assert_rows(mining.early_stops_table(spark, store).read(), [(1, "a", 2, 1), (2, "a", 0, 9)])
 
 
-def test_a_scrape_skips_tickers_without_a_stream(spark, feed, history, pages, store, tmp_path, caplog):
+def test_a_scrape_skips_tickers_without_a_stream(
+    spark, feed, history, pages, store, tmp_path, caplog
+):
     ticker_list = tmp_path / "tickers.txt"
     ticker_list.write_bytes(b"A\r\n\r\n b\r\na\r\nnone")
+    skipped = [("b", None, 0, 0, None), ("none", None, 0, 0, None)]
     for before, added in [(1, 3), (4, 0)]:
         summary = mining.scrape_round(spark, str(ticker_list), pages, feed, store, history)
-        expected = [("a", "7", before, added, 8), ("b", None, 0, 0, None), ("none", None, 0, 0, None)]
+        expected = [("a", "7", before, added, 8), *skipped]
         assert_rows(summary, expected)
     assert "without a stream (2): b, none" in caplog.text
     assert_rows(mining.resume_points_table(spark, store).read(), expected)

@@ -73,6 +73,20 @@ def test_wording_model_scores_unseen_rows_from_their_whole_body_alone(spark):
     assert p_bullish[6] == p_bullish[7] > 0.9
 
 
+def test_untagged_messages_add_to_the_side_that_their_wording_suggests(spark):
+    stored = [
+        message("a", 1, "bullish", body="to the moon"),
+        message("a", 2, "bearish", body="going under fast"),
+        message("a", 3, "neutral", body="to the moon"),
+        message("a", 4, None, body="To the MOON"),
+        message("a", 5, None, "unreadable", body="to the moon"),
+        message("b", 6, None, body=None),
+    ]
+    a, b = sorted(wording.imputed_sentiment(message_frame(spark, stored)).collect())
+    assert a[2:] == pytest.approx((2, 1, 2, 1, math.log(3 / 2)), abs=1e-4)
+    assert b[2:] == pytest.approx((0, 1, 0.5, 0.5, 0))
+
+
 def test_segments_are_a_settled_and_repeatable_split(spark, sample_data):
     profiles = segments.hour_profiles(Tables(spark, sample_data).messages, messages_above=100)
     points = np.array([row["profile"] for row in sorted(profiles.collect())])

@@ -1,6 +1,8 @@
 """The blocked operators agree with plain windows, however the rows are cut into blocks."""
 
 import random
+from itertools import groupby, zip_longest
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import Window
@@ -39,6 +41,17 @@ def test_next_values(rows, order):
     assert_rows(order.with_next(rows, "value"), rows.select("*", F.lead("value").over(by_id())))
 
 
+def test_runs(rows, order):
+    valued = rows.withColumn("value", F.col("value").isNull())
+    in_order = sorted(valued.collect())
+    runs = [list(run) for _, run in groupby(in_order, itemgetter("ticker", "value"))]
+    expected = [
+        (*run[0], len(run), after[0][1:] if after and after[0][0] == run[0][0] else None)
+        for run, after in zip_longest(runs, runs[1:])
+    ]
+    assert_rows(order.runs(valued, "value"), expected)
+
+
 def test_running_totals_and_carried_values(rows, order):
     earlier = by_id().rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
@@ -59,4 +72,5 @@ def test_ranks_run_on_across_slices(spark, rows, keys):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(ranked.inputFiles()) > 1
-    assert_rows(ranked, rows.select("*", F.row_number().over(Window.partitionBy(*keys).orderBy(sort))))
+    in_one_task = Window.partitionBy(*keys).orderBy(sort)
+    assert_rows(ranked, rows.select("*", F.row_number().over(in_one_task)))

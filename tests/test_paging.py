@@ -62,7 +62,9 @@ def test_stop_rule_on_a_long_chain_in_which_each_reply_decides_the_next(spark):
 def page_one_by_one(is_tagged, stored_times, calls, page_size):
     ids = sorted(stored_times)
     resume_points = ids[:1] + [
-        newer for older, newer in pairwise(ids) if stored_times[newer] - stored_times[older] >= 3 * DAY
+        newer
+        for older, newer in pairwise(ids)
+        if stored_times[newer] - stored_times[older] >= 3 * DAY
     ]
     cursor = None
     for call_no in range(1, calls + 1):

@@ -60,7 +60,8 @@ def test_a_night_runs_from_the_close_to_the_next_open(spark):
 def test_a_trade_needs_a_bar_within_five_days(spark):
     downloads = [bar("a", MONDAY, 10.0, 12.0), bar("a", MONDAY + 2 * DAY, 10.0, 9.0)]
     prices = bars.current_bars(frame(spark, downloads, schemas.PRICE_DOWNLOADS))
+    before_monday = [(MONDAY - wait * DAY, 0.2) for wait in range(1, 6)]
     assert_rows(
         bars.trades(prices, horizon=1).select("trading_day", "growth"),
-        [(MONDAY - wait * DAY, 0.2) for wait in range(1, 6)] + [(MONDAY, -0.1), (MONDAY + DAY, -0.1)],
+        [*before_monday, (MONDAY, -0.1), (MONDAY + DAY, -0.1)],
     )

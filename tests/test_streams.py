@@ -121,10 +121,9 @@ def test_a_backfilled_day_revises_the_rolling_values_after_it(spark, messages, o
     messages.land(rows[4])
     with dying_after(KeyedTable, "upsert"):
         sentiment.rolling_sentiment(spark, messages.path, output)
-    rebuilt = daily_counts(message_frame(spark, rows)).withColumns(smoothed_indexes(by_trading_day()))
-    assert_rows(
-        sentiment.rolling_sentiment(spark, messages.path, output), rebuilt.drop("bullish", "bearish")
-    )
+    counts = daily_counts(message_frame(spark, rows))
+    rebuilt = counts.withColumns(smoothed_indexes(by_trading_day())).drop("bullish", "bearish")
+    assert_rows(sentiment.rolling_sentiment(spark, messages.path, output), rebuilt)
 
 
 def test_backfills_close_holes(spark, messages, output):

@@ -50,7 +50,8 @@ def mined(spark, rows):
 
 
 def test_the_store_takes_each_message_once(spark, tmp_path):
-    history = write_parquet(tmp_path / "old", [message("a", 1, body="old")], schemas.TICKER_MESSAGES)
+    earlier = [message("a", 1, body="old")]
+    history = write_parquet(tmp_path / "history", earlier, schemas.TICKER_MESSAGES)
     store = MessageStore(spark, str(tmp_path / "store"), history)
     offered = mined(spark, [message("a", 1), message("a", 2), message("b", 1)])
     assert store.insert_absent(offered).count() == 2

@@ -91,9 +91,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         if parameter.default is inspect.Parameter.empty:
             settings["required"] = True
         elif parameter.default is not None:
-            settings |= {"default": parameter.default, "help": "default: %(default)s"}
+            settings.update(default=parameter.default, help="default: %(default)s")
         if job is run_query and parameter.name == "name":
-            settings |= {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"}
+            settings.update(choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
         command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
     command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

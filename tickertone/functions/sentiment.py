@@ -37,7 +37,7 @@ def sentiment_index(bullish: str = BULLISH, bearish: str = BEARISH) -> Column:
 
 
 def rolling_counts(days: int, by_day: WindowSpec) -> list[Column]:
-    """Bullish and bearish counts summed over the last ``days`` rows; null until there are enough."""
+    """Both counts summed over the last ``days`` rows; null until there are that many."""
     is_full = F.row_number().over(by_day) >= days
     frame = by_day.rowsBetween(1 - days, 0)
     return [F.when(is_full, F.sum(stance).over(frame)) for stance in STANCES]

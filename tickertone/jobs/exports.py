@@ -23,7 +23,9 @@ def _only_listed(daily: DataFrame, ticker_list: str) -> DataFrame:
     return daily.join(tickers, "ticker", "left_semi")
 
 
-def export_sentiment(spark: SparkSession, messages: str, ticker_list: str, output: str) -> DataFrame:
+def export_sentiment(
+    spark: SparkSession, messages: str, ticker_list: str, output: str
+) -> DataFrame:
     """Write each listed ticker's daily sentiment as CSV under ``sentiment``, and read it back."""
     counts = _only_listed(sentiment.daily_counts(read_messages(spark, messages)), ticker_list)
     series = sentiment.with_index(counts).select("ticker", "trading_day", "sentiment")

@@ -16,10 +16,9 @@ from tickertone.functions.sentiment import stance_counts, stance_sums
 from tickertone.jobs.mining import store_replies
 from tickertone.operators import bars, panel
 from tickertone.operators.messages import opinions
-from tickertone.operators.rows import as_lookup
 from tickertone.operators.sentiment import with_index
 from tickertone.sources import schemas
-from tickertone.sources.append_table import AppendTable, within_span_of
+from tickertone.sources.append_table import AppendTable
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
 from tickertone.sources.tables import read_downloads, read_replies
@@ -61,11 +60,7 @@ class DerivedTables:
     def load_bars(self, downloads: DataFrame) -> None:
         """Archive downloads and settle the bars that they touch from all versions seen so far."""
         archive = AppendTable(self.spark, f"{self.folder}/downloads", schemas.PRICE_DOWNLOADS)
-        versions = arrived = archive.append(bars.cleaned(downloads))
-        if archive.last_load() > 1:
-            touched = as_lookup(arrived.select(*bars.KEY).distinct())
-            nearby = within_span_of(archive.read(), arrived, "bar_date")
-            versions = nearby.join(touched, bars.KEY, "left_semi")
+        versions = archive.append_and_regroup(bars.cleaned(downloads), along="bar_date")
         self.bars.upsert(bars.audited_bars(versions))
 
     def refresh_sentiment(self, store: MessageStore) -> None:

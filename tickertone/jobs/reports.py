@@ -63,11 +63,15 @@ def price_history(
     return panel.price_history(kept, sentiment.daily_counts(stored))
 
 
-def merged_history(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """Bars inside each ticker's usable window, merged with all of its daily sentiment."""
+def covered_bars(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The current bars inside each ticker's usable message history."""
     windows = gaps.usable_windows(gaps.timeline(stored), defaults.HISTORY_BREAK)
-    kept = bars.within_windows(bars.current_bars(prices), windows)
-    return panel.merged(kept, sentiment.daily_counts(stored))
+    return bars.within_windows(bars.current_bars(prices), windows)
+
+
+def merged_history(stored: DataFrame, prices: DataFrame) -> DataFrame:
+    """The covered bars merged with all daily sentiment, which is not clipped to their range."""
+    return panel.merged(covered_bars(stored, prices), sentiment.daily_counts(stored))
 
 
 def price_sentiment_merge(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,22 +35,27 @@ def topic_mix(messages: DataFrame, topics: int, vocabulary_size: int = 5000) ->
     vocabulary has no theme and is left out.
     """
     spark = messages.sparkSession
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    content_words = F.array_except(words(F.col("body")), stop_words)
     # Inference is heavy on the processor and light on bytes, so the task count is fixed.
     worded = materialize(
         with_stance(messages)
         .select("ticker", "id", "stance", "body")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ticker", "id")
         .sortWithinPartitions("ticker", "id")
-        .select("ticker", "stance", words(F.col("body")).alias("words"))
+        .select("ticker", "stance", content_words.alias("words"))
     )
-    vocabulary = _vocabulary(worded, vocabulary_size)
+    counter = CountVectorizer(
+        vocabSize=vocabulary_size,
+        minDF=_MIN_MESSAGES_PER_WORD,
+        inputCol="words",
+        outputCol="features",
+    ).fit(worded)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return no_rows(spark, TOPIC_MIX)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    documents = counter.transform(
-        worded.filter(F.exists("words", lambda word: word.isin(vocabulary)))
-    )
+    documents = counter.transform(worded)
     model = LDA(
         k=topics,
         maxIter=_MINI_BATCHES,
@@ -63,39 +68,27 @@ def topic_mix(messages: DataFrame, topics: int, vocabulary_size: int = 5000) ->
         for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())
     ]
 
+    parts = vector_to_array(F.col("topicDistribution")).alias("parts")
+    return _by_ticker(model.transform(documents).select("ticker", "stance", parts), labels)
+
+
+def _by_ticker(split_messages: DataFrame, labels: list[str]) -> DataFrame:
     part = F.col("part")
     is_strongest = F.col("topic") == F.array_position("parts", F.array_max("parts")) - 1
+    share = F.sum(part) / F.sum(F.sum(part)).over(Window.partitionBy("ticker"))
+    weights = (
+        F.sum(F.when(F.col("stance") == stance, part).otherwise(0)).alias(f"{stance}_weight")
+        for stance in STANCES
+    )
     return (
-        model.transform(documents)
-        .select("ticker", "stance", vector_to_array(F.col("topicDistribution")).alias("parts"))
-        .select("*", F.posexplode_outer("parts").alias("topic", "part"))
+        split_messages.select("*", F.posexplode_outer("parts").alias("topic", "part"))
+        .filter(part > 0)
         .groupBy("ticker", "topic")
         .agg(
             F.lit(labels)[F.col("topic")].alias("top_words"),
             F.count_if(is_strongest).alias("messages"),
-            (F.sum(part) / F.sum(F.sum(part)).over(Window.partitionBy("ticker"))).alias(
-                "topic_share"
-            ),
-            *(
-                F.sum(F.when(F.col("stance") == stance, part).otherwise(0)).alias(
-                    f"{stance}_weight"
-                )
-                for stance in STANCES
-            ),
+            share.alias("topic_share"),
+            *weights,
         )
         .withColumn("sentiment", sentiment_index("bullish_weight", "bearish_weight"))
     )
-
-
-def _vocabulary(worded: DataFrame, size: int) -> list[str]:
-    """The words that occur in the most messages, stop words aside."""
-    commonest = (
-        worded.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .filter(F.col("count") >= _MIN_MESSAGES_PER_WORD)
-        .filter(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-    )
-    return [row["word"] for row in commonest.collect()]

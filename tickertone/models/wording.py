@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sentiment import BULLISH
+from tickertone.functions.sentiment import BULLISH, sentiment_index
 from tickertone.functions.text import words
 from tickertone.operators.messages import parsed
 
@@ -53,3 +53,29 @@ def score_unseen(messages: DataFrame, train_before: date) -> DataFrame:
     model = fit(rows.filter(is_labelled & is_early))
     unseen = rows.filter(~F.col("tagged") | (is_labelled & ~is_early))
     return with_score(unseen, model).select("ticker", "id", "stance", "p_bullish")
+
+
+def imputed_sentiment(messages: DataFrame) -> DataFrame:
+    """Daily sentiment in which each untagged message is split by its probability of being bullish.
+
+    The model learns from all opinions, later ones included. That suits a description of the past
+    but not a back-test, which must use ``fit`` on earlier messages only.
+    """
+    rows = parsed(messages)
+    is_labelled = F.col("stance").isNotNull()
+    model = fit(rows.filter(is_labelled))
+    dated = rows.filter(F.col("trading_day").isNotNull())
+    stated = dated.filter(is_labelled).withColumn(
+        "p_bullish", (F.col("stance") == BULLISH).cast("double")
+    )
+    return (
+        stated.unionByName(with_score(dated.filter(~F.col("tagged")), model))
+        .groupBy("ticker", "trading_day")
+        .agg(
+            F.count("stance").alias("tagged"),
+            F.count_if(~is_labelled).alias("imputed"),
+            F.sum("p_bullish").alias("bullish_weight"),
+            F.sum(1 - F.col("p_bullish")).alias("bearish_weight"),
+        )
+        .withColumn("sentiment", sentiment_index("bullish_weight", "bearish_weight"))
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.text import cashtags
 from tickertone.operators.messages import parsed, sentiment_class
 from tickertone.operators.ordering import BlockedOrder
 
@@ -63,3 +64,30 @@ def _common_tag() -> Column:
     """Aggregate: the tag on which all rows agree, having none included; null if they differ."""
     tag = F.coalesce(F.concat(F.lit("tag:"), F.lower(sentiment_class())), F.lit("untagged"))
     return F.when(F.min(tag) == F.max(tag), F.min(tag))
+
+
+def cross_post_coverage(messages: DataFrame, tickers: DataFrame) -> DataFrame:
+    """How many of the messages that name a ticker under other tickers its own collection holds.
+
+    Cross-posts are an independent sample of a ticker's feed, so the share that it lacks shows
+    losses in mining that are too small to leave a hole.
+    """
+    named_elsewhere = (
+        messages.select("ticker", "id", F.explode(cashtags(F.col("body"))).alias("named"))
+        .filter(F.col("named") != F.col("ticker"))
+        .select(F.col("named").alias("ticker"), "id")
+        .join(tickers, "ticker", "left_semi")
+        .distinct()
+    )
+    stored = messages.select("ticker", "id", F.lit(True).alias("is_held"))
+    missing_id = F.when(F.col("is_held").isNull(), F.col("id"))
+    return (
+        named_elsewhere.join(stored, ["ticker", "id"], "left")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("cross_posts"),
+            F.count(missing_id).alias("missing"),
+            (F.count("is_held") / F.count("*")).alias("coverage"),
+            F.max(missing_id).alias("newest_missing_id"),
+        )
+    )

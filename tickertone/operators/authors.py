@@ -46,21 +46,18 @@ def one_vote_sentiment(messages: DataFrame) -> DataFrame:
 
 def stance_changes(messages: DataFrame) -> DataFrame:
     """The messages with which an author switches sides on a ticker, and how long the run lasted."""
-    by_id = BlockedOrder.by_id("ticker", "author")
     stances = signed(opinions(messages)).select("ticker", "author", "id", "stance", "message_time")
-    run_starts = by_id.with_running(
-        stances, totals={"place": F.lit(1)}, carried={"stance_before": F.col("stance")}
-    ).filter(~F.col("stance").eqNullSafe(F.col("stance_before")))
-    held_seconds = seconds_between(F.col("previous_message_time"), F.col("message_time"))
+    held_seconds = seconds_between(F.col("message_time"), F.col("next_run.message_time"))
     return (
-        by_id.with_previous(run_starts, "place", "message_time")
-        .filter(F.col("previous_place").isNotNull())
+        BlockedOrder.by_id("ticker", "author")
+        .runs(stances, "stance")
+        .filter(F.col("next_run").isNotNull())
         .select(
             "ticker",
-            "id",
+            "next_run.id",
             "author",
-            "stance",
-            (F.col("place") - F.col("previous_place")).alias("held_messages"),
+            "next_run.stance",
+            F.col("run_length").alias("held_messages"),
             held_seconds.alias("held_seconds"),
         )
     )

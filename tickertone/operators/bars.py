@@ -148,7 +148,7 @@ def trades(bars: DataFrame, horizon: int) -> DataFrame:
 
 
 def missing_runs(days: DataFrame) -> DataFrame:
-    """Runs of market days that a ticker lacks. A market day is one on which any ticker has a bar."""
+    """Runs of market days that a ticker lacks. On a market day, some ticker has a bar."""
     # One row per date: small enough for one task and for a broadcast, whatever the data's size.
     in_calendar = Window.orderBy("bar_date")
     calendar = (
@@ -172,3 +172,20 @@ def missing_runs(days: DataFrame) -> DataFrame:
         )
         .filter(F.col("missing_days") > 0)
     )
+
+
+def corrections(downloads: DataFrame) -> DataFrame:
+    """The bars whose close differs between their first and their newest download."""
+    first, current = F.col("first_close"), F.col("current_close")
+    return (
+        cleaned(downloads)
+        .groupBy(*KEY)
+        .agg(
+            F.min("fetch_id").alias("first_fetch_id"),
+            F.max("fetch_id").alias("current_fetch_id"),
+            F.min_by("close_price", "fetch_id").alias("first_close"),
+            F.max_by("close_price", "fetch_id").alias("current_close"),
+        )
+        .filter(~first.eqNullSafe(current))
+        .withColumn("revision", relative_change(first, current))
+    )

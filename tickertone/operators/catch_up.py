@@ -7,7 +7,7 @@ order, and those are walked in bounded blocks of replies, all blocks at once.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,19 +94,20 @@ def _beaten_offers(offers: DataFrame) -> DataFrame:
 def _walk_blocks(offers: DataFrame) -> DataFrame:
     """Apply the rule inside each block: the offers reached, with ``is_duplicate`` settled."""
 
-    def walk(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["reply_id", "pos"], ignore_index=True)
+    def walk(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("reply_id", "ascending"), ("pos", "ascending")])
         taken: set[int] = set()
-        verdicts: dict[int, bool] = {}
+        reached = []
         ended_reply = None
-        for offer in block.itertuples():
-            if offer.reply_id == ended_reply:
+        for offer in block.to_pylist():
+            if offer["reply_id"] == ended_reply:
                 continue
-            verdicts[offer.Index] = offer.is_duplicate or offer.id in taken
-            if verdicts[offer.Index]:
-                ended_reply = offer.reply_id
+            offer["is_duplicate"] |= offer["id"] in taken
+            if offer["is_duplicate"]:
+                ended_reply = offer["reply_id"]
             else:
-                taken.add(offer.id)
-        return block.loc[list(verdicts)].assign(is_duplicate=list(verdicts.values()))
+                taken.add(offer["id"])
+            reached.append(offer)
+        return pa.Table.from_pylist(reached, block.schema)
 
-    return offers.groupBy("ticker", "block").applyInPandas(walk, offers.schema)
+    return offers.groupBy("ticker", "block").applyInArrow(walk, offers.schema)

@@ -6,15 +6,13 @@ names many, stays a node of its own through which rank flows. That is exact, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.overlap import shared_items
-from tickertone.operators.rows import as_lookup
-from tickertone.sources.scratch import materialize
+from tickertone.sources.scratch import as_lookup, materialize
 
 CROWDED_ABOVE = 32
 
@@ -72,68 +70,55 @@ def _moves(strengths: DataFrame, links: DataFrame, crowds: DataFrame | None) ->
         moves.groupBy("ticker", "target", "to_crowd")
         .agg(F.sum("weight").alias("weight"))
         .join(as_lookup(strengths), "ticker")
-        .select("ticker", "target", "to_crowd", (F.col("weight") / F.col("strength")).alias("share"))
+        .selectExpr("ticker", "target", "to_crowd", "weight / strength AS share")
     )
 
 
 def _solve(
     moves: DataFrame, crowds: DataFrame | None, damping: float, tolerance: float
 ) -> DataFrame:
-    """Iterate ``rank = 1 + damping * inflow`` until no rank moves by more than the tolerance."""
+    """Iterate ``rank = 1 + damping * inflow`` until no rank moves by more than the tolerance.
+
+    Links are symmetric, so the walk has real eigenvalues and the steps can overshoot by a fixed
+    momentum (second-order Richardson iteration; Golub and Varga, 1961). That takes less than a
+    third of the steps that plain iteration needs at worst.
+    """
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    rank, earlier = F.col("rank"), F.col("earlier")
+    advanced = [
+        F.col("target").alias("ticker"),
+        (earlier + momentum * (1 + damping * F.col("inflow") - earlier)).alias("rank"),
+        rank.alias("earlier"),
+    ]
     start = F.lit(1 / (1 - damping))
     ranks = moves.select("ticker").distinct().withColumns({"rank": start, "earlier": start})
-    momenta = _chebyshev_momenta(damping)
-    still_moves = F.abs(F.col("rank") - F.col("earlier")) > tolerance * F.col("rank")
     while True:
-        for momentum in islice(momenta, _STEPS_BETWEEN_CHECKS):
-            ranks = _step(ranks, moves, crowds, damping, momentum)
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            ranks = _with_inflow(ranks, moves, crowds).select(*advanced)
         ranks = materialize(ranks)
-        if ranks.filter(still_moves).isEmpty():
+        if ranks.filter(F.abs(rank - earlier) > tolerance * rank).isEmpty():
             return ranks
 
 
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    """Step weights of the Chebyshev semi-iterative method (Golub and Varga, 1961).
-
-    Links are symmetric, so the walk has real eigenvalues and these weights reach a given accuracy
-    in less than a third of the steps that plain iteration needs at worst.
-    """
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
-
-def _step(
-    ranks: DataFrame, moves: DataFrame, crowds: DataFrame | None, damping: float, momentum: float
-) -> DataFrame:
+def _with_inflow(ranks: DataFrame, moves: DataFrame, crowds: DataFrame | None) -> DataFrame:
     # A ticker's move to itself carries its last two ranks along, which saves a second join.
-    is_to_self = ~F.col("to_crowd") & (F.col("ticker") == F.col("target"))
+    own = "FILTER (WHERE ticker = target AND NOT to_crowd)"
     received = (
         moves.join(ranks, "ticker")
         .groupBy("target", "to_crowd")
         .agg(
-            F.sum(F.col("rank") * F.col("share")).alias("inflow"),
-            *(F.max(F.when(is_to_self, F.col(name))).alias(name) for name in ("rank", "earlier")),
+            F.expr("sum(rank * share) AS inflow"),
+            F.expr(f"sum(rank) {own} AS rank"),
+            F.expr(f"sum(earlier) {own} AS earlier"),
         )
     )
-    if crowds is not None:
-        members = crowds.select(
-            F.col("item").cast("string").alias("target"),
-            F.lit(True).alias("to_crowd"),
-            F.col("ticker").alias("member"),
-        )
-        received = (
-            received.join(members, ["target", "to_crowd"], "left")
-            .groupBy(F.coalesce("member", "target").alias("target"))
-            .agg(*(F.sum(name).alias(name) for name in ("inflow", "rank", "earlier")))
-        )
-    earlier = F.col("earlier")
-    return received.select(
-        F.col("target").alias("ticker"),
-        (earlier + momentum * (1 + damping * F.col("inflow") - earlier)).alias("rank"),
-        F.col("rank").alias("earlier"),
+    if crowds is None:
+        return received
+    members = crowds.selectExpr("string(item) AS target", "true AS to_crowd", "ticker AS member")
+    return (
+        received.join(members, ["target", "to_crowd"], "left")
+        .groupBy(F.coalesce("member", "target").alias("target"))
+        .agg(*(F.sum(name).alias(name) for name in ("inflow", "rank", "earlier")))
     )
 
 

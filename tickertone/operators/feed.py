@@ -12,8 +12,8 @@ from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.operators.rows import with_costly
 from tickertone.sources.scratch import materialize
 
-# Reply ids are unique, so a block holds at most 2**16 replies of one run or ticker.
-REPLY_BLOCK_BITS = 16
+# Reply ids are unique, so a block holds at most 2**14 replies of one run or ticker.
+REPLY_BLOCK_BITS = 14
 
 # What rejected returns.
 REJECTED_REPLY = """
@@ -21,12 +21,18 @@ REJECTED_REPLY = """
     payload string
 """
 
+# What outcomes returns.
+CALL_OUTCOME = """
+    reply_id bigint, run_id bigint, ticker string, max_id bigint, hour_start timestamp_ntz,
+    status string, elements int, delivered int, tagged int, lowest_id bigint, next_max_id bigint
+"""
+
 _MESSAGE_FIELDS = ("author", "created_at", "sentiment", "body")
 _SEQUENCE_STEPS_PER_SECOND = 1_000_000
 
 
 def decoded(replies: DataFrame) -> DataFrame:
-    """Replies with lower-case ticker and either their ``messages`` or, if bad, their ``payload``."""
+    """Replies with lower-case ticker and their ``messages``. Only bad ones keep the payload."""
     return with_costly(replies, "messages", payload_messages(F.col("payload"))).withColumns(
         {
             "ticker": F.lower("ticker"),
@@ -93,7 +99,7 @@ def outcomes(decoded_replies: DataFrame) -> DataFrame:
         "run_id",
         "ticker",
         "max_id",
-        "fetched_at",
+        hour_start(F.col("fetched_at")).alias("hour_start"),
         status.alias("status"),
         F.array_size(messages).alias("elements"),
         F.zeroifnull(F.array_size(identified)).alias("delivered"),
@@ -126,12 +132,11 @@ def cursors(replies: DataFrame) -> DataFrame:
     )
 
 
-def health(replies: DataFrame) -> DataFrame:
-    """Calls, failures and yield per ticker and hour, each reply once. Works on a stream too."""
+def health(calls: DataFrame) -> DataFrame:
+    """Calls, failures and yield per ticker and hour, from outcomes that may hold copies."""
     return (
-        outcomes(decoded(replies))
-        .dropDuplicates(["reply_id"])
-        .groupBy("ticker", hour_start(F.col("fetched_at")).alias("hour_start"))
+        calls.distinct()
+        .groupBy("ticker", "hour_start")
         .agg(
             F.count("*").alias("replies"),
             F.count_if(F.col("status") == "bad").alias("bad_replies"),

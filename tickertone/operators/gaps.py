@@ -21,6 +21,9 @@ from tickertone.sources.scratch import materialize
 
 BLOCK_KEY = ["ticker", "block"]
 
+# What timeline returns.
+TIMELINE = "ticker string, block bigint, id bigint, message_time timestamp_ntz"
+
 # What block_summaries returns. hole_id, hole_time and hole_place describe the newest inner hole.
 BLOCK_SUMMARY = """
     ticker string, block bigint, block_messages bigint, first_id bigint, first_time timestamp_ntz,
@@ -30,8 +33,9 @@ BLOCK_SUMMARY = """
 
 
 def timeline(messages: DataFrame) -> DataFrame:
-    """Ticker, id and time of the readable messages."""
-    return timed(messages).select("ticker", "id", "message_time")
+    """Ticker, id block, id and time of the readable messages."""
+    block = id_block(F.col("id")).alias("block")
+    return timed(messages).select("ticker", block, "id", "message_time")
 
 
 def pauses(line: DataFrame) -> DataFrame:
@@ -84,8 +88,7 @@ def _inside_blocks(line: DataFrame, hole: timedelta) -> DataFrame:
     """What can be said about each message from its own block alone."""
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("id")
     return (
-        line.withColumn("block", id_block(F.col("id")))
-        .withColumns(
+        line.withColumns(
             {
                 "place": F.row_number().over(in_block),
                 "older_id": F.lag("id").over(in_block),
@@ -207,6 +210,8 @@ def placed_messages(line: DataFrame, hole: timedelta) -> DataFrame:
     ``newest_no`` and ``newer_holes`` count from the newest message, ``stretch_no`` from the oldest.
     The messages are shuffled once: both sides of the join read the same exchange.
     """
+    # The join would infer this filter for only one side, which would then shuffle on its own.
+    line = line.filter("ticker IS NOT NULL AND id IS NOT NULL AND block IS NOT NULL")
     blocks = _stitched(block_summaries(line, hole), hole)
     after_hole = F.when(F.col("place") == 1, F.col("seam_is_hole")).otherwise(F.col("after_hole"))
     newer_holes = F.col("newer_holes") + F.col("inner_holes") - F.col("holes_so_far")
@@ -281,8 +286,10 @@ def backfill_plan(line: DataFrame, days: DataFrame, hole: timedelta) -> DataFram
         )
     )
     span = ["ticker", "after_date", "before_date"]
-    return holes.join(_price_days_between(holes.select(*span).distinct(), days), span).select(
-        *"ticker max_id older_id from_time to_time gap_days price_days fill_order".split()
+    bounds = ["max_id", "older_id", "from_time", "to_time"]
+    uncovered = _price_days_between(holes.select(*span).distinct(), days)
+    return holes.join(uncovered, span).select(
+        "ticker", *bounds, "gap_days", "price_days", "fill_order"
     )
 
 

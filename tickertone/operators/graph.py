@@ -7,8 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.operators.rows import as_lookup, fan_out
-from tickertone.sources.scratch import materialize
+from tickertone.operators.rows import fan_out
+from tickertone.sources.scratch import as_lookup, materialize
 
 
 def connected_groups(tickers: DataFrame, links: DataFrame) -> DataFrame:

@@ -98,6 +98,7 @@ def checked_lists(
     )
     store_kind = F.when(F.col("list_name") == USER_LIST, USER_STORE).otherwise(TICKER_STORE)
     size = F.col("size")
+    status = F.when(size > 0, "stored").when(size == 0, "empty").otherwise("unknown")
     return (
         _with_listed_name(lines)
         .groupBy("list_name", "listed_name")
@@ -109,7 +110,7 @@ def checked_lists(
             "listed_name",
             "line_count",
             F.zeroifnull(size).alias("messages"),
-            F.when(size > 0, "stored").when(size == 0, "empty").otherwise("unknown").alias("status"),
+            status.alias("status"),
         )
     )
 

@@ -56,6 +56,13 @@ def parsed(messages: DataFrame) -> DataFrame:
     )
 
 
+def of_tickers(messages: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The collections of the given tickers."""
+    return messages.join(tickers, "ticker", "left_semi").select(
+        "ticker", "id", "author", "created_at", sentiment_class(), "body"
+    )
+
+
 def of_author(user_messages: DataFrame, name: str) -> DataFrame:
     """One followed user's collection, repeats included. The name may be given in any case."""
     return user_messages.filter(F.col("author") == F.lower(F.lit(name))).select(

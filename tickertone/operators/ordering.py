@@ -70,6 +70,56 @@ class BlockedOrder:
         )
         return local.filter(~F.col("_looks_out")).unionByName(seams).select(*rows.columns, *shifted)
 
+    def runs(self, rows: DataFrame, value: str) -> DataFrame:
+        """The first row of each run of equal, non-null ``value``, with its ``run_length``.
+
+        ``next_run`` holds the first row of the following run, and is null for a group's last.
+        """
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy("_order")
+        whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_group = Window.partitionBy(*self.keys).orderBy("_order")
+        row = F.struct(*(name for name in rows.columns if name not in self.keys))
+        place = F.col("_place")
+        pieces = (
+            self._placed(rows)
+            .withColumns(
+                {
+                    "_place": F.row_number().over(in_block),
+                    "_end": F.count("*").over(whole_block) + 1,
+                    "_continues": F.lag(value).over(in_block).eqNullSafe(F.col(value)),
+                }
+            )
+            .filter(~F.col("_continues"))
+            .withColumns(
+                {
+                    "run_length": F.coalesce(F.lead(place).over(in_block), "_end") - place,
+                    "next_run": F.lead(row).over(in_block),
+                }
+            )
+        )
+        # Only a block's first and last piece can be part of a longer run.
+        is_at_seam = (place == 1) | F.col("next_run").isNull()
+        same_as_before = F.lag(value).over(in_group).eqNullSafe(F.col(value))
+        joined_up = (
+            pieces.filter(is_at_seam)
+            .withColumns(
+                {
+                    "_continues": (place == 1) & same_as_before,
+                    "next_run": F.coalesce("next_run", F.lead(row).over(in_group)),
+                }
+            )
+            .withColumn("_run", F.count_if(~F.col("_continues")).over(in_group))
+            .groupBy(*self.keys, "_run")
+            .agg(
+                F.min_by(row, "_order").alias("_first"),
+                F.sum("run_length").alias("run_length"),
+                F.max_by("next_run", "_order").alias("next_run"),
+            )
+            .select("*", "_first.*")
+        )
+        columns = [*rows.columns, "run_length", "next_run"]
+        return pieces.filter(~is_at_seam).select(*columns).union(joined_up.select(*columns))
+
     def with_running(
         self,
         rows: DataFrame,
@@ -79,7 +129,7 @@ class BlockedOrder:
         """Add running columns under the given new names.
 
         Each of ``totals`` is summed up to and including the row. Each of ``carried`` takes its
-        latest non-null value from the rows before.
+        latest non-null value from the rows before. ``rows`` should be cheap to read twice.
         """
         totals, carried = totals or {}, carried or {}
         block_key = [*self.keys, "_block"]

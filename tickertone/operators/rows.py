@@ -22,15 +22,6 @@ def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return with_costly(rows, name, value).filter(F.col(name).isNotNull())
 
 
-def as_lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregation's result for being joined back to rows that may have a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, which is not so for
-    an aggregation on the join key. The extra exchange also reveals the lookup's real size.
-    """
-    return aggregated.hint("rebalance")
-
-
 def fan_out(
     rows: DataFrame, keep: Iterable[str], variants: Iterable[Mapping[str, Column]]
 ) -> DataFrame:

@@ -151,7 +151,9 @@ def trending(counts: DataFrame, top: int) -> DataFrame:
     No day's tickers are ever sorted whole: the leaders come from a limit that Spark applies before
     shuffling, and an earlier rank is the number of tickers that did at least as well.
     """
-    days = counts.withColumn("messages", F.col("bullish") + F.col("bearish"))
+    # The join would infer this filter for only one side, which would then be computed on its own.
+    days = counts.filter(F.col("trading_day").isNotNull())
+    days = days.withColumn("messages", F.col("bullish") + F.col("bearish"))
     date_before = F.date_sub("trading_day", 1)
     was_counted = F.lag("trading_day").over(by_trading_day()) == date_before
     busiest_first = Window.partitionBy("trading_day").orderBy(F.desc("messages"), "ticker")

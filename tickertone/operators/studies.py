@@ -34,9 +34,10 @@ def _correlated(observations: DataFrame, keys: Sequence[str], x: str, y: str) ->
 
 def growth_correlation(bars: DataFrame, counts: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Per ticker and window length, the correlation of smoothed sentiment with later growth."""
+    indexes = {f"over_{days}": rolling_index(days, along("trading_day")) for days in windows}
     observations = (
         align(bars, counts)
-        .withColumns({f"over_{days}": rolling_index(days, along("trading_day")) for days in windows})
+        .withColumns(indexes)
         .filter(has("bar_date"))
         .withColumn("growth", growth_ahead(GROWTH_BARS))
     )
@@ -58,7 +59,8 @@ def lead_lag(bars: DataFrame, counts: DataFrame, reach: int) -> DataFrame:
 
     A peak at a positive offset means that sentiment leads; at a negative one, that it follows.
     """
-    days = with_index(align(bars, counts)).filter(has("bar_date")).withColumn("change", day_change())
+    changes = bars.select(*KEY, day_change().alias("change"))
+    days = align(changes, with_index(counts)).filter(has("bar_date"))
     paired = fan_out(days, ["ticker", "sentiment"], _shifted_changes(reach))
     return _correlated(paired, ["ticker", "bar_offset"], "sentiment", "change")
 

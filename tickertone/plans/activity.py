@@ -17,7 +17,7 @@ def daily_activity_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a ticker is discussed at least three times as much as in the last four weeks."""
+    """Days on which a ticker gets at least three times its traffic of the four weeks before."""
     return activity.spikes(activity.messages_per_day(Tables(spark, data_dir).messages))
 
 

@@ -16,6 +16,11 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.decode_feed(spark, replies, scratch_path(spark, "feed"), feed_format="parquet")
 
 
+def rejected_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that mining cannot use and should fetch again, each with the reason."""
+    return feed.rejected(feed.decoded(Tables(spark, data_dir).replies))
+
+
 def reply_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each mining run paged: every call's outcome and whether it followed the last cursor."""
     return feed.cursors(Tables(spark, data_dir).replies)

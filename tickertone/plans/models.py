@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.defaults import LARGE_TICKER_MESSAGES
 from tickertone.jobs import predictions
-from tickertone.models import segments, topics
+from tickertone.models import segments, topics, wording
 from tickertone.sources.tables import Tables
 
 
@@ -23,6 +23,11 @@ def untagged_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.score_untagged(spark, Tables(spark, data_dir).path("ticker_messages"))
 
 
+def sentiment_with_untagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment that also draws on untagged messages, by what their wording suggests."""
+    return wording.imputed_sentiment(Tables(spark, data_dir).messages)
+
+
 def ticker_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of tickers by their busy hours, showing which ones a noon cut-off suits."""
     profiles = segments.hour_profiles(Tables(spark, data_dir).messages, LARGE_TICKER_MESSAGES)

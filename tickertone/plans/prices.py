@@ -15,6 +15,22 @@ def _study_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.current_bars(bars.dated(Tables(spark, data_dir).downloads, STUDY_START, STUDY_END))
 
 
+def price_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current open and close of every price day of the study."""
+    return _study_bars(spark, data_dir).select(*bars.KEY, "open_price", "close_price")
+
+
+def price_range_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's current bars over the span for which it has a usable message history."""
+    tables = Tables(spark, data_dir)
+    return reports.covered_bars(tables.messages, tables.downloads)
+
+
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes that a later download has revised, and with them any growth reported earlier."""
+    return bars.corrections(Tables(spark, data_dir).downloads)
+
+
 def forward_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth from the next open over one, two and seven bars, for every day of the study."""
     return bars.forward_growth(_study_bars(spark, data_dir), (1, 2, GROWTH_BARS))
@@ -57,6 +73,13 @@ def price_sentiment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_sentiment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's first twenty dates of the merge of prices and sentiment."""
+    tables = Tables(spark, data_dir)
+    days = reports.merged_history(tables.messages, tables.downloads)
+    return panel.first_dates(days, reports.PREVIEW_DATES)
+
+
 def price_sentiment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price day of the study with the same day's counts and unsmoothed sentiment."""
     tables = Tables(spark, data_dir)

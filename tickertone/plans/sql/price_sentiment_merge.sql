@@ -1,7 +1 @@
-WITH kept AS (
-    SELECT b.* FROM current_bars b JOIN usable_windows w ON w.ticker = b.ticker
-    WHERE bar_date BETWEEN start_time::DATE AND end_time::DATE
-)
-SELECT coalesce(k.ticker, d.ticker) AS ticker, coalesce(bar_date, trading_day) AS merge_date,
-       open_price, close_price, volume, bullish, bearish, sentiment
-FROM kept k FULL JOIN counted_days d ON d.ticker = k.ticker AND trading_day = bar_date
+SELECT * FROM merged_days

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone import defaults
 from tickertone.jobs import exports, reports
@@ -31,6 +32,13 @@ def messages_for_author(spark: SparkSession, data_dir: str, name: str = "Quorvel
     return messages.of_author(Tables(spark, data_dir).user_messages, name)
 
 
+def messages_in_watchlist(spark: SparkSession, data_dir: str, name: str = "export") -> DataFrame:
+    """The tagged messages of the tickers on one hand-kept list."""
+    tables = Tables(spark, data_dir)
+    tickers = inventory.listed(tables.list_lines.filter(F.col("list_name") == name))
+    return messages.of_tickers(messages.tagged(tables.messages), tickers)
+
+
 def latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest messages of every ticker."""
     return messages.latest(Tables(spark, data_dir).messages, count=20)
@@ -86,6 +94,13 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconciliation(tables.user_messages, tables.messages)
 
 
+def cross_post_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each ticker is mined, judged by the cross-posts found under other tickers."""
+    tables = Tables(spark, data_dir)
+    known = inventory.catalogued(tables.catalogue, TICKER_STORE)
+    return audits.cross_post_coverage(tables.messages, known)
+
+
 def research_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers are worth analysing: widely watched, much discussed, and with prices."""
     tables = Tables(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.sources.folders import child_names
+from tickertone.sources.scratch import as_lookup
 from tickertone.sources.tables import no_rows
 
 _LOAD_PREFIX = "load="
@@ -48,6 +49,19 @@ class AppendTable:
         rows.write.partitionBy(*self.partition_by).parquet(load)
         return self.spark.read.schema(self.schema).parquet(load)
 
+    def append_and_regroup(self, rows: DataFrame, along: str) -> DataFrame:
+        """Add rows, and return all rows, old and new, of the groups that they fall into.
+
+        A group is a ticker and a value of ``along``, a column that grows with time. An append that
+        was repeated shows twice, so whatever is computed from the groups must ignore copies.
+        """
+        arrived = self.append(rows)
+        if self.last_load() == 1:
+            return arrived
+        groups = as_lookup(arrived.select("ticker", along).distinct())
+        nearby = within_span_of(self.read().drop("load"), arrived, along)
+        return nearby.join(groups, ["ticker", along], "left_semi")
+
 
 def within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose ``column`` lies between the batch's lowest and highest value.

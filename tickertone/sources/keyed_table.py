@@ -19,7 +19,7 @@ _FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>changes|snapshot)(?P<po
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, kept by one writer at a time.
+    """A table with one current row per key, kept by one writer at a time. Keys are never null.
 
     An upsert writes just its own rows, as a new numbered folder that counts once Spark has marked
     it complete. So it costs as much as it changes, and a stop halfway leaves the table as it was.
@@ -74,15 +74,21 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _current(self, matching: DataFrame | None) -> DataFrame:
-        writes = self._live_writes()
-        rows = self._scan(writes)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(writes) > 1:
-            values = [name for name in rows.columns if name not in self.key]
-            rows = rows.groupBy(*self.key).agg(
-                *(F.max_by(name, "_version").alias(name) for name in values)
-            )
+        def wanted(writes: list[re.Match[str]]) -> DataFrame:
+            rows = self._scan(writes)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        live = self._live_writes()
+        later, rows = live[:-1], wanted(live[-1:])
+        if later:
+            latest = changes = wanted(later)
+            if len(later) > 1:
+                values = [name for name in changes.columns if name not in self.key]
+                latest = changes.groupBy(*self.key).agg(
+                    *(F.max_by(name, "_version").alias(name) for name in values)
+                )
+            # The oldest write holds most rows. While the changes are small, it is not shuffled.
+            rows = rows.join(self._scan(later), list(self.key), "left_anti").unionByName(latest)
         return rows.filter(~F.col("_removed"))
 
     def _write(self, rows: DataFrame, kind: str, removed: Column, position: Sequence[int]) -> None:

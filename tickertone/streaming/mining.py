@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tickertone.defaults import MINING_HOLE
 from tickertone.jobs.mining import store_replies
 from tickertone.operators import gaps
-from tickertone.operators.feed import health
+from tickertone.operators.feed import CALL_OUTCOME, decoded, health, outcomes
 from tickertone.operators.messages import sentiment_class
-from tickertone.operators.ordering import id_block
 from tickertone.sources import schemas
-from tickertone.sources.append_table import AppendTable, within_span_of
+from tickertone.sources.append_table import AppendTable
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import KEY, MessageStore
 from tickertone.sources.ticker_layout import DEFAULT_BUCKETS
@@ -60,10 +59,19 @@ def feed_health(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep count of calls, failures, empty pages and tagged yield per ticker and hour."""
+    """Keep count of calls, failures, empty pages and tagged yield per ticker and hour.
+
+    A reply may land again at any later time, so every call is remembered, in a table rather than
+    in ever-growing stream state. A batch recounts only the hours that it touches.
+    """
+    calls = AppendTable(spark, f"{output}/calls", CALL_OUTCOME)
     table = feed_health_table(spark, output)
+
+    def write_batch(batch: DataFrame) -> None:
+        table.upsert(health(calls.append_and_regroup(batch, along="hour_start")))
+
     replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, feed_format)
-    run(health(replies), table.upsert, output, poll_seconds)
+    run(outcomes(decoded(replies)), write_batch, output, poll_seconds)
     return table.read()
 
 
@@ -85,24 +93,18 @@ def resume_points(
     A late message can fall between any two others, so all ids and times are kept, in a table
     rather than in stream state. A batch rereads only the id blocks that it touches.
     """
-    line = "ticker string, id bigint, message_time timestamp_ntz, block bigint"
-    timeline = AppendTable(spark, f"{output}/timeline", line)
+    timeline = AppendTable(spark, f"{output}/timeline", gaps.TIMELINE)
     blocks = KeyedTable(spark, f"{output}/blocks", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY)
     table = resume_points_table(spark, output)
 
     def write_batch(batch: DataFrame) -> None:
-        arrived = timeline.append(batch)
-        touched = (
-            within_span_of(timeline.read(), arrived, "block")
-            .join(arrived.select(*gaps.BLOCK_KEY).distinct(), gaps.BLOCK_KEY, "left_semi")
-            .select("ticker", "id", "message_time")
-            # A replayed batch has been appended twice.
-            .distinct()
-        )
+        touched = timeline.append_and_regroup(batch, along="block")
+        # Partitioned by block, dropping the copies of a replayed batch needs no further shuffle.
+        touched = touched.repartition(*gaps.BLOCK_KEY).distinct()
         blocks.upsert(gaps.block_summaries(touched, MINING_HOLE))
         stretches = gaps.newest_stretches(blocks.read_last_touched(), MINING_HOLE)
         table.upsert(stretches.withColumnRenamed("start_id", "resume_id"))
 
     arriving = gaps.timeline(landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch))
-    run(arriving.withColumn("block", id_block(F.col("id"))), write_batch, output, poll_seconds)
+    run(arriving, write_batch, output, poll_seconds)
     return table.read()
