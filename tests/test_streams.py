@@ -114,6 +114,15 @@ def test_daily_sentiment_accepts_messages_that_are_months_late(spark, messages,
     )
 
 
+def test_a_stream_can_follow_the_store_that_another_fills(spark, feed, output, tmp_path):
+    store = str(tmp_path / "store")
+    for number in (1, 2):
+        feed.land(reply(number, "a", [element(1), element(number)]), reply(-number, "a", None))
+        mining.ingest(spark, feed.path, store)
+        counts = sentiment.daily_sentiment(spark, store, output).drop("sentiment")
+        assert_rows(counts, [("a", MONDAY, number, 0)])
+
+
 def test_a_backfilled_day_revises_the_rolling_values_after_it(spark, messages, output):
     rows = [message("a", n, "bearish" if n == 4 else "bullish", NOON + n * DAY) for n in range(15)]
     messages.land(*rows[:4], *rows[5:])

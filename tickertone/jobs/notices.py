@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tickertone.sources.scratch import cached
 
 log = logging.getLogger("tickertone")
 
@@ -14,9 +15,9 @@ _NAMES_PER_WARNING = 20
 
 def warn_about(names: DataFrame, problem: str) -> None:
     """Log how many names have a problem, with the first few of them. Silent if there are none."""
-    total = Observation()
-    counted = names.observe(total, F.count("*").alias("names"))
-    shown = [row[0] for row in counted.orderBy(*names.columns).take(_NAMES_PER_WARNING)]
-    if shown:
-        more = ", ..." if total.get["names"] > len(shown) else ""
-        log.warning("%s (%d): %s%s", problem, total.get["names"], ", ".join(shown), more)
+    with cached(names):
+        shown = [row[0] for row in names.orderBy(*names.columns).take(_NAMES_PER_WARNING + 1)]
+        if len(shown) > _NAMES_PER_WARNING:
+            log.warning("%s (%d): %s, ...", problem, names.count(), ", ".join(shown[:-1]))
+        elif shown:
+            log.warning("%s (%d): %s", problem, len(shown), ", ".join(shown))

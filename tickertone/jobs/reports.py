@@ -55,10 +55,10 @@ def price_history(
     the bars in the date range, while smoothing may draw on messages from before it.
     """
     stored, prices = _read_chosen(spark, messages, downloads, tickers)
-    known = inventory.catalogued(tables.read_catalogue(spark, catalogue), TICKER_STORE)
+    collections = tables.read_catalogue(spark, catalogue)
+    known = inventory.catalogued(collections, TICKER_STORE)
     _warn_about_unknown(tickers, known)
-    priced = bars.cleaned(prices).select("ticker").distinct()
-    warn_about(priced.join(known, "ticker", "left_anti"), "Tickers with bars but no collection")
+    warn_about(inventory.uncatalogued(prices, collections), "Tickers with bars but no collection")
     kept = bars.current_bars(bars.dated(prices, start, end)).join(known, "ticker", "left_semi")
     return panel.price_history(kept, sentiment.daily_counts(stored))
 

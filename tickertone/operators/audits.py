@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import cashtags
 from tickertone.operators.messages import parsed, sentiment_class
 from tickertone.operators.ordering import BlockedOrder
+from tickertone.sources.scratch import as_lookup
 
 
 def quality_audit(messages: DataFrame) -> DataFrame:
@@ -47,15 +48,17 @@ def reconciliation(user_messages: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("author", "id")
         .agg(F.count("*").alias("copies"), _common_tag().alias("user_tag"))
     )
-    mined = messages.groupBy("id").agg(
-        F.count("*").alias("tickers"), _common_tag().alias("ticker_tag")
+    mined = (
+        messages.groupBy("id")
+        .agg(F.count("*").alias("tickers"), _common_tag().alias("ticker_tag"))
+        .join(user_messages.select("id").distinct(), "id", "left_semi")
     )
     status = (
         F.when(F.col("tickers").isNull(), "missing")
         .when(F.col("user_tag") == F.col("ticker_tag"), "match")
         .otherwise("conflict")
     )
-    return followed.join(mined, "id", "left").select(
+    return followed.join(as_lookup(mined), "id", "left").select(
         "author", "id", "copies", F.zeroifnull("tickers").alias("tickers"), status.alias("status")
     )
 

@@ -24,6 +24,12 @@ def catalogued(catalogue: DataFrame, kind: str) -> DataFrame:
     return names.select(F.col("collection_name").alias(NAME_COLUMN[kind]))
 
 
+def uncatalogued(downloads: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The tickers that have price bars but no collection."""
+    priced = downloads.select(F.lower("ticker").alias("ticker")).distinct()
+    return priced.join(catalogued(catalogue, TICKER_STORE), "ticker", "left_anti")
+
+
 def _with_listed_name(lines: DataFrame) -> DataFrame:
     named = lines.withColumn("listed_name", F.lower(strip(F.col("line_text"))))
     return named.filter(F.col("listed_name") != "")

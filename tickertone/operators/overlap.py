@@ -8,6 +8,7 @@ every partner on one of the rest. Held-back items are only looked up for the pai
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,59 +20,48 @@ from tickertone.sources.scratch import as_lookup, materialize
 TILE_TICKERS = 256
 
 _PROFILE = ("ticker", "size", "widest_shown", "held_back")
+_PAIR = ("ticker_a", "ticker_b", "size_a", "size_b")
 
 
-def overlapping_pairs(
-    members: DataFrame,
-    item: str,
-    min_shared: int = 1,
-    min_jaccard: Fraction = Fraction(0),
-    min_size: int = 1,
-) -> DataFrame:
-    """Every pair of tickers that reaches all thresholds, with sizes, ``shared`` and ``jaccard``.
+@dataclass(frozen=True)
+class Threshold:
+    """What a pair must reach: common items, their share of either's items, and items each."""
+
+    shared: int = 1
+    jaccard: Fraction = Fraction(0)
+    size: int = 1
+
+    def is_met(self, shared: Column, in_either: Column) -> Column:
+        """Compared in whole numbers, so that a pair right on the threshold is not lost."""
+        return (shared >= self.shared) & (
+            shared * self.jaccard.denominator >= in_either * self.jaccard.numerator
+        )
+
+
+def overlapping_pairs(members: DataFrame, item: str, threshold: Threshold) -> DataFrame:
+    """Every pair of tickers that reaches the threshold, with sizes, ``shared`` and ``jaccard``.
 
     ``members`` holds each ticker and ``item`` once and should be cheap to read again.
     """
     members = members.select("ticker", F.col(item).alias("item"))
-    shared = shared_items(members)
-    sizes = members.groupBy("ticker").agg(F.count("*").alias("size"))
-    large = sizes.filter(F.col("size") >= min_size)
-    profiles = materialize(_profiles(large, shared, min_shared, min_jaccard))
-    placed = shared.join(profiles, "ticker")
+    items = shared_items(members)
+    placed = items.join(materialize(_profiles(members, items, threshold)), "ticker")
     is_shown = F.col("width") <= F.col("widest_shown")
 
-    def qualifies(count: Column) -> Column:
-        either = F.col("size_a") + F.col("size_b") - count
-        return (count >= min_shared) & (
-            count * min_jaccard.denominator >= either * min_jaccard.numerator
-        )
-
-    # Whatever a pair shares beyond the items it met on was held back by the side that shows less.
-    def of_side_showing(less: bool, name: str) -> Column:
-        is_a = (F.col("widest_shown_a") <= F.col("widest_shown_b")) == F.lit(less)
-        return F.when(is_a, F.col(f"{name}_a")).otherwise(F.col(f"{name}_b"))
-
-    pair = ["ticker_a", "ticker_b", "size_a", "size_b"]
-    candidates = (
-        _meetings(placed.filter(is_shown), qualifies(F.least("size_a", "size_b")))
-        .filter(qualifies(F.col("met") + of_side_showing(True, "held_back")))
-        .select(
-            *pair,
-            "met",
-            of_side_showing(True, "ticker").alias("ticker"),
-            of_side_showing(False, "ticker").alias("partner"),
-        )
+    candidates = materialize(_candidates(placed.filter(is_shown), threshold))
+    found_later = (
+        candidates.join(placed.filter(~is_shown).select("ticker", "item"), "ticker")
+        .join(items.select(F.col("ticker").alias("partner"), "item"), ["partner", "item"])
+        .select(*_PAIR, F.lit(1).alias("shared"))
     )
-    of_partner = shared.select(F.col("ticker").alias("partner"), "item", F.lit(1).alias("found"))
+    shared = F.col("shared")
     return (
-        candidates.join(placed.filter(~is_shown).select("ticker", "item"), "ticker", "left")
-        .join(of_partner, ["partner", "item"], "left")
-        .groupBy(*pair)
-        .agg((F.max("met") + F.count("found")).alias("shared"))
-        .filter(qualifies(F.col("shared")))
-        .withColumn(
-            "jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-        )
+        candidates.select(*_PAIR, shared)
+        .union(found_later)
+        .groupBy(*_PAIR)
+        .agg(F.sum(shared).alias("shared"))
+        .filter(threshold.is_met(shared, _in_either(shared)))
+        .withColumn("jaccard", shared / _in_either(shared))
     )
 
 
@@ -81,25 +71,25 @@ def shared_items(members: DataFrame) -> DataFrame:
     return materialize(members.join(as_lookup(widths), "item"))
 
 
-def _profiles(
-    sizes: DataFrame, shared: DataFrame, min_shared: int, min_jaccard: Fraction
-) -> DataFrame:
+def _in_either(shared: Column) -> Column:
+    return F.col("size_a") + F.col("size_b") - shared
+
+
+def _profiles(members: DataFrame, items: DataFrame, threshold: Threshold) -> DataFrame:
     """Per ticker that can have a partner: its size, its widest shown item, and the number wider.
 
     Items are held back by whole widths. That needs only a histogram per ticker, not a sort of its
     items, and n rows cannot have more than about sqrt(2n) different widths.
     """
+    size, as_wide = F.col("size"), F.col("at_least_as_wide")
+    sizes = members.groupBy("ticker").agg(F.count("*").alias("size")).filter(size >= threshold.size)
     widest_first = Window.partitionBy("ticker").orderBy(F.desc("width"))
-    as_wide = F.col("at_least_as_wide")
-    would_suffice = (as_wide >= min_shared) & (
-        as_wide * min_jaccard.denominator >= F.col("size") * min_jaccard.numerator
-    )
     return (
-        shared.groupBy("ticker", "width")
+        items.groupBy("ticker", "width")
         .count()
         .withColumn("at_least_as_wide", F.sum("count").over(widest_first))
         .join(sizes, "ticker")
-        .filter(would_suffice)
+        .filter(threshold.is_met(as_wide, size))
         .groupBy("ticker", "size")
         .agg(
             F.max("width").alias("widest_shown"),
@@ -108,17 +98,36 @@ def _profiles(
     )
 
 
-def _meetings(shown: DataFrame, sizes_fit: Column) -> DataFrame:
-    """The profiles of two tickers side by side, with the number of shown items they ``met`` on."""
+def _candidates(shown: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs that meet on shown items and can still qualify, with the items ``shared`` so far.
+
+    Whatever else a pair shares was held back by the side that shows less. That side is returned as
+    ``ticker`` and the other as ``partner``.
+    """
     tiles = F.ceil(F.col("width") / TILE_TICKERS)
     side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in _PROFILE] for side in "ab")
     in_own_tile = shown.select("item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a)
     in_every_tile = shown.select(
         "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b
     )
+
+    def by_who_shows_less(if_a: str, if_b: str) -> Column:
+        a_shows_less = F.col("widest_shown_a") <= F.col("widest_shown_b")
+        return F.when(a_shows_less, F.col(if_a)).otherwise(F.col(if_b))
+
+    smaller_size = F.least("size_a", "size_b")
+    at_most = F.col("shared") + by_who_shows_less("held_back_a", "held_back_b")
     return (
         in_own_tile.join(in_every_tile, ["item", "tile"])
-        .filter((F.col("ticker_a") < F.col("ticker_b")) & sizes_fit)
+        .filter(F.col("ticker_a") < F.col("ticker_b"))
+        .filter(threshold.is_met(smaller_size, _in_either(smaller_size)))
         .groupBy(*(f"{name}_{side}" for side in "ab" for name in _PROFILE))
-        .agg(F.count("*").alias("met"))
+        .agg(F.count("*").alias("shared"))
+        .filter(threshold.is_met(at_most, _in_either(at_most)))
+        .select(
+            *_PAIR,
+            "shared",
+            by_who_shows_less("ticker_a", "ticker_b").alias("ticker"),
+            by_who_shows_less("ticker_b", "ticker_a").alias("partner"),
+        )
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.html import stream_id, watcher_count
-from tickertone.operators.ordering import BlockedOrder
+from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.operators.rows import with_required
 
+# Snapshot ids are unique, so a block holds at most 2**16 visits.
+_SNAPSHOT_BLOCK_BITS = 16
+
 
 def latest_visits(visits: DataFrame, value: str) -> DataFrame:
     """Each lower-cased ticker's latest visit, with the value that was read from it."""
@@ -46,7 +49,8 @@ def watcher_history(pages: DataFrame) -> DataFrame:
         order=F.struct("fetched_at", "snapshot_id"),
         block=F.col("fetched_at").cast("date"),
     )
-    changes = by_visit.with_previous(watcher_readings(pages), "watchers").filter(
+    readings = _without_copies(watcher_readings(pages))
+    changes = by_visit.with_previous(readings, "watchers").filter(
         ~F.col("watchers").eqNullSafe(F.col("previous_watchers"))
     )
     return by_visit.with_next(changes, "fetched_at").select(
@@ -57,3 +61,12 @@ def watcher_history(pages: DataFrame) -> DataFrame:
         "watchers",
         (F.col("watchers") - F.col("previous_watchers")).alias("gained"),
     )
+
+
+def _without_copies(readings: DataFrame) -> DataFrame:
+    """Drop readings that only repeat the one before at the same instant, however many there are."""
+    at_instant = Window.partitionBy(
+        "ticker", "fetched_at", id_block(F.col("snapshot_id"), _SNAPSHOT_BLOCK_BITS)
+    ).orderBy("snapshot_id")
+    is_copy = F.lag("watchers").over(at_instant).eqNullSafe(F.col("watchers"))
+    return readings.withColumn("is_copy", is_copy).filter(~F.col("is_copy")).drop("is_copy")

@@ -9,36 +9,33 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import authors, graph, sentiment, studies
 from tickertone.operators.centrality import centrality
-from tickertone.operators.overlap import overlapping_pairs
+from tickertone.operators.overlap import Threshold, overlapping_pairs
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import Tables
 
-# Tickers are peers from this many common messages on, and kin if those are this share of theirs.
-PEER_MESSAGES = 3
-KIN_JACCARD = Fraction(1, 200)
-
-# Two audiences count as largely the same from this overlap on.
-AUDIENCE_JACCARD = Fraction(3, 10)
-AUDIENCE_MIN_AUTHORS = 20
+# By their common messages, tickers are peers or even kin. By their authors, they share an audience.
+PEERS = Threshold(shared=3)
+KIN = Threshold(shared=3, jaccard=Fraction(1, 200))
+SAME_AUDIENCE = Threshold(jaccard=Fraction(3, 10), size=20)
 
 
 def co_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tickers that are named together in at least three messages."""
-    peers = overlapping_pairs(Tables(spark, data_dir).messages, "id", PEER_MESSAGES)
+    peers = overlapping_pairs(Tables(spark, data_dir).messages, "id", PEERS)
     return peers.select("ticker_a", "ticker_b", "shared", "jaccard")
 
 
 def peer_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether tickers that are named together also move together in daily sentiment."""
     messages = Tables(spark, data_dir).messages
-    peers = overlapping_pairs(messages, "id", PEER_MESSAGES)
+    peers = overlapping_pairs(messages, "id", PEERS)
     return studies.peer_correlation(peers, sentiment.daily_counts(messages), min_days=10)
 
 
 def ticker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of tickers connected by frequent co-mentions: candidates for watch lists."""
     messages = Tables(spark, data_dir).messages
-    links = overlapping_pairs(messages, "id", PEER_MESSAGES, KIN_JACCARD)
+    links = overlapping_pairs(messages, "id", KIN)
     return graph.connected_groups(messages.select("ticker").distinct(), links)
 
 
@@ -55,7 +52,5 @@ def active_core(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of tickers that are discussed by largely the same authors. The overlap is exact."""
     audiences = materialize(authors.audiences(Tables(spark, data_dir).messages))
-    pairs = overlapping_pairs(
-        audiences, "author", min_jaccard=AUDIENCE_JACCARD, min_size=AUDIENCE_MIN_AUTHORS
-    )
+    pairs = overlapping_pairs(audiences, "author", SAME_AUDIENCE)
     return pairs.select("ticker_a", "ticker_b", F.col("jaccard").alias("overlap"))

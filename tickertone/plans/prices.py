@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.defaults import GROWTH_BARS, STUDY_END, STUDY_START
 from tickertone.jobs import reports
-from tickertone.operators import bars, panel, sentiment
+from tickertone.operators import bars, inventory, panel, sentiment
 from tickertone.sources.scratch import scratch_path
 from tickertone.sources.tables import Tables
 
@@ -51,6 +51,12 @@ def missing_price_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.missing_runs(bars.price_days(Tables(spark, data_dir).downloads))
 
 
+def uncatalogued_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that the main report leaves out because they have bars but no collection."""
+    tables = Tables(spark, data_dir)
+    return inventory.uncatalogued(tables.downloads, tables.catalogue)
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: seven-bar growth beside three-day and seven-day sentiment."""
     tables = Tables(spark, data_dir)
