@@ -127,13 +127,19 @@ def test_topics_recover_two_planted_themes(spark):
         for number in range(400)
     ]
     stored += [message("oil", -1, body=None), message("mute", 1, body="the $MUTE")]
-    rows = topics.topic_mix(message_frame(spark, stored), topics=2).collect()
-
-    assert len(rows) == 4
-    for ticker, (tag, vocabulary) in themes.items():
-        own = (row for row in rows if row["ticker"] == ticker)
-        minor, major = sorted(own, key=lambda row: row["topic_share"])
-        assert sorted(major["top_words"].split()) == vocabulary
-        assert (major["messages"], minor["messages"]) == (400, 0)
-        assert major["topic_share"] + minor["topic_share"] == pytest.approx(1)
-        assert (major["sentiment"] > 0) == (tag == "bullish")
+    mix = topics.topic_mix(message_frame(spark, stored), topics=2)
+
+    assert_rows(
+        mix.withColumn("top_words", F.sort_array(F.split("top_words", " "))).drop("topic"),
+        [
+            ("bio", themes["bio"][1], 400, 1.0, 400, 0, math.log(401)),
+            ("oil", themes["oil"][1], 400, 400 / 401, 0, 400, -math.log(401)),
+            ("oil", None, 1, 1 / 401, 1, 0, math.log(2)),
+            ("mute", None, 1, 1.0, 1, 0, math.log(2)),
+        ],
+    )
+
+
+def test_topics_are_the_same_in_every_run(spark, sample_data):
+    messages = Tables(spark, sample_data).messages
+    assert_rows(topics.topic_mix(messages, 8), topics.topic_mix(messages.repartition(3), 8))

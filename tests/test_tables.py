@@ -72,7 +72,9 @@ def test_a_rerun_completes_a_write_that_died_while_committing(spark, tmp_path):
 
     store = MessageStore(spark, str(tmp_path / "store"))
     assert 0 < store.read().count() < 40
+    assert store.last_settled_load() == 0
     store.insert_absent(offered)
+    assert store.last_settled_load() == 2
     assert_rows(read_messages(spark, store.path).select("id"), offered.select("id"))
 
 

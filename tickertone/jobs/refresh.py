@@ -2,7 +2,7 @@
 
 They live side by side in one ``tables`` folder. Each commits, together with its rows, how much of
 its input it has applied. So a refresh costs about as much as has changed, and one that is repeated
-or resumed after a stop counts nothing twice. Refresh between writes to the store, not during one.
+or resumed after a stop counts nothing twice. It may run while the store is being filled.
 """
 
 from __future__ import annotations
@@ -65,10 +65,10 @@ class DerivedTables:
 
     def refresh_sentiment(self, store: MessageStore) -> None:
         """Add the messages stored since the last refresh to their days, however old those are."""
-        applied, available = self.sentiment.position(), [store.last_load()]
+        applied, available = self.sentiment.position(), [store.last_settled_load()]
         if applied == available:
             return
-        fresh = store.read_loads_after(*applied) if applied else store.read()
+        fresh = store.read_loads(first=applied[0] + 1 if applied else 0, last=available[0])
         days = (
             opinions(fresh)
             .groupBy(*_DAY_KEY)

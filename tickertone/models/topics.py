@@ -1,94 +1,105 @@
-"""The themes of message bodies, learned by latent Dirichlet allocation."""
+"""The themes of message bodies, found by spherical k-means over their words.
+
+Messages are a line long and seldom mix subjects, so each is given one theme. That also makes it
+affordable to learn from all of them in every iteration.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.sentiment import STANCES, sentiment_index
+from tickertone.functions.sentiment import stance_counts, stance_sums
 from tickertone.functions.text import words
 from tickertone.operators.messages import with_stance
-from tickertone.sources.scratch import materialize
-from tickertone.sources.tables import no_rows
+from tickertone.operators.sentiment import with_index
+from tickertone.sources.scratch import cached, materialize
 
-TOPIC_MIX = """
-    ticker string, topic int, top_words string, messages bigint, topic_share double,
-    bullish_weight double, bearish_weight double, sentiment double
-"""
+NO_TOPIC = -1
 
 _MIN_MESSAGES_PER_WORD = 2
 _LABEL_WORDS = 6
 _SEED = 7
 
-# Online learning in this many mini-batches, which together are as large as the whole corpus.
-_MINI_BATCHES = 20
-
 
-def topic_mix(messages: DataFrame, topics: int, vocabulary_size: int = 5000) -> DataFrame:
+def topic_mix(messages: DataFrame, topics: int, vocabulary_size: int = 2000) -> DataFrame:
     """One row per ticker and theme: the theme's words, its share of the talk, and its sentiment.
 
-    Every message is split among the themes. ``messages`` counts those in which a theme is the
-    strongest; the share and the weights add up the split parts. A message without any word of the
-    vocabulary has no theme and is left out.
+    Messages without any word of the vocabulary fall under ``NO_TOPIC``, so shares add up to one.
     """
-    spark = messages.sparkSession
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    content_words = F.array_except(words(F.col("body")), stop_words)
-    # Inference is heavy on the processor and light on bytes, so the task count is fixed.
-    worded = materialize(
-        with_stance(messages)
-        .select("ticker", "id", "stance", "body")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "ticker", "id")
-        .sortWithinPartitions("ticker", "id")
-        .select("ticker", "stance", content_words.alias("words"))
+    texts = materialize(
+        _with_content_words(with_stance(messages))
+        .groupBy("ticker", "words")
+        .agg(F.count("*").alias("messages"), *stance_counts())
     )
-    counter = CountVectorizer(
-        vocabSize=vocabulary_size,
-        minDF=_MIN_MESSAGES_PER_WORD,
-        inputCol="words",
-        outputCol="features",
-    ).fit(worded)
-    vocabulary = counter.vocabulary
+    vocabulary = _vocabulary(texts, vocabulary_size)
     if not vocabulary:
-        return no_rows(spark, TOPIC_MIX)
-
-    documents = counter.transform(worded)
-    model = LDA(
-        k=topics,
-        maxIter=_MINI_BATCHES,
-        subsamplingRate=1 / _MINI_BATCHES,
-        learningOffset=1.0,
-        seed=_SEED,
-    ).fit(documents)
-    labels = [
-        " ".join(vocabulary[index] for index in topic["termIndices"])
-        for topic in sorted(model.describeTopics(_LABEL_WORDS).collect())
-    ]
-
-    parts = vector_to_array(F.col("topicDistribution")).alias("parts")
-    return _by_ticker(model.transform(documents).select("ticker", "stance", parts), labels)
-
-
-def _by_ticker(split_messages: DataFrame, labels: list[str]) -> DataFrame:
-    part = F.col("part")
-    is_strongest = F.col("topic") == F.array_position("parts", F.array_max("parts")) - 1
-    share = F.sum(part) / F.sum(F.sum(part)).over(Window.partitionBy("ticker"))
-    weights = (
-        F.sum(F.when(F.col("stance") == stance, part).otherwise(0)).alias(f"{stance}_weight")
-        for stance in STANCES
+        return _by_ticker(texts.withColumn("topic", F.lit(NO_TOPIC)), labels=[])
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    has_known_word = F.size(_known_words()) > 0
+    model = _fit(vectors.filter(has_known_word), topics)
+    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+    wordless = vectors.filter(~has_known_word).withColumn("topic", F.lit(NO_TOPIC))
+    return _by_ticker(model.transform(vectors.filter(has_known_word)).union(wordless), labels)
+
+
+def _with_content_words(messages: DataFrame) -> DataFrame:
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    return remover.transform(messages.withColumn("all_words", words(F.col("body")))).withColumn(
+        "words", F.sort_array(F.array_distinct("words"))
     )
-    return (
-        split_messages.select("*", F.posexplode_outer("parts").alias("topic", "part"))
-        .filter(part > 0)
-        .groupBy("ticker", "topic")
-        .agg(
-            F.lit(labels)[F.col("topic")].alias("top_words"),
-            F.count_if(is_strongest).alias("messages"),
-            share.alias("topic_share"),
-            *weights,
+
+
+def _known_words() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _vocabulary(texts: DataFrame, size: int) -> list[str]:
+    """The words that occur in the most messages."""
+    commonest = (
+        texts.select(F.explode("words").alias("word"), "messages")
+        .groupBy("word")
+        .agg(F.sum("messages").alias("messages"))
+        .filter(F.col("messages") >= _MIN_MESSAGES_PER_WORD)
+        .orderBy(F.desc("messages"), "word")
+    )
+    return [row["word"] for row in commonest.take(size)]
+
+
+def _fit(vectors: DataFrame, topics: int) -> KMeansModel:
+    # Seeds are drawn per partition, so reruns agree only if rows are partitioned and sorted alike.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = (
+        vectors.groupBy("features")
+        .agg(F.sum("messages").alias("weight"))
+        .repartition(tasks, _known_words())
+        .sortWithinPartitions(_known_words())
+    )
+    k_means = KMeans(
+        k=topics, distanceMeasure="cosine", weightCol="weight", predictionCol="topic", seed=_SEED
+    )
+    with cached(distinct):
+        return k_means.fit(distinct)
+
+
+def _label(centre: Iterable[float], vocabulary: list[str]) -> str:
+    """A theme's heaviest words. Rounding lets words that always come together tie in every run."""
+    weighted = sorted((-round(weight, 9), word) for weight, word in zip(centre, vocabulary))
+    return " ".join(word for weight, word in weighted[:_LABEL_WORDS] if weight)
+
+
+def _by_ticker(texts: DataFrame, labels: list[str]) -> DataFrame:
+    messages = F.sum("messages")
+    return with_index(
+        texts.groupBy("ticker", "topic").agg(
+            F.get(F.lit(labels).cast("array<string>"), "topic").alias("top_words"),
+            messages.alias("messages"),
+            (messages / F.sum(messages).over(Window.partitionBy("ticker"))).alias("topic_share"),
+            *stance_sums(),
         )
-        .withColumn("sentiment", sentiment_index("bullish_weight", "bearish_weight"))
     )

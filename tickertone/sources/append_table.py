@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.sources.folders import child_names
+from tickertone.sources.folders import child_names, is_complete
 from tickertone.sources.scratch import as_lookup
 from tickertone.sources.tables import no_rows
 
@@ -36,6 +36,11 @@ class AppendTable:
             raise ValueError(f"{self.path} holds other data and cannot be appended to.")
         return max((int(name.removeprefix(_LOAD_PREFIX)) for name in names), default=0)
 
+    def last_settled_load(self) -> int:
+        """The latest load that can no longer grow, because it is complete or has a successor."""
+        last = self.last_load()
+        return last if is_complete(self.spark, self._folder(last)) else max(last - 1, 0)
+
     def read(self) -> DataFrame:
         """All rows, each with its ``load``."""
         schema = f"{self.schema}, load bigint"
@@ -45,7 +50,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
-        load = f"{self.path}/{_LOAD_PREFIX}{self.last_load() + 1}"
+        load = self._folder(self.last_load() + 1)
         rows.write.partitionBy(*self.partition_by).parquet(load)
         return self.spark.read.schema(self.schema).parquet(load)
 
@@ -62,6 +67,9 @@ class AppendTable:
         nearby = within_span_of(self.read().drop("load"), arrived, along)
         return nearby.join(groups, ["ticker", along], "left_semi")
 
+    def _folder(self, load: int) -> str:
+        return f"{self.path}/{_LOAD_PREFIX}{load}"
+
 
 def within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose ``column`` lies between the batch's lowest and highest value.
@@ -69,5 +77,7 @@ def within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame
     The bounds reach the Parquet scan, so a small batch is matched against a large table without
     reading most of it. The batch is evaluated here and should be cheap to read again.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return table.filter(F.col(column).between(F.lit(lowest), F.lit(highest)))
+    # The bounds travel as text, because a Python time would come back with a zone attached.
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
+    return table.filter(F.col(column).between(lowest, highest))

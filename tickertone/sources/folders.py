@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -11,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, path)
@@ -29,5 +36,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Dotted access would search the class path once for every part of the name.
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,11 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.sources.folders import child_names, exists
+from tickertone.sources.folders import child_names, is_complete
 from tickertone.sources.tables import no_rows
 
-# A write's folder is named after its version, its kind and the writer's position in its inputs.
-_FOLDER_NAME = re.compile(r"(?P<version>\d{10})-(?P<kind>changes|snapshot)(?P<position>(-\d+)*)")
+_FOLDER_NAME = re.compile(r"\d{10}-(changes|snapshot)(-\d+)*")
+
+
+@dataclass(frozen=True)
+class _Write:
+    """What the name of a write's folder says about it."""
+
+    version: int
+    kind: str
+    position: Sequence[int]
+
+    @classmethod
+    def from_name(cls, name: str) -> _Write:
+        version, kind, *position = name.split("-")
+        return cls(int(version), kind, [int(part) for part in position])
+
+    @property
+    def name(self) -> str:
+        return "-".join([f"{self.version:010d}", self.kind, *map(str, self.position)])
 
 
 @dataclass(frozen=True)
@@ -51,16 +68,16 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the latest complete write, or 0 if there is none."""
-        return max((int(write["version"]) for write in self._live_writes()), default=0)
+        return max((write.version for write in self._live_writes()), default=0)
 
     def position(self) -> list[int]:
         """The position given with the latest complete upsert."""
         live = self._live_writes()
-        return [int(part) for part in live[0]["position"].split("-")[1:]] if live else []
+        return list(live[0].position) if live else []
 
     def tickers_changed_after(self, version: int) -> DataFrame:
         """The tickers with a row that may have changed since the table had this version."""
-        newer = [write for write in self._live_writes() if int(write["version"]) > version]
+        newer = [write for write in self._live_writes() if write.version > version]
         return self._scan(newer).select("ticker").distinct()
 
     def read_last_touched(self) -> DataFrame:
@@ -74,7 +91,7 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _current(self, matching: DataFrame | None) -> DataFrame:
-        def wanted(writes: list[re.Match[str]]) -> DataFrame:
+        def wanted(writes: list[_Write]) -> DataFrame:
             rows = self._scan(writes)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
@@ -92,35 +109,36 @@ class KeyedTable:
         return rows.filter(~F.col("_removed"))
 
     def _write(self, rows: DataFrame, kind: str, removed: Column, position: Sequence[int]) -> None:
-        version = 1 + max((int(write["version"]) for write in self._writes()), default=0)
-        folder = "-".join([f"{version:010d}", kind, *map(str, position)])
+        version = 1 + max((write.version for write in self._writes()), default=0)
+        folder = self._folder(_Write(version, kind, position))
         rows.select(
             *self._columns,
             F.lit(version).cast("long").alias("_version"),
             removed.eqNullSafe(True).alias("_removed"),
-        ).write.parquet(f"{self.path}/{folder}")
-        if not self._is_complete(folder):
+        ).write.parquet(folder)
+        if not is_complete(self.spark, folder):
             raise RuntimeError("The output committer must be set to write _SUCCESS markers.")
 
-    def _scan(self, writes: list[re.Match[str]]) -> DataFrame:
+    def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _removed boolean"
         if not writes:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.string}" for w in writes))
+        return self.spark.read.schema(schema).parquet(*map(self._folder, writes))
 
-    def _is_complete(self, folder: str) -> bool:
-        return exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
-    def _writes(self) -> list[re.Match[str]]:
+    def _writes(self) -> list[_Write]:
         """Every write that was begun, oldest first."""
-        return list(filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))))
+        names = filter(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
+        return [_Write.from_name(name) for name in names]
 
-    def _live_writes(self) -> list[re.Match[str]]:
+    def _live_writes(self) -> list[_Write]:
         """The complete writes from the newest back to the newest snapshot."""
         live = []
         for write in reversed(self._writes()):
-            if self._is_complete(write.string):
+            if is_complete(self.spark, self._folder(write)):
                 live.append(write)
-                if write["kind"] == "snapshot":
+                if write.kind == "snapshot":
                     break
         return live

@@ -23,7 +23,8 @@ class MessageStore:
     """An insert-only Parquet table of messages, kept by one writer at a time.
 
     Every report can read ``path`` as its message table. ``history`` optionally names an existing
-    message table that counts as stored without being copied.
+    message table that counts as stored without being copied; it is the alternative to
+    ``import_table``.
     """
 
     spark: SparkSession
@@ -33,21 +34,22 @@ class MessageStore:
 
     def read(self) -> DataFrame:
         """Every stored message."""
-        return self._with_history(self._table.read())
+        return _stored_columns(self._with_history(self._table.read()))
 
     def read_ticker(self, ticker: str) -> DataFrame:
         """The messages of one ticker, given in any case."""
         name = F.lower(F.lit(ticker))
         bucket = self._table.read().filter(ticker_layout.in_bucket_of(name))
-        return self._with_history(bucket).filter(F.col("ticker") == name)
+        return _stored_columns(self._with_history(bucket).filter(F.col("ticker") == name))
 
-    def last_load(self) -> int:
-        """The number of the latest insert, or 0 if there has been none."""
-        return self._table.last_load()
+    def last_settled_load(self) -> int:
+        """The number of the latest insert that is no longer being written."""
+        return self._table.last_settled_load()
 
-    def read_loads_after(self, load: int) -> DataFrame:
-        """The messages added by later inserts than the given one."""
-        return _stored_columns(self._table.read().filter(F.col("load") > load))
+    def read_loads(self, first: int, last: int) -> DataFrame:
+        """The messages added by a range of inserts. ``history`` counts as insert 0."""
+        rows = self._with_history(self._table.read())
+        return _stored_columns(rows.filter(F.col("load").between(first, last)))
 
     def import_table(self, path: str) -> None:
         """Copy in the messages of an existing table that are not stored yet."""
@@ -59,7 +61,7 @@ class MessageStore:
         ``messages`` holds each ticker and id once, and should be cheap to read twice. Running
         again after a stop at any point adds exactly the rows that are still missing.
         """
-        if self.history or self.last_load():
+        if self.history or self._table.last_load():
             nearby = within_span_of(self.read().select(*KEY), messages, "id")
             messages = messages.join(nearby, KEY, "left_anti")
         rows = ticker_layout.laid_out(_stored_columns(messages), self.buckets)
@@ -74,8 +76,10 @@ class MessageStore:
         return read_messages(self.spark, path).withColumn("reply_id", F.lit(None).cast("long"))
 
     def _with_history(self, written: DataFrame) -> DataFrame:
-        written = _stored_columns(written)
-        return written.unionByName(self._read_history(self.history)) if self.history else written
+        if self.history is None:
+            return written
+        history = self._read_history(self.history).withColumn("load", F.lit(0))
+        return written.unionByName(history, allowMissingColumns=True)
 
 
 def _stored_columns(rows: DataFrame) -> DataFrame:
