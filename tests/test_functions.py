@@ -126,6 +126,7 @@ def test_watcher_count_is_the_second_line_of_the_first_link(spark):
     cases = {
         "<a href='#' class='pill watchers-top wide'>\r\n 25,001 \r\n<b>x</b></a>": 25_001,
         '<A CLASS="watchers-top">first\n4<span>': 4,
+        '<a class="watchers-top">1 < 2\n7\n</a>': 7,
         '<a title="a > b" class=watchers-top>\n5\n</a>': 5,
         '<a class="watchers-topbar">\n9\n</a><a class="old-watchers-top">\n9\n</a>' + good: 3,
         '<span class="watchers-top">\n9\n</span><abbr class="watchers-top">\n9\n' + good: 3,
@@ -175,6 +176,7 @@ def test_malformed_elements_keep_their_place_and_spoil_no_other(spark):
     cases = {
         ' {"messages":\n[]}\n': [],
         '{"messages": [null, 5, [1], {"id": 1}]}': [None, None, None, 1],
+        '{"messages": ["{\\"id\\": 1}", {"id": 2.0}]}': [None, None],
         '{"messages": [{"id": "2"}, {"id": 2.5}, {"id": true}, {"ID": 2}]}': [None] * 4,
         '{"messages": [{"sentiment": "up", "likes": {"id": 9}, "id": 3}]}': [3],
     }

@@ -61,6 +61,16 @@ def test_ingest_keeps_first_tagged_deliveries_and_can_be_repeated(spark, feed, h
     )
 
 
+def test_torn_landed_lines_are_quarantined_once(spark, store, tmp_path):
+    feed = write_json(tmp_path / "feed.json", [reply(1, None, [element(1)]), REPLIES[3]])
+    with open(feed, "a") as file:
+        file.write("deliberately not JSON")
+    for _ in range(2):
+        assert_rows(mining.ingest_feed(spark, feed, store).select("ticker", "id"), [("b", 9)])
+    quarantined = mining.quarantine_table(spark, store).read().select("reply_id", "reason")
+    assert_rows(quarantined, [(1, "torn_record"), (None, "torn_record")])
+
+
 def test_decoding_keeps_untagged_messages_and_honours_the_cursor(spark, feed, tmp_path):
     decoded = mining.decode_feed(spark, feed, str(tmp_path))
     assert_rows(

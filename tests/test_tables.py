@@ -3,6 +3,7 @@
 import shutil
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tickertone.sources import schemas
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
 from tickertone.sources.scratch import shared_folder
-from tickertone.sources.tables import read_messages
+from tickertone.sources.tables import Tables, read_messages
 
 VALUES = "ticker string, day int, value bigint"
 
@@ -66,9 +67,9 @@ def test_a_rerun_completes_a_write_that_died_while_committing(spark, tmp_path):
     offered = mined(spark, [message(f"t{number}", number) for number in range(40)])
     MessageStore(spark, str(tmp_path / "whole"), buckets=2).insert_absent(offered)
     # One bucket was published; the other lies where a finished task leaves its files.
-    written, load = tmp_path / "whole/load=1/buckets=2", tmp_path / "store/load=1"
-    shutil.copytree(written / "bucket=0", load / "buckets=2/bucket=0")
-    shutil.copytree(written / "bucket=1", load / "_temporary/0/task_1_m_0/buckets=2/bucket=1")
+    written, load = tmp_path / "whole/load=1", tmp_path / "store/load=1"
+    shutil.copytree(written / "bucket=0of2", load / "bucket=0of2")
+    shutil.copytree(written / "bucket=1of2", load / "_temporary/0/task_1_m_0/bucket=1of2")
 
     store = MessageStore(spark, str(tmp_path / "store"))
     assert 0 < store.read().count() < 40
@@ -90,6 +91,16 @@ def test_one_ticker_is_read_from_its_own_buckets_only(spark, tmp_path):
     assert_rows(MessageStore(spark, str(tmp_path)).read_ticker("007").select("id"), [(2,), (8,)])
 
 
+def test_the_stores_files_are_sorted_by_ticker_and_id(spark, awkward_data, tmp_path):
+    MessageStore(spark, str(tmp_path), buckets=2).import_table(
+        Tables(spark, awkward_data).path("ticker_messages")
+    )
+    files = [pq.ParquetFile(file).read(["ticker", "id"]) for file in tmp_path.rglob("*.parquet")]
+    assert len(files) == 2
+    for rows in files:
+        assert rows == rows.sort_by([("ticker", "ascending"), ("id", "ascending")])
+
+
 def test_a_folder_with_other_data_is_not_taken_for_a_store(spark, tmp_path):
     write_parquet(tmp_path / "part-0.parquet", [message("a", 1)], schemas.TICKER_MESSAGES)
     with pytest.raises(ValueError, match="other data"):

@@ -48,7 +48,8 @@ _STREAM_ID = (
     + r"""["']?+((?<=")[^"]*+(?=")|(?<=')[^']*+(?=')|(?<!["'])[^\s>]*+)"""
 )
 _WATCHERS_LINK = rf"<a(?=\s){_up_to('class')}{_EQUALS}{_value_with_word(WATCHERS_LINK_CLASS)}"
-_WATCHERS_LINE = _first(_WATCHERS_LINK) + _TAG_REST + r"[^<\n]*+\n([^<\n]*+)"
+_TEXT_LINE = r"(?:[^<\n]|<(?![a-z/!?]))*+"
+_WATCHERS_LINE = rf"{_first(_WATCHERS_LINK)}{_TAG_REST}{_TEXT_LINE}\n({_TEXT_LINE})"
 
 
 def stream_id(html: Column) -> Column:

@@ -7,25 +7,38 @@ from pyspark.sql import functions as F
 
 from tickertone.sources.schemas import FEED_MESSAGE
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "reply array<struct<messages: array<string>>>, complete boolean, _corrupt_record string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
 def payload_messages(payload: Column) -> Column:
     """A payload's ``messages`` as an array of structs, or null if the payload is bad.
 
-    A payload is good if it is exactly one complete JSON object with a ``messages`` array. Each
-    element is decoded by itself, so a malformed one keeps its position and spoils no other.
+    A payload is good if it is exactly one complete JSON object with a ``messages`` array. If an
+    element does not fit the schema, each is decoded by itself, so that the malformed one keeps its
+    position and spoils no other.
     """
+    one_by_one = F.zip_with(_elements(payload, "string"), _elements(payload, "variant"), _message)
+    return F.coalesce(_elements(payload, f"struct<{FEED_MESSAGE}>"), one_by_one)
+
+
+def _message(text: Column, value: Column) -> Column:
+    """Decode an element if it is an object. Its text alone could also be a quoted string's."""
+    return F.when(F.to_json(value).startswith("{"), F.from_json(text, FEED_MESSAGE))
+
+
+def _elements(payload: Column, element_type: str) -> Column:
+    """The ``messages`` array if the payload is good and all elements are of the given type."""
     # Spark stops reading after the first JSON value. Inside an envelope, anything that trails the
     # object or is missing from it keeps the parser from reaching the final flag.
     wrapped = F.concat(F.lit('{"reply":['), payload, F.lit('],"complete":true}'))
-    envelope = F.from_json(
-        wrapped, _ENVELOPE, {**_STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt_record"}
-    )
+    reply = f"struct<messages: array<{element_type}>>"
+    schema = f"reply array<{reply}>, complete boolean, _corrupt_record string"
     # As a lambda argument the envelope is parsed once, however many of its fields are read.
-    elements = F.transform(F.array(envelope), _elements_if_good)[0]
-    return F.transform(elements, lambda element: F.from_json(element, FEED_MESSAGE))
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), _elements_if_good)[0]
 
 
 def _elements_if_good(envelope: Column) -> Column:
@@ -39,11 +52,11 @@ def _elements_if_good(envelope: Column) -> Column:
 
 def rejection_reason(payload: Column) -> Column:
     """Why a payload that is known to be bad could not be used."""
+    # If a bad payload has a readable array, then its fault is something after the object.
+    has_array = F.get_json_object(payload, "$.messages").startswith("[")
     return (
         F.when(payload.isNull() | ~payload.rlike(r"\S"), "no_payload")
         .when(~payload.rlike(r"\A\s*\{"), "not_a_json_object")
-        .when(~F.array_contains(F.json_object_keys(payload), "messages"), "no_messages_array")
-        .when(F.json_object_keys(payload).isNull(), "broken_json")
-        .when(F.get_json_object(payload, "$.messages").startswith("["), "broken_json")
+        .when(F.json_object_keys(payload).isNull() | has_array, "broken_json")
         .otherwise("no_messages_array")
     )

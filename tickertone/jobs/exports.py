@@ -106,6 +106,6 @@ def export_parsed_messages(
         F.when(is_readable, "readable").otherwise("quarantined").alias("status"),
     )
     rows = ticker_layout.laid_out(typed, buckets, "status")
-    writer = rows.write.partitionBy("status", *ticker_layout.PARTITION_COLUMNS)
+    writer = rows.write.partitionBy("status", ticker_layout.BUCKET)
     path = publish(spark, output, "parsed_messages", writer.parquet)
     return spark.read.schema(rows.schema).parquet(path).select(*columns)

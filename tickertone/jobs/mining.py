@@ -32,8 +32,9 @@ from tickertone.sources.ticker_layout import DEFAULT_BUCKETS
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Replies that could not be used, with the reason."""
-    return KeyedTable(spark, f"{folder}/_rejected_replies", REJECTED_REPLY, ["reply_id"])
+    """Replies that could not be used, with the reason. Even their ``reply_id`` may be missing."""
+    schema = f"{REJECTED_REPLY}, fingerprint bigint"
+    return KeyedTable(spark, f"{folder}/_rejected_replies", schema, ["fingerprint"])
 
 
 def early_stops_table(spark: SparkSession, store: str) -> KeyedTable:
@@ -48,10 +49,16 @@ def resume_points_table(spark: SparkSession, store: str) -> KeyedTable:
     return KeyedTable(spark, f"{store}/_resume_points", schema, ["ticker"])
 
 
+def _quarantine(decoded_replies: DataFrame, folder: str) -> None:
+    bad = rejected(decoded_replies)
+    table = quarantine_table(bad.sparkSession, folder)
+    table.upsert(bad.withColumn("fingerprint", F.xxhash64(*bad.columns)))
+
+
 def store_replies(store: MessageStore, replies: DataFrame) -> DataFrame:
     """Store the replies' unseen tagged messages and quarantine bad replies. Returns the added."""
     with cached(decoded(replies)) as opened, cached(storable(deliveries(opened))) as offered:
-        quarantine_table(store.spark, store.path).upsert(rejected(opened))
+        _quarantine(opened, store.path)
         return store.insert_absent(offered)
 
 
@@ -60,7 +67,7 @@ def decode_feed(
 ) -> DataFrame:
     """List every message that the feed delivered as asked, and quarantine the bad replies."""
     opened = materialize(decoded(read_replies(spark, feed, feed_format).distinct()))
-    quarantine_table(spark, output).upsert(rejected(opened))
+    _quarantine(opened, output)
     return requested(deliveries(opened))
 
 

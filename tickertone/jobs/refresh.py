@@ -95,10 +95,16 @@ class DerivedTables:
             touched = with_bars.union(with_messages)
         rows = panel.price_history(*(table.read(matching=touched) for table in inputs))
         if applied:
-            rows = rows.subtract(self.price_history.read(matching=touched))
+            rows = _not_in(rows, self.price_history.read(matching=touched))
         self.price_history.upsert(rows, position=available)
 
 
+def _not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``subtract``, but without the shuffle that makes already unique rows distinct."""
+    is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
+    return rows.alias("new").join(others.alias("old"), is_same, "left_anti")
+
+
 def load_bars(spark: SparkSession, downloads: str, tables: str) -> DataFrame:
     """Merge price downloads, in any order and any number of times, into the table of bars."""
     derived = DerivedTables(spark, tables)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.overlap import shared_items
-from tickertone.sources.scratch import as_lookup, materialize
+from tickertone.sources.scratch import as_lookup, broadcast_if_small, materialize
 
 CROWDED_ABOVE = 32
 
-_STEPS_BETWEEN_CHECKS = 8
+_STEPS_BETWEEN_CHECKS = 10
+_NEGLIGIBLE_ERROR = 1e-24
 
 
 def centrality(
@@ -92,12 +93,18 @@ def _solve(
     ]
     start = F.lit(1 / (1 - damping))
     ranks = moves.select("ticker").distinct().withColumns({"rank": start, "earlier": start})
-    while True:
+    # Left alone, Spark would broadcast the ranks anew in every step, as they are smaller still.
+    moves = broadcast_if_small(moves)
+    crowds = None if crowds is None else broadcast_if_small(crowds)
+    # Each step shrinks the error by sqrt(momentum - 1), until only rounding noise is left.
+    useful_steps = math.ceil(2 * math.log(_NEGLIGIBLE_ERROR) / math.log(momentum - 1))
+    for _ in range(0, useful_steps, _STEPS_BETWEEN_CHECKS):
         for _ in range(_STEPS_BETWEEN_CHECKS):
             ranks = _with_inflow(ranks, moves, crowds).select(*advanced)
         ranks = materialize(ranks)
         if ranks.filter(F.abs(rank - earlier) > tolerance * rank).isEmpty():
-            return ranks
+            break
+    return ranks
 
 
 def _with_inflow(ranks: DataFrame, moves: DataFrame, crowds: DataFrame | None) -> DataFrame:

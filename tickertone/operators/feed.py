@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.payloads import payload_messages, rejection_reason
@@ -31,9 +31,15 @@ _MESSAGE_FIELDS = ("author", "created_at", "sentiment", "body")
 _SEQUENCE_STEPS_PER_SECOND = 1_000_000
 
 
+def _is_whole_record() -> Column:
+    """False for what is left of a landed line that was cut off or lacks a field."""
+    return F.expr("reply_id IS NOT NULL AND ticker IS NOT NULL AND fetched_at IS NOT NULL")
+
+
 def decoded(replies: DataFrame) -> DataFrame:
     """Replies with lower-case ticker and their ``messages``. Only bad ones keep the payload."""
-    return with_costly(replies, "messages", payload_messages(F.col("payload"))).withColumns(
+    messages = F.when(_is_whole_record(), payload_messages(F.col("payload")))
+    return with_costly(replies, "messages", messages).withColumns(
         {
             "ticker": F.lower("ticker"),
             "payload": F.when(F.col("messages").isNull(), F.col("payload")),
@@ -43,10 +49,10 @@ def decoded(replies: DataFrame) -> DataFrame:
 
 def rejected(decoded_replies: DataFrame) -> DataFrame:
     """The bad replies, each once, with the reason and the payload as it came."""
-    reason = rejection_reason(F.col("payload")).alias("reason")
+    reason = F.when(_is_whole_record(), rejection_reason(F.col("payload"))).otherwise("torn_record")
     return (
         decoded_replies.filter(F.col("messages").isNull())
-        .select("reply_id", "run_id", "ticker", "fetched_at", reason, "payload")
+        .select("reply_id", "run_id", "ticker", "fetched_at", reason.alias("reason"), "payload")
         .distinct()
     )
 

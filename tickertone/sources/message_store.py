@@ -69,8 +69,8 @@ class MessageStore:
 
     @property
     def _table(self) -> AppendTable:
-        schema = f"{_SCHEMA}, {ticker_layout.PARTITION_SCHEMA}"
-        return AppendTable(self.spark, self.path, schema, ticker_layout.PARTITION_COLUMNS)
+        schema = f"{_SCHEMA}, {ticker_layout.BUCKET} string"
+        return AppendTable(self.spark, self.path, schema, [ticker_layout.BUCKET])
 
     def _read_history(self, path: str) -> DataFrame:
         return read_messages(self.spark, path).withColumn("reply_id", F.lit(None).cast("long"))

@@ -1,8 +1,8 @@
 """A file layout in which one ticker's messages can be read without reading all.
 
 Tickers are hashed into bucket folders and sorted inside each file. Reading one ticker skips the
-other folders and most row groups, yet tiny tickers do not each get files of their own. The bucket
-count is part of the path, so later writes to a growing table may use more buckets.
+other folders and most row groups, yet tiny tickers do not each get files of their own. A folder is
+named like ``bucket=3of16``, so later writes to a growing table may use more buckets.
 """
 
 from __future__ import annotations
@@ -11,25 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 16
-PARTITION_COLUMNS = ("buckets", "bucket")
-PARTITION_SCHEMA = "buckets int, bucket int"
+BUCKET = "bucket"
 
 
 def laid_out(messages: DataFrame, buckets: int, *outer_partitions: str) -> DataFrame:
-    """Messages ready to be written partitioned by the outer and the layout's own columns."""
+    """Messages ready to be written partitioned by the outer columns and then by ``BUCKET``."""
     return (
-        messages.withColumn("buckets", F.lit(buckets))
-        .withColumn("bucket", _bucket_of(F.col("ticker")))
+        messages.withColumn(BUCKET, _bucket_of(F.col("ticker"), F.lit(buckets)))
         # Unlike a repartition, a rebalance splits the bucket of a hot ticker over many tasks.
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions(*outer_partitions, *PARTITION_COLUMNS, "ticker", "id")
+        .hint("rebalance", BUCKET)
+        .sortWithinPartitions(*outer_partitions, BUCKET, "ticker", "id")
     )
 
 
 def in_bucket_of(ticker: Column) -> Column:
-    """A condition on the partition columns alone, so that Spark prunes folders by it."""
-    return F.col("bucket") == _bucket_of(ticker)
+    """A condition on the partition column alone, so that Spark prunes folders by it."""
+    return F.col(BUCKET) == _bucket_of(ticker, F.substring_index(BUCKET, "of", -1).cast("int"))
 
 
-def _bucket_of(ticker: Column) -> Column:
-    return F.pmod(F.xxhash64(ticker), F.col("buckets")).cast("int")
+def _bucket_of(ticker: Column, buckets: Column) -> Column:
+    return F.concat_ws("of", F.pmod(F.xxhash64(ticker), buckets), buckets)

@@ -71,7 +71,7 @@ def feed_health(
         table.upsert(health(calls.append_and_regroup(batch, along="hour_start")))
 
     replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, feed_format)
-    run(outcomes(decoded(replies)), write_batch, output, poll_seconds)
+    run(outcomes(decoded(replies)).dropna(subset=table.key), write_batch, output, poll_seconds)
     return table.read()
 
 
