@@ -54,6 +54,14 @@ def test_sentiment_counts_each_message_once_even_after_a_stop(spark, store, tabl
         )
 
 
+def test_tables_refuse_a_store_that_they_were_not_built_from(spark, store, tables, tmp_path):
+    history = write_parquet(tmp_path / "history", [message("a", 1)], schemas.TICKER_MESSAGES)
+    MessageStore(spark, store).import_table(history)
+    refresh.refresh_sentiment(spark, store, tables)
+    with pytest.raises(ValueError, match="not built from"):
+        refresh.refresh_sentiment(spark, str(tmp_path / "mistyped"), tables)
+
+
 def test_price_history_rewrites_only_the_rows_that_change(spark, store, tables, tmp_path):
     days = range(20)
     stored = [message(ticker, n, time=NOON + n * DAY) for ticker in "ab" for n in days if n != 17]

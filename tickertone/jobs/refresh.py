@@ -16,14 +16,15 @@ from tickertone.functions.sentiment import stance_counts, stance_sums
 from tickertone.jobs.mining import store_replies
 from tickertone.operators import bars, panel
 from tickertone.operators.messages import opinions
-from tickertone.operators.sentiment import with_index
+from tickertone.operators.sentiment import DAY_KEY, with_index
 from tickertone.sources import schemas
 from tickertone.sources.append_table import AppendTable
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
 from tickertone.sources.tables import read_downloads, read_replies
 
-_DAY_KEY = ["ticker", "trading_day"]
+# The position of a table that has not even taken in load 0, the history.
+_NO_LOAD = -1
 
 _BARS = """
     ticker string, bar_date date, fetch_id bigint, open_price double, high_price double,
@@ -51,7 +52,7 @@ class DerivedTables:
     @property
     def sentiment(self) -> KeyedTable:
         """Daily counts and index. ``added`` is how many of a day's opinions came from the feed."""
-        return KeyedTable(self.spark, f"{self.folder}/sentiment", _SENTIMENT, _DAY_KEY)
+        return KeyedTable(self.spark, f"{self.folder}/sentiment", _SENTIMENT, DAY_KEY)
 
     @property
     def price_history(self) -> KeyedTable:
@@ -65,23 +66,25 @@ class DerivedTables:
 
     def refresh_sentiment(self, store: MessageStore) -> None:
         """Add the messages stored since the last refresh to their days, however old those are."""
-        applied, available = self.sentiment.position(), [store.last_settled_load()]
-        if applied == available:
+        (applied,) = self.sentiment.position() or [_NO_LOAD]
+        available = store.last_settled_load()
+        if available < applied:
+            raise ValueError(f"The tables in {self.folder} were not built from {store.path}.")
+        if available == applied:
             return
-        fresh = store.read_loads(first=applied[0] + 1 if applied else 0, last=available[0])
         days = (
-            opinions(fresh)
-            .groupBy(*_DAY_KEY)
+            opinions(store.read_loads(first=applied + 1, last=available))
+            .groupBy(*DAY_KEY)
             .agg(*stance_counts(), F.count("reply_id").alias("added"))
         )
-        if applied:
-            before = self.sentiment.read(matching=days.select(*_DAY_KEY)).select(*days.columns)
+        if applied != _NO_LOAD:
+            before = self.sentiment.read(matching=days.select(*DAY_KEY)).select(*days.columns)
             days = (
                 days.union(before)
-                .groupBy(*_DAY_KEY)
+                .groupBy(*DAY_KEY)
                 .agg(*stance_sums(), F.sum("added").alias("added"))
             )
-        self.sentiment.upsert(with_index(days), position=available)
+        self.sentiment.upsert(with_index(days), position=[available])
 
     def refresh_price_history(self) -> None:
         """Recompute the tickers whose bars or sentiment changed, and write the rows that differ."""

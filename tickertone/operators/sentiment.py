@@ -18,6 +18,7 @@ from tickertone.functions.sentiment import (
 from tickertone.operators.messages import opinions
 from tickertone.operators.rows import fan_out
 
+DAY_KEY = ["ticker", "trading_day"]
 PERIOD_KINDS = ("week", "month", "year")
 
 # Decay is computed in epochs of this many half-lives, well inside the range of a double.
@@ -38,7 +39,7 @@ def smoothed_indexes(by_day: WindowSpec) -> dict[str, Column]:
 
 def daily_counts(messages: DataFrame) -> DataFrame:
     """Bullish and bearish messages per ticker and counted day: a trading day that has any."""
-    return opinions(messages).groupBy("ticker", "trading_day").agg(*stance_counts())
+    return opinions(messages).groupBy(*DAY_KEY).agg(*stance_counts())
 
 
 def calendar_counts(messages: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def rolling(counts: DataFrame, windows: Iterable[int]) -> DataFrame:
         {"window_days": F.lit(days), **dict(zip(STANCES, rolling_counts(days, by_trading_day())))}
         for days in windows
     )
-    return with_index(fan_out(counts, ["ticker", "trading_day"], variants))
+    return with_index(fan_out(counts, DAY_KEY, variants))
 
 
 def long_form(counts: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def long_form(counts: DataFrame) -> DataFrame:
         {"stance": F.lit(stance), "messages": F.col(stance), "day_share": F.col(stance) / total}
         for stance in STANCES
     )
-    return fan_out(counts, ["ticker", "trading_day"], variants)
+    return fan_out(counts, DAY_KEY, variants)
 
 
 def decayed(counts: DataFrame, half_life_days: float) -> DataFrame:
@@ -92,7 +93,7 @@ def decayed(counts: DataFrame, half_life_days: float) -> DataFrame:
     return (
         counts.withColumn("epoch", F.floor(half_lives / _EPOCH_HALF_LIVES))
         .repartition("ticker")
-        .select("ticker", "trading_day", *map(weight, STANCES))
+        .select(*DAY_KEY, *map(weight, STANCES))
         .withColumn("sentiment", sentiment_index("bullish_weight", "bearish_weight"))
     )
 

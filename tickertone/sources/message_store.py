@@ -63,7 +63,9 @@ class MessageStore:
         """
         if self.history or self._table.last_load():
             nearby = within_span_of(self.read().select(*KEY), messages, "id")
-            messages = messages.join(nearby, KEY, "left_anti")
+            # Matching this way round lets a small batch be broadcast, so the store is only scanned.
+            known = nearby.join(messages.select(*KEY), KEY, "left_semi")
+            messages = messages.join(known, KEY, "left_anti")
         rows = ticker_layout.laid_out(_stored_columns(messages), self.buckets)
         return _stored_columns(self._table.append(rows))
 

@@ -10,6 +10,7 @@ from tickertone.functions.sentiment import STANCES
 from tickertone.operators import bars
 from tickertone.operators.messages import opinions
 from tickertone.operators.sentiment import (
+    DAY_KEY,
     by_trading_day,
     daily_counts,
     smoothed_indexes,
@@ -19,13 +20,11 @@ from tickertone.sources import schemas
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.streaming.runner import landed, run
 
-_DAY_KEY = ["ticker", "trading_day"]
-
 
 def daily_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``daily_sentiment`` keeps."""
     schema = "ticker string, trading_day date, bullish bigint, bearish bigint, sentiment double"
-    return KeyedTable(spark, f"{output}/daily_sentiment", schema, _DAY_KEY)
+    return KeyedTable(spark, f"{output}/daily_sentiment", schema, DAY_KEY)
 
 
 def daily_sentiment(
@@ -45,7 +44,7 @@ def daily_sentiment(
 def rolling_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``rolling_sentiment`` keeps."""
     schema = "ticker string, trading_day date, sentiment_3ma double, sentiment_7ma double"
-    return KeyedTable(spark, f"{output}/rolling_sentiment", schema, _DAY_KEY)
+    return KeyedTable(spark, f"{output}/rolling_sentiment", schema, DAY_KEY)
 
 
 def rolling_sentiment(
