@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
+from tests.support.fixtures import settings
 from tests.support.rows import frame
 from tickertone.operators.ordering import BlockedOrder, id_block, with_rank
 
@@ -66,11 +67,8 @@ def test_running_totals_and_carried_values(rows, order):
 @pytest.mark.parametrize("keys", [[], ["ticker"]])
 def test_ranks_run_on_across_slices(spark, rows, keys):
     sort = [F.desc_nulls_last("value"), F.col("id"), F.col("ticker")]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_rank(rows, sort, keys)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(ranked.inputFiles()) > 1
     in_one_task = Window.partitionBy(*keys).orderBy(sort)
     assert_rows(ranked, rows.select("*", F.row_number().over(in_one_task)))

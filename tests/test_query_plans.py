@@ -3,8 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support.compare import assert_rows
+from tests.support.fixtures import settings
+from tests.support.rows import frame
+from tickertone import joins
+from tickertone.defaults import MINING_HOLE
 from tickertone.jobs import reports
+from tickertone.operators import gaps
 from tickertone.plans.catalog import named_queries
 from tickertone.sources.tables import Tables
 
@@ -19,7 +26,8 @@ def final_plan(result):
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -57,6 +65,24 @@ def test_chosen_tickers_and_dates_reach_the_scans(spark, awkward_data):
     assert "GreaterThanOrEqual(bar_date,2015-06-01)" in plan
 
 
+@pytest.mark.parametrize("max_rows", [1, 2])
+def test_a_ticker_list_is_broadcast_only_if_small(spark, awkward_data, monkeypatch, max_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_rows)
+    stored = Tables(spark, awkward_data).messages
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = joins.ticker_filter(frame(spark, [("zqvu",), ("none",)], "ticker string"))(stored)
+        assert ("Broadcast" in final_plan(kept)) == (max_rows == 2)
+    assert_rows(kept, stored.filter("ticker = 'zqvu'"))
+
+
+def test_a_hot_ticker_is_spread_even_if_it_arrives_in_one_partition(spark, awkward_data):
+    hot = Tables(spark, awkward_data).messages.filter("ticker = 'zqvu'").repartition("ticker")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocks = gaps.block_summaries(gaps.timeline(hot), MINING_HOLE)
+        per_task = blocks.groupBy(F.spark_partition_id()).sum("block_messages").collect()
+    assert max(rows for _, rows in per_task) < hot.count() / 3
+
+
 def test_the_latest_messages_are_picked_before_the_shuffle(spark, awkward_data):
     plan = final_plan(QUERIES["latest_messages"](spark, awkward_data))
     assert re.search("WindowGroupLimit .*Partial", plan.split("Exchange")[-1])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone import defaults
 from tickertone.jobs.notices import log
+from tickertone.joins import ticker_filter
 from tickertone.operators import activity, inventory, sentiment
 from tickertone.operators.inventory import USER_STORE
 from tickertone.operators.messages import parsed
@@ -17,17 +18,18 @@ from tickertone.sources.exports import publish, write_csv_per_ticker, write_line
 from tickertone.sources.tables import read_catalogue, read_list, read_messages, read_user_messages
 
 
-def _only_listed(daily: DataFrame, ticker_list: str) -> DataFrame:
-    """Spark moves this join down to the scan if the list is small enough to broadcast."""
-    tickers = inventory.listed(read_list(daily.sparkSession, ticker_list))
-    return daily.join(tickers, "ticker", "left_semi")
+def _read_listed(spark: SparkSession, messages: str, ticker_list: str | None) -> DataFrame:
+    stored = read_messages(spark, messages)
+    if ticker_list is None:
+        return stored
+    return stored.transform(ticker_filter(inventory.listed(read_list(spark, ticker_list))))
 
 
 def export_sentiment(
     spark: SparkSession, messages: str, ticker_list: str, output: str
 ) -> DataFrame:
     """Write each listed ticker's daily sentiment as CSV under ``sentiment``, and read it back."""
-    counts = _only_listed(sentiment.daily_counts(read_messages(spark, messages)), ticker_list)
+    counts = sentiment.daily_counts(_read_listed(spark, messages, ticker_list))
     series = sentiment.with_index(counts).select("ticker", "trading_day", "sentiment")
     return write_csv_per_ticker(series, output, "sentiment", "trading_day")
 
@@ -39,9 +41,7 @@ def export_activity(
 
     Quiet days are written as zeros, so that holes in a history show in a chart.
     """
-    per_day = activity.messages_per_day(read_messages(spark, messages))
-    if ticker_list:
-        per_day = _only_listed(per_day, ticker_list)
+    per_day = activity.messages_per_day(_read_listed(spark, messages, ticker_list))
     series = activity.with_quiet_days(per_day)
     return write_csv_per_ticker(series, output, "activity", "calendar_day")
 

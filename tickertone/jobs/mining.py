@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone import defaults
 from tickertone.jobs.notices import warn_about
+from tickertone.joins import ticker_filter
 from tickertone.operators import backfill, gaps, inventory
 from tickertone.operators.catch_up import read_until_duplicate
 from tickertone.operators.feed import (
@@ -142,9 +143,9 @@ def scrape_round(
     has_stream = F.col("stream_id").isNotNull()
     warn_about(targets.filter(~has_stream).select("ticker"), "Listed tickers without a stream")
 
-    before = messages.read().join(targets, "ticker", "left_semi")
+    before = messages.read().transform(ticker_filter(targets))
     replies = read_replies(spark, feed, feed_format).withColumn("ticker", F.lower("ticker"))
-    added = store_replies(messages, replies.join(targets.filter(has_stream), "ticker", "left_semi"))
+    added = store_replies(messages, replies.transform(ticker_filter(targets.filter(has_stream))))
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("ticker").agg(F.count("*").alias(name))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import cashtags
+from tickertone.joins import as_lookup, ticker_filter
 from tickertone.operators.messages import parsed, sentiment_class
 from tickertone.operators.ordering import BlockedOrder
-from tickertone.sources.scratch import as_lookup
 
 
 def quality_audit(messages: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def cross_post_coverage(messages: DataFrame, tickers: DataFrame) -> DataFrame:
         messages.select("ticker", "id", F.explode(cashtags(F.col("body"))).alias("named"))
         .filter(F.col("named") != F.col("ticker"))
         .select(F.col("named").alias("ticker"), "id")
-        .join(tickers, "ticker", "left_semi")
+        .transform(ticker_filter(tickers))
         .distinct()
     )
     stored = messages.select("ticker", "id", F.lit(True).alias("is_held"))

@@ -17,6 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.joins import ticker_filter
 from tickertone.operators import gaps
 from tickertone.operators.messages import sentiment_class
 from tickertone.operators.ordering import BlockedOrder, id_block
@@ -79,10 +80,11 @@ def paged(
 def _events(
     tickers: DataFrame, delivered: DataFrame, stored: DataFrame, hole: timedelta
 ) -> DataFrame:
-    stored = stored.join(tickers, "ticker", "left_semi")
+    only_paged = ticker_filter(tickers)
+    stored = only_paged(stored)
     is_stored = F.col("is_stored").isNotNull()
     messages = (
-        delivered.join(tickers, "ticker", "left_semi")
+        only_paged(delivered)
         .groupBy("ticker", "id")
         .agg(F.bool_or(sentiment_class().isNotNull()).alias("is_tagged"))
         .join(

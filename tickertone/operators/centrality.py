@@ -11,8 +11,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.joins import as_lookup, broadcast_if_small
 from tickertone.operators.overlap import shared_items
-from tickertone.sources.scratch import as_lookup, broadcast_if_small, materialize
+from tickertone.sources.scratch import materialize
 
 CROWDED_ABOVE = 32
 

@@ -88,7 +88,8 @@ def _inside_blocks(line: DataFrame, hole: timedelta) -> DataFrame:
     """What can be said about each message from its own block alone."""
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("id")
     return (
-        line.withColumns(
+        line.repartition(*BLOCK_KEY)
+        .withColumns(
             {
                 "place": F.row_number().over(in_block),
                 "older_id": F.lag("id").over(in_block),

@@ -7,8 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.joins import as_lookup
 from tickertone.operators.rows import fan_out
-from tickertone.sources.scratch import as_lookup, materialize
+from tickertone.sources.scratch import materialize
 
 
 def connected_groups(tickers: DataFrame, links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import stance_of
 from tickertone.functions.times import is_pre_trade, parse_created_at, trading_day
+from tickertone.joins import ticker_filter
 from tickertone.operators.ordering import with_rank
 from tickertone.operators.rows import with_costly, with_required
 
@@ -58,7 +59,7 @@ def parsed(messages: DataFrame) -> DataFrame:
 
 def of_tickers(messages: DataFrame, tickers: DataFrame) -> DataFrame:
     """The collections of the given tickers."""
-    return messages.join(tickers, "ticker", "left_semi").select(
+    return messages.transform(ticker_filter(tickers)).select(
         "ticker", "id", "author", "created_at", sentiment_class(), "body"
     )
 

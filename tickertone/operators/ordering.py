@@ -165,7 +165,9 @@ class BlockedOrder:
         return placed.join(openings, block_key).withColumns(running).select(*rows.columns, *running)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"_block": self.block, "_order": self.order})
+        # A window alone would settle for rows that happen to be partitioned by the keys.
+        placed = rows.withColumns({"_block": self.block, "_order": self.order})
+        return placed.repartition(*self.keys, "_block")
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:

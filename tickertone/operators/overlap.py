@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.sources.scratch import as_lookup, materialize
+from tickertone.joins import as_lookup
+from tickertone.sources.scratch import materialize
 
 # The tickers that still meet on a wide item are matched in tiles of about this many.
 TILE_TICKERS = 256

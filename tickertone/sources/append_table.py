@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.joins import as_lookup
 from tickertone.sources.folders import child_names, is_complete
-from tickertone.sources.scratch import as_lookup
 from tickertone.sources.tables import no_rows
 
 _LOAD_PREFIX = "load="

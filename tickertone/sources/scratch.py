@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,20 +45,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a narrow, materialized table for broadcast if its row count allows, else leave it be."""
-    return table.hint("broadcast") if table.count() <= MAX_BROADCAST_ROWS else table
-
-
-def as_lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregation's result for being joined back to rows that may have a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, which is not so for
-    an aggregation on the join key. The extra exchange also reveals the lookup's real size.
-    """
-    return aggregated.hint("rebalance")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions in a row. Lost partitions are recomputed."""
