@@ -27,11 +27,16 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
 def ticker_filter(tickers: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of the given tickers, which should be cheap to count."""
     tickers = tickers.select("ticker")
-    if _is_small(tickers):
-        return lambda rows: rows.join(F.broadcast(tickers), "ticker", "left_semi")
-    # Without the rebalance, the next step would keep this join's partitioning by ticker, and for
-    # its sake Spark would not split a hot one.
-    return lambda rows: rows.join(as_lookup(tickers), "ticker", "left_semi").hint("rebalance")
+    is_small = _is_small(tickers)
+    lookup = F.broadcast(tickers) if is_small else as_lookup(tickers)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        kept = rows.join(lookup, "ticker", "left_semi").select(*rows.columns)
+        # Without the rebalance, the next step would keep the join's partitioning by ticker, and
+        # for its sake Spark would not split a hot one.
+        return kept if is_small else kept.hint("rebalance")
+
+    return keep
 
 
 def _is_small(table: DataFrame) -> bool:
