@@ -6,24 +6,46 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizing is left to the cluster's own configuration.
+    """Start or join a session, and fill in tuning that its configuration leaves open.
 
-    No result depends on a session setting: times carry no zone, and every cast or division that
-    could fail gives null with or without ANSI mode.
+    The library works in any other session too. Its results depend on neither the time zone nor
+    ANSI mode: times carry no zone, and every cast or division that could fail gives null.
     """
-    builder = SparkSession.builder.appName("tickertone").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.adaptive.enabled": "true",
+    builder = SparkSession.builder.appName("tickertone")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _tuning(spark).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {
             # Split a skewed join even where that costs the next operator a shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            # Recording the call site of every column expression doubles the time to build a plan.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
+            # Stream state grows with tickers and days, and need not fit the executors' heaps.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
         }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    # Spark's defaults suit a cluster. On one machine they leave cores idle or start needless tasks.
+    cores = str(context.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
