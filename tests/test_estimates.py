@@ -29,7 +29,7 @@ def posts():
 @pytest.fixture(scope="module")
 def data_dir(spark, posts, tmp_path_factory):
     stored = [
-        message(ticker, number * 1000, time=time, author=author)
+        message(ticker, number * 500_000, time=time, author=author)
         for number, (ticker, time, author) in enumerate(posts)
     ]
     return write_data_folder(tmp_path_factory.mktemp("estimates"), ticker_messages=stored)

@@ -6,18 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tickertone.sources.scratch import cached
-
 log = logging.getLogger("tickertone")
 
-_NAMES_PER_WARNING = 20
+_NAMES_PER_WARNING = 200
 
 
 def warn_about(names: DataFrame, problem: str) -> None:
-    """Log how many names have a problem, with the first few of them. Silent if there are none."""
-    with cached(names):
-        shown = [row[0] for row in names.orderBy(*names.columns).take(_NAMES_PER_WARNING + 1)]
-        if len(shown) > _NAMES_PER_WARNING:
-            log.warning("%s (%d): %s, ...", problem, names.count(), ", ".join(shown[:-1]))
-        elif shown:
-            log.warning("%s (%d): %s", problem, len(shown), ", ".join(shown))
+    """Log the names that have a problem, as many as a log line can take. Silent if none has."""
+    found = [row[0] for row in names.orderBy(*names.columns).take(_NAMES_PER_WARNING + 1)]
+    if len(found) > _NAMES_PER_WARNING:
+        log.warning("%s (over %d): %s, ...", problem, _NAMES_PER_WARNING, ", ".join(found))
+    elif found:
+        log.warning("%s (%d): %s", problem, len(found), ", ".join(found))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertone import defaults
 from tickertone.jobs.notices import log, warn_about
-from tickertone.operators import bars, gaps, inventory, panel, sentiment
+from tickertone.operators import bars, inventory, panel, sentiment
 from tickertone.operators.inventory import TICKER_STORE
 from tickertone.operators.messages import sentiment_class
 from tickertone.operators.pages import current_watchers
@@ -63,17 +63,6 @@ def price_history(
     return panel.price_history(kept, sentiment.daily_counts(stored))
 
 
-def covered_bars(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """The current bars inside each ticker's usable message history."""
-    windows = gaps.usable_windows(gaps.timeline(stored), defaults.HISTORY_BREAK)
-    return bars.within_windows(bars.current_bars(prices), windows)
-
-
-def merged_history(stored: DataFrame, prices: DataFrame) -> DataFrame:
-    """The covered bars merged with all daily sentiment, which is not clipped to their range."""
-    return panel.merged(covered_bars(stored, prices), sentiment.daily_counts(stored))
-
-
 def price_sentiment_merge(
     spark: SparkSession,
     messages: str,
@@ -87,7 +76,7 @@ def price_sentiment_merge(
     """
     stored, prices = _read_chosen(spark, messages, downloads, tickers)
     _warn_about_unknown(tickers, stored)
-    days = materialize(merged_history(stored, prices))
+    days = materialize(panel.merged(bars.current_bars(prices), stored))
     write_csv(panel.first_dates(days, PREVIEW_DATES), output, "merge_preview")
     return days
 

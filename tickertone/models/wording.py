@@ -1,48 +1,66 @@
-"""A classifier that tells bullish from bearish wording, for messages that carry no tag."""
+"""A naive Bayes classifier that tells bullish from bearish wording, for messages without a tag.
+
+The model is a table of weights for hashed words and word pairs. Training is one aggregation by
+term, which spreads over the cluster, whereas Spark's own naive Bayes merges all partial results
+of a class in a single task. Weights are whole numbers, so equal bodies always score the same.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sentiment import BULLISH, sentiment_index
+from tickertone.functions.sentiment import BULLISH, STANCES, sentiment_index, stance_counts
 from tickertone.functions.text import words
 from tickertone.operators.messages import parsed
+from tickertone.sources.scratch import materialize
+
+# The size of the model, and so the bound on what is broadcast.
+HASHED_TERMS = 2**17
 
-_HASHED_TERMS = 2**17
+# A term that every body has, even an empty one. Its weight is the prior.
+_PRIOR_TERM = -1
 _SMOOTHING = 0.1
+_WEIGHT_UNITS = 1_000_000
 
 
-def _with_features(messages: DataFrame) -> DataFrame:
-    """Which words and word pairs a body has. Pairs capture negations such as "not weak"."""
-    worded = NGram(n=2, inputCol="words", outputCol="pairs").transform(
-        messages.withColumn("words", words(F.col("body")))
+def _terms(messages: DataFrame, *keep: str) -> DataFrame:
+    """One row per message and distinct term. Word pairs capture negations such as "not weak"."""
+    following = F.slice("words", 2, F.size("words"))
+    hashes = F.concat(
+        F.transform("words", lambda word: F.pmod(F.xxhash64(word), HASHED_TERMS)),
+        F.zip_with("words", following, lambda a, b: F.pmod(F.xxhash64(a, b), HASHED_TERMS)),
     )
-    hashing = HashingTF(
-        numFeatures=_HASHED_TERMS, binary=True, inputCol="terms", outputCol="features"
+    terms = F.array_append(F.array_distinct(hashes), _PRIOR_TERM)
+    worded = messages.select(*keep, words(F.col("body")).alias("words"))
+    return worded.select(*keep, F.explode(terms).alias("term"))
+
+
+def fit(labelled: DataFrame) -> DataFrame:
+    """Each term's ``weight``, its log odds of being bullish, from messages with a ``stance``."""
+    counts = materialize(_terms(labelled, "stance").groupBy("term").agg(*stance_counts()))
+    is_prior = F.col("term") == _PRIOR_TERM
+    smoothed = [F.col(stance) + _SMOOTHING for stance in STANCES]
+    totals = counts.filter(~is_prior).agg(
+        *(F.sum(stance) + F.count("*") * _SMOOTHING for stance in STANCES)
     )
-    return hashing.transform(worded.withColumn("terms", F.concat("words", "pairs")))
+    if_bullish, if_bearish = (count / total for count, total in zip(smoothed, totals.first()))
+    log_odds = F.when(is_prior, sentiment_index()).otherwise(F.ln(if_bullish / if_bearish))
+    return counts.select("term", F.round(log_odds * _WEIGHT_UNITS).cast("long").alias("weight"))
 
 
-def fit(labelled: DataFrame) -> NaiveBayesModel:
-    """Fit naive Bayes to messages with a ``stance``: one pass of exact counts, so reruns agree."""
-    rows = labelled.select((F.col("stance") == BULLISH).cast("double").alias("label"), "body")
-    # One empty example of each stance keeps the model two-sided on one-sided or empty data.
-    prior = labelled.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), F.lit("")
+def scored(messages: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
+    """Each message's ticker, id, columns to keep, and ``p_bullish``: how likely it is bullish."""
+    columns = ("ticker", "id", *keep)
+    log_odds = F.zeroifnull(F.sum("weight")) / _WEIGHT_UNITS
+    return (
+        _terms(messages, *columns)
+        .join(F.broadcast(model), "term", "left")
+        .groupBy(*columns)
+        .agg((1 / (1 + F.exp(-log_odds))).alias("p_bullish"))
     )
-    return NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(rows.union(prior)))
-
-
-def with_score(messages: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Add ``p_bullish``, the probability that a body is meant to be bullish."""
-    p_bullish = vector_to_array(F.col("probability"))[1].alias("p_bullish")
-    return model.transform(_with_features(messages)).select(*messages.columns, p_bullish)
 
 
 def score_unseen(messages: DataFrame, train_before: date) -> DataFrame:
@@ -51,8 +69,7 @@ def score_unseen(messages: DataFrame, train_before: date) -> DataFrame:
     is_labelled = F.col("stance").isNotNull()
     is_early = (F.col("message_time").cast("date") < train_before).eqNullSafe(True)
     model = fit(rows.filter(is_labelled & is_early))
-    unseen = rows.filter(~F.col("tagged") | (is_labelled & ~is_early))
-    return with_score(unseen, model).select("ticker", "id", "stance", "p_bullish")
+    return scored(rows.filter(~F.col("tagged") | (is_labelled & ~is_early)), model, "stance")
 
 
 def imputed_sentiment(messages: DataFrame) -> DataFrame:
@@ -65,11 +82,12 @@ def imputed_sentiment(messages: DataFrame) -> DataFrame:
     is_labelled = F.col("stance").isNotNull()
     model = fit(rows.filter(is_labelled))
     dated = rows.filter(F.col("trading_day").isNotNull())
+    guessed = scored(dated.filter(~F.col("tagged")), model, "trading_day", "stance")
     stated = dated.filter(is_labelled).withColumn(
         "p_bullish", (F.col("stance") == BULLISH).cast("double")
     )
     return (
-        stated.unionByName(with_score(dated.filter(~F.col("tagged")), model))
+        guessed.union(stated.select(*guessed.columns))
         .groupBy("ticker", "trading_day")
         .agg(
             F.count("stance").alias("tagged"),

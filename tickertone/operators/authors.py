@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sentiment import BULLISH, STANCES, sentiment_index, stance_counts
 from tickertone.functions.times import seconds_between
 from tickertone.operators.messages import opinions, signed, timed
-from tickertone.operators.ordering import BlockedOrder
+from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.sources.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error below one percent.
@@ -18,6 +18,7 @@ _HLL_REGISTER_BITS = 14
 
 # Tracking this many authors keeps each count within 0.4% of the ticker's total.
 _TRACKED_AUTHORS = 750
+_SKETCH_BLOCK_BITS = 32
 
 
 def audiences(messages: DataFrame) -> DataFrame:
@@ -152,15 +153,18 @@ def distinct_authors(messages: DataFrame) -> DataFrame:
 def heavy_authors(messages: DataFrame, share: float, messages_above: int) -> DataFrame:
     """Authors estimated to write at least ``share`` of a large ticker's signed messages.
 
-    Only one frequent-items sketch per ticker and task is shuffled, however many authors there are.
+    Only frequent-items sketches are shuffled, however many authors there are. They are merged per
+    range of ids first, so that no single task receives all sketches of a hot ticker.
     """
-    leaders = F.call_function(
-        "approx_top_k", F.col("author"), F.lit(math.ceil(1 / share) + 1), F.lit(_TRACKED_AUTHORS)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(author, {_TRACKED_AUTHORS})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_AUTHORS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / share) + 1})")
     return (
         signed(messages)
+        .groupBy("ticker", id_block(F.col("id"), _SKETCH_BLOCK_BITS))
+        .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
         .groupBy("ticker")
-        .agg(F.count("*").alias("ticker_total"), leaders.alias("leaders"))
+        .agg(F.sum("messages").alias("ticker_total"), leaders.alias("leaders"))
         .filter(F.col("ticker_total") > messages_above)
         .select("ticker", F.inline("leaders").alias("author", "messages"), "ticker_total")
         .filter(F.col("messages") >= share * F.col("ticker_total"))

@@ -87,14 +87,6 @@ def dated(bars: DataFrame, start: date, end: date) -> DataFrame:
     return bars.filter(F.col("bar_date").between(start, end))
 
 
-def within_windows(bars: DataFrame, windows: DataFrame) -> DataFrame:
-    """The bars from the date of their ticker's ``start_time`` through that of its ``end_time``."""
-    inside = F.col("bar_date").between(
-        F.col("start_time").cast("date"), F.col("end_time").cast("date")
-    )
-    return bars.join(windows, "ticker").filter(inside).select(*bars.columns)
-
-
 def forward_growth(bars: DataFrame, horizons: Iterable[int]) -> DataFrame:
     """Growth from the next open, one row per bar and horizon."""
     variants = ({"horizon": F.lit(ahead), "growth": growth_ahead(ahead)} for ahead in horizons)

@@ -21,6 +21,9 @@ from tickertone.sources.scratch import materialize
 
 BLOCK_KEY = ["ticker", "block"]
 
+# A quantile's rank is off by at most the number of pauses divided by this.
+_QUANTILE_ACCURACY = 2000
+
 # What timeline returns.
 TIMELINE = "ticker string, block bigint, id bigint, message_time timestamp_ntz"
 
@@ -67,12 +70,13 @@ def labelled_pauses(line: DataFrame) -> DataFrame:
 
 def pause_quantiles(line: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
     """Each ticker's number of pauses, its longest one, and named quantiles from a sketch."""
+    sketch = F.percentile_approx("gap_seconds", list(quantiles.values()), _QUANTILE_ACCURACY)
     sketched = (
         pauses(line)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("pauses"),
-            F.percentile_approx("gap_seconds", list(quantiles.values())).alias("estimates"),
+            sketch.alias("estimates"),
             F.max("gap_seconds").alias("longest"),
         )
     )
@@ -193,15 +197,18 @@ def usable_windows(line: DataFrame, hole: timedelta) -> DataFrame:
     )
 
 
+def is_bar_in_window() -> Column:
+    """Whether a bar lies between the dates on which a usable window starts and ends."""
+    start, end = (F.col(name).cast("date") for name in ("start_time", "end_time"))
+    return F.col("bar_date").between(start, end)
+
+
 def with_price_days(windows: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each ticker's window the number of price days inside it."""
-    inside = F.col("bar_date").between(
-        F.col("start_time").cast("date"), F.col("end_time").cast("date")
-    )
     return (
         windows.join(days, "ticker", "left")
         .groupBy(*windows.columns)
-        .agg(F.count_if(inside).alias("price_days"))
+        .agg(F.count_if(is_bar_in_window()).alias("price_days"))
     )
 
 

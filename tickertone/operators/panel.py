@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickertone.defaults import GROWTH_BARS
+from tickertone.defaults import GROWTH_BARS, HISTORY_BREAK
 from tickertone.functions.numbers import relative_change
 from tickertone.functions.sentiment import STANCES, sentiment_index, stance_counts
 from tickertone.functions.times import is_trading_hour
+from tickertone.operators import gaps
 from tickertone.operators.bars import KEY, by_bar_date, growth_ahead
 from tickertone.operators.messages import opinions
-from tickertone.operators.sentiment import smoothed_indexes, with_index
+from tickertone.operators.sentiment import daily_counts, smoothed_indexes, with_index
 
 
 def align(bars: DataFrame, daily: DataFrame, day: str = "trading_day") -> DataFrame:
@@ -64,9 +65,15 @@ def price_history(bars: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def merged(bars: DataFrame, counts: DataFrame) -> DataFrame:
-    """Prices beside counts and sentiment, keeping the dates that only one side has."""
-    return with_index(align(bars, counts)).select(
+def covered_bars(bars: DataFrame, messages: DataFrame) -> DataFrame:
+    """The bars that fall into their ticker's usable message history."""
+    windows = gaps.usable_windows(gaps.timeline(messages), HISTORY_BREAK)
+    return bars.join(windows, "ticker").filter(gaps.is_bar_in_window()).select(*bars.columns)
+
+
+def merged(bars: DataFrame, messages: DataFrame) -> DataFrame:
+    """Covered bars beside all daily sentiment, keeping the dates that only one side has."""
+    return with_index(align(covered_bars(bars, messages), daily_counts(messages))).select(
         "ticker",
         F.col("panel_date").alias("merge_date"),
         "open_price",

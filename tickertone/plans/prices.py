@@ -23,7 +23,7 @@ def price_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_range_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current bars over the span for which it has a usable message history."""
     tables = Tables(spark, data_dir)
-    return reports.covered_bars(tables.messages, tables.downloads)
+    return panel.covered_bars(bars.current_bars(tables.downloads), tables.messages)
 
 
 def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def price_sentiment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_sentiment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's first twenty dates of the merge of prices and sentiment."""
     tables = Tables(spark, data_dir)
-    days = reports.merged_history(tables.messages, tables.downloads)
+    days = panel.merged(bars.current_bars(tables.downloads), tables.messages)
     return panel.first_dates(days, reports.PREVIEW_DATES)
 
 
