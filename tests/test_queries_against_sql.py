@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the same rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -10,12 +12,28 @@ QUERIES = named_queries()
 STATEMENTS = stated_queries()
 
 
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data"])
+def comparisons(spark, request):
+    """The selected comparisons on one data folder. Small queries mostly plan, so they overlap."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(compare, name)
+        for name in STATEMENTS
+        if f"test_query_matches_its_statement[{request.param}-{name}]" in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
-def test_query_matches_its_statement(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    rows = assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-    assert rows > 0
+def test_query_matches_its_statement(comparisons, name):
+    matching_rows = comparisons[name].result()
+    assert matching_rows > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -15,6 +15,7 @@ from tickertone.operators.inventory import USER_STORE
 from tickertone.operators.messages import parsed
 from tickertone.sources import ticker_layout
 from tickertone.sources.exports import publish, write_csv_per_ticker, write_lines
+from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_catalogue, read_list, read_messages, read_user_messages
 
 
@@ -85,7 +86,8 @@ def export_user_sizes(
     """Write a line to ``user_sizes`` for each listed user who has stored messages."""
     users = inventory.listed(read_list(spark, user_list), USER_STORE)
     log.info("%d distinct users are listed", users.count())
-    sizes = inventory.listed_user_sizes(users, read_user_messages(spark, user_messages))
+    stored = read_user_messages(spark, user_messages)
+    sizes = materialize(inventory.listed_user_sizes(users, stored))
     write_lines(sizes.select("report_line"), output, "user_sizes")
     return sizes
 
