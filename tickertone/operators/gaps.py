@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import seconds_between, whole_days
+from tickertone.joins import broadcast_if_small
 from tickertone.operators.messages import timed
 from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.operators.rows import fan_out
@@ -105,6 +106,16 @@ def _inside_blocks(line: DataFrame, hole: timedelta) -> DataFrame:
     )
 
 
+def _block_outline() -> list[Column]:
+    return [
+        F.count("*").alias("block_messages"),
+        F.min("id").alias("first_id"),
+        F.min_by("message_time", "id").alias("first_time"),
+        F.max("id").alias("last_id"),
+        F.max_by("message_time", "id").alias("last_time"),
+    ]
+
+
 def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
     """One row per ticker and id block, from which holes can be found without the messages."""
     hole_id = F.when(F.col("after_hole"), F.col("id"))
@@ -112,11 +123,7 @@ def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
         _inside_blocks(line, hole)
         .groupBy(*BLOCK_KEY)
         .agg(
-            F.count("*").alias("block_messages"),
-            F.min("id").alias("first_id"),
-            F.min_by("message_time", "id").alias("first_time"),
-            F.max("id").alias("last_id"),
-            F.max_by("message_time", "id").alias("last_time"),
+            *_block_outline(),
             F.count(hole_id).alias("inner_holes"),
             F.max(hole_id).alias("hole_id"),
             F.max_by("message_time", hole_id).alias("hole_time"),
@@ -125,6 +132,24 @@ def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
     )
 
 
+def _block_summaries_for_long_holes(line: DataFrame, hole: timedelta) -> DataFrame:
+    """The same summaries without shuffling messages, for holes far longer than a usual block.
+
+    A block can only have an inner hole if its times span one. Just those few are read again.
+    """
+    spans_hole = _is_hole(F.min("message_time"), F.max("message_time"), hole).alias("spans_hole")
+    outlines = materialize(line.groupBy(*BLOCK_KEY).agg(*_block_outline(), spans_hole))
+    suspects = outlines.filter("spans_hole").select(*BLOCK_KEY)
+    if suspects.isEmpty():
+        reread = line.limit(0)
+    else:
+        reread = line.join(broadcast_if_small(suspects), BLOCK_KEY, "left_semi")
+    unbroken = outlines.filter(~F.col("spans_hole")).drop("spans_hole")
+    return block_summaries(reread, hole).unionByName(
+        unbroken.withColumn("inner_holes", F.lit(0)), allowMissingColumns=True
+    )
+
+
 def _stitched(summaries: DataFrame, hole: timedelta) -> DataFrame:
     """Block summaries with the seam to the older block, and with totals of the newer blocks."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("block"))
@@ -188,7 +213,7 @@ def resume_points(line: DataFrame, hole: timedelta) -> DataFrame:
 
 def usable_windows(line: DataFrame, hole: timedelta) -> DataFrame:
     """Each ticker's history since its newest long break, which is the part worth analysing."""
-    return newest_stretches(block_summaries(line, hole), hole).select(
+    return newest_stretches(_block_summaries_for_long_holes(line, hole), hole).select(
         "ticker",
         "start_time",
         "end_time",
