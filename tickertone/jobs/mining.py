@@ -67,9 +67,10 @@ def decode_feed(
     spark: SparkSession, feed: str, output: str, feed_format: str = "json"
 ) -> DataFrame:
     """List every message that the feed delivered as asked, and quarantine the bad replies."""
-    opened = materialize(decoded(read_replies(spark, feed, feed_format).distinct()))
-    _quarantine(opened, output)
-    return requested(deliveries(opened))
+    # Decoding twice costs no more than keeping a decoded copy of the whole feed.
+    replies = read_replies(spark, feed, feed_format)
+    _quarantine(decoded(replies), output)
+    return requested(deliveries(decoded(replies.distinct())))
 
 
 def ingest_feed(

@@ -28,35 +28,34 @@ def read_until_duplicate(
 
     ``is_duplicate`` marks the one that ends its reply. All others are to be stored.
     """
-    repeats_in_reply = F.col("pos") > F.min("pos").over(Window.partitionBy("reply_id", "id"))
-    seen = materialize(
-        _through_first_duplicate(
-            tagged(delivered)
-            .join(stored.select(*_MESSAGE, F.lit(True).alias("is_duplicate")), _MESSAGE, "left")
-            .repartition("reply_id")
-            .withColumn("is_duplicate", F.col("is_duplicate").isNotNull() | repeats_in_reply)
-        )
-    )
+    seen = materialize(_through_first_certain_duplicate(tagged(delivered), stored))
     offers = seen.filter(~F.col("is_duplicate")).select(
         *_MESSAGE, *_PLACE, id_block(F.col("reply_id"), block_bits).alias("block")
     )
-    beaten = _beaten_offers(offers).withColumn("is_beaten", F.lit(True))
-    return _through_first_duplicate(
-        seen.join(beaten, _PLACE, "left")
-        .withColumn("is_duplicate", F.col("is_duplicate") | F.col("is_beaten").isNotNull())
-        .drop("is_beaten")
+    is_beaten = F.col("pos").eqNullSafe(F.col("stop"))
+    return _through_stop(
+        seen.join(_beaten_offers(offers).toDF("reply_id", "stop"), "reply_id", "left").withColumn(
+            "is_duplicate", F.col("is_duplicate") | is_beaten
+        )
     )
 
 
-def _through_first_duplicate(elements: DataFrame) -> DataFrame:
+def _through_first_certain_duplicate(elements: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cut each reply at its first id that is in the store or earlier in the same reply."""
+    repeats_in_reply = F.col("pos") > F.min("pos").over(Window.partitionBy("reply_id", "id"))
     stop = F.min(F.when(F.col("is_duplicate"), F.col("pos"))).over(Window.partitionBy("reply_id"))
-    return (
-        elements.withColumn("stop", stop)
-        .filter(F.col("stop").isNull() | (F.col("pos") <= F.col("stop")))
-        .drop("stop")
+    return _through_stop(
+        elements.join(stored.select(*_MESSAGE, F.lit(True).alias("is_duplicate")), _MESSAGE, "left")
+        .repartition("reply_id")
+        .withColumn("is_duplicate", F.col("is_duplicate").isNotNull() | repeats_in_reply)
+        .withColumn("stop", stop)
     )
 
 
+def _through_stop(elements: DataFrame) -> DataFrame:
+    return elements.filter(F.col("stop").isNull() | (F.col("pos") <= F.col("stop"))).drop("stop")
+
+
 def _beaten_offers(offers: DataFrame) -> DataFrame:
     """The places at which a reply ends because an earlier reply has stored the same id.
 
