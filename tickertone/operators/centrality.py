@@ -31,7 +31,7 @@ def centrality(
     mentions = shared_items(messages.select("ticker", F.col("id").alias("item")))
     is_crowded = F.col("width") > crowded_above
     few = mentions.filter(~is_crowded).select("item", "ticker")
-    crowds = mentions.filter(is_crowded).select("item", "ticker")
+    crowds = mentions.filter(is_crowded)
     if crowds.isEmpty():
         crowds = None
     links = materialize(
@@ -131,32 +131,45 @@ def _with_inflow(ranks: DataFrame, moves: DataFrame, crowds: DataFrame | None) -
 
 
 def _neighbour_counts(links: DataFrame, crowds: DataFrame | None) -> DataFrame:
-    """How many other tickers each one is named with.
+    """How many other tickers each one is named with, without listing the pairs in a crowd.
 
-    Tickers that belong to exactly the same crowds form a *circle* and reach the same tickers
-    through them, so the crowds are merged once per circle instead of once per member.
+    Tickers in exactly the same crowds are interchangeable and form a *circle*. A circle's widest
+    crowd counts by its size. Its other crowds and its direct links add only what lies beyond that.
     """
     if crowds is None:
         return links.groupBy("ticker").agg(F.count("*").alias("neighbours"))
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)))
-    circles = materialize(crowds.groupBy("ticker").agg(fingerprint.alias("circle")))
-    reached = materialize(
-        crowds.join(circles, "ticker")
-        .select("circle", "item")
-        .distinct()
-        .join(crowds.toDF("item", "target"), "item")
-        .select("circle", "target")
-        .distinct()
-    )
-    reach = reached.groupBy("circle").agg((F.count("*") - 1).alias("neighbours"))
-    through_crowds = circles.join(as_lookup(reach), "circle")
-    only_direct = (
-        links.join(circles, "ticker", "left")
-        .join(reached, ["circle", "target"], "left_anti")
-        .withColumn("neighbours", F.lit(1))
-    )
+    circles = materialize(_circles(crowds))
+    seats = materialize(crowds.join(circles, "ticker").groupBy("circle", "widest", "item").count())
+    seated = seats.select("item", F.col("circle").alias("other"), "count")
+
+    def outside_widest(reached: DataFrame) -> DataFrame:
+        inside = seated.withColumnRenamed("item", "widest")
+        return reached.join(inside, ["widest", "other"], "left_anti")
+
+    narrower = seats.filter(F.col("item") != F.col("widest")).drop("count")
+    beyond = materialize(outside_widest(narrower.join(seated, "item").drop("item").distinct()))
+    reach_beyond = beyond.groupBy("circle").agg(F.sum("count").alias("neighbours"))
+    only_direct = outside_widest(
+        links.join(circles, "ticker", "left").join(
+            circles.select("ticker", "circle").toDF("target", "other"), "target", "left"
+        )
+    ).join(beyond, ["circle", "other"], "left_anti")
     return (
-        through_crowds.unionByName(only_direct, allowMissingColumns=True)
+        circles.select("ticker", (F.col("widest_width") - 1).alias("neighbours"))
+        .union(circles.join(as_lookup(reach_beyond), "circle").select("ticker", "neighbours"))
+        .union(only_direct.select("ticker", F.lit(1)))
         .groupBy("ticker")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
+
+
+def _circles(crowds: DataFrame) -> DataFrame:
+    """Each ticker's widest crowd, and its ``circle``: a 128-bit fingerprint of all its crowds."""
+    fingerprint = F.struct(
+        *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
+    )
+    return crowds.groupBy("ticker").agg(
+        fingerprint.alias("circle"),
+        F.max(F.struct("width", "item"))["item"].alias("widest"),
+        F.max("width").alias("widest_width"),
+    )
