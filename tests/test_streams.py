@@ -1,6 +1,8 @@
 """Streams end up with the batch answer despite late data, restarts and replayed batches."""
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -123,6 +125,27 @@ def test_a_stream_can_follow_the_store_that_another_fills(spark, feed, output, t
         assert_rows(counts, [("a", MONDAY, number, 0)])
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, messages, output):
+    messages.land(message("a", 1))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(sentiment.daily_sentiment, spark, messages.path, output, poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Written beside the inbox and linked in, so that the stream never sees half a file.
+            late = messages.folder.parent / "late"
+            write_parquet(late, [message("a", 2)], schemas.TICKER_MESSAGES)
+            (messages.folder / "late").hardlink_to(late)
+            # The first wait may end on a poll that had listed the folder just before.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [("a", MONDAY, 2, 0, math.log(3))])
+
+
 def test_a_backfilled_day_revises_the_rolling_values_after_it(spark, messages, output):
     rows = [message("a", n, "bearish" if n == 4 else "bullish", NOON + n * DAY) for n in range(15)]
     messages.land(*rows[:4], *rows[5:])

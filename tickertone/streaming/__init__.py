@@ -5,5 +5,6 @@ nothing is ever too late. Every job needs an ``output`` folder of its own for it
 tables. It writes absolute values, so a batch that is replayed after a stop changes nothing.
 
 By default a job works off what has landed, ``files_per_batch`` files at a time, and returns its
-table. With ``poll_seconds`` it keeps running and looks for new files at that interval.
+table. With ``poll_seconds`` it keeps running and looks for new files at that interval. Files must
+appear whole: write them elsewhere, or under a name that starts with ``_``, and then rename them.
 """
