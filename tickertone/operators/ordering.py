@@ -8,6 +8,7 @@ or two per block.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,17 @@ def id_block(ids: Column, bits: int = ID_BLOCK_BITS) -> Column:
     return F.shiftright(ids, bits)
 
 
+def borders_below(value: Column, borders: Sequence[int]) -> Column:
+    """How many of the sorted borders lie below a whole number, by binary search; 0 for null."""
+    table = F.from_json(F.lit(json.dumps(list(borders))), "array<bigint>")
+    strides = F.lit([1 << power for power in reversed(range(max(len(borders), 1).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 @dataclass(frozen=True, eq=False)
 class BlockedOrder:
     """An order of the rows inside each group, cut into consecutive blocks.
