@@ -1,0 +1,105 @@
+"""Annotated sentences for teams that have none of their own yet. All values are made up."""
+
+from __future__ import annotations
+
+import random
+import re
+import string
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tickertone.llm.pii.candidates import CUES, KINDS, Span, passes_checksum
+
+# In a format, # is a digit, % a digit from 2 to 9, ~ a hexadecimal digit and * a word.
+PERSONAL_FORMATS = {
+    "email": ("* [at] * [dot] com", "*.*(at)*.org", "*[at]*[dot]net", "* @ *.com", "*é@*.org"),
+    "ip": ("2001:db8:~~~~:~~:~~~~:~~~:~~~~:~~~~", "2001:db8::~~~:~~~~", "fe80::~~~~:~~~~:~~~~"),
+    "card": ("37## ###### #####", "34#############", "4###.####.####.####", "5### #### #### ####"),
+    "phone": (
+        "(%##) ###-####",
+        "%##-###-####",
+        "%##.###.####",
+        "%## ### ####",
+        "0## #######",
+        "0###/######",
+        "0# ## ## ## ##",
+        "+%# ### #######",
+        "+1 (###) ###-####",
+    ),
+    "ssn": ("%##-##-####", "0##-##-####", "1##-##-####"),
+    "iban": ("DE## #### #### #### #### ##", "ES######################", "GB## BANK #### #### #### ##"),
+}
+# These are personal only if the words before them say so.
+AMBIGUOUS_FORMATS = {"phone": ("%#########", "%##-####", "0##########"), "ssn": ("%########",)}
+# Dates, times, amounts, product codes, lists of numbers and the like.
+HARMLESS_FORMATS = (
+    "20##-0#-1#",
+    "20##-1#-2# 1#:##:##",
+    "1#.0#.19##",
+    "0#/2#/20##",
+    "19##-20##",
+    "(19##) %##-%##",
+    "%# ### ###",
+    "%.###.###.###",
+    "%#.######",
+    "#.##########",
+    "978-#-###-#####-#",
+    "#.#.####.####",
+    "%#, ## ## # ### ##",
+    "### ### ### ### ### ###",
+    "#### #### ####",
+    "#######",
+    "########",
+    "1#########",
+    "1############",
+    "################",
+    "~~~~~#########~~~~~~~#######~~",
+    "~~~~~~~~-####-####-####-~~~~~~~~~~~~",
+    "*-########",
+    "XK##############",
+    "# @ #.##",
+    "* @ ##.#",
+)
+
+_PLACEHOLDER = re.compile(r"[#%~*]")
+_CHOICES = {"#": string.digits, "%": string.digits[2:], "~": "0123456789abcdef"}
+
+
+def annotated_sentences(spark: SparkSession, size: int = 4_000, seed: int = 0) -> DataFrame:
+    """``text`` and its true ``spans``: each sentence has a personal value or a look-alike."""
+    chance = random.Random(seed)
+    texts, spans = zip(*(_sentence(chance) for _ in range(size)))
+    spans = [[span._asdict() for span in each] for each in spans]
+    return spark.createDataFrame(pa.table({"text": texts, "spans": spans}))
+
+
+def _sentence(chance: random.Random) -> tuple[str, list[Span]]:
+    style = chance.random()
+    if style < 0.4:
+        kind = chance.choice([*KINDS, "phone", "phone"])
+        form, has_cue = chance.choice(PERSONAL_FORMATS[kind]), chance.random() < 0.5
+    elif style < 0.6:
+        kind = chance.choice(list(AMBIGUOUS_FORMATS))
+        form, has_cue = chance.choice(AMBIGUOUS_FORMATS[kind]), True
+        if chance.random() < 0.5:
+            kind, has_cue = "harmless", chance.random() < 0.5
+    else:
+        kind, form, has_cue = "harmless", chance.choice(HARMLESS_FORMATS), chance.random() < 0.4
+    value = _filled(form, chance)
+    while kind in ("card", "iban") and not passes_checksum(kind, value):
+        value = _filled(value[:-2] + "##", chance)
+    cue = chance.choice(CUES[kind].split()) + chance.choice((" ", ": ", " * ")) if has_cue else ""
+    before = _filled("* " * chance.randint(0, 4) + cue, chance)
+    after = _filled(chance.choice(("", ".", ", * *", " * *.", "!\n*", " #% *")), chance)
+    span = Span(kind, len(before), len(before + value))
+    return before + value + after, [span] if kind in KINDS else []
+
+
+def _filled(form: str, chance: random.Random) -> str:
+    def fill(placeholder: re.Match) -> str:
+        if placeholder[0] == "*":
+            return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
+        return chance.choice(_CHOICES[placeholder[0]])
+
+    return _PLACEHOLDER.sub(fill, form)

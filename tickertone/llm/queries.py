@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import packing, simhash
+from tickertone.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter
+from tickertone.llm.pii import redaction
+from tickertone.llm.pii.examples import annotated_sentences
 from tickertone.llm.tables import Corpus
 from tickertone.llm.token_counts import with_token_count
+from tickertone.llm.url_examples import labelled_urls
 from tickertone.llm.vector_dedup import near_duplicate_vectors
 
 END_ID = 2
+FOLDS = 5
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_RECIPE = mixing.Recipe(volume=1.5, max_repeats=2)
+URL_RULES = (
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +34,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, and whether its label was held out."""
+    corpus = Corpus(spark, data_dir)
+    scored = toxicity.with_toxicity(corpus.documents, toxicity_model(corpus))
+    sentences = F.transform("offending", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return scored.select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(sentences, ",").alias("offending"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a training sequence."""
     return with_token_count(Corpus(spark, data_dir).documents).select(
@@ -35,12 +64,82 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets. A source counts as an owner, and a document as a repository."""
+    kinds = [detector.kind for detector in secret_scan.BASE_DETECTORS]
+    findings = F.col("findings")
+    return secret_scan.scan_secrets(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        *_span_digest(findings, F.filter(findings, lambda span: span["kind"].isin(kinds)), kinds),
+        *_counts(findings, "verdict", ["live", "shared", "example", "weak"]),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the training mix takes."""
+    return training_mix(Corpus(spark, data_dir).documents).usage()
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data. The counts are those of the certain ones."""
+    spans = F.col("spans")
+    certain = F.filter(spans, lambda span: span["is_certain"])
+    found = redaction.with_personal_spans(Corpus(spark, data_dir).documents, pii_model(spark))
+    return found.select("doc_id", *_span_digest(spans, certain, ["email", "ip", "card", "phone"]))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so if there is one."""
+    pages = Corpus(spark, data_dir).pages.select("page_id", "url")
+    model = url_filter.train(labelled_urls(spark))
+    return url_filter.with_verdict(pages, model, URL_RULES).drop("url")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(Corpus(spark, data_dir).documents)
 
 
+def toxicity_model(corpus: Corpus) -> toxicity.ToxicityModel:
+    """The model learnt from a corpus's labels, but for the held-out fold."""
+    return toxicity.train(corpus.documents, corpus.labels.filter(~_is_held_out()))
+
+
+def pii_model(spark: SparkSession) -> redaction.PiiModel:
+    """The model learnt from the built-in annotated sentences."""
+    return redaction.train(annotated_sentences(spark))
+
+
+def training_mix(docs: DataFrame) -> mixing.Mix:
+    """One and a half times the corpus's words, with none taken more than twice."""
+    return mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS), MIX_RECIPE)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids, which therefore need no shuffle."""
     pieces = packing.cut_pieces(docs, END_ID)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _is_held_out() -> Column:
+    """One fold of the ids is kept from training, to measure the model on. Null ids are in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)
+
+
+def _span_digest(spans: Column, base: Column, kinds: Iterable[str]) -> list[Column]:
+    def listed(chosen: Column) -> Column:
+        texts = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return [
+        *_counts(base, "kind", kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]
+
+
+def _counts(spans: Column, field: str, values: Iterable[str]) -> list[Column]:
+    return [
+        (F.size(spans) - F.size(F.array_remove(spans[field], value))).cast("bigint").alias(f"n_{value}")
+        for value in values
+    ]

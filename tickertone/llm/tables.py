@@ -54,3 +54,15 @@ def document_key(*content: str) -> Column:
 def one_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """Each distinct ``key`` with one of its rows as the struct ``document``."""
     return docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
+
+
+def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
+    """Unpack the struct ``document``, with ``text`` in place of its own wherever that is not null.
+
+    A column ``n_chars`` follows the new text.
+    """
+    changes = {"text": F.col("new_text"), "n_chars": F.length("new_text")}
+    document = F.col("document")
+    for name in changes.keys() & rows.schema["document"].dataType.names:
+        document = document.withField(name, F.coalesce(changes[name], f"document.{name}"))
+    return rows.withColumn("new_text", text).select(document.alias("row")).select("row.*")

@@ -1,0 +1,61 @@
+"""A small labelled URL table for teams that have none of their own yet. All URLs are made up."""
+
+from __future__ import annotations
+
+import random
+import string
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+# Words typical of gambling, adult, pharmacy, advertising, spam and piracy sites.
+UNWANTED_WORDS = """
+    bet bets betting casino gamble jackpot lottery poker roulette slots
+    adult camgirl escort hookup nude porn sex xxx
+    cheap meds pharmacy pills steroids viagra
+    ads adserver affiliate banner clicks popup track tracker
+    backlinks giveaway linkfarm payday phish scam spam
+    crack keygen pirate torrent warez
+""".split()
+# Words typical of ordinary sites.
+ORDINARY_WORDS = """
+    about academy archive article atlas books campus city code college community cooking council
+    courses culture daily data design docs education energy events film forum foundation gallery
+    garden guide health help history home institute journal kitchen law learn library magazine
+    manual maps market math museum music nature news notes open papers photo physics press project
+    radio recipes research school science shop society software sports story studio support
+    theatre times tools travel tutorial university weather wiki world
+""".split()
+
+_SUBDOMAINS = ("", "", "www.", "www.", "blog.", "m.", "cdn.")
+_DOMAINS = ("example.com", "example.net", "example.org", "test", "invalid")
+_SECTIONS = ("", "", "de/", "en/", "es/", "fr/", "it/", "page/")
+_ENDINGS = ("", "", "/", ".html", ".php")
+
+
+def labelled_urls(spark: SparkSession, size: int = 3_000, seed: int = 0) -> DataFrame:
+    """``url`` and ``blocked``. The two classes differ only by an unwanted word in host or path."""
+    chance = random.Random(seed)
+    blocked = [number % 3 == 0 for number in range(size)]
+    urls = [_url(chance, is_blocked) for is_blocked in blocked]
+    return spark.createDataFrame(pa.table({"url": urls, "blocked": blocked})).coalesce(1)
+
+
+def _url(chance: random.Random, is_blocked: bool) -> str:
+    name = [_harmless_word(chance) for _ in range(chance.randint(1, 2))]
+    slug = [_harmless_word(chance) for _ in range(chance.randint(0, 2))]
+    slug.append(str(chance.randrange(10 ** chance.randint(1, 6))))
+    if is_blocked:
+        words = name if chance.random() < 0.7 else slug
+        words[chance.randrange(len(words))] = chance.choice(UNWANTED_WORDS)
+    subdomain, joint, domain, section, ending = map(
+        chance.choice, (_SUBDOMAINS, ("-", "-", ""), _DOMAINS, _SECTIONS, _ENDINGS)
+    )
+    return f"https://{subdomain}{joint.join(name)}.{domain}/{section}{'-'.join(slug)}{ending}"
+
+
+def _harmless_word(chance: random.Random) -> str:
+    """An ordinary word or a meaningless name, so that being unknown is not held against a URL."""
+    if chance.random() < 0.6:
+        return chance.choice(ORDINARY_WORDS)
+    return "".join(chance.choices(string.ascii_lowercase + "aeiou" * 2, k=chance.randint(3, 9)))
