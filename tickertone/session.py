@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_LIBRARY_FOLDER = str(Path(__file__).resolve().parents[1])
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time to build a plan.
@@ -30,6 +34,15 @@ def build_session(
     return spark
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers on this machine find the library even if it is not installed."""
+    context = spark.sparkContext
+    search_path = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and _LIBRARY_FOLDER not in search_path:
+        folders = filter(None, [*search_path, _LIBRARY_FOLDER])
+        context.environment["PYTHONPATH"] = os.pathsep.join(folders)
+
+
 def _tuning(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if not context.master.startswith("local"):
