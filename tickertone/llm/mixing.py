@@ -89,7 +89,7 @@ class Mix:
         wanted = self.stretches.groupBy("key", "offset", "size").agg(
             F.sort_array(F.collect_list(stretch)).alias("stretches")
         )
-        rows = one_per_key(docs, _key()).hint("rebalance").join(wanted, "key")
+        rows = wanted.join(one_per_key(docs, _key()), "key")
         words = F.regexp_extract_all("document.text", F.lit(_WORD + _SPACE), 0)
 
         def with_text(part: Column) -> Column:

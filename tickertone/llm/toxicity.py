@@ -1,7 +1,8 @@
 """Toxicity by multiple-instance learning: labels are given per document, and learnt per sentence.
 
-A sentence offends with a probability that is logistic in its words. A document is toxic if any of
-its sentences offends (noisy-or), or by a small *leak* that stands for causes the model cannot see.
+A sentence offends with a probability that is logistic in its *terms*: its words and their first
+letters, which tie inflected forms together. A document is toxic if any of its sentences offends
+(noisy-or), or by a small *leak* that stands for causes the model cannot see.
 Fitting that to document labels yields sentence scores, which show where the offence lies.
 """
 
@@ -11,6 +12,8 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +27,19 @@ from tickertone.sources.scratch import materialize
 THRESHOLD = 0.5
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 1_000
-PENALTY = 0.75
+PENALTY = 10.0
+STEM_LENGTHS = (3, 5, 7)
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 _WORD = re.compile(r"[^\W_]+")
+_STEMMERS = [itemgetter(slice(length)) for length in STEM_LENGTHS]
 _STEPS = 400
 _STEP_SIZE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds: what each word adds to a sentence, those of a plain sentence, and the leak's."""
+    """Log-odds: what each term adds to a sentence, those of a plain sentence, and the leak's."""
 
     weights: Mapping[str, float] = field(default_factory=dict)
     bias: float = -20.0
@@ -43,8 +48,8 @@ class ToxicityModel:
     def assess(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """A text's score, and the start, end and score of the sentences to blame."""
         hazard, suspects = _softplus(self.leak), []
-        for sentence, words in _sentences(text):
-            evidence = math.fsum(self.weights[word] for word in self.weights.keys() & words)
+        for sentence in _SENTENCE.finditer(text):
+            evidence = math.fsum(map(self.weights.get, self.weights.keys() & _terms(sentence[0])))
             risk = _softplus(self.bias + evidence)
             hazard += risk
             if evidence:
@@ -66,8 +71,9 @@ def train(
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are skipped, an id is toxic
     if any of its labels says so, and of several texts under one id the greatest is used. The
-    ``max_terms`` words most associated with toxic documents get a weight, which the L1 ``penalty``
-    takes back unless the word explains several of them. Without toxic examples, nothing is toxic.
+    ``max_terms`` terms most associated with toxic documents get a weight. Its L1 ``penalty`` falls
+    with the square of that association, so terms that met a toxic text by chance end at zero.
+    Unless there are both toxic and clean examples, the model calls nothing toxic.
     """
     chosen = materialize(
         labels.dropna(subset=["doc_id", "toxic"])
@@ -82,10 +88,11 @@ def train(
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    terms = _telling_terms(examples, max_terms)
-    if not terms:
+    association = _telling_terms(examples, max_terms)
+    if not association:
         return ToxicityModel()
-    *weights, bias, leak = _fit_noisy_or(_bags(examples, terms), len(terms), penalty).tolist()
+    terms, penalties = list(association), penalty / np.square(list(association.values()))
+    *weights, bias, leak = _fit_noisy_or(_bags(examples, terms), penalties).tolist()
     kept = {term: weight for term, weight in zip(terms, weights) if weight > 0}
     return ToxicityModel(kept, bias, leak)
 
@@ -107,34 +114,34 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.filter(F.col("score") < THRESHOLD).select("document.*")
 
 
-def _sentences(text: str) -> Iterator[tuple[re.Match, list[str]]]:
-    for sentence in _SENTENCE.finditer(text):
-        yield sentence, _WORD.findall(sentence[0].lower())
+def _terms(text: str) -> Iterator[str]:
+    words = _WORD.findall(text.lower())
+    return chain(words, *[map(stem, words) for stem in _STEMMERS])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words whose documents are toxic more often than others, by likelihood ratio."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms whose documents are toxic more often than others, with the log-likelihood ratio."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if not base_rate:
-        return []
-    worded = with_text_results(
-        examples,
-        lambda texts: ((set(_WORD.findall(text.lower())),) for text in texts),
-        "words array<string>",
+    if base_rate in (None, 0, 1):
+        return {}
+    listed = with_text_results(
+        examples, lambda texts: ((set(_terms(text)),) for text in texts), "terms array<string>"
     )
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, rate: float) -> Column:
-        return F.zeroifnull(count * F.ln(F.try_divide(count, (toxic + clean) * rate)))
+        return F.when(count > 0, count * F.ln(count / ((toxic + clean) * rate))).otherwise(0)
 
+    ratio = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)
     ranked = (
-        worded.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
+        listed.select("toxic", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .filter(toxic >= (toxic + clean) * base_rate)
-        .orderBy((surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).desc(), "word")
+        .filter((toxic / (toxic + clean) > base_rate) & (ratio > 0))
+        .select("term", ratio.alias("ratio"))
+        .orderBy(F.desc("ratio"), "term")
     )
-    return [row.word for row in ranked.limit(max_terms).collect()]
+    return dict(ranked.take(max_terms))
 
 
 def _bags(examples: DataFrame, terms: list[str]) -> pa.Table:
@@ -142,7 +149,8 @@ def _bags(examples: DataFrame, terms: list[str]) -> pa.Table:
     numbers = {term: number for number, term in enumerate(terms)}
 
     def bag(text: str) -> tuple[list[list[int]], int]:
-        found = [sorted(map(numbers.get, numbers.keys() & words)) for _, words in _sentences(text)]
+        known = (numbers.keys() & _terms(sentence) for sentence in _SENTENCE.findall(text))
+        found = [sorted(map(numbers.get, each)) for each in known]
         return list(filter(None, found)), found.count([])
 
     fields = "sentences array<array<int>>, plain int"
@@ -150,13 +158,13 @@ def _bags(examples: DataFrame, terms: list[str]) -> pa.Table:
     return bags.drop("text").toArrow().sort_by("doc_id")
 
 
-def _fit_noisy_or(bags: pa.Table, terms: int, penalty: float) -> np.ndarray:
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> np.ndarray:
     """Term weights, bias and leak that maximise the penalised likelihood, by projected Adam.
 
     Weights are never negative, so harmless words cannot excuse an insult. They start high because
     a sentence that scores near zero has almost no gradient.
     """
-    sentences = bags["sentences"].combine_chunks()
+    terms, sentences = len(penalties), bags["sentences"].combine_chunks()
     bag_of_sentence = sentences.value_parent_indices().to_numpy()
     sentence_of_use = sentences.flatten().value_parent_indices().to_numpy()
     term_of_use = sentences.flatten().flatten().to_numpy()
@@ -169,7 +177,7 @@ def _fit_noisy_or(bags: pa.Table, terms: int, penalty: float) -> np.ndarray:
         by_bag = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_sentence = by_bag[bag_of_sentence] * _sigmoid(odds)
         return np.r_[
-            np.bincount(term_of_use, by_sentence[sentence_of_use], terms) + penalty,
+            np.bincount(term_of_use, by_sentence[sentence_of_use], terms) + penalties,
             by_sentence.sum() + by_bag @ plain * _sigmoid(bias),
             by_bag.sum() * _sigmoid(leak),
         ]

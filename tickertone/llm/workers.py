@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tickertone.operators.rows import with_costly
-
-_LIBRARY_FOLDER = str(Path(__file__).resolve().parents[2])
+from tickertone.session import make_importable
 
 
 def with_text_results(
@@ -27,7 +24,7 @@ def with_text_results(
 
     Null texts arrive as empty ones. Only the texts leave the JVM.
     """
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     result_type = to_arrow_type(schema)
 
@@ -49,7 +46,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Transform the batches of each partition."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -57,14 +54,5 @@ def map_groups(
     rows: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """Transform the rows of each key, whose number the caller must bound."""
-    _make_importable(rows.sparkSession)
+    make_importable(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(transform, schema)
-
-
-def _make_importable(spark: SparkSession) -> None:
-    """Let workers on this machine find the library even if it is not installed."""
-    context = spark.sparkContext
-    search_path = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.startswith("local") and _LIBRARY_FOLDER not in search_path:
-        folders = filter(None, [*search_path, _LIBRARY_FOLDER])
-        context.environment["PYTHONPATH"] = os.pathsep.join(folders)
