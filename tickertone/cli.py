@@ -35,15 +35,20 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-until-duplicate": mining.ingest_until_duplicate,
     "scrape": mining.scrape_round,
     "backfill": mining.backfill_feed,
+    "recover-from-users": mining.recover_from_users,
     "decode-feed": mining.decode_feed,
     "load-bars": refresh.load_bars,
     "refresh-sentiment": refresh.refresh_sentiment,
     "refresh-price-history": refresh.refresh_price_history,
     "price-history": reports.price_history,
     "price-sentiment-merge": reports.price_sentiment_merge,
+    "growth": reports.growth,
+    "smoothed-sentiment": reports.smoothed_sentiment,
+    "mining-status": reports.mining_status,
     "top-tickers": reports.top_tickers,
     "top-watched": reports.top_watched,
     "fetch-ticker": reports.fetch_ticker,
+    "fetch-user": reports.fetch_user,
     "check-lists": reports.check_lists,
     "export-sentiment": exports.export_sentiment,
     "export-activity": exports.export_activity,
@@ -53,6 +58,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "export-parsed-messages": exports.export_parsed_messages,
     "forecast-direction": predictions.forecast_direction,
     "score-untagged": predictions.score_untagged,
+    "tune-spans": predictions.tune_spans,
     "stream-ingest": mining_streams.ingest,
     "stream-feed-health": mining_streams.feed_health,
     "stream-resume-points": mining_streams.resume_points,
@@ -78,7 +84,7 @@ def _option_settings(annotation: object) -> dict[str, object]:
     if isinstance(annotation, types.UnionType):
         (annotation,) = set(typing.get_args(annotation)) - {types.NoneType}
     if typing.get_origin(annotation) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", "type": typing.get_args(annotation)[0]}
     if typing.get_origin(annotation) is Mapping:
         return {"nargs": "+", "action": _NamedValues, "metavar": "NAME=PATH"}
     return {"type": date.fromisoformat if annotation is date else annotation}

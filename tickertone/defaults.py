@@ -23,6 +23,9 @@ SHORT_WINDOW = 3
 LONG_WINDOW = 7
 GROWTH_BARS = 7
 
-# One backfill may call the feed this often per ticker and gets this many messages per call.
+# Tuning tries these smoothing spans and horizons, on the pairs before this date.
+TUNING_CHOICES = (1, 2, 3, 4, 5, 6, 7)
+TUNING_SPLIT = date(2017, 1, 1)
+
+# One run of a backfill may call the feed this often.
 BACKFILL_CALLS = 2000
-PAGE_SIZE = 20

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.sources.schemas import FEED_MESSAGE
 
+_SEAL = "_seal"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,22 +33,27 @@ def _message(text: Column, value: Column) -> Column:
 
 def _elements(payload: Column, element_type: str) -> Column:
     """The ``messages`` array if the payload is good and all elements are of the given type."""
-    # Spark stops reading after the first JSON value. Inside an envelope, anything that trails the
-    # object or is missing from it keeps the parser from reaching the final flag.
-    wrapped = F.concat(F.lit('{"reply":['), payload, F.lit('],"complete":true}'))
-    reply = f"struct<messages: array<{element_type}>>"
-    schema = f"reply array<{reply}>, complete boolean, _corrupt_record string"
-    # As a lambda argument the envelope is parsed once, however many of its fields are read.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), _elements_if_good)[0]
+    # Spark stops reading after the first JSON value, so the payload is read as the middle one of
+    # three. Its neighbours hold its own hash, which it cannot contain. Anything that trails the
+    # object or is missing from it displaces at least one of them.
+    seal = F.xxhash64(payload).cast("string")
+    guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"parts":['), guard, F.lit(","), payload, F.lit(","), guard, F.lit("]}"))
+    part = f"struct<{_SEAL}: string, messages: array<{element_type}>>"
+    schema = f"parts array<{part}>, _corrupt_record string"
 
+    def elements_if_good(envelope: Column) -> Column:
+        opening, reply, closing = (F.get(envelope["parts"], place) for place in range(3))
+        is_good = (
+            envelope["_corrupt_record"].isNull()
+            & (F.size(envelope["parts"]) == 3)
+            & (opening[_SEAL] == seal)
+            & (closing[_SEAL] == opening[_SEAL])
+        )
+        return F.when(is_good, reply["messages"])
 
-def _elements_if_good(envelope: Column) -> Column:
-    is_good = (
-        envelope["complete"]
-        & envelope["_corrupt_record"].isNull()
-        & (F.size(envelope["reply"]) == 1)
-    )
-    return F.when(is_good, F.get(envelope["reply"], 0)["messages"])
+    # As a lambda argument the envelope is parsed once, however many of its fields are read.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), elements_if_good)[0]
 
 
 def rejection_reason(payload: Column) -> Column:

@@ -9,8 +9,8 @@ ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Links, $cashtags and @mentions name things; they are not part of a message's wording.
 NAMES_PATTERN = r"https?://\S+|[$@][\w.-]+"
-# A $cashtag starts a word, and a dot or dash is part of it only in the middle.
-CASHTAG_PATTERN = r"(?<![\w$])\$([A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+)"
+# A $cashtag follows no letter or digit, and a dot or dash is part of it only in the middle.
+CASHTAG_PATTERN = r"(?<![A-Za-z0-9])\$([A-Za-z0-9]++(?:[.-][A-Za-z0-9]++)*+)"
 # A word with its inner apostrophes, or a single pictograph.
 WORD_PATTERN = r"\p{L}++(?:['’]\p{L}++)*+|\p{So}"
 
@@ -28,4 +28,4 @@ def words(body: Column) -> Column:
 
 def cashtags(body: Column) -> Column:
     """The distinct lower-cased symbols that a body marks with a dollar sign."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(body), F.lit(CASHTAG_PATTERN)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(CASHTAG_PATTERN)), F.lower))

@@ -7,28 +7,39 @@ tables live in the store's folder, under names that readers of the messages skip
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import defaults
-from tickertone.jobs.notices import warn_about
+from tickertone.jobs.notices import report_names, warn_about_unknown
 from tickertone.joins import ticker_filter
 from tickertone.operators import backfill, gaps, inventory
 from tickertone.operators.catch_up import read_until_duplicate
 from tickertone.operators.feed import (
+    DELIVERY_ORDER,
     REJECTED_REPLY,
     decoded,
     deliveries,
+    good_once,
+    outcomes,
     rejected,
     requested,
     storable,
 )
-from tickertone.operators.messages import sentiment_class
+from tickertone.operators.messages import filed_by_cashtag, sentiment_class
 from tickertone.operators.pages import stream_ids
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import KEY, MessageStore
 from tickertone.sources.scratch import cached, materialize
-from tickertone.sources.tables import read_list, read_pages, read_replies
+from tickertone.sources.tables import (
+    read_catalogue,
+    read_list,
+    read_pages,
+    read_replies,
+    read_user_messages,
+)
 from tickertone.sources.ticker_layout import DEFAULT_BUCKETS
 
 
@@ -60,17 +71,31 @@ def store_replies(store: MessageStore, replies: DataFrame) -> DataFrame:
     """Store the replies' unseen tagged messages and quarantine bad replies. Returns the added."""
     with cached(decoded(replies)) as opened, cached(storable(deliveries(opened))) as offered:
         _quarantine(opened, store.path)
-        return store.insert_absent(offered)
+        return store.insert_absent(offered, DELIVERY_ORDER)
+
+
+def _store_until_duplicate(store: MessageStore, decoded_replies: DataFrame) -> DataFrame:
+    """Apply the stop rule, and return the deliveries that it saw, marked ``is_duplicate`` or not."""
+    delivered = materialize(deliveries(good_once(decoded_replies)))
+    # What an interrupted run took from these same replies must not cut them short on the rerun.
+    stored = store.read_near(delivered)
+    from_others = stored.filter(F.col("reply_id").isNotNull()).join(
+        delivered.select("reply_id").distinct(), "reply_id", "left_anti"
+    )
+    known = stored.filter(F.col("reply_id").isNull()).unionByName(from_others)
+    offered_again = known.join(delivered.select(*KEY), KEY, "left_semi")
+    seen = materialize(read_until_duplicate(delivered, offered_again))
+    store.insert_absent(seen.filter(~F.col("is_duplicate")), DELIVERY_ORDER)
+    return seen
 
 
 def decode_feed(
     spark: SparkSession, feed: str, output: str, feed_format: str = "json"
 ) -> DataFrame:
     """List every message that the feed delivered as asked, and quarantine the bad replies."""
-    # Decoding twice costs no more than keeping a decoded copy of the whole feed.
-    replies = read_replies(spark, feed, feed_format)
-    _quarantine(decoded(replies), output)
-    return requested(deliveries(decoded(replies.distinct())))
+    opened = materialize(decoded(read_replies(spark, feed, feed_format)))
+    _quarantine(opened, output)
+    return requested(deliveries(good_once(opened)))
 
 
 def ingest_feed(
@@ -107,20 +132,10 @@ def ingest_until_duplicate(
     Meeting a known message is how a miner notices that it has caught up. Each reply that ends this
     way is recorded in ``early_stops_table``.
     """
-    messages = MessageStore(spark, store, history)
-    replies = read_replies(spark, feed, feed_format)
-    # What an interrupted run took from these same replies must not cut them short on the rerun.
-    stored = messages.read()
-    from_others = stored.filter(F.col("reply_id").isNotNull()).join(
-        replies.select("reply_id").distinct(), "reply_id", "left_anti"
-    )
-    known = stored.filter(F.col("reply_id").isNull()).unionByName(from_others)
-
-    seen = materialize(read_until_duplicate(deliveries(decoded(replies.distinct())), known))
-    taken = seen.filter(~F.col("is_duplicate"))
-    messages.insert_absent(taken)
+    opened = decoded(read_replies(spark, feed, feed_format))
+    seen = _store_until_duplicate(MessageStore(spark, store, history), opened)
     early_stops_table(spark, store).upsert(seen.filter("is_duplicate"))
-    return taken.select(*KEY, "reply_id", "pos", sentiment_class())
+    return seen.filter(~F.col("is_duplicate")).select(*KEY, *DELIVERY_ORDER, sentiment_class())
 
 
 def scrape_round(
@@ -134,7 +149,8 @@ def scrape_round(
 ) -> DataFrame:
     """Mine the tickers on a list once, and save and return where each should resume.
 
-    A ticker whose latest symbol page shows no stream is reported and gets no new messages.
+    A ticker whose latest symbol page shows no stream gets no new messages. All such tickers are
+    listed under ``_reports/tickers_without_stream`` in the store's folder.
     """
     messages = MessageStore(spark, store, history)
     streams = stream_ids(read_pages(spark, pages)).select("ticker", "stream_id")
@@ -142,9 +158,14 @@ def scrape_round(
         inventory.listed(read_list(spark, ticker_list)).join(streams, "ticker", "left")
     )
     has_stream = F.col("stream_id").isNotNull()
-    warn_about(targets.filter(~has_stream).select("ticker"), "Listed tickers without a stream")
+    report_names(
+        targets.filter(~has_stream).select("ticker"),
+        "Listed tickers without a stream",
+        f"{store}/_reports",
+        "tickers_without_stream",
+    )
 
-    before = messages.read().transform(ticker_filter(targets))
+    before = messages.read_near(targets).transform(ticker_filter(targets))
     replies = read_replies(spark, feed, feed_format).withColumn("ticker", F.lower("ticker"))
     added = store_replies(messages, replies.transform(ticker_filter(targets.filter(has_stream))))
 
@@ -170,20 +191,49 @@ def backfill_feed(
     history: str | None = None,
     feed_format: str = "json",
     calls: int = defaults.BACKFILL_CALLS,
-    page_size: int = defaults.PAGE_SIZE,
 ) -> DataFrame:
-    """Page backwards through the feed of every ticker that has a stream, and log each call.
+    """Work through the landed runs of every ticker that has a stream, and log each of their calls.
 
-    Tagged messages are stored until a known one comes up; paging then jumps to the next hole. It
-    stops at an empty page or after ``calls`` calls. The landed replies serve as the feed.
+    A call's tagged messages are stored until a known one comes up. Paging then jumps to the
+    ticker's resume point, which is given as it stands after this backfill. A run ends at its first
+    empty page or after ``calls`` calls, and its later replies store nothing.
     """
     messages = MessageStore(spark, store, history)
-    streams = materialize(
-        stream_ids(read_pages(spark, pages)).filter("has_stream").select("ticker", "stream_id")
-    )
-    delivered = materialize(deliveries(decoded(read_replies(spark, feed, feed_format).distinct())))
-    read = materialize(
-        backfill.paged(streams, delivered, messages.read(), defaults.MINING_HOLE, calls, page_size)
-    )
-    messages.insert_absent(storable(delivered).join(read.filter("is_new"), KEY, "left_semi"))
-    return streams.join(backfill.call_log(read), "ticker")
+    streams = materialize(stream_ids(read_pages(spark, pages)).filter("has_stream").select("ticker"))
+    replies = read_replies(spark, feed, feed_format).dropna(subset=["reply_id", "run_id"])
+    opened = materialize(decoded(replies).transform(ticker_filter(streams)))
+    made = materialize(backfill.budgeted(outcomes(opened).dropDuplicates(["reply_id"]), calls))
+    used = made.filter(F.col("unused").isNull()).select("reply_id")
+    seen = _store_until_duplicate(messages, opened.join(used, "reply_id", "left_semi"))
+
+    jumping = materialize(seen.filter("is_duplicate").select("ticker").distinct())
+    stored = messages.read_near(jumping).transform(ticker_filter(jumping))
+    resume = gaps.resume_points(gaps.timeline(stored), defaults.MINING_HOLE)
+    return backfill.call_log(made, seen, resume, calls)
+
+
+def recover_from_users(
+    spark: SparkSession,
+    user_messages: str,
+    catalogue: str,
+    store: str,
+    history: str | None = None,
+    users: Sequence[str] | None = None,
+) -> DataFrame:
+    """File followed users' tagged messages under the known tickers that their bodies name.
+
+    It draws on all collections, or on those of the given users in any case, and returns the rows
+    that it added. A ticker is known if it is catalogued or has stored messages.
+    """
+    messages = MessageStore(spark, store, history)
+    followed, collections = read_user_messages(spark, user_messages), read_catalogue(spark, catalogue)
+    if users is not None:
+        followed = followed.filter(F.col("author").isin([name.lower() for name in users]))
+        names = inventory.known_names(followed, collections, inventory.USER_STORE)
+        warn_about_unknown(users, names, "users")
+    named = materialize(filed_by_cashtag(followed))
+    stored = messages.read_near(named.select("ticker"))
+    known = materialize(inventory.known_names(stored, collections, inventory.TICKER_STORE))
+    offered = named.transform(ticker_filter(known)).withColumn("reply_id", F.lit(None).cast("long"))
+    added = messages.insert_absent(offered)
+    return added.select(*KEY, "author", "created_at", sentiment_class(), "body")

@@ -1,20 +1,30 @@
-"""Log messages about input that a job had to pass over."""
+"""Reports about input that a job had to pass over."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tickertone.sources.exports import write_lines
 
 log = logging.getLogger("tickertone")
 
-_NAMES_PER_WARNING = 200
+
+def report_names(names: DataFrame, problem: str, output: str, report: str) -> None:
+    """Write all names that have a problem as the export ``report``, and log how many there are."""
+    written = Observation()
+    path = write_lines(names.observe(written, F.count("*").alias("names")), output, report)
+    if count := written.get["names"]:
+        log.warning("%s: %d, listed in %s", problem, count, path)
 
 
-def warn_about(names: DataFrame, problem: str) -> None:
-    """Log the names that have a problem, as many as a log line can take. Silent if none has."""
-    found = [row[0] for row in names.orderBy(*names.columns).take(_NAMES_PER_WARNING + 1)]
-    if len(found) > _NAMES_PER_WARNING:
-        log.warning("%s (over %d): %s, ...", problem, _NAMES_PER_WARNING, ", ".join(found))
-    elif found:
-        log.warning("%s (%d): %s", problem, len(found), ", ".join(found))
+def warn_about_unknown(wanted: Sequence[str] | None, known: DataFrame, kind: str = "tickers") -> None:
+    """Log those of the names that a caller gave, in any case, which ``known`` does not hold."""
+    if wanted:
+        names = {name.lower() for name in wanted}
+        found = known.filter(known[0].isin(names)).distinct().collect()
+        if unknown := names - {row[0] for row in found}:
+            log.warning("Unknown %s: %s", kind, ", ".join(sorted(unknown)))

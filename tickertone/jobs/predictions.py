@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.defaults import TUNING_CHOICES, TUNING_SPLIT
 from tickertone.functions.sentiment import BULLISH
-from tickertone.jobs.notices import log
-from tickertone.models import direction, quality, wording
+from tickertone.jobs.notices import log, warn_about_unknown
+from tickertone.models import direction, quality, tuning, wording
 from tickertone.operators.bars import current_bars
 from tickertone.operators.sentiment import daily_counts
+from tickertone.sources.exports import publish
+from tickertone.sources.message_store import read_chosen
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_downloads, read_messages
 
@@ -38,3 +42,27 @@ def score_untagged(
     measured = quality.measure(scored, F.col("stance") == BULLISH, F.col("p_bullish"))
     log.info("Wording model on held-out messages: %s", measured)
     return scored
+
+
+def tune_spans(
+    spark: SparkSession,
+    messages: str,
+    downloads: str,
+    output: str,
+    tickers: Sequence[str] | None = None,
+    spans: Sequence[int] = TUNING_CHOICES,
+    horizons: Sequence[int] = TUNING_CHOICES,
+    split: date = TUNING_SPLIT,
+) -> DataFrame:
+    """Choose each ticker's smoothing span and growth horizon before ``split``, and test it after.
+
+    The daily growth and sentiment under each choice are written as Parquet to ``tuned_series``.
+    """
+    prices = read_downloads(spark, downloads, tickers)
+    stored = read_chosen(spark, messages, tickers)
+    warn_about_unknown(tickers, stored.select("ticker"))
+    days = current_bars(prices), daily_counts(stored)
+    series = materialize(tuning.candidate_series(*days, spans, horizons))
+    choices = materialize(tuning.best_choices(series, split))
+    publish(spark, output, "tuned_series", tuning.chosen_series(series, choices).write.parquet)
+    return choices

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.defaults import GROWTH_BARS, LONG_WINDOW
 from tickertone.functions.sentiment import stance_counts, stance_sums
 from tickertone.jobs.mining import store_replies
 from tickertone.operators import bars, panel
@@ -21,7 +22,9 @@ from tickertone.sources import schemas
 from tickertone.sources.append_table import AppendTable
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
+from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_downloads, read_replies
+from tickertone.sources.ticker_layout import daily_layout
 
 # The position of a table that has not even taken in load 0, the history.
 _NO_LOAD = -1
@@ -47,22 +50,36 @@ class DerivedTables:
 
     @property
     def bars(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/bars", _BARS, bars.KEY)
+        return self._daily_table("bars", _BARS, "bar_date")
 
     @property
     def sentiment(self) -> KeyedTable:
         """Daily counts and index. ``added`` is how many of a day's opinions came from the feed."""
-        return KeyedTable(self.spark, f"{self.folder}/sentiment", _SENTIMENT, DAY_KEY)
+        return self._daily_table("sentiment", _SENTIMENT, "trading_day")
 
     @property
     def price_history(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/price_history", _PRICE_HISTORY, bars.KEY)
+        return self._daily_table("price_history", _PRICE_HISTORY, "bar_date")
+
+    def bring_up_to_date(self, store: MessageStore, downloads: DataFrame | None = None) -> None:
+        """Apply new downloads and whatever the store has gained to all three tables."""
+        if downloads is not None:
+            self.load_bars(downloads)
+        self.refresh_sentiment(store)
+        self.refresh_price_history()
 
     def load_bars(self, downloads: DataFrame) -> None:
-        """Archive downloads and settle the bars that they touch from all versions seen so far."""
-        archive = AppendTable(self.spark, f"{self.folder}/downloads", schemas.PRICE_DOWNLOADS)
-        versions = archive.append_and_regroup(bars.cleaned(downloads), along="bar_date")
-        self.bars.upsert(bars.audited_bars(versions))
+        """Archive downloads and settle the bars that they touch from all versions seen so far.
+
+        That includes downloads which an interrupted run archived but did not apply.
+        """
+        path, layout = f"{self.folder}/downloads", self.bars.layout
+        archive = AppendTable(self.spark, path, schemas.PRICE_DOWNLOADS, layout)
+        archive.append(bars.cleaned(downloads))
+        (applied,) = self.bars.position() or [_NO_LOAD]
+        pending = archive.read().filter(F.col("load") > applied).drop("load")
+        versions = archive.groups_of(pending, along="bar_date")
+        self.bars.upsert(bars.audited_bars(versions), position=[archive.last_load()])
 
     def refresh_sentiment(self, store: MessageStore) -> None:
         """Add the messages stored since the last refresh to their days, however old those are."""
@@ -78,6 +95,7 @@ class DerivedTables:
             .agg(*stance_counts(), F.count("reply_id").alias("added"))
         )
         if applied != _NO_LOAD:
+            days = materialize(days)
             before = self.sentiment.read(matching=days.select(*DAY_KEY)).select(*days.columns)
             days = (
                 days.union(before)
@@ -87,25 +105,33 @@ class DerivedTables:
         self.sentiment.upsert(with_index(days), position=[available])
 
     def refresh_price_history(self) -> None:
-        """Recompute the tickers whose bars or sentiment changed, and write the rows that differ."""
+        """Recompute the neighbourhood of changed bars and days, and write the rows that differ."""
         inputs = (self.bars, self.sentiment)
         applied, available = self.price_history.position(), [table.version() for table in inputs]
         if applied == available:
             return
-        touched = None
-        if applied:
-            with_bars, with_messages = map(KeyedTable.tickers_changed_after, inputs, applied)
-            touched = with_bars.union(with_messages)
-        rows = panel.price_history(*(table.read(matching=touched) for table in inputs))
         if applied:
-            rows = _not_in(rows, self.price_history.read(matching=touched))
+            rows = self._revised_price_history(*applied)
+        else:
+            rows = panel.price_history(*(table.read() for table in inputs))
         self.price_history.upsert(rows, position=available)
 
+    def _revised_price_history(self, bars_version: int, sentiment_version: int) -> DataFrame:
+        changed = self.bars.keys_changed_after(bars_version).union(
+            self.sentiment.keys_changed_after(sentiment_version)
+        )
+        spans = self.bars.layout.spans(changed)
+        revisions = materialize(
+            panel.price_history_revisions(
+                self.bars.read_around(spans, before=GROWTH_BARS, after=GROWTH_BARS),
+                self.sentiment.read_around(spans, before=LONG_WINDOW - 1, after=LONG_WINDOW - 1),
+            )
+        )
+        return panel.revised_rows(revisions, self.price_history.read(revisions.select(*bars.KEY)))
 
-def _not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Like ``subtract``, but without the shuffle that makes already unique rows distinct."""
-    is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
-    return rows.alias("new").join(others.alias("old"), is_same, "left_anti")
+    def _daily_table(self, name: str, schema: str, day: str) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, ["ticker", day], daily_layout(day))
 
 
 def load_bars(spark: SparkSession, downloads: str, tables: str) -> DataFrame:
@@ -142,9 +168,8 @@ def refresh_price_history(
     feed_format: str = "json",
 ) -> DataFrame:
     """Bring the price history table up to date, after taking in a feed and downloads if given."""
-    derived = DerivedTables(spark, tables)
-    refresh_sentiment(spark, store, tables, history, feed, feed_format)
-    if downloads:
-        derived.load_bars(read_downloads(spark, downloads))
-    derived.refresh_price_history()
+    messages, derived = MessageStore(spark, store, history), DerivedTables(spark, tables)
+    if feed:
+        store_replies(messages, read_replies(spark, feed, feed_format))
+    derived.bring_up_to_date(messages, read_downloads(spark, downloads) if downloads else None)
     return derived.price_history.read()

@@ -9,37 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import defaults
-from tickertone.jobs.notices import log, warn_about
-from tickertone.operators import bars, inventory, panel, sentiment
+from tickertone.jobs.notices import log, report_names, warn_about_unknown
+from tickertone.operators import bars, gaps, inventory, panel, sentiment
 from tickertone.operators.inventory import TICKER_STORE
-from tickertone.operators.messages import sentiment_class
+from tickertone.operators.messages import of_author, sentiment_class
 from tickertone.operators.pages import current_watchers
 from tickertone.sources import tables
-from tickertone.sources.exports import write_csv
-from tickertone.sources.message_store import MessageStore
-from tickertone.sources.scratch import materialize
+from tickertone.sources.exports import write_csv, write_lines
+from tickertone.sources.message_store import MessageStore, read_chosen
+from tickertone.sources.scratch import materialize, scratch_path
 
 PREVIEW_DATES = 20
 
 
-def _read_chosen(
-    spark: SparkSession, messages: str, downloads: str, tickers: Sequence[str] | None
-) -> tuple[DataFrame, DataFrame]:
-    stored, prices = tables.read_messages(spark, messages), tables.read_downloads(spark, downloads)
-    if tickers is None:
-        return stored, prices
-    names = [ticker.lower() for ticker in tickers]
-    return stored.filter(F.col("ticker").isin(names)), prices.filter(F.lower("ticker").isin(names))
-
-
-def _warn_about_unknown(tickers: Sequence[str] | None, known: DataFrame) -> None:
-    if tickers:
-        names = {ticker.lower() for ticker in tickers}
-        found = known.filter(F.col("ticker").isin(names)).select("ticker").distinct().collect()
-        if unknown := names - {row["ticker"] for row in found}:
-            log.warning("Unknown tickers: %s", ", ".join(sorted(unknown)))
-
-
 def price_history(
     spark: SparkSession,
     messages: str,
@@ -48,17 +30,26 @@ def price_history(
     tickers: Sequence[str] | None = None,
     start: date = defaults.STUDY_START,
     end: date = defaults.STUDY_END,
+    output: str | None = None,
 ) -> DataFrame:
     """The main report: each price day's growth over seven bars beside smoothed sentiment.
 
     It covers the catalogued tickers, or the given ones among them, in any case. Growth sees only
-    the bars in the date range, while smoothing may draw on messages from before it.
+    the bars in the date range, while smoothing may draw on messages from before it. All tickers
+    that have bars but no collection are listed as ``uncatalogued_tickers`` under ``output``, or
+    else in the shared folder; the log says where.
     """
-    stored, prices = _read_chosen(spark, messages, downloads, tickers)
+    stored = read_chosen(spark, messages, tickers)
+    prices = tables.read_downloads(spark, downloads, tickers)
     collections = tables.read_catalogue(spark, catalogue)
     known = inventory.catalogued(collections, TICKER_STORE)
-    _warn_about_unknown(tickers, known)
-    warn_about(inventory.uncatalogued(prices, collections), "Tickers with bars but no collection")
+    warn_about_unknown(tickers, known)
+    report_names(
+        inventory.uncatalogued(prices, collections),
+        "Tickers with bars but no collection",
+        output or scratch_path(spark, "reports"),
+        "uncatalogued_tickers",
+    )
     kept = bars.current_bars(bars.dated(prices, start, end)).join(known, "ticker", "left_semi")
     return panel.price_history(kept, sentiment.daily_counts(stored))
 
@@ -74,13 +65,71 @@ def price_sentiment_merge(
 
     Each ticker's first twenty dates are also written as CSV under ``merge_preview``.
     """
-    stored, prices = _read_chosen(spark, messages, downloads, tickers)
-    _warn_about_unknown(tickers, stored)
+    stored = read_chosen(spark, messages, tickers)
+    prices = tables.read_downloads(spark, downloads, tickers)
+    warn_about_unknown(tickers, stored.select("ticker"))
     days = materialize(panel.merged(bars.current_bars(prices), stored))
     write_csv(panel.first_dates(days, PREVIEW_DATES), output, "merge_preview")
     return days
 
 
+def growth(
+    spark: SparkSession,
+    downloads: str,
+    tickers: Sequence[str] | None = None,
+    horizons: Sequence[int] = (defaults.GROWTH_BARS,),
+    start: date = defaults.STUDY_START,
+    end: date = defaults.STUDY_END,
+) -> DataFrame:
+    """Each price day's growth from the next open to the close so many bars ahead."""
+    prices = tables.read_downloads(spark, downloads, tickers)
+    warn_about_unknown(tickers, prices.select(F.lower("ticker")))
+    return bars.forward_growth(bars.current_bars(bars.dated(prices, start, end)), horizons)
+
+
+def smoothed_sentiment(
+    spark: SparkSession,
+    messages: str,
+    tickers: Sequence[str] | None = None,
+    spans: Sequence[int] = (defaults.SHORT_WINDOW, defaults.LONG_WINDOW),
+) -> DataFrame:
+    """Each counted day's counts and sentiment over the last so many counted days."""
+    stored = read_chosen(spark, messages, tickers)
+    warn_about_unknown(tickers, stored.select("ticker"))
+    return sentiment.rolling(sentiment.daily_counts(stored), spans)
+
+
+def mining_status(
+    spark: SparkSession,
+    messages: str,
+    catalogue: str,
+    output: str,
+    tickers: Sequence[str] | None = None,
+    start: date = defaults.STUDY_START,
+    end: date = defaults.STUDY_END,
+) -> DataFrame:
+    """Each ticker's id range, newest odd pause, resume point, and unmined days of a date range.
+
+    The tickers with unmined days are written to ``mining_list``, which ``scrape`` can take.
+    """
+    stored = read_chosen(spark, messages, tickers)
+    profiles = inventory.ticker_profiles(stored, tables.read_catalogue(spark, catalogue))
+    if tickers is not None:
+        profiles = profiles.filter(F.col("ticker").isin([ticker.lower() for ticker in tickers]))
+    progress = gaps.mining_progress(
+        gaps.timeline(stored), defaults.ODD_PAUSE, defaults.MINING_HOLE, start, end
+    )
+    uncovered = max((end - start).days + 1, 0) - F.zeroifnull("covered_days")
+    status = materialize(
+        profiles.join(progress, "ticker", "left").select(
+            "ticker", "min_id", "max_id", "gap_id", "resume_id", uncovered.alias("uncovered_days")
+        )
+    )
+    warn_about_unknown(tickers, status.select("ticker"))
+    write_lines(status.filter("uncovered_days > 0").select("ticker"), output, "mining_list")
+    return status
+
+
 def top_tickers(
     spark: SparkSession, messages: str, above: int = defaults.LARGE_TICKER_MESSAGES
 ) -> DataFrame:
@@ -104,12 +153,20 @@ def top_watched(
 
 def fetch_ticker(spark: SparkSession, store: str, ticker: str) -> DataFrame:
     """One ticker's whole collection, read from just its part of the store."""
-    collection = MessageStore(spark, store).read_ticker(ticker)
+    collection = MessageStore(spark, store).read_tickers([ticker])
     if collection.isEmpty():
         log.warning("Unknown ticker: %s", ticker.lower())
     return collection.select("id", "author", "created_at", sentiment_class(), "body")
 
 
+def fetch_user(spark: SparkSession, user_messages: str, user: str) -> DataFrame:
+    """One followed user's whole collection."""
+    collection = of_author(tables.read_user_messages(spark, user_messages), user)
+    if collection.isEmpty():
+        log.warning("Unknown user: %s", user.lower())
+    return collection
+
+
 def check_lists(
     spark: SparkSession, lists: Mapping[str, str], messages: str, user_messages: str, catalogue: str
 ) -> DataFrame:

@@ -18,6 +18,7 @@ Centre = list[float]
 
 # Once no centre moves further, no profile is nearer to another centre by over twice this much.
 _SETTLED_SHIFT = 2e-4
+MAX_ITERATIONS = 500
 
 # Sums arrive from tasks in any order. Rounding the centres keeps that noise out of the segments.
 _CENTRE_DIGITS = 10
@@ -44,11 +45,12 @@ def segmented(profiles: DataFrame, segments: int) -> DataFrame:
         nowhere = [[0.0] * HOURS_PER_DAY]
         return _assigned(profiles, nowhere, nowhere)
     means = [busiest["profile"]]
-    while True:
+    for _ in range(MAX_ITERATIONS):
         centres = _filled_up(profiles, means, segments)
         means = _means(profiles, centres)
         if len(means) == len(centres) and max(map(math.dist, means, centres)) <= _SETTLED_SHIFT:
             return _assigned(profiles, centres, means)
+    raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations.")
 
 
 def _distances(centres: list[Centre]) -> Column:

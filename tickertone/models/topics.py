@@ -1,15 +1,14 @@
 """The themes of message bodies, found by spherical k-means over their words.
 
 Messages are a line long and seldom mix subjects, so each is given one theme. That also makes it
-affordable to learn from all of them in every iteration.
+affordable to learn from all of them in every iteration. Every word counts, however rare: words are
+hashed into the vectors, so there is no vocabulary to cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,31 +20,29 @@ from tickertone.sources.scratch import cached, materialize
 
 NO_TOPIC = -1
 
-_MIN_MESSAGES_PER_WORD = 2
+_HASHED_WORDS = 2**15
 _LABEL_WORDS = 6
 _SEED = 7
 
 
-def topic_mix(messages: DataFrame, topics: int, vocabulary_size: int = 2000) -> DataFrame:
+def topic_mix(messages: DataFrame, topics: int) -> DataFrame:
     """One row per ticker and theme: the theme's words, its share of the talk, and its sentiment.
 
-    Messages without any word of the vocabulary fall under ``NO_TOPIC``, so shares add up to one.
+    Messages without any content word fall under ``NO_TOPIC``, so shares add up to one.
     """
     texts = materialize(
         _with_content_words(with_stance(messages))
         .groupBy("ticker", "words")
         .agg(F.count("*").alias("messages"), *stance_counts())
     )
-    vocabulary = _vocabulary(texts, vocabulary_size)
-    if not vocabulary:
-        return _by_ticker(texts.withColumn("topic", F.lit(NO_TOPIC)), labels=[])
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-    has_known_word = F.size(_known_words()) > 0
-    model = _fit(vectors.filter(has_known_word), topics)
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
-    wordless = vectors.filter(~has_known_word).withColumn("topic", F.lit(NO_TOPIC))
-    return _by_ticker(model.transform(vectors.filter(has_known_word)).union(wordless), labels)
+    has_words = F.size("words") > 0
+    assigned = texts.filter(~has_words).withColumn("topic", F.lit(NO_TOPIC))
+    hashing = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
+    vectors = hashing.transform(texts.filter(has_words))
+    if not vectors.isEmpty():
+        themed = _fit(vectors, topics).transform(vectors).drop("features")
+        assigned = materialize(themed.unionByName(assigned))
+    return _by_ticker(assigned, _labels(assigned))
 
 
 def _with_content_words(messages: DataFrame) -> DataFrame:
@@ -55,30 +52,18 @@ def _with_content_words(messages: DataFrame) -> DataFrame:
     )
 
 
-def _known_words() -> Column:
+def _word_hashes() -> Column:
     return F.unwrap_udt("features")["indices"]
 
 
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
-    """The words that occur in the most messages."""
-    commonest = (
-        texts.select(F.explode("words").alias("word"), "messages")
-        .groupBy("word")
-        .agg(F.sum("messages").alias("messages"))
-        .filter(F.col("messages") >= _MIN_MESSAGES_PER_WORD)
-        .orderBy(F.desc("messages"), "word")
-    )
-    return [row["word"] for row in commonest.take(size)]
-
-
 def _fit(vectors: DataFrame, topics: int) -> KMeansModel:
     # Seeds are drawn per partition, so reruns agree only if rows are partitioned and sorted alike.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
         vectors.groupBy("features")
         .agg(F.sum("messages").alias("weight"))
-        .repartition(tasks, _known_words())
-        .sortWithinPartitions(_known_words())
+        .repartition(tasks, _word_hashes())
+        .sortWithinPartitions(_word_hashes())
     )
     k_means = KMeans(
         k=topics, distanceMeasure="cosine", weightCol="weight", predictionCol="topic", seed=_SEED
@@ -87,19 +72,28 @@ def _fit(vectors: DataFrame, topics: int) -> KMeansModel:
         return k_means.fit(distinct)
 
 
-def _label(centre: Iterable[float], vocabulary: list[str]) -> str:
-    """A theme's heaviest words. Rounding lets words that always come together tie in every run."""
-    weighted = sorted((-round(weight, 9), word) for weight, word in zip(centre, vocabulary))
-    return " ".join(word for weight, word in weighted[:_LABEL_WORDS] if weight)
+def _labels(texts: DataFrame) -> DataFrame:
+    """Each theme's ``top_words``: those that occur in the most of its messages."""
+    commonest_first = Window.partitionBy("topic").orderBy(F.desc("messages"), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return (
+        texts.select("topic", "messages", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .agg(F.sum("messages").alias("messages"))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .filter(F.col("place") <= _LABEL_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(ranked["word"], " ").alias("top_words"))
+    )
 
 
-def _by_ticker(texts: DataFrame, labels: list[str]) -> DataFrame:
+def _by_ticker(texts: DataFrame, labels: DataFrame) -> DataFrame:
     messages = F.sum("messages")
-    return with_index(
-        texts.groupBy("ticker", "topic").agg(
-            F.get(F.lit(labels).cast("array<string>"), "topic").alias("top_words"),
-            messages.alias("messages"),
-            (messages / F.sum(messages).over(Window.partitionBy("ticker"))).alias("topic_share"),
-            *stance_sums(),
-        )
+    mix = texts.groupBy("ticker", "topic").agg(
+        messages.alias("messages"),
+        (messages / F.sum(messages).over(Window.partitionBy("ticker"))).alias("topic_share"),
+        *stance_sums(),
     )
+    # There is one label per theme.
+    labelled = mix.join(F.broadcast(labels), "topic", "left")
+    return with_index(labelled.select("ticker", "topic", "top_words", *mix.columns[2:]))

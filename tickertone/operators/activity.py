@@ -116,11 +116,30 @@ def time_slots(messages: DataFrame, max_pause: timedelta) -> DataFrame:
     )
 
 
-def with_session(slots: DataFrame, max_pause: timedelta) -> DataFrame:
-    """Add ``session``: the first slot of the unbroken conversation that a slot belongs to."""
-    in_order = Window.partitionBy("ticker").orderBy("slot")
-    pause = seconds_between(F.lag("last_time").over(in_order), F.col("first_time"))
-    continues = (pause <= max_pause.total_seconds()).eqNullSafe(True)
-    return slots.withColumn("session", F.when(~continues, F.col("slot"))).withColumn(
-        "session", F.max("session").over(in_order)
+def extended_sessions(sessions: DataFrame, slots: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Add slots of new messages to known sessions, each of which is filed under its first slot.
+
+    Returns the sessions that begin or change, and marks as ``is_absorbed`` the known ones that are
+    now filed under an earlier slot.
+    """
+    in_order = Window.partitionBy("ticker").orderBy("first_time", "is_new")
+    in_session = Window.partitionBy("ticker", "session")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = seconds_between(reached, F.col("first_time")) <= max_pause.total_seconds()
+    pieces = sessions.select(*slots.columns, F.lit(False).alias("is_new")).union(
+        slots.withColumn("is_new", F.lit(True))
+    )
+    return (
+        pieces.withColumn("opens", ~continues.eqNullSafe(True))
+        .withColumn("session", F.max(F.when(F.col("opens"), F.col("slot"))).over(in_order))
+        .withColumns(
+            {
+                "is_changed": F.bool_or("is_new").over(in_session),
+                "is_absorbed": ~F.col("is_new") & (F.col("slot") != F.col("session")),
+                "last_time": F.max("last_time").over(in_session),
+                **{name: F.sum(name).over(in_session) for name in ("messages", *STANCES)},
+            }
+        )
+        .filter("is_changed AND (opens OR is_absorbed)")
+        .select(*slots.columns, "is_absorbed")
     )

@@ -24,7 +24,7 @@ def quality_audit(messages: DataFrame) -> DataFrame:
         F.col("author").isNull().alias("unsigned"),
     )
     return (
-        BlockedOrder.by_id("ticker", "readable")
+        BlockedOrder.by_id(messages, "ticker", "readable")
         .with_previous(flags, "message_time")
         .groupBy("ticker")
         .agg(
@@ -49,9 +49,9 @@ def reconciliation(user_messages: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"), _common_tag().alias("user_tag"))
     )
     mined = (
-        messages.groupBy("id")
+        messages.join(as_lookup(user_messages.select("id").distinct()), "id", "left_semi")
+        .groupBy("id")
         .agg(F.count("*").alias("tickers"), _common_tag().alias("ticker_tag"))
-        .join(user_messages.select("id").distinct(), "id", "left_semi")
     )
     status = (
         F.when(F.col("tickers").isNull(), "missing")

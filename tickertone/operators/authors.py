@@ -50,7 +50,7 @@ def stance_changes(messages: DataFrame) -> DataFrame:
     stances = signed(opinions(messages)).select("ticker", "author", "id", "stance", "message_time")
     held_seconds = seconds_between(F.col("message_time"), F.col("next_run.message_time"))
     return (
-        BlockedOrder.by_id("ticker", "author")
+        BlockedOrder.by_id(messages, "ticker", "author")
         .runs(stances, "stance")
         .filter(F.col("next_run").isNotNull())
         .select(

@@ -1,124 +1,62 @@
-"""Paging every ticker's feed backwards on a budget of calls.
+"""The rules of a backfill, applied to the calls that a miner really made.
 
-Paging starts at the newest message and stores tagged messages until it meets one that is stored
-already. It then jumps to the next resume point at or below that message, which is the top of a
-hole or the oldest stored message, and pages on from just under it. It ends at an empty page, when
-no resume point is left, or when the calls are used up. A hole is visited once, so a real silence
-that the feed cannot fill does not swallow the remaining calls.
-
-No loop over calls is needed. With messages and resume points in one descending sequence, a message
-is reached exactly if the nearest duplicate or resume point above it is not a duplicate.
+A run pages one ticker backwards, and each landed reply is one of its calls. The run is over at its
+first empty page or when its budget of calls is spent, and what lands beyond that is not used.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.joins import ticker_filter
-from tickertone.operators import gaps
-from tickertone.operators.messages import sentiment_class
-from tickertone.operators.ordering import BlockedOrder, id_block
-from tickertone.sources.scratch import materialize
-
-# The kinds of event, in the order in which they are met at one id.
-_MESSAGE, _RESUME_POINT, _END_OF_FEED = range(3)
-_LOWEST_ID = -(2**63)
+from tickertone.joins import as_lookup
+from tickertone.operators.feed import by_call
 
 
-def paged(
-    tickers: DataFrame,
-    delivered: DataFrame,
-    stored: DataFrame,
-    hole: timedelta,
-    calls: int,
-    page_size: int,
-) -> DataFrame:
-    """One row per message read or empty page met, with its call's number and cursor ``max_id``.
+def budgeted(calls: DataFrame, budget: int) -> DataFrame:
+    """Number each run's calls. ``unused`` says why a call no longer counts, and is null if it does.
 
-    A ticker's feed is every message that was delivered for it. ``is_new`` marks those to store.
+    ``calls`` holds the outcome of each reply once, and should be cheap to read twice.
     """
-    newest_first = F.bitwise_not("id")
-    descending = BlockedOrder(["ticker"], F.struct(newest_first, "kind"), id_block(newest_first))
-    is_jump = F.col("kind") == _RESUME_POINT
-    skipping_after = F.when(is_jump, False).when(F.col("is_duplicate"), True)
-
-    events = materialize(_events(tickers, delivered, stored, hole))
-    # While skipping only a resume point has any effect, and while paging it has none.
-    effective = materialize(
-        descending.with_running(events, carried={"skipping": skipping_after}).filter(
-            F.col("skipping").eqNullSafe(True) == is_jump
-        )
-    )
-    # A call covers at most one jump and one page, so the budget bounds the windows that follow.
-    affordable = descending.with_running(effective, totals={"step": F.lit(1)}).filter(
-        F.col("step") <= calls * (page_size + 1)
+    numbered = by_call("ticker", "run_id").with_running(
+        calls, totals={"call_no": F.lit(1)}, carried={"ended": F.when(F.col("status") == "empty", True)}
     )
+    unused = F.when(F.col("ended"), "after_end").when(F.col("call_no") > budget, "over_budget")
+    return numbered.withColumn("unused", unused).drop("ended")
 
-    in_order = Window.partitionBy("ticker").orderBy("step")
-    since_jump = F.col("step") - F.zeroifnull(F.max(F.when(is_jump, F.col("step"))).over(in_order))
-    is_empty_page = F.col("kind") == _END_OF_FEED
-    opens_call = ~is_jump & (is_empty_page | ((since_jump - 1) % page_size == 0))
-    cursor = F.when(F.col("opens_call"), F.lag("id").over(in_order))
-    return (
-        affordable.withColumn("opens_call", opens_call)
-        .withColumns({"call_no": F.count_if("opens_call").over(in_order), "max_id": cursor})
-        .filter(~is_jump & (F.col("call_no") <= calls))
-        .select(
-            "ticker",
-            F.col("call_no").cast("int"),
-            F.last("max_id", ignorenulls=True).over(in_order).alias("max_id"),
-            F.when(~is_empty_page, F.col("id")).alias("id"),
-            "is_new",
-            "is_duplicate",
-        )
-    )
 
+def call_log(calls: DataFrame, seen: DataFrame, resume_points: DataFrame, budget: int) -> DataFrame:
+    """Per budgeted call: the messages that it ``stored``, its ``outcome``, and the cursor after it.
 
-def _events(
-    tickers: DataFrame, delivered: DataFrame, stored: DataFrame, hole: timedelta
-) -> DataFrame:
-    only_paged = ticker_filter(tickers)
-    stored = only_paged(stored)
-    is_stored = F.col("is_stored").isNotNull()
-    messages = (
-        only_paged(delivered)
-        .groupBy("ticker", "id")
-        .agg(F.bool_or(sentiment_class().isNotNull()).alias("is_tagged"))
-        .join(
-            stored.select("ticker", "id", F.lit(True).alias("is_stored")), ["ticker", "id"], "left"
-        )
+    A call that met a known message (``duplicate``) jumps to its ticker's resume point, one that
+    did not (``continued``) goes on below its last message, and a ``bad`` one keeps its cursor.
+    ``ends_run`` marks the call at which a run stops, with ``empty_page`` or ``budget``.
+    """
+    yields = seen.groupBy("reply_id").agg(
+        F.count_if(~F.col("is_duplicate")).alias("stored"), F.bool_or("is_duplicate").alias("met_known")
+    )
+    status, outcome = F.col("status"), F.col("outcome")
+    if_used = F.when(status != "ok", status).when(F.col("met_known"), "duplicate").otherwise("continued")
+    cursor = (
+        F.when(outcome == "continued", F.col("next_max_id"))
+        .when(outcome == "duplicate", F.col("resume_id"))
+        .when(outcome == "bad", F.col("max_id"))
+    )
+    is_last_affordable = F.col("unused").isNull() & (F.col("call_no") == budget)
+    ends_run = F.when(outcome == "empty", "empty_page").when(is_last_affordable, "budget")
+    return (
+        calls.join(as_lookup(resume_points.select("ticker", "resume_id")), "ticker", "left")
+        .join(yields, "reply_id", "left")
+        .withColumn("outcome", F.coalesce("unused", if_used))
         .select(
             "ticker",
-            "id",
-            F.lit(_MESSAGE).alias("kind"),
-            (F.col("is_tagged") & ~is_stored).alias("is_new"),
-            (F.col("is_tagged") & is_stored).alias("is_duplicate"),
+            "run_id",
+            F.col("call_no").cast("int"),
+            "reply_id",
+            "max_id",
+            F.zeroifnull("stored").alias("stored"),
+            "outcome",
+            cursor.alias("next_max_id"),
+            ends_run.alias("ends_run"),
         )
     )
-    resume_points = (
-        gaps.placed_messages(gaps.timeline(stored), hole)
-        .filter(F.col("after_hole") | F.col("older_id").isNull())
-        .select("ticker", "id", F.lit(_RESUME_POINT).alias("kind"))
-    )
-    ends = tickers.select(
-        "ticker", F.lit(_LOWEST_ID).alias("id"), F.lit(_END_OF_FEED).alias("kind")
-    )
-    markers = resume_points.unionByName(ends)
-    return messages.unionByName(markers, allowMissingColumns=True).fillna(False)
-
-
-def call_log(pages: DataFrame) -> DataFrame:
-    """One row per call: messages examined and stored, and how the call ended."""
-    outcome = (
-        F.when(F.count("id") == 0, "empty")
-        .when(F.bool_or("is_duplicate"), "duplicate")
-        .otherwise("continued")
-    )
-    return pages.groupBy("ticker", "call_no", "max_id").agg(
-        F.count("id").alias("examined"),
-        F.count_if("is_new").alias("stored"),
-        outcome.alias("outcome"),
-    )

@@ -7,18 +7,22 @@ order, and those are walked in bounded blocks of replies, all blocks at once.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.operators.feed import REPLY_BLOCK_BITS
+from tickertone.joins import as_lookup
+from tickertone.operators.feed import DELIVERY_ORDER, REPLY_BLOCK_BITS
 from tickertone.operators.messages import tagged
 from tickertone.operators.ordering import id_block
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import no_rows
 
 _MESSAGE = ["ticker", "id"]
-_PLACE = ["reply_id", "pos"]
+_BLOCK = ["ticker", "block"]
 
 
 def read_until_duplicate(
@@ -30,7 +34,7 @@ def read_until_duplicate(
     """
     seen = materialize(_through_first_certain_duplicate(tagged(delivered), stored))
     offers = seen.filter(~F.col("is_duplicate")).select(
-        *_MESSAGE, *_PLACE, id_block(F.col("reply_id"), block_bits).alias("block")
+        *_MESSAGE, *DELIVERY_ORDER, id_block(F.col("reply_id"), block_bits).alias("block")
     )
     is_beaten = F.col("pos").eqNullSafe(F.col("stop"))
     return _through_stop(
@@ -59,54 +63,52 @@ def _through_stop(elements: DataFrame) -> DataFrame:
 def _beaten_offers(offers: DataFrame) -> DataFrame:
     """The places at which a reply ends because an earlier reply has stored the same id.
 
-    Each pass walks every block, assuming that earlier blocks store what they did in the pass
-    before. A ticker's first block is right at once and each pass puts at least one more right, so
-    the passes end, with the exact answer, when the claims no longer change.
+    All blocks are first walked as if no other stored anything. After that, only those are walked
+    again that offer an id on which an earlier block's claim has changed. A ticker's first block is
+    right at once and each pass puts at least one more right, so the passes end with the exact answer.
     """
     rivalries = (
         offers.groupBy(*_MESSAGE)
         .agg(F.count("*").alias("offers"), F.max("block").alias("last_block"))
         .filter(F.col("offers") > 1)
     )
-    contested = offers.join(materialize(rivalries), _MESSAGE)
+    contested = materialize(offers.join(as_lookup(rivalries.drop("offers")), _MESSAGE))
     claims = no_rows(offers.sparkSession, "ticker string, id bigint, claimed_in bigint")
+    walked = materialize(_walk_blocks(contested, claims))
     while True:
-        is_claimed = (F.col("claimed_in") < F.col("block")).eqNullSafe(True)
-        walked = materialize(
-            _walk_blocks(
-                contested.join(claims, _MESSAGE, "left").select(
-                    *offers.columns, "last_block", is_claimed.alias("is_duplicate")
-                )
-            )
-        )
         revised = (
             walked.filter(~F.col("is_duplicate") & (F.col("block") < F.col("last_block")))
             .groupBy(*_MESSAGE)
             .agg(F.min("block").alias("claimed_in"))
         )
-        differences = claims.union(revised).groupBy(*claims.columns).count().filter("count = 1")
-        if differences.isEmpty():
-            return walked.filter("is_duplicate").select(*_PLACE)
+        changed = claims.union(revised).groupBy(*claims.columns).count().filter("count = 1")
+        affected = contested.join(changed, _MESSAGE).filter(F.col("claimed_in") < F.col("block"))
+        stale = materialize(affected.select(*_BLOCK).distinct())
+        if stale.isEmpty():
+            return walked.filter("is_duplicate").select(*DELIVERY_ORDER)
         claims = revised
+        again = _walk_blocks(contested.join(stale, _BLOCK, "left_semi"), claims)
+        walked = materialize(walked.join(stale, _BLOCK, "left_anti").unionByName(again))
 
 
-def _walk_blocks(offers: DataFrame) -> DataFrame:
+def _walk_blocks(offers: DataFrame, claims: DataFrame) -> DataFrame:
     """Apply the rule inside each block: the offers reached, with ``is_duplicate`` settled."""
 
     def walk(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("reply_id", "ascending"), ("pos", "ascending")])
-        taken: set[int] = set()
-        reached = []
-        ended_reply = None
-        for offer in block.to_pylist():
-            if offer["reply_id"] == ended_reply:
-                continue
-            offer["is_duplicate"] |= offer["id"] in taken
-            if offer["is_duplicate"]:
-                ended_reply = offer["reply_id"]
-            else:
-                taken.add(offer["id"])
-            reached.append(offer)
-        return pa.Table.from_pylist(reached, block.schema)
-
-    return offers.groupBy("ticker", "block").applyInArrow(walk, offers.schema)
+        block = block.sort_by([(name, "ascending") for name in DELIVERY_ORDER])
+        ids, offered = np.unique(block["id"].to_numpy(), return_inverse=True)
+        is_taken = np.zeros(len(ids), bool)
+        is_taken[offered[block["is_duplicate"].to_numpy()]] = True
+        is_reached, is_duplicate = np.zeros((2, len(block)), bool)
+        _, reply_starts = np.unique(block["reply_id"].to_numpy(), return_index=True)
+        for start, end in pairwise([*reply_starts, len(block)]):
+            if len(known := np.flatnonzero(is_taken[offered[start:end]])):
+                end = start + known[0] + 1
+                is_duplicate[end - 1] = True
+            is_reached[start:end] = is_taken[offered[start:end]] = True
+        settled = block.drop_columns("is_duplicate").append_column("is_duplicate", [is_duplicate])
+        return settled.filter(is_reached)
+
+    is_claimed = (F.col("claimed_in") < F.col("block")).eqNullSafe(True).alias("is_duplicate")
+    marked = offers.join(claims, _MESSAGE, "left").select(*offers.columns, is_claimed)
+    return marked.groupBy(*_BLOCK).applyInArrow(walk, marked.schema)

@@ -7,8 +7,9 @@ names many, stays a node of its own through which rank flows. That is exact, and
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup, broadcast_if_small
@@ -17,6 +18,7 @@ from tickertone.sources.scratch import materialize
 
 CROWDED_ABOVE = 32
 
+_WIDEST = ["widest", "second_widest", "third_widest"]
 _STEPS_BETWEEN_CHECKS = 10
 _NEGLIGIBLE_ERROR = 1e-24
 
@@ -133,43 +135,59 @@ def _with_inflow(ranks: DataFrame, moves: DataFrame, crowds: DataFrame | None) -
 def _neighbour_counts(links: DataFrame, crowds: DataFrame | None) -> DataFrame:
     """How many other tickers each one is named with, without listing the pairs in a crowd.
 
-    Tickers in exactly the same crowds are interchangeable and form a *circle*. A circle's widest
-    crowd counts by its size. Its other crowds and its direct links add only what lies beyond that.
+    Tickers in exactly the same crowds are interchangeable and form a *circle*. What a circle's
+    widest crowds hold together is counted once for all circles that have those same ones. Its
+    other crowds and its direct links add only what lies beyond them.
     """
     if crowds is None:
         return links.groupBy("ticker").agg(F.count("*").alias("neighbours"))
     circles = materialize(_circles(crowds))
-    seats = materialize(crowds.join(circles, "ticker").groupBy("circle", "widest", "item").count())
+    seats = materialize(crowds.join(circles, "ticker").groupBy("circle", *_WIDEST, "item").count())
     seated = seats.select("item", F.col("circle").alias("other"), "count")
 
-    def outside_widest(reached: DataFrame) -> DataFrame:
-        inside = seated.withColumnRenamed("item", "widest")
-        return reached.join(inside, ["widest", "other"], "left_anti")
-
-    narrower = seats.filter(F.col("item") != F.col("widest")).drop("count")
-    beyond = materialize(outside_widest(narrower.join(seated, "item").drop("item").distinct()))
-    reach_beyond = beyond.groupBy("circle").agg(F.sum("count").alias("neighbours"))
-    only_direct = outside_widest(
-        links.join(circles, "ticker", "left").join(
-            circles.select("ticker", "circle").toDF("target", "other"), "target", "left"
-        )
-    ).join(beyond, ["circle", "other"], "left_anti")
-    return (
-        circles.select("ticker", (F.col("widest_width") - 1).alias("neighbours"))
-        .union(circles.join(as_lookup(reach_beyond), "circle").select("ticker", "neighbours"))
-        .union(only_direct.select("ticker", F.lit(1)))
-        .groupBy("ticker")
-        .agg(F.sum("neighbours").alias("neighbours"))
+    def outside(reached: DataFrame, widest: list[str]) -> DataFrame:
+        for name in widest:
+            inside = seated.withColumnRenamed("item", name)
+            reached = reached.join(inside, [name, "other"], "left_anti")
+        return reached
+
+    def per_ticker(reached: DataFrame, key: list[str]) -> DataFrame:
+        totals = reached.groupBy(*key).agg(F.sum("count").alias("neighbours"))
+        return circles.join(as_lookup(totals), key).select("ticker", "neighbours")
+
+    gains = [circles.select("ticker", (F.col("widest_width") - 1).alias("neighbours"))]
+    for depth, name in enumerate(_WIDEST[1:], start=1):
+        key = _WIDEST[: depth + 1]
+        reached = circles.select(*key).distinct().join(seated.withColumnRenamed("item", name), name)
+        gains.append(per_ticker(outside(reached, _WIDEST[:depth]), key))
+
+    narrower = seats.filter(~F.col("item").isin(*map(F.col, _WIDEST))).drop("count")
+    added = outside(narrower.drop("circle").distinct().join(seated, "item"), _WIDEST)
+    beyond = materialize(
+        narrower.join(added, [*_WIDEST, "item"]).select("circle", "other", "count").distinct()
     )
+    direct = links.join(circles, "ticker", "left").join(
+        circles.select("ticker", "circle").toDF("target", "other"), "target", "left"
+    )
+    only_direct = outside(direct, _WIDEST).join(beyond, ["circle", "other"], "left_anti")
+    gains += [per_ticker(beyond, ["circle"]), only_direct.select("ticker", F.lit(1))]
+    return reduce(DataFrame.union, gains).groupBy("ticker").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _circles(crowds: DataFrame) -> DataFrame:
-    """Each ticker's widest crowd, and its ``circle``: a 128-bit fingerprint of all its crowds."""
+    """Each ticker's widest crowds, and its ``circle``: a 128-bit fingerprint of all its crowds."""
     fingerprint = F.struct(
         *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
     )
-    return crowds.groupBy("ticker").agg(
-        fingerprint.alias("circle"),
-        F.max(F.struct("width", "item"))["item"].alias("widest"),
-        F.max("width").alias("widest_width"),
+    widest_first = Window.partitionBy("ticker").orderBy(F.desc("width"), F.desc("item"))
+    picks = (
+        F.max(F.when(F.col("place") == place, F.col("item"))).alias(name)
+        for place, name in enumerate(_WIDEST, start=1)
+    )
+    widest = (
+        crowds.withColumn("place", F.row_number().over(widest_first))
+        .filter(F.col("place") <= len(_WIDEST))
+        .groupBy("ticker")
+        .agg(*picks, F.max("width").alias("widest_width"))
     )
+    return crowds.groupBy("ticker").agg(fingerprint.alias("circle")).join(widest, "ticker")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.payloads import payload_messages, rejection_reason
-from tickertone.functions.times import epoch_seconds, hour_start
+from tickertone.functions.times import hour_start
 from tickertone.operators.messages import sentiment_class, tagged
 from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.operators.rows import with_costly
@@ -15,6 +15,9 @@ from tickertone.sources.scratch import materialize
 # Reply ids are unique, so a block holds at most 2**14 replies of one run or ticker.
 REPLY_BLOCK_BITS = 14
 
+# The order in which messages were delivered.
+DELIVERY_ORDER = ("reply_id", "pos")
+
 # What rejected returns.
 REJECTED_REPLY = """
     reply_id bigint, run_id bigint, ticker string, fetched_at timestamp_ntz, reason string,
@@ -28,7 +31,6 @@ CALL_OUTCOME = """
 """
 
 _MESSAGE_FIELDS = ("author", "created_at", "sentiment", "body")
-_SEQUENCE_STEPS_PER_SECOND = 1_000_000
 
 
 def _is_whole_record() -> Column:
@@ -57,23 +59,17 @@ def rejected(decoded_replies: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(decoded_replies: DataFrame) -> DataFrame:
-    """One row per array element that has an id, with its position ``pos`` in the whole array.
+def good_once(decoded_replies: DataFrame) -> DataFrame:
+    """The good replies without their copies, which have the same ``reply_id``."""
+    return decoded_replies.filter(F.col("messages").isNotNull()).dropDuplicates(["reply_id"])
 
-    ``ingest_seq`` orders deliveries by fetch time and position, so it needs no look at the store.
-    """
-    fetch_order = epoch_seconds(F.col("fetched_at")) * _SEQUENCE_STEPS_PER_SECOND
+
+def deliveries(decoded_replies: DataFrame) -> DataFrame:
+    """One row per array element that has an id, with its position ``pos`` in the whole array."""
     return (
         decoded_replies.select("*", F.posexplode_outer("messages").alias("pos", "message"))
         .filter(F.col("message.id").isNotNull())
-        .select(
-            "reply_id",
-            "pos",
-            "ticker",
-            "max_id",
-            (fetch_order + F.col("pos")).alias("ingest_seq"),
-            "message.*",
-        )
+        .select(*DELIVERY_ORDER, "ticker", "max_id", "message.*")
     )
 
 
@@ -89,7 +85,7 @@ def storable(delivered: DataFrame) -> DataFrame:
     return (
         tagged(delivered)
         .groupBy("ticker", "id")
-        .agg(F.min(F.struct("reply_id", "pos", "ingest_seq", *_MESSAGE_FIELDS)).alias("first"))
+        .agg(F.min(F.struct(*DELIVERY_ORDER, *_MESSAGE_FIELDS)).alias("first"))
         .select("ticker", "id", "first.*")
     )
 
@@ -115,16 +111,18 @@ def outcomes(decoded_replies: DataFrame) -> DataFrame:
     )
 
 
+def by_call(*keys: str) -> BlockedOrder:
+    """Replies in the order of their calls."""
+    return BlockedOrder(keys, F.col("reply_id"), id_block(F.col("reply_id"), REPLY_BLOCK_BITS))
+
+
 def cursors(replies: DataFrame) -> DataFrame:
     """Each run's calls in order, and whether each went on from the last page that had messages."""
     calls = materialize(outcomes(decoded(replies)).distinct())
-    by_call = BlockedOrder(
-        ["run_id"], F.col("reply_id"), id_block(F.col("reply_id"), REPLY_BLOCK_BITS)
-    )
     # The struct tells a page that gave no cursor from there being no earlier page at all.
     last_page = F.when(F.col("status") == "ok", F.struct("next_max_id"))
     continued = (F.col("max_id") == F.col("last_page.next_max_id")).eqNullSafe(True)
-    return by_call.with_running(
+    return by_call("run_id").with_running(
         calls, totals={"call_no": F.lit(1)}, carried={"last_page": last_page}
     ).select(
         "reply_id",

@@ -8,7 +8,7 @@ id blocks (see ``ordering``), so no task ever sorts a whole ticker.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import seconds_between, whole_days
 from tickertone.joins import broadcast_if_small
 from tickertone.operators.messages import timed
-from tickertone.operators.ordering import BlockedOrder, id_block
+from tickertone.operators.ordering import BlockedOrder, sampled_id_block
 from tickertone.operators.rows import fan_out
 from tickertone.sources.scratch import materialize
 
@@ -32,20 +32,23 @@ TIMELINE = "ticker string, block bigint, id bigint, message_time timestamp_ntz"
 BLOCK_SUMMARY = """
     ticker string, block bigint, block_messages bigint, first_id bigint, first_time timestamp_ntz,
     last_id bigint, last_time timestamp_ntz, inner_holes bigint, hole_id bigint,
-    hole_time timestamp_ntz, hole_place int
+    hole_time timestamp_ntz, hole_place bigint
 """
 
 
-def timeline(messages: DataFrame) -> DataFrame:
-    """Ticker, id block, id and time of the readable messages."""
-    block = id_block(F.col("id")).alias("block")
-    return timed(messages).select("ticker", block, "id", "message_time")
+def timeline(messages: DataFrame, *extra: str, block: Column | None = None) -> DataFrame:
+    """Ticker, id block, id, time and any ``extra`` columns of the readable messages.
+
+    Unless ``block`` is given, a sample of the ids is drawn here to find the borders.
+    """
+    block = sampled_id_block(messages) if block is None else block
+    return timed(messages).select("ticker", block.alias("block"), "id", "message_time", *extra)
 
 
 def pauses(line: DataFrame) -> DataFrame:
     """The seconds from each message's older neighbour to it."""
     return (
-        BlockedOrder.by_id("ticker")
+        BlockedOrder(["ticker"], F.col("id"), F.col("block"))
         .with_previous(line, "id", "message_time")
         .filter(F.col("previous_id").isNotNull())
         .select(
@@ -116,6 +119,22 @@ def _block_outline() -> list[Column]:
     ]
 
 
+def outline() -> list[Column]:
+    """Aggregates that outline a block of the timeline, or any part of one, in a single pass."""
+    extremes = [F.min("message_time").alias("earliest"), F.max("message_time").alias("latest")]
+    return [*_block_outline(), *extremes]
+
+
+def _joined_outline() -> list[Column]:
+    return [
+        F.sum("block_messages").alias("block_messages"),
+        F.min("first_id").alias("first_id"),
+        F.min_by("first_time", "first_id").alias("first_time"),
+        F.max("last_id").alias("last_id"),
+        F.max_by("last_time", "last_id").alias("last_time"),
+    ]
+
+
 def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
     """One row per ticker and id block, from which holes can be found without the messages."""
     hole_id = F.when(F.col("after_hole"), F.col("id"))
@@ -127,18 +146,40 @@ def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
             F.count(hole_id).alias("inner_holes"),
             F.max(hole_id).alias("hole_id"),
             F.max_by("message_time", hole_id).alias("hole_time"),
-            F.max_by("place", hole_id).alias("hole_place"),
+            F.max_by("place", hole_id).cast("long").alias("hole_place"),
         )
     )
 
 
-def _block_summaries_for_long_holes(line: DataFrame, hole: timedelta) -> DataFrame:
+def coarser_summaries(summaries: DataFrame, hole: timedelta, bits: int) -> DataFrame:
+    """The summaries of blocks that each join up ``2 ** bits`` of the given ones."""
+    oldest_first = Window.partitionBy(*BLOCK_KEY).orderBy("first_id")
+    seam_is_hole = _is_hole(F.lag("last_time").over(oldest_first), F.col("first_time"), hole)
+    older_messages = F.sum("block_messages").over(oldest_first) - F.col("block_messages")
+    regrouped = summaries.withColumn("block", F.shiftright("block", bits)).repartition(*BLOCK_KEY)
+    with_seams = regrouped.withColumns(
+        {
+            "inner_holes": F.col("inner_holes") + seam_is_hole.cast("int"),
+            "hole_id": F.coalesce("hole_id", F.when(seam_is_hole, F.col("first_id"))),
+            "hole_time": F.coalesce("hole_time", "first_time"),
+            "hole_place": older_messages + F.coalesce("hole_place", F.lit(1)),
+        }
+    )
+    return with_seams.groupBy(*BLOCK_KEY).agg(
+        *_joined_outline(),
+        F.sum("inner_holes").alias("inner_holes"),
+        F.max("hole_id").alias("hole_id"),
+        *(F.max_by(name, "hole_id").alias(name) for name in ("hole_time", "hole_place")),
+    )
+
+
+def _block_summaries_for_long_holes(line: DataFrame, hole: timedelta, parts: DataFrame) -> DataFrame:
     """The same summaries without shuffling messages, for holes far longer than a usual block.
 
     A block can only have an inner hole if its times span one. Just those few are read again.
     """
-    spans_hole = _is_hole(F.min("message_time"), F.max("message_time"), hole).alias("spans_hole")
-    outlines = materialize(line.groupBy(*BLOCK_KEY).agg(*_block_outline(), spans_hole))
+    spans_hole = _is_hole(F.min("earliest"), F.max("latest"), hole).alias("spans_hole")
+    outlines = parts.groupBy(*BLOCK_KEY).agg(*_joined_outline(), spans_hole)
     suspects = outlines.filter("spans_hole").select(*BLOCK_KEY)
     if suspects.isEmpty():
         reread = line.limit(0)
@@ -211,9 +252,15 @@ def resume_points(line: DataFrame, hole: timedelta) -> DataFrame:
     )
 
 
-def usable_windows(line: DataFrame, hole: timedelta) -> DataFrame:
-    """Each ticker's history since its newest long break, which is the part worth analysing."""
-    return newest_stretches(_block_summaries_for_long_holes(line, hole), hole).select(
+def usable_windows(line: DataFrame, hole: timedelta, parts: DataFrame | None = None) -> DataFrame:
+    """Each ticker's history since its newest long break, which is the part worth analysing.
+
+    A caller that has stored the ``outline`` of the line's blocks, or of ``parts`` of them, can
+    pass that and save a pass over the messages.
+    """
+    if parts is None:
+        parts = materialize(line.groupBy(*BLOCK_KEY).agg(*outline()))
+    return newest_stretches(_block_summaries_for_long_holes(line, hole, parts), hole).select(
         "ticker",
         "start_time",
         "end_time",
@@ -300,6 +347,45 @@ def odd_pauses(messages: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def mining_progress(
+    line: DataFrame, pause: timedelta, hole: timedelta, start: date, end: date
+) -> DataFrame:
+    """Per ticker: the newest long ``pause``, the resume point, and the dates that stretches cover.
+
+    Only dates from ``start`` through ``end`` count. Stretches overlap where times run backwards.
+    """
+    after_pause = _is_hole(F.col("older_time"), F.col("message_time"), pause)
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+    # Joining the stretches that begin on one date leaves a ticker no more rows than the calendar.
+    by_first_day = (
+        placed_messages(line, hole)
+        .groupBy("ticker", "stretch_no")
+        .agg(
+            F.greatest(F.min("message_time").cast("date"), F.lit(start)).alias("first_day"),
+            F.least(F.max("message_time").cast("date"), F.lit(end)).alias("last_day"),
+            F.max(F.when(after_pause, F.col("id"))).alias("gap_id"),
+            F.min("id").alias("first_id"),
+            F.count("*").alias("messages"),
+        )
+        .groupBy("ticker", first_day)
+        .agg(
+            *(F.max(name).alias(name) for name in ("last_day", "gap_id", "first_id")),
+            F.sum("messages").alias("messages"),
+        )
+    )
+    earlier = Window.partitionBy("ticker").orderBy(first_day).rowsBetween(Window.unboundedPreceding, -1)
+    counted_through = F.greatest(F.max(last_day).over(earlier), F.date_sub(first_day, 1))
+    return (
+        by_first_day.withColumn("new_days", F.greatest(F.datediff(last_day, counted_through), F.lit(0)))
+        .groupBy("ticker")
+        .agg(
+            F.max("gap_id").alias("gap_id"),
+            F.when(F.sum("messages") > 1, F.max("first_id")).alias("resume_id"),
+            F.sum("new_days").alias("covered_days"),
+        )
+    )
+
+
 def backfill_plan(line: DataFrame, days: DataFrame, hole: timedelta) -> DataFrame:
     """Every hole, newest first, with its cursor bounds and the price days that fall into it."""
     older, newer = F.col("older_time"), F.col("message_time")

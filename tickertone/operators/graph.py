@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import count, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup
+from tickertone.joins import as_lookup, broadcast_if_small
 from tickertone.operators.rows import fan_out
 from tickertone.sources.scratch import materialize
 
@@ -68,21 +68,23 @@ def _followed(tickers: DataFrame, merges: list[DataFrame]) -> DataFrame:
 def core(audiences: DataFrame, min_links: int) -> DataFrame:
     """The largest set of authors and tickers in which each has ``min_links`` links to the others.
 
-    Members with too few links are peeled off, authors and tickers in turn, until none is left.
+    Members with too few links are peeled off layer by layer, each lowering its neighbours' counts.
+    The links are written once. Every layer removes a member, so the peeling ends.
     """
-    links = materialize(audiences)
-    remaining = links.count()
-    while True:
-        for kind in ("author", "ticker"):
-            strong = links.groupBy(kind).count().filter(F.col("count") >= min_links)
-            links = links.join(as_lookup(strong), kind, "left_semi")
-        links = materialize(links)
-        before, remaining = remaining, links.count()
-        if remaining == before:
-            break
-    ends = ({"member_kind": F.lit(kind), "member_name": F.col(kind)} for kind in links.columns)
-    return (
-        fan_out(links, [], ends)
-        .groupBy("member_kind", "member_name")
-        .agg(F.count("*").alias("links"))
+    member = ["member_kind", "member_name"]
+    ends = (
+        dict(zip([*member, "other_kind", "other_name"], (F.lit(a), F.col(a), F.lit(b), F.col(b))))
+        for a, b in permutations(("author", "ticker"))
     )
+    links = materialize(fan_out(audiences, [], ends))
+    members = materialize(links.groupBy(*member).agg(F.count("*").alias("links")))
+    is_weak = F.col("links") < min_links
+    while not (weak := members.filter(is_weak).select(*member)).isEmpty():
+        cut = links.join(broadcast_if_small(weak), member, "left_semi")
+        losses = cut.groupBy("other_kind", "other_name").count().toDF(*member, "lost")
+        members = materialize(
+            members.filter(~is_weak)
+            .join(losses, member, "left")
+            .select(*member, (F.col("links") - F.zeroifnull("lost")).alias("links"))
+        )
+    return members

@@ -24,6 +24,11 @@ def catalogued(catalogue: DataFrame, kind: str) -> DataFrame:
     return names.select(F.col("collection_name").alias(NAME_COLUMN[kind]))
 
 
+def known_names(messages: DataFrame, catalogue: DataFrame, kind: str) -> DataFrame:
+    """The collections of one store that are catalogued or have messages, each once."""
+    return messages.select(NAME_COLUMN[kind]).union(catalogued(catalogue, kind)).distinct()
+
+
 def uncatalogued(downloads: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The tickers that have price bars but no collection."""
     priced = downloads.select(F.lower("ticker").alias("ticker")).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import stance_of
+from tickertone.functions.text import cashtags
 from tickertone.functions.times import is_pre_trade, parse_created_at, trading_day
 from tickertone.joins import ticker_filter
 from tickertone.operators.ordering import with_rank
@@ -71,6 +72,23 @@ def of_author(user_messages: DataFrame, name: str) -> DataFrame:
     )
 
 
+def filed_by_cashtag(user_messages: DataFrame) -> DataFrame:
+    """Tagged messages under each ``ticker`` that their body names, one row per ticker and id.
+
+    Of several versions, the first by author, time text, tag and body wins whole; nulls come last.
+    """
+    fields = ("author", "created_at", "sentiment", "body")
+    version = F.struct(*(part for name in fields for part in (F.isnull(name), F.col(name))))
+    return (
+        tagged(user_messages)
+        .filter(F.col("id").isNotNull())
+        .withColumn("ticker", F.explode(cashtags(F.col("body"))))
+        .groupBy("ticker", "id")
+        .agg(F.min(version).alias("first"))
+        .select("ticker", "id", *(f"first.{name}" for name in fields))
+    )
+
+
 def latest(messages: DataFrame, count: int) -> DataFrame:
     """Each ticker's ``count`` highest ids. Spark applies the limit before it shuffles."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("id"))

@@ -3,12 +3,14 @@
 A window partitioned by ticker sorts each ticker in one task. That is fine for daily rows, which
 the calendar bounds, but one ticker may hold a third of all messages. The operators here give the
 same answers from windows over bounded blocks, joined up by a second window that sees only a row
-or two per block.
+or two per block. Blocks of ids get their borders from the data, so both windows stay small however
+densely or sparsely the ids lie.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tickertone.sources.scratch import materialize
 
-# Ids do not repeat inside a ticker, so a block holds at most 2**24 of its rows however hot it is.
-ID_BLOCK_BITS = 24
+# Ids do not repeat inside a ticker, so a fixed block holds at most 2**22 of its rows.
+ID_BLOCK_BITS = 22
+
+_MAX_SAMPLED_BLOCKS = 65_536
 
 
 def id_block(ids: Column, bits: int = ID_BLOCK_BITS) -> Column:
@@ -37,6 +41,15 @@ def borders_below(value: Column, borders: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def sampled_id_block(messages: DataFrame) -> Column:
+    """The block of ``id`` among about √n blocks of about √n of the n messages each."""
+    ids = messages.select("id")
+    total = ids.count()
+    share = min(math.isqrt(total), _MAX_SAMPLED_BLOCKS) / max(total, 1)
+    borders = {row.id for row in ids.sample(share, seed=0).collect()}
+    return borders_below(F.col("id"), sorted(borders)).cast("long")
+
+
 @dataclass(frozen=True, eq=False)
 class BlockedOrder:
     """An order of the rows inside each group, cut into consecutive blocks.
@@ -50,9 +63,9 @@ class BlockedOrder:
     block: Column
 
     @classmethod
-    def by_id(cls, *keys: str) -> BlockedOrder:
-        """Messages from the oldest to the newest id."""
-        return cls(keys, F.col("id"), id_block(F.col("id")))
+    def by_id(cls, messages: DataFrame, *keys: str) -> BlockedOrder:
+        """From the oldest to the newest id, for rows that come from ``messages``."""
+        return cls(keys, F.col("id"), sampled_id_block(messages))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>``: the value on the row before, null on a group's first row."""

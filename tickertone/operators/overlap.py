@@ -4,6 +4,11 @@ Pairing up all tickers of every item would be quadratic in the widest item. Inst
 filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). If a ticker
 must share n items with a partner, it can hold back n - 1 of its widest ones and will still meet
 every partner on one of the rest. Held-back items are only looked up for the pairs that met.
+
+Under a Jaccard threshold, the smaller ticker of a pair must share more of its items than the larger
+(Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008). So each
+ticker holds back more in that role: at a threshold of 0.3, 46% instead of 30%. Tickers of one size
+therefore meet on items that all have only if those alone make them qualify.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from tickertone.sources.scratch import materialize
 # The tickers that still meet on a wide item are matched in tiles of about this many.
 TILE_TICKERS = 256
 
-_PROFILE = ("ticker", "size", "widest_shown", "held_back")
+_PROFILE = ("ticker", "is_smaller", "size", "widest_shown", "held_back")
 _PAIR = ("ticker_a", "ticker_b", "size_a", "size_b")
 
 
@@ -50,8 +55,9 @@ def overlapping_pairs(members: DataFrame, item: str, threshold: Threshold) -> Da
     is_shown = F.col("width") <= F.col("widest_shown")
 
     candidates = materialize(_candidates(placed.filter(is_shown), threshold))
+    held_back = placed.filter(~is_shown).select("ticker", "is_smaller", "item")
     found_later = (
-        candidates.join(placed.filter(~is_shown).select("ticker", "item"), "ticker")
+        candidates.join(held_back, ["ticker", "is_smaller"])
         .join(items.select(F.col("ticker").alias("partner"), "item"), ["partner", "item"])
         .select(*_PAIR, F.lit(1).alias("shared"))
     )
@@ -77,21 +83,23 @@ def _in_either(shared: Column) -> Column:
 
 
 def _profiles(members: DataFrame, items: DataFrame, threshold: Threshold) -> DataFrame:
-    """Per ticker that can have a partner: its size, its widest shown item, and the number wider.
+    """Per ticker and role: its size, its widest shown item, and the number of wider ones.
 
     Items are held back by whole widths. That needs only a histogram per ticker, not a sort of its
     items, and n rows cannot have more than about sqrt(2n) different widths.
     """
     size, as_wide = F.col("size"), F.col("at_least_as_wide")
     sizes = members.groupBy("ticker").agg(F.count("*").alias("size")).filter(size >= threshold.size)
+    smallest_union = F.when(F.col("is_smaller"), 2 * size - as_wide).otherwise(size)
     widest_first = Window.partitionBy("ticker").orderBy(F.desc("width"))
     return (
         items.groupBy("ticker", "width")
         .count()
         .withColumn("at_least_as_wide", F.sum("count").over(widest_first))
         .join(sizes, "ticker")
-        .filter(threshold.is_met(as_wide, size))
-        .groupBy("ticker", "size")
+        .withColumn("is_smaller", F.explode(F.lit([True, False])))
+        .filter(threshold.is_met(as_wide, smallest_union))
+        .groupBy("ticker", "is_smaller", "size")
         .agg(
             F.max("width").alias("widest_shown"),
             F.min(as_wide - F.col("count")).alias("held_back"),
@@ -107,27 +115,33 @@ def _candidates(shown: DataFrame, threshold: Threshold) -> DataFrame:
     """
     tiles = F.ceil(F.col("width") / TILE_TICKERS)
     side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in _PROFILE] for side in "ab")
-    in_own_tile = shown.select("item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a)
-    in_every_tile = shown.select(
+    in_own_tile = shown.filter("is_smaller").select(
+        "item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a
+    )
+    in_every_tile = shown.filter("NOT is_smaller").select(
         "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b
     )
 
+    def ends(*names: str) -> list[Column]:
+        return [F.struct(*(F.col(f"{name}_{side}").alias(name) for name in names)) for side in "ab"]
+
     def by_who_shows_less(if_a: str, if_b: str) -> Column:
         a_shows_less = F.col("widest_shown_a") <= F.col("widest_shown_b")
         return F.when(a_shows_less, F.col(if_a)).otherwise(F.col(if_b))
 
-    smaller_size = F.least("size_a", "size_b")
+    smaller, larger = ends("size", "ticker")
+    by_name = {"a": F.least(*ends("ticker", "size")), "b": F.greatest(*ends("ticker", "size"))}
     at_most = F.col("shared") + by_who_shows_less("held_back_a", "held_back_b")
     return (
         in_own_tile.join(in_every_tile, ["item", "tile"])
-        .filter(F.col("ticker_a") < F.col("ticker_b"))
-        .filter(threshold.is_met(smaller_size, _in_either(smaller_size)))
+        .filter((smaller < larger) & threshold.is_met(F.col("size_a"), F.col("size_b")))
         .groupBy(*(f"{name}_{side}" for side in "ab" for name in _PROFILE))
         .agg(F.count("*").alias("shared"))
         .filter(threshold.is_met(at_most, _in_either(at_most)))
         .select(
-            *_PAIR,
+            *(by_name[side][name].alias(f"{name}_{side}") for name in ("ticker", "size") for side in "ab"),
             "shared",
+            by_who_shows_less("is_smaller_a", "is_smaller_b").alias("is_smaller"),
             by_who_shows_less("ticker_a", "ticker_b").alias("ticker"),
             by_who_shows_less("ticker_b", "ticker_a").alias("partner"),
         )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tickertone.defaults import GROWTH_BARS, HISTORY_BREAK
 from tickertone.functions.numbers import relative_change
-from tickertone.functions.sentiment import STANCES, sentiment_index, stance_counts
-from tickertone.functions.times import is_trading_hour
+from tickertone.functions.sentiment import STANCES, sentiment_index, stance_counts, stance_sums
+from tickertone.functions.times import is_trading_hour, trading_day
 from tickertone.operators import gaps
 from tickertone.operators.bars import KEY, by_bar_date, growth_ahead
-from tickertone.operators.messages import opinions
-from tickertone.operators.sentiment import daily_counts, smoothed_indexes, with_index
+from tickertone.operators.messages import opinions, with_stance
+from tickertone.operators.sentiment import DAY_KEY, by_trading_day, smoothed_indexes, with_index
+from tickertone.sources.scratch import materialize
 
 
 def align(bars: DataFrame, daily: DataFrame, day: str = "trading_day") -> DataFrame:
@@ -65,15 +66,59 @@ def price_history(bars: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def price_history_revisions(bars: DataFrame, counts: DataFrame) -> DataFrame:
+    """New ``growth`` and ``smoothed`` values, from bars and counts that know their side of a change.
+
+    Growth looks ahead and smoothing looks back. So a change reaches growth only up to its own
+    dates, and smoothing only from them on. Either is null where the change does not reach it.
+    """
+    indexes = (index.alias(name) for name, index in smoothed_indexes(by_trading_day()).items())
+    growth = bars.withColumn("growth", F.struct(growth_ahead(GROWTH_BARS).alias("growth_7d")))
+    smoothed = counts.withColumns({"smoothed": F.struct(*indexes), "bar_date": F.col("trading_day")})
+    return (
+        growth.filter("side <= 0")
+        .select(*KEY, "growth")
+        .join(smoothed.filter("side >= 0").select(*KEY, "smoothed"), KEY, "full")
+    )
+
+
+def revised_rows(revisions: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of the price history that revisions add or alter."""
+    values = [name for name in history.columns if name not in KEY]
+
+    def revised(name: str) -> Column:
+        source = "growth" if name == "growth_7d" else "smoothed"
+        return F.when(has(source), F.col(source)[name]).otherwise(F.col("old")[name]).alias(name)
+
+    return (
+        revisions.join(history.select(*KEY, F.struct(*values).alias("old")), KEY, "left")
+        .filter(has("growth") | has("old"))
+        .withColumn("new", F.struct(*map(revised, values)))
+        .filter(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*KEY, "new.*")
+    )
+
+
 def covered_bars(bars: DataFrame, messages: DataFrame) -> DataFrame:
     """The bars that fall into their ticker's usable message history."""
-    windows = gaps.usable_windows(gaps.timeline(messages), HISTORY_BREAK)
+    return _inside(bars, gaps.usable_windows(gaps.timeline(messages), HISTORY_BREAK))
+
+
+def _inside(bars: DataFrame, windows: DataFrame) -> DataFrame:
     return bars.join(windows, "ticker").filter(gaps.is_bar_in_window()).select(*bars.columns)
 
 
 def merged(bars: DataFrame, messages: DataFrame) -> DataFrame:
-    """Covered bars beside all daily sentiment, keeping the dates that only one side has."""
-    return with_index(align(covered_bars(bars, messages), daily_counts(messages))).select(
+    """Covered bars beside all daily sentiment, keeping the dates that only one side has.
+
+    One pass over the messages, by id block and day, yields both the usable history and the counts.
+    """
+    line = gaps.timeline(with_stance(messages), "stance")
+    day = trading_day(F.col("message_time")).alias("trading_day")
+    parts = materialize(line.groupBy(*gaps.BLOCK_KEY, day).agg(*gaps.outline(), *stance_counts()))
+    counts = parts.filter(F.greatest(*STANCES) > 0).groupBy(*DAY_KEY).agg(*stance_sums())
+    covered = _inside(bars, gaps.usable_windows(line, HISTORY_BREAK, parts))
+    return with_index(align(covered, counts)).select(
         "ticker",
         F.col("panel_date").alias("merge_date"),
         "open_price",

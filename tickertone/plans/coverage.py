@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.defaults import HISTORY_BREAK, MINING_HOLE, ODD_PAUSE
+from tickertone.jobs import reports
 from tickertone.operators import bars, gaps
+from tickertone.sources.scratch import scratch_path
 from tickertone.sources.tables import Tables
 
 
@@ -47,3 +49,10 @@ def analysis_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     windows = gaps.usable_windows(gaps.timeline(tables.messages), HISTORY_BREAK)
     return gaps.with_price_days(windows, bars.price_days(tables.downloads))
+
+
+def mining_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days of the study each ticker still lacks, and where its mining should resume."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.path("ticker_messages"), tables.path("store_collections")
+    return reports.mining_status(spark, *inputs, scratch_path(spark, "status"))

@@ -39,7 +39,7 @@ def ingest_until_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_poll_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls of a backfill that pages each ticker backwards from hole to hole."""
+    """Each landed call of a backfill: what it stored, how it ended, and where paging goes on."""
     tables = Tables(spark, data_dir)
     return mining.backfill_feed(
         spark,
@@ -49,3 +49,15 @@ def feed_poll_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         history=tables.path("ticker_messages"),
         feed_format="parquet",
     )
+
+
+def user_store_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged messages that the ticker store gains from the followed users' collections."""
+    tables = Tables(spark, data_dir)
+    return mining.recover_from_users(
+        spark,
+        tables.path("user_messages"),
+        tables.path("store_collections"),
+        scratch_path(spark, "store"),
+        history=tables.path("ticker_messages"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.defaults import LARGE_TICKER_MESSAGES
 from tickertone.jobs import predictions
 from tickertone.models import segments, topics, wording
+from tickertone.sources.scratch import scratch_path
 from tickertone.sources.tables import Tables
 
 
@@ -37,3 +38,10 @@ def ticker_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mix of eight learned themes, with the sentiment of each."""
     return topics.topic_mix(Tables(spark, data_dir).messages, topics=8)
+
+
+def span_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's best smoothing span and growth horizon on the past, and how it held up."""
+    tables = Tables(spark, data_dir)
+    inputs = tables.path("ticker_messages"), tables.path("price_bars")
+    return predictions.tune_spans(spark, *inputs, scratch_path(spark, "tuning"))

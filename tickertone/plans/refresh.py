@@ -2,33 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickertone.jobs import refresh
-from tickertone.jobs.mining import store_replies
-from tickertone.sources.message_store import MessageStore
 from tickertone.sources.scratch import scratch_path
 from tickertone.sources.tables import Tables
 
-# Downloads fetched before this date make the first build; the later ones are the update.
-FIRST_BUILD = date(2017, 7, 1)
-
-
-def _loads(downloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_early = F.col("fetched_at") < F.lit(FIRST_BUILD).cast("timestamp_ntz")
-    return downloads.filter(is_early), downloads.filter(~is_early)
-
-
-def price_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping and correcting downloads merged into one table of bars, load by load."""
-    derived = refresh.DerivedTables(spark, scratch_path(spark, "tables"))
-    for downloads in _loads(Tables(spark, data_dir).downloads):
-        derived.load_bars(downloads)
-    return derived.bars.read()
-
 
 def sentiment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sentiment table, built from the store and then updated from the feed."""
@@ -41,21 +20,3 @@ def sentiment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         feed=tables.path("feed_replies"),
         feed_format="parquet",
     )
-
-
-def price_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price history table, built and then updated with late messages and corrected bars."""
-    tables = Tables(spark, data_dir)
-    store = MessageStore(spark, scratch_path(spark, "store"), tables.path("ticker_messages"))
-    derived = refresh.DerivedTables(spark, scratch_path(spark, "tables"))
-    early, late = _loads(tables.downloads)
-
-    def bring_up_to_date(downloads: DataFrame) -> None:
-        derived.load_bars(downloads)
-        derived.refresh_sentiment(store)
-        derived.refresh_price_history()
-
-    bring_up_to_date(early)
-    store_replies(store, tables.replies)
-    bring_up_to_date(late)
-    return derived.price_history.read()

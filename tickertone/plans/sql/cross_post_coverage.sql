@@ -1,6 +1,6 @@
 WITH mentions AS (
-    SELECT ticker, id, unnest(regexp_extract_all(lower(body),
-        '(?:^|[^\w$])\$([a-z0-9]+(?:[.-][a-z0-9]+)*)', 1)) AS named
+    SELECT ticker, id, lower(unnest(regexp_extract_all(body,
+        '(?:^|[^A-Za-z0-9])\$([A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*)', 1))) AS named
     FROM ticker_messages
 ), elsewhere AS (
     SELECT DISTINCT named, id FROM mentions

@@ -9,7 +9,6 @@ from tickertone import defaults
 from tickertone.jobs import exports, reports
 from tickertone.operators import audits, bars, inventory, messages, pages
 from tickertone.operators.inventory import TICKER_STORE, USER_STORE
-from tickertone.sources.message_store import MessageStore
 from tickertone.sources.scratch import scratch_path
 from tickertone.sources.tables import Tables
 
@@ -20,13 +19,6 @@ def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_parsed_messages(spark, source, scratch_path(spark, "parsed"))
 
 
-def messages_for_ticker(spark: SparkSession, data_dir: str, ticker: str = "ZQVU") -> DataFrame:
-    """Lay the store out by ticker and fetch one ticker's whole collection from it."""
-    store = MessageStore(spark, scratch_path(spark, "store"))
-    store.import_table(Tables(spark, data_dir).path("ticker_messages"))
-    return reports.fetch_ticker(spark, store.path, ticker)
-
-
 def messages_for_author(spark: SparkSession, data_dir: str, name: str = "QuorvelWire") -> DataFrame:
     """One followed user's whole collection."""
     return messages.of_author(Tables(spark, data_dir).user_messages, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.defaults import GROWTH_BARS, LONG_WINDOW, SHORT_WINDOW, STUDY_END, STUDY_START
+from tickertone.models.granger import granger_tests
 from tickertone.operators import activity, bars, panel, sentiment, studies
 from tickertone.sources.tables import Tables
 
@@ -26,6 +27,11 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.lead_lag(*_bars_and_counts(spark, data_dir), reach=5)
 
 
+def sentiment_granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a ticker's past sentiment predicts its price change beyond its past changes."""
+    return granger_tests(*_bars_and_counts(spark, data_dir))
+
+
 def sentiment_quintile_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the growth that followed each fifth of smoothed sentiment."""
     return studies.quintile_growth(panel.price_history(*_bars_and_counts(spark, data_dir)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.joins import as_lookup
 from tickertone.sources.folders import child_names, is_complete
 from tickertone.sources.tables import no_rows
+from tickertone.sources.ticker_layout import FOLDER_SCHEMA, FOLDERS, Layout, Selection
 
 _LOAD_PREFIX = "load="
 
@@ -27,7 +27,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
+    layout: Layout | None = None
 
     def last_load(self) -> int:
         """The number of the latest append, or 0 if there has been none."""
@@ -41,37 +41,49 @@ class AppendTable:
         last = self.last_load()
         return last if is_complete(self.spark, self._folder(last)) else max(last - 1, 0)
 
-    def read(self) -> DataFrame:
-        """All rows, each with its ``load``."""
-        schema = f"{self.schema}, load bigint"
+    def read(self, selection: Selection = Selection()) -> DataFrame:
+        """All rows, or at least the selected ones, each with its ``load``."""
+        schema = f"{self._stored_schema}, load bigint"
         if self.last_load() == 0:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+            return selection.narrowed(no_rows(self.spark, schema))
+        return selection.narrowed(self.spark.read.schema(schema).parquet(self.path))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
         load = self._folder(self.last_load() + 1)
-        rows.write.partitionBy(*self.partition_by).parquet(load)
-        return self.spark.read.schema(self.schema).parquet(load)
+        writer = self.layout.laid_out(rows).write.partitionBy(*FOLDERS) if self.layout else rows.write
+        writer.parquet(load)
+        return self.spark.read.schema(self._stored_schema).parquet(load).drop(*FOLDERS)
 
-    def append_and_regroup(self, rows: DataFrame, along: str) -> DataFrame:
-        """Add rows, and return all rows, old and new, of the groups that they fall into.
+    def groups_of(self, arrived: DataFrame, along: str) -> DataFrame:
+        """All rows, old and new, of the groups that the rows of the latest loads fall into.
 
         A group is a ticker and a value of ``along``, a column that grows with time. An append that
         was repeated shows twice, so whatever is computed from the groups must ignore copies.
         """
-        arrived = self.append(rows)
         if self.last_load() == 1:
             return arrived
+        if self.layout:
+            nearby = self.read(self.layout.selection(self.layout.spans(arrived)))
+        else:
+            nearby = _within_span_of(self.read(), arrived, along)
         groups = as_lookup(arrived.select("ticker", along).distinct())
-        nearby = within_span_of(self.read().drop("load"), arrived, along)
-        return nearby.join(groups, ["ticker", along], "left_semi")
+        return nearby.drop("load").join(groups, ["ticker", along], "left_semi")
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {FOLDER_SCHEMA}" if self.layout else self.schema
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/{_LOAD_PREFIX}{load}"
 
 
-def within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def has_loads(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds an ``AppendTable`` that has been written to."""
+    return any(name.startswith(_LOAD_PREFIX) for name in child_names(spark, path))
+
+
+def _within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The table's rows whose ``column`` lies between the batch's lowest and highest value.
 
     The bounds reach the Parquet scan, so a small batch is matched against a large table without

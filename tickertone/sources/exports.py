@@ -44,9 +44,9 @@ def write_csv(rows: DataFrame, output: str, name: str) -> None:
     publish(rows.sparkSession, output, name, rows.write.options(header=True, escape='"').csv)
 
 
-def write_lines(lines: DataFrame, output: str, name: str) -> None:
-    """Write a single text column, one value per line."""
-    publish(lines.sparkSession, output, name, lines.write.text)
+def write_lines(lines: DataFrame, output: str, name: str) -> str:
+    """Write a single text column, one value per line, and return where."""
+    return publish(lines.sparkSession, output, name, lines.write.text)
 
 
 def publish(spark: SparkSession, output: str, name: str, write: Callable[[str], None]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -26,6 +28,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """A name for a file or folder as it is now. It changes with its size or modification time."""
+    file_system, location = _resolve(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return hashlib.sha256(f"{path} {size} {modified}".encode()).hexdigest()
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make an empty folder."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a path that is not yet taken."""
     file_system, location = _resolve(spark, path)

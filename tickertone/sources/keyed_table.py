@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.sources.folders import child_names, is_complete
+from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import no_rows
+from tickertone.sources.ticker_layout import FOLDER_SCHEMA, FOLDERS, Layout, Selection
 
 _FOLDER_NAME = re.compile(r"\d{10}-(changes|snapshot)(-\d+)*")
 
@@ -41,18 +44,63 @@ class KeyedTable:
     An upsert writes just its own rows, as a new numbered folder that counts once Spark has marked
     it complete. So it costs as much as it changes, and a stop halfway leaves the table as it was.
     After ``snapshot_after`` upserts the current rows are written out whole, which keeps reads
-    short; folders before the newest complete snapshot are no longer read and may be expired.
+    short; folders before the newest complete snapshot may be expired. With a ``layout``, reading
+    some keys or their neighbourhood opens only the folders that can hold them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    layout: Layout | None = None
     snapshot_after: int = 32
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally just those found in ``matching``, a frame of key columns."""
-        return self._current(matching).select(*self._columns)
+        """The current rows, optionally just those found in ``matching``, a frame of key columns.
+
+        ``matching`` should be cheap to read twice.
+        """
+        if matching is None:
+            return self._current(Selection()).select(*self._columns)
+        selection = self.layout.selection(self.layout.spans(matching)) if self.layout else Selection()
+        rows = self._current(selection).join(matching, matching.columns, "left_semi")
+        return rows.select(*self._columns)
+
+    def read_spans(self, spans: DataFrame) -> DataFrame:
+        """The current rows inside spans of the layout, at most one span per ticker."""
+        rows = self._current(self.layout.selection(spans)).join(spans, "ticker")
+        is_inside = self.layout.position.between(F.col("low"), F.col("high"))
+        return rows.filter(is_inside).select(*self._columns)
+
+    def read_around(self, spans: DataFrame, before: int, after: int) -> DataFrame:
+        """The rows inside spans, and at least so many of their ticker's rows on either side.
+
+        ``side`` is -1 before a span, 0 inside and 1 after it, and ``version`` is that of a row's
+        write. Neighbours are sought within a quarter of a period first. Only where a ticker has
+        too few rows there is that side of its history read to the end.
+        """
+        layout, spans = self.layout, materialize(spans)
+        position, low, high = layout.position, F.col("low"), F.col("high")
+        side = F.when(position < F.col("start"), -1).when(position > F.col("end"), 1).otherwise(0)
+
+        def within(reach: DataFrame, selection: Selection) -> DataFrame:
+            is_reached = position.between(F.coalesce(low, position), F.coalesce(high, position))
+            rows = self._current(selection).join(reach, "ticker").filter(is_reached)
+            return rows.select(*self._columns, side.alias("side"), F.col("_version").alias("version"))
+
+        margin = layout.period_length // 4
+        near = spans.withColumns({"start": low, "end": high, "low": low - margin, "high": high + margin})
+        nearby = layout.selection(near)
+        found = within(near, nearby).groupBy("ticker").agg(
+            (F.count_if(F.col("side") < 0) >= before).alias("has_before"),
+            (F.count_if(F.col("side") > 0) >= after).alias("has_after"),
+        )
+        ends = {
+            "low": F.when(F.col("has_before") | (before == 0), low),
+            "high": F.when(F.col("has_after") | (after == 0), high),
+        }
+        reach = materialize(near.join(found, "ticker", "left").withColumns(ends))
+        return within(reach, nearby | layout.selection(reach.filter(low.isNull() | high.isNull())))
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, position: Sequence[int] = ()
@@ -63,9 +111,13 @@ class KeyedTable:
         the rows, for a writer that must know afterwards how much of its input it has applied.
         """
         if len(self._live_writes()) >= self.snapshot_after:
-            self._write(self.read(), "snapshot", F.lit(False), self.position())
+            self.snapshot()
         self._write(rows, "changes", F.lit(False) if remove_if is None else remove_if, position)
 
+    def snapshot(self) -> None:
+        """Write the current rows out whole."""
+        self._write(self.read(), "snapshot", F.lit(False), self.position())
+
     def version(self) -> int:
         """The number of the latest complete write, or 0 if there is none."""
         return max((write.version for write in self._live_writes()), default=0)
@@ -75,55 +127,62 @@ class KeyedTable:
         live = self._live_writes()
         return list(live[0].position) if live else []
 
-    def tickers_changed_after(self, version: int) -> DataFrame:
-        """The tickers with a row that may have changed since the table had this version."""
-        newer = [write for write in self._live_writes() if write.version > version]
-        return self._scan(newer).select("ticker").distinct()
+    def keys_changed_after(self, version: int) -> DataFrame:
+        """The keys that were upserted since the table had this version; a key may repeat.
 
-    def read_last_touched(self) -> DataFrame:
-        """All current rows of the tickers in the latest upsert, whose own rows are ``changed``."""
-        version = self.version()
-        rows = self._current(self.tickers_changed_after(version - 1))
-        return rows.select(*self._columns, (F.col("_version") == version).alias("changed"))
+        A snapshot changes nothing. Only if upserts before it have been expired does it stand in
+        for them, with all of its keys.
+        """
+        newer = [write for write in self._writes() if write.version > version]
+        is_unbroken = all(write.version == number for number, write in enumerate(newer, version + 1))
+        counted = [
+            write
+            for write in newer
+            if (write.kind == "changes" or not is_unbroken)
+            and is_complete(self.spark, self._folder(write))
+        ]
+        return self._scan(counted, Selection()).select(*self.key)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _current(self, matching: DataFrame | None) -> DataFrame:
-        def wanted(writes: list[_Write]) -> DataFrame:
-            rows = self._scan(writes)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
+    def _current(self, selection: Selection) -> DataFrame:
         live = self._live_writes()
-        later, rows = live[:-1], wanted(live[-1:])
+        later, rows = live[:-1], self._scan(live[-1:], selection)
         if later:
-            latest = changes = wanted(later)
+            latest = changes = self._scan(later, selection)
             if len(later) > 1:
                 values = [name for name in changes.columns if name not in self.key]
                 latest = changes.groupBy(*self.key).agg(
                     *(F.max_by(name, "_version").alias(name) for name in values)
                 )
             # The oldest write holds most rows. While the changes are small, it is not shuffled.
-            rows = rows.join(self._scan(later), list(self.key), "left_anti").unionByName(latest)
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(latest)
         return rows.filter(~F.col("_removed"))
 
     def _write(self, rows: DataFrame, kind: str, removed: Column, position: Sequence[int]) -> None:
         version = 1 + max((write.version for write in self._writes()), default=0)
         folder = self._folder(_Write(version, kind, position))
-        rows.select(
+        rows = rows.select(
             *self._columns,
             F.lit(version).cast("long").alias("_version"),
             removed.eqNullSafe(True).alias("_removed"),
-        ).write.parquet(folder)
+        )
+        writer = self.layout.laid_out(rows).write.partitionBy(*FOLDERS) if self.layout else rows.write
+        writer.parquet(folder)
         if not is_complete(self.spark, folder):
             raise RuntimeError("The output committer must be set to write _SUCCESS markers.")
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write], selection: Selection) -> DataFrame:
         schema = f"{self.schema}, _version bigint, _removed boolean"
         if not writes:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, writes))
+        if not self.layout:
+            return self.spark.read.schema(schema).parquet(*map(self._folder, writes))
+        reader = self.spark.read.schema(f"{schema}, {FOLDER_SCHEMA}")
+        tables = (reader.parquet(self._folder(write)) for write in writes)
+        return selection.narrowed(reduce(DataFrame.unionByName, tables))
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.name}"

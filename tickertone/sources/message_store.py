@@ -1,21 +1,27 @@
-"""The written message store: one row per ticker and id, laid out to be read by ticker."""
+"""The written message store: one row per ticker and id, laid out by ticker and id range."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.sources import schemas, ticker_layout
-from tickertone.sources.append_table import AppendTable, within_span_of
+from tickertone.operators.ordering import with_rank
+from tickertone.sources import folders, schemas
+from tickertone.sources.append_table import AppendTable, has_loads
 from tickertone.sources.tables import read_messages
+from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout, Selection
 
 KEY = ["ticker", "id"]
+IDS_PER_PERIOD = 2**31
 
-# reply_id names the feed reply that a message was mined from; it is null for earlier history.
+# reply_id names the feed reply that a message was mined from; it is null for other messages.
 _SCHEMA = f"{schemas.TICKER_MESSAGES}, reply_id bigint"
+# Each insert numbers its rows in a range of its own, and imported history keeps the lowest.
+_SEQUENCE_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -30,17 +36,24 @@ class MessageStore:
     spark: SparkSession
     path: str
     history: str | None = None
-    buckets: int = ticker_layout.DEFAULT_BUCKETS
+    buckets: int = DEFAULT_BUCKETS
 
     def read(self) -> DataFrame:
         """Every stored message."""
-        return _stored_columns(self._with_history(self._table.read()))
+        return _stored_columns(self._scan(Selection()))
 
-    def read_ticker(self, ticker: str) -> DataFrame:
-        """The messages of one ticker, given in any case."""
-        name = F.lower(F.lit(ticker))
-        bucket = self._table.read().filter(ticker_layout.in_bucket_of(name))
-        return _stored_columns(self._with_history(bucket).filter(F.col("ticker") == name))
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """At least the stored messages that a batch's tickers, and ids if it has any, could match.
+
+        Only their folders are opened. The batch is evaluated here.
+        """
+        return _stored_columns(self._scan(self._layout.selection(self._layout.spans(batch))))
+
+    def read_tickers(self, tickers: Sequence[str]) -> DataFrame:
+        """The messages of some tickers, given in any case."""
+        names = [ticker.lower() for ticker in tickers]
+        wanted = F.explode(F.lit(names).cast("array<string>")).alias("ticker")
+        return self.read_near(self.spark.range(1).select(wanted)).filter(F.col("ticker").isin(names))
 
     def last_settled_load(self) -> int:
         """The number of the latest insert that is no longer being written."""
@@ -48,40 +61,59 @@ class MessageStore:
 
     def read_loads(self, first: int, last: int) -> DataFrame:
         """The messages added by a range of inserts. ``history`` counts as insert 0."""
-        rows = self._with_history(self._table.read())
-        return _stored_columns(rows.filter(F.col("load").between(first, last)))
+        return _stored_columns(self._scan(Selection()).filter(F.col("load").between(first, last)))
 
     def import_table(self, path: str) -> None:
-        """Copy in the messages of an existing table that are not stored yet."""
-        self.insert_absent(self._read_history(path))
+        """Copy in an existing table's unstored messages, unless that was done and it is unchanged."""
+        receipt = f"{self.path}/_imports/{folders.signature(self.spark, path)}"
+        if not folders.exists(self.spark, receipt):
+            self.insert_absent(self._read_history(path))
+            folders.create(self.spark, receipt)
 
-    def insert_absent(self, messages: DataFrame) -> DataFrame:
+    def insert_absent(self, messages: DataFrame, order: Sequence[str] = KEY) -> DataFrame:
         """Store those messages that are not stored yet, and return them as written.
 
-        ``messages`` holds each ticker and id once, and should be cheap to read twice. Running
-        again after a stop at any point adds exactly the rows that are still missing.
+        ``messages`` holds each ticker and id once, and should be cheap to read again. If it has no
+        ``ingest_seq``, its rows are numbered by the columns ``order``, after all earlier inserts.
+        Running again after a stop at any point adds exactly the rows that are still missing.
         """
-        if self.history or self._table.last_load():
-            nearby = within_span_of(self.read().select(*KEY), messages, "id")
+        last_load = self._table.last_load()
+        if self.history or last_load:
+            nearby = self.read_near(messages).select(*KEY)
             # Matching this way round lets a small batch be broadcast, so the store is only scanned.
             known = nearby.join(messages.select(*KEY), KEY, "left_semi")
             messages = messages.join(known, KEY, "left_anti")
-        rows = ticker_layout.laid_out(_stored_columns(messages), self.buckets)
-        return _stored_columns(self._table.append(rows))
+        if "ingest_seq" not in messages.columns:
+            sequence = F.col("rank_no") + ((last_load + 1) << _SEQUENCE_BITS)
+            messages = with_rank(messages, list(map(F.col, order))).withColumn("ingest_seq", sequence)
+        return _stored_columns(self._table.append(_stored_columns(messages)))
+
+    @property
+    def _layout(self) -> Layout:
+        return Layout("id", IDS_PER_PERIOD, buckets=self.buckets)
 
     @property
     def _table(self) -> AppendTable:
-        schema = f"{_SCHEMA}, {ticker_layout.BUCKET} string"
-        return AppendTable(self.spark, self.path, schema, [ticker_layout.BUCKET])
+        return AppendTable(self.spark, self.path, _SCHEMA, self._layout)
 
     def _read_history(self, path: str) -> DataFrame:
         return read_messages(self.spark, path).withColumn("reply_id", F.lit(None).cast("long"))
 
-    def _with_history(self, written: DataFrame) -> DataFrame:
+    def _scan(self, selection: Selection) -> DataFrame:
+        written = self._table.read(selection)
         if self.history is None:
             return written
-        history = self._read_history(self.history).withColumn("load", F.lit(0))
-        return written.unionByName(history, allowMissingColumns=True)
+        history = selection.narrowed(self._read_history(self.history))
+        return written.unionByName(history.withColumn("load", F.lit(0)))
+
+
+def read_chosen(spark: SparkSession, path: str, tickers: Sequence[str] | None) -> DataFrame:
+    """The messages of all tickers or of some, in any case, from a store or from a plain table."""
+    if tickers is None:
+        return read_messages(spark, path)
+    if has_loads(spark, path):
+        return MessageStore(spark, path).read_tickers(tickers).drop("reply_id")
+    return read_messages(spark, path).filter(F.col("ticker").isin(list(map(str.lower, tickers))))
 
 
 def _stored_columns(rows: DataFrame) -> DataFrame:

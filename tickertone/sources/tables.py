@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,9 +34,14 @@ def read_replies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return read_table(spark, path, schemas.FEED_REPLIES, fmt)
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded price bars, overlaps and corrections included."""
-    return read_table(spark, path, schemas.PRICE_DOWNLOADS)
+def read_downloads(
+    spark: SparkSession, path: str, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Downloaded price bars of all tickers or of some, overlaps and corrections included."""
+    downloads = read_table(spark, path, schemas.PRICE_DOWNLOADS)
+    if tickers is None:
+        return downloads
+    return downloads.filter(F.lower("ticker").isin([ticker.lower() for ticker in tickers]))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The feed runs backwards in time and old weeks are filled in much later, so no job uses a watermark:
 nothing is ever too late. Every job needs an ``output`` folder of its own for its checkpoint and
-tables. It writes absolute values, so a batch that is replayed after a stop changes nothing.
+tables. It writes absolute values, or commits a batch's number with its rows, so a batch that is
+replayed after a stop changes nothing.
 
 By default a job works off what has landed, ``files_per_batch`` files at a time, and returns its
 table. With ``poll_seconds`` it keeps running and looks for new files at that interval. Files must

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.defaults import MANY_WATCHERS
-from tickertone.functions.sentiment import STANCES
 from tickertone.operators import activity
 from tickertone.operators.pages import latest_visits, watcher_readings
 from tickertone.sources import schemas
 from tickertone.sources.keyed_table import KeyedTable
-from tickertone.streaming.runner import landed, run
+from tickertone.sources.scratch import materialize
+from tickertone.sources.ticker_layout import Layout
+from tickertone.streaming.runner import landed, run, run_numbered
 
-_SLOT_KEY = ["ticker", "slot"]
+MAX_PAUSE_MINUTES = 30
+
+_SESSION_PERIOD = timedelta(days=128)
 
 
 def top_watched_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -47,16 +50,20 @@ def top_watched(
     return table.read()
 
 
-def sessions_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``activity_sessions`` keeps. A session is filed under its first time slot."""
-    return KeyedTable(spark, f"{output}/sessions", activity.TIME_SLOT, _SLOT_KEY)
+def sessions_table(
+    spark: SparkSession, output: str, max_pause_minutes: int = MAX_PAUSE_MINUTES
+) -> KeyedTable:
+    """The table that ``activity_sessions`` keeps. It also holds sessions that are still too small."""
+    slots_per_period = -(-_SESSION_PERIOD // timedelta(minutes=max_pause_minutes))
+    layout = Layout("slot", slots_per_period, buckets=4)
+    return KeyedTable(spark, f"{output}/sessions", activity.TIME_SLOT, ["ticker", "slot"], layout)
 
 
 def activity_sessions(
     spark: SparkSession,
     messages: str,
     output: str,
-    max_pause_minutes: int = 30,
+    max_pause_minutes: int = MAX_PAUSE_MINUTES,
     min_messages: int = 3,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -64,29 +71,20 @@ def activity_sessions(
     """Keep each ticker's bursts of conversation current. A late message may join two of them.
 
     Spark's session windows would send all messages of a ticker through one task and, lacking a
-    watermark, rewrite every session in every batch. Here the stream sums up fixed time slots, and
-    only the sessions that contain a changed slot are written again.
+    watermark, rewrite every session in every batch. Here a batch is summed up in fixed time slots
+    and merged with just the sessions around it. A session is one row however long it lasts.
     """
     max_pause = timedelta(minutes=max_pause_minutes)
-    slots = KeyedTable(spark, f"{output}/slots", activity.TIME_SLOT, _SLOT_KEY)
-    table = sessions_table(spark, output)
-
-    def write_batch(batch: DataFrame) -> None:
-        slots.upsert(batch)
-        in_session = Window.partitionBy("ticker", "session")
-        totals = activity.with_session(slots.read_last_touched(), max_pause).withColumns(
-            {
-                "changed": F.bool_or("changed").over(in_session),
-                "last_time": F.max("last_time").over(in_session),
-                **{name: F.sum(name).over(in_session) for name in ("messages", *STANCES)},
-            }
-        )
-        # Any later slot may have begun a session of its own until now.
-        table.upsert(
-            totals.filter(F.col("changed") & (F.col("messages") >= min_messages)),
-            remove_if=F.col("slot") != F.col("session"),
-        )
+    table = sessions_table(spark, output, max_pause_minutes)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        if table.position() == [number]:
+            return
+        slots = materialize(activity.time_slots(batch, max_pause))
+        spans = table.layout.spans(slots).withColumn("high", F.col("high") + 1)
+        sessions = activity.extended_sessions(table.read_around(spans, 1, 0), slots, max_pause)
+        table.upsert(sessions, remove_if=F.col("is_absorbed"), position=[number])
 
     arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
-    run(activity.time_slots(arriving, max_pause), write_batch, output, poll_seconds)
-    return table.read().drop("slot")
+    run_numbered(arriving, write_batch, output, poll_seconds)
+    return table.read().filter(F.col("messages") >= min_messages).drop("slot")

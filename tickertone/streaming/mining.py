@@ -10,13 +10,21 @@ from tickertone.jobs.mining import store_replies
 from tickertone.operators import gaps
 from tickertone.operators.feed import CALL_OUTCOME, decoded, health, outcomes
 from tickertone.operators.messages import sentiment_class
+from tickertone.operators.ordering import id_block
 from tickertone.sources import schemas
 from tickertone.sources.append_table import AppendTable
 from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import KEY, MessageStore
-from tickertone.sources.ticker_layout import DEFAULT_BUCKETS
+from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout
 from tickertone.streaming.runner import landed, run
 
+# Id blocks are joined into ranges of 2**9, and those into 2**16 at a time, before a ticker's
+# history is put together. No step then sees over 2**17 rows of a ticker, whatever its ids are.
+_RANGE_BITS = 9
+_REGION_BITS = 16
+_BLOCK_LAYOUT = Layout("block", period_length=2**_RANGE_BITS, buckets=4)
+_RANGE_LAYOUT = Layout("block", period_length=2**_REGION_BITS, buckets=4)
+
 
 def ingest(
     spark: SparkSession,
@@ -68,7 +76,7 @@ def feed_health(
     table = feed_health_table(spark, output)
 
     def write_batch(batch: DataFrame) -> None:
-        table.upsert(health(calls.append_and_regroup(batch, along="hour_start")))
+        table.upsert(health(calls.groups_of(calls.append(batch), along="hour_start")))
 
     replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, feed_format)
     run(outcomes(decoded(replies)).dropna(subset=table.key), write_batch, output, poll_seconds)
@@ -91,20 +99,30 @@ def resume_points(
     """Publish each ticker's holes and resume point after every batch of messages.
 
     A late message can fall between any two others, so all ids and times are kept, in a table
-    rather than in stream state. A batch rereads only the id blocks that it touches.
+    rather than in stream state. A batch rereads the messages of the id blocks that it touches, the
+    block summaries of the ranges around those, and one row for each other range of its tickers.
     """
-    timeline = AppendTable(spark, f"{output}/timeline", gaps.TIMELINE)
-    blocks = KeyedTable(spark, f"{output}/blocks", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY)
-    table = resume_points_table(spark, output)
+    timeline = AppendTable(spark, f"{output}/timeline", gaps.TIMELINE, _BLOCK_LAYOUT)
+    blocks, ranges = (
+        KeyedTable(spark, f"{output}/{name}", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY, layout)
+        for name, layout in (("blocks", _BLOCK_LAYOUT), ("ranges", _RANGE_LAYOUT))
+    )
+    table, in_range = resume_points_table(spark, output), 2**_RANGE_BITS - 1
 
     def write_batch(batch: DataFrame) -> None:
-        touched = timeline.append_and_regroup(batch, along="block")
+        arrived = timeline.append(batch)
         # Partitioned by block, dropping the copies of a replayed batch needs no further shuffle.
-        touched = touched.repartition(*gaps.BLOCK_KEY).distinct()
+        touched = timeline.groups_of(arrived, along="block").repartition(*gaps.BLOCK_KEY).distinct()
         blocks.upsert(gaps.block_summaries(touched, MINING_HOLE))
-        stretches = gaps.newest_stretches(blocks.read_last_touched(), MINING_HOLE)
+        spans = _BLOCK_LAYOUT.spans(arrived).withColumns(
+            {"low": F.col("low").bitwiseAND(~in_range), "high": F.col("high").bitwiseOR(in_range)}
+        )
+        ranges.upsert(gaps.coarser_summaries(blocks.read_spans(spans), MINING_HOLE, _RANGE_BITS))
+        histories = ranges.read(matching=spans.select("ticker"))
+        regions = gaps.coarser_summaries(histories, MINING_HOLE, _REGION_BITS)
+        stretches = gaps.newest_stretches(regions, MINING_HOLE)
         table.upsert(stretches.withColumnRenamed("start_id", "resume_id"))
 
-    arriving = gaps.timeline(landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch))
-    run(arriving, write_batch, output, poll_seconds)
+    arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
+    run(gaps.timeline(arriving, block=id_block(F.col("id"))), write_batch, output, poll_seconds)
     return table.read()

@@ -25,12 +25,22 @@ def run(
     poll_seconds: int | None,
 ) -> None:
     """Hand each batch's new or updated rows to ``write_batch``, resuming from the checkpoint."""
+    run_numbered(stream, lambda batch, _: write_batch(batch), output, poll_seconds)
+
+
+def run_numbered(
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], object],
+    output: str,
+    poll_seconds: int | None,
+) -> None:
+    """Like ``run``, but with each batch's number, which a replayed batch keeps."""
     trigger = (
         {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     )
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: write_batch(batch))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -18,13 +18,15 @@ from tickertone.operators.sentiment import (
 )
 from tickertone.sources import schemas
 from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources.ticker_layout import daily_layout
 from tickertone.streaming.runner import landed, run
 
+_DAYS = "ticker string, trading_day date, bullish bigint, bearish bigint"
+
 
 def daily_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``daily_sentiment`` keeps."""
-    schema = "ticker string, trading_day date, bullish bigint, bearish bigint, sentiment double"
-    return KeyedTable(spark, f"{output}/daily_sentiment", schema, DAY_KEY)
+    return KeyedTable(spark, f"{output}/daily_sentiment", f"{_DAYS}, sentiment double", DAY_KEY)
 
 
 def daily_sentiment(
@@ -57,20 +59,23 @@ def rolling_sentiment(
     """Keep smoothed sentiment current, revising every day whose window holds a changed day.
 
     The windows count observed days, which no streaming time window can express. So the stream keeps
-    daily counts, and each batch smooths the tickers that it touched.
+    daily counts, and each batch smooths the neighbourhood of the days that it touched.
     """
-    counts, table = daily_sentiment_table(spark, output), rolling_sentiment_table(spark, output)
+    counts = KeyedTable(spark, f"{output}/counts", _DAYS, DAY_KEY, daily_layout("trading_day"))
+    table, reach = rolling_sentiment_table(spark, output), LONG_WINDOW - 1
 
     def write_batch(batch: DataFrame) -> None:
         counts.upsert(batch)
-        is_affected = F.bool_or("changed").over(by_trading_day().rowsBetween(1 - LONG_WINDOW, 0))
-        smoothed = counts.read_last_touched().withColumns(
+        version = counts.version()
+        spans = counts.layout.spans(counts.keys_changed_after(version - 1))
+        is_affected = F.max("version").over(by_trading_day().rowsBetween(-reach, 0)) == version
+        smoothed = counts.read_around(spans, before=reach, after=reach).withColumns(
             {**smoothed_indexes(by_trading_day()), "is_affected": is_affected}
         )
         table.upsert(smoothed.filter("is_affected"))
 
     arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
-    run(with_index(daily_counts(arriving)), write_batch, output, poll_seconds)
+    run(daily_counts(arriving), write_batch, output, poll_seconds)
     return table.read()
 
 
