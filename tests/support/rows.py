@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -121,3 +121,20 @@ def write_data_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     for name, schema in TABLE_SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
+
+
+def day(number: int) -> date:
+    """The date so many days after Monday, 7 March 2016."""
+    return NOON.date() + number * DAY
+
+
+def talk(ticker: str, days: Mapping[int, str]) -> list[dict]:
+    """Messages at noon of the numbered days: ``+`` is bullish, ``-`` bearish and ``.`` untagged."""
+    tags = {"+": "bullish", "-": "bearish", ".": None}
+    said = ((tags[sign], NOON + number * DAY) for number, signs in days.items() for sign in signs)
+    return [message(ticker, message_id, *fields) for message_id, fields in enumerate(said)]
+
+
+def closes(ticker: str, prices: Iterable[float], first: int = 0) -> list[dict]:
+    """Bars on consecutive days that all open at 10."""
+    return [bar(ticker, day(number), 10.0, price) for number, price in enumerate(prices, first)]

@@ -24,6 +24,8 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert options.tickers == ["A", "b"]
     assert (options.start, options.end) == (date(2015, 6, 1), date(2016, 1, 31))
 
+    assert parser.parse_args("growth --downloads d --horizons 2 30".split()).horizons == [2, 30]
+
     locations = "--messages m --user-messages u --catalogue c"
     options = parser.parse_args(f"check-lists {locations} --lists users=a=b.txt".split())
     assert options.lists == {"users": "a=b.txt"}

@@ -6,7 +6,17 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.rows import DAY, NOON, bar, element, message, write_data_folder
+from tests.support.files import lines_in, unreadable_except
+from tests.support.rows import (
+    DAY,
+    NOON,
+    bar,
+    closes,
+    element,
+    message,
+    talk,
+    write_data_folder,
+)
 from tickertone.jobs import exports, reports
 from tickertone.sources.exports import publish
 from tickertone.sources.message_store import MessageStore
@@ -38,11 +48,6 @@ def text_list(tmp_path: Path, content: str) -> str:
     return str(path)
 
 
-def lines_in(folder: Path) -> list[str]:
-    files = sorted(folder.glob("part-*"))
-    return [line for file in files for line in file.read_text().splitlines()]
-
-
 def test_sentiment_export_is_replaced_by_a_rerun(spark, paths, tmp_path):
     messages = paths("ticker_messages")
     exports.export_sentiment(spark, messages, text_list(tmp_path, "B.C"), str(tmp_path))
@@ -118,7 +123,8 @@ def test_price_history_takes_tickers_in_any_case_and_reports_strays(spark, paths
     inputs = [paths(name) for name in ("ticker_messages", "price_bars", "store_collections")]
     report = reports.price_history(spark, *inputs, tickers=["B.c", "stray"])
     assert_rows(report.select("ticker", "bar_date"), [("b.c", MONDAY)])
-    assert "bars but no collection (1): stray" in caplog.text
+    _, listed_in = caplog.messages[-1].split("bars but no collection: 1, listed in ")
+    assert_rows(spark.read.text(listed_in), [("stray",)])
     assert reports.price_history(spark, *inputs, start=MONDAY + DAY).isEmpty()
 
 
@@ -137,3 +143,44 @@ def test_fetching_an_unknown_ticker_is_reported(spark, paths, tmp_path, caplog):
     assert reports.fetch_ticker(spark, str(tmp_path), "B.C").count() == 25
     assert reports.fetch_ticker(spark, str(tmp_path), "7").isEmpty()
     assert caplog.messages == ["Unknown ticker: 7"]
+
+
+def test_price_history_reports_every_stray_ticker(spark, tmp_path, caplog):
+    strays = [f"stray{number:04d}" for number in range(1000)]
+    folder = write_data_folder(tmp_path, price_bars=[bar(name, MONDAY, 1, 1) for name in strays])
+    names = ("ticker_messages", "price_bars", "store_collections")
+    reports.price_history(spark, *(f"{folder}/{name}.parquet" for name in names), output=folder)
+    assert sorted(lines_in(tmp_path / "uncatalogued_tickers")) == strays
+    assert "no collection: 1000," in caplog.text
+
+
+def test_growth_and_smoothing_take_a_ticker_and_a_span(spark, tmp_path):
+    folder = write_data_folder(
+        tmp_path,
+        ticker_messages=talk("a", {0: "++", 5: "-"}) + talk("b", {0: "+", 1: "+"}),
+        price_bars=closes("a", [10, 11, 12, 13]) + closes("b", [1] * 4),
+    )
+    growth = reports.growth(spark, f"{folder}/price_bars.parquet", ["A"], horizons=[3])
+    assert_rows(growth.dropna(), [("a", MONDAY, 3, 0.3)])
+    smoothed = reports.smoothed_sentiment(spark, f"{folder}/ticker_messages.parquet", ["A"], [2])
+    assert_rows(smoothed.dropna().drop("sentiment"), [("a", MONDAY + 5 * DAY, 2, 2, 1)])
+
+
+def test_the_status_of_chosen_tickers_leaves_the_rest_of_the_store_unread(spark, tmp_path, caplog):
+    stored = talk("done", {0: ".", 2: "."}) + [message(f"t{number}", 1) for number in range(30)]
+    folder = write_data_folder(tmp_path, ticker_messages=stored, store_collections=[("new", "ticker")])
+    store, catalogue = f"{folder}/store", f"{folder}/store_collections.parquet"
+    MessageStore(spark, store).import_table(f"{folder}/ticker_messages.parquet")
+    with unreadable_except(tmp_path / "store", lambda row: row["ticker"] in ("done", "t1")):
+        status = reports.mining_status(spark, store, catalogue, folder, ["DONE", "T1"], MONDAY, MONDAY + 2 * DAY)
+    assert_rows(status, [("done", 0, 1, 1, 0, 0), ("t1", 1, 1, None, None, 2)])
+    assert lines_in(tmp_path / "mining_list") == ["t1"]
+    reports.mining_status(spark, store, catalogue, folder, ["New", "nope"])
+    assert lines_in(tmp_path / "mining_list") == ["new"]
+    assert caplog.messages == ["Unknown tickers: nope"]
+
+
+def test_a_user_is_fetched_by_any_spelling(spark, paths, caplog):
+    assert reports.fetch_user(spark, paths("user_messages"), "BO").count() == 1
+    assert reports.fetch_user(spark, paths("user_messages"), "Dee").isEmpty()
+    assert caplog.messages == ["Unknown user: dee"]

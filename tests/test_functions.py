@@ -160,6 +160,9 @@ BAD_PAYLOADS = {
     '{"messages": []} trailing': "broken_json",
     '{"messages": []},{"messages": []}': "broken_json",
     '{"messages": []}]}': "broken_json",
+    '{"messages":[{"id":1,"sentiment":{"class":"bullish"}}]}],"x":[1': "broken_json",
+    '{"messages": []}],"parts":[{},{"messages": []}': "broken_json",
+    '{"messages": []},{"_seal":"0"}]}': "broken_json",
     "{'messages': []}": "broken_json",
     '{"errors": []}': "no_messages_array",
     '{"messages": null}': "no_messages_array",

@@ -1,16 +1,20 @@
 """Holes and resume points at their exact boundaries."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.rows import DAY, HOUR, NOON, SECOND, message, message_frame
 from tickertone.defaults import HISTORY_BREAK, MINING_HOLE, ODD_PAUSE
 from tickertone.operators import gaps
-from tickertone.operators.ordering import ID_BLOCK_BITS
+from tickertone.operators.ordering import ID_BLOCK_BITS, id_block
 
 
 @pytest.fixture(params=[1, 2**ID_BLOCK_BITS], ids=["inside a block", "between blocks"])
-def step(request):
+def step(request, monkeypatch):
+    monkeypatch.setattr(gaps, "sampled_id_block", lambda _: id_block(F.col("id")))
     return request.param
 
 
@@ -62,3 +66,14 @@ def test_the_pairwise_scan_overlooks_a_pause_between_pairs(spark, step):
         gaps.odd_pauses(stored, ODD_PAUSE),
         [("between", 3, step, None, 2 * step), ("inside", 3, step, 3 * step, 3 * step)],
     )
+
+
+def test_joined_summaries_equal_those_of_wider_blocks(spark):
+    rng = random.Random(1)
+    ids = rng.sample(range(-300, 300), 250)
+    stored = message_frame(spark, [message(rng.choice("aab"), n, time=NOON + n * DAY / 2) for n in ids])
+    narrow, wide = (
+        gaps.block_summaries(gaps.timeline(stored, block=id_block(F.col("id"), bits)), MINING_HOLE)
+        for bits in (3, 6)
+    )
+    assert_rows(gaps.coarser_summaries(narrow, MINING_HOLE, bits=3), wide)

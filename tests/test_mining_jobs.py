@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.files import lines_in
 from tests.support.rows import DAY, NOON, element, message, page, reply, write_json, write_parquet
 from tickertone.jobs import mining
 from tickertone.sources import schemas
@@ -98,20 +99,69 @@ def test_a_scrape_skips_tickers_without_a_stream(
         summary = mining.scrape_round(spark, str(ticker_list), pages, feed, store, history)
         expected = [("a", "7", before, added, 8), *skipped]
         assert_rows(summary, expected)
-    assert "without a stream (2): b, none" in caplog.text
+    assert "without a stream: 2, listed in" in caplog.text
+    assert sorted(lines_in(tmp_path / "store/_reports/tickers_without_stream")) == ["b", "none"]
     assert_rows(mining.resume_points_table(spark, store).read(), expected)
     assert_rows(stored_keys(spark, store), [("a", 0), ("a", 8), ("a", 9)])
 
 
-def test_a_backfill_jumps_below_what_is_stored(spark, feed, history, pages, store):
-    calls = mining.backfill_feed(spark, pages, feed, store, history, page_size=2)
-    assert_rows(
-        calls,
-        [
-            ("a", "7", 1, None, 2, 2, "continued"),
-            ("a", "7", 2, 8, 2, 0, "duplicate"),
-            ("a", "7", 3, 1, 1, 1, "continued"),
-            ("a", "7", 4, 0, 0, 0, "empty"),
-        ],
+def test_a_scrape_reports_every_ticker_without_a_stream(spark, feed, pages, store, tmp_path, caplog):
+    strays = [f"stray{number:04d}" for number in range(1000)]
+    (tmp_path / "tickers.txt").write_text("\n".join(strays))
+    mining.scrape_round(spark, str(tmp_path / "tickers.txt"), pages, feed, store)
+    assert sorted(lines_in(tmp_path / "store/_reports/tickers_without_stream")) == strays
+    assert "without a stream: 1000," in caplog.text
+
+
+def test_replies_of_the_same_second_are_numbered_in_the_order_of_their_calls(spark, history, store, tmp_path):
+    loads = [{8: [4, 5], 7: [3, 2]}, {1: [6]}]
+    for number, load in enumerate(loads):
+        replies = [reply(reply_id, "a", list(map(element, ids))) for reply_id, ids in load.items()]
+        mining.ingest_feed(spark, write_json(tmp_path / f"{number}.json", replies), store, history)
+    stored = MessageStore(spark, store).read().orderBy("ingest_seq").collect()
+    assert [row.id for row in stored] == [1, 3, 2, 4, 5, 6]
+    assert len({row.ingest_seq for row in stored}) == 6
+
+
+def test_a_backfill_follows_the_calls_that_landed(spark, pages, store, tmp_path):
+    def on_days(*days):
+        return [element(number, time=NOON + number * DAY) for number in days]
+
+    # There are holes below days 10 and 20. The second call closes the newer one.
+    stored = [message("a", number, time=NOON + number * DAY) for number in (1, 10, 12, 20)]
+    history = write_parquet(tmp_path / "stored", stored, schemas.TICKER_MESSAGES)
+    replies = [
+        reply(1, "A", on_days(22, 21)),
+        reply(2, "a", on_days(18, 16, 14, 12, 11), max_id=21),
+        reply(3, "a", "<html>", max_id=10),
+        reply(4, "a", on_days(9), max_id=10),
+        reply(5, "a", [], run_id=2),
+        reply(6, "a", on_days(8), run_id=2),
+        reply(7, "b", on_days(1), run_id=3),
+    ]
+    feed = write_json(tmp_path / "calls.json", replies * 2)
+    for _ in range(2):
+        assert_rows(
+            mining.backfill_feed(spark, pages, feed, store, history, calls=3),
+            [
+                ("a", 1, 1, 1, None, 2, "continued", 21, None),
+                ("a", 1, 2, 2, 21, 3, "duplicate", 10, None),
+                ("a", 1, 3, 3, 10, 0, "bad", 10, "budget"),
+                ("a", 1, 4, 4, 10, 0, "over_budget", None, None),
+                ("a", 2, 1, 5, None, 0, "empty", None, "empty_page"),
+                ("a", 2, 2, 6, None, 0, "after_end", None, None),
+            ],
+        )
+    assert_rows(stored_keys(spark, store), [("a", number) for number in (22, 21, 18, 16, 14)])
+
+
+def test_recovery_takes_chosen_users_and_adds_nothing_twice(spark, history, store, tmp_path, caplog):
+    followed = [element(2, author="ann", body="$A"), element(3, author="bo", body="$a")]
+    inputs = (
+        write_parquet(tmp_path / "users", followed, schemas.USER_MESSAGES),
+        write_parquet(tmp_path / "catalogue", [("cy", "user")], schemas.CATALOGUE),
     )
-    assert_rows(stored_keys(spark, store), [("a", 0), ("a", 8), ("a", 9)])
+    for users, added in [(["ANN", "Cy", "Dee"], [(2,)]), (None, [(3,)]), (None, [])]:
+        assert_rows(mining.recover_from_users(spark, *inputs, store, history, users).select("id"), added)
+    assert caplog.messages == ["Unknown users: dee"]
+    assert_rows(stored_keys(spark, store), [("a", 2), ("a", 3)])

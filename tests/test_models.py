@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -143,3 +144,18 @@ def test_topics_recover_two_planted_themes(spark):
 def test_topics_are_the_same_in_every_run(spark, sample_data):
     messages = Tables(spark, sample_data).messages
     assert_rows(topics.topic_mix(messages, 8), topics.topic_mix(messages.repartition(3), 8))
+
+
+def test_messages_made_only_of_rare_words_get_a_theme(spark):
+    vocabulary = ["q" + "".join(letters) for letters in product("abcdefghijklm", repeat=3)]
+    stored = [message("busy", number, body=" ".join(vocabulary)) for number in range(3)]
+    stored.append(message("niche", 1, body="zirconium mine"))
+    mix = topics.topic_mix(message_frame(spark, stored), topics=2)
+    assert_rows(mix.filter("ticker = 'niche'").select("top_words", "messages"), [("mine zirconium", 1)])
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    profiles = segments.hour_profiles(Tables(spark, sample_data).messages, messages_above=0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.segmented(profiles, 2)

@@ -1,6 +1,7 @@
 """The blocked operators agree with plain windows, however the rows are cut into blocks."""
 
 import random
+from bisect import bisect_left
 from itertools import groupby, zip_longest
 from operator import itemgetter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.fixtures import settings
 from tests.support.rows import frame
-from tickertone.operators.ordering import BlockedOrder, id_block, with_rank
+from tickertone.operators.ordering import BlockedOrder, borders_below, id_block, with_rank
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +73,11 @@ def test_ranks_run_on_across_slices(spark, rows, keys):
     assert len(ranked.inputFiles()) > 1
     in_one_task = Window.partitionBy(*keys).orderBy(sort)
     assert_rows(ranked, rows.select("*", F.row_number().over(in_one_task)))
+
+
+@pytest.mark.parametrize("count", [0, 1, 7, 8])
+def test_borders_are_counted_by_binary_search(spark, count):
+    borders = list(range(2**62, 2**62 + 2 * count, 2))
+    values = range(2**62 - 1, 2**62 + 17)
+    counted = spark.range(values.start, values.stop).select("id", borders_below(F.col("id"), borders))
+    assert_rows(counted, [(value, bisect_left(borders, value)) for value in values])

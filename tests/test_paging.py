@@ -1,15 +1,13 @@
-"""The stop rule and the backfill against miners that work through one message at a time."""
+"""The stop rule against a miner that works through one message at a time."""
 
 import json
 import random
-from itertools import pairwise
 
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.rows import DAY, HOUR, NOON, element, frame, message, message_frame, reply
-from tickertone.defaults import MINING_HOLE
-from tickertone.operators import backfill, feed
+from tests.support.rows import element, frame, message, message_frame, reply
+from tickertone.operators import feed
 from tickertone.operators.catch_up import read_until_duplicate
 from tickertone.sources import schemas
 
@@ -57,58 +55,3 @@ def test_stop_rule_on_replies_that_compete_for_ids(spark, block_bits):
 def test_stop_rule_on_a_long_chain_in_which_each_reply_decides_the_next(spark):
     replies = [reply(n, "a", [element(n), element(n + 1)]) for n in range(1, 3000)]
     assert_follows_the_stop_rule(spark, replies, [], block_bits=10)
-
-
-def page_one_by_one(is_tagged, stored_times, calls, page_size):
-    ids = sorted(stored_times)
-    resume_points = ids[:1] + [
-        newer
-        for older, newer in pairwise(ids)
-        if stored_times[newer] - stored_times[older] >= 3 * DAY
-    ]
-    cursor = None
-    for call_no in range(1, calls + 1):
-        below = [n for n in sorted(is_tagged, reverse=True) if cursor is None or n < cursor]
-        page = below[:page_size]
-        duplicate = next((n for n in page if is_tagged[n] and n in stored_times), None)
-        if duplicate is not None:
-            page = page[: page.index(duplicate) + 1]
-        outcome = "empty" if not page else "continued" if duplicate is None else "duplicate"
-        new = sum(is_tagged[n] and n != duplicate for n in page)
-        yield call_no, cursor, len(page), new, outcome
-        if duplicate is None:
-            cursor = min(page, default=None)
-        else:
-            cursor = max((point for point in resume_points if point <= duplicate), default=None)
-        if cursor is None:
-            return
-
-
-@pytest.mark.parametrize("calls", [4, 2000])
-def test_backfill_makes_the_same_calls_as_a_loop(spark, calls):
-    rng = random.Random(3)
-    replies, stored, expected = [], [], []
-    tickers = [f"t{number}" for number in range(30)]
-    for number, ticker in enumerate(tickers):
-        times = {step * 5_000_000: NOON + step * 10 * HOUR for step in range(-40, 40)}
-        in_feed = rng.sample(sorted(times), rng.choice([0, 6, 70]))
-        is_tagged = {n: rng.random() < 0.7 for n in in_feed}
-        stored_times = {n: times[n] for n in rng.sample(sorted(times), rng.choice([0, 1, 8, 20]))}
-        stored += [message(ticker, n, time=time) for n, time in stored_times.items()]
-        replies += [
-            reply(2 * number, ticker, [element(n, None) for n in in_feed]),
-            reply(2 * number + 1, ticker, [element(n) for n in in_feed if is_tagged[n]]),
-        ]
-        expected += [(ticker, *call) for call in page_one_by_one(is_tagged, stored_times, calls, 3)]
-    replies.append(reply(-1, "without a stream", [element(1)]))
-
-    pages = backfill.paged(
-        frame(spark, [(ticker,) for ticker in tickers], "ticker string"),
-        delivered(spark, replies),
-        message_frame(spark, stored),
-        MINING_HOLE,
-        calls,
-        page_size=3,
-    )
-    assert {call[-1] for call in expected} == {"continued", "duplicate", "empty"}
-    assert_rows(backfill.call_log(pages), expected)

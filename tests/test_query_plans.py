@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.fixtures import settings
-from tests.support.rows import frame
+from tests.support.rows import frame, message
 from tickertone import joins
 from tickertone.defaults import MINING_HOLE
 from tickertone.jobs import reports
@@ -83,6 +83,17 @@ def test_a_hot_ticker_is_spread_even_if_it_arrives_in_one_partition(spark, awkwa
     assert max(rows for _, rows in per_task) < hot.count() / 3
 
 
+@pytest.mark.parametrize("spacing", [1, 2**25])
+def test_both_windows_of_a_hot_ticker_stay_small_however_its_ids_lie(spark, spacing):
+    hot = spark.range(0, 40_000 * spacing, spacing).withColumns(
+        {"ticker": F.lit("hot"), "created_at": F.lit(message("hot", 0)["created_at"])}
+    )
+    blocks = gaps.block_summaries(gaps.timeline(hot), MINING_HOLE).collect()
+    assert sum(block.block_messages for block in blocks) == 40_000
+    assert max(block.block_messages for block in blocks) < 2_000
+    assert len(blocks) < 400
+
+
 def test_the_latest_messages_are_picked_before_the_shuffle(spark, awkward_data):
     plan = final_plan(QUERIES["latest_messages"](spark, awkward_data))
     assert re.search("WindowGroupLimit .*Partial", plan.split("Exchange")[-1])

@@ -1,6 +1,7 @@
 """Refreshed tables equal a full rebuild, whatever the order, repeats and stops."""
 
 import math
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.support.rows import DAY, NOON, bar, element, message, reply, write_js
 from tickertone.jobs import mining, refresh
 from tickertone.operators import panel, sentiment
 from tickertone.sources import schemas
+from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
 
 MONDAY = NOON.date()
@@ -39,6 +41,16 @@ def test_an_older_or_repeated_download_never_replaces_a_newer_bar(spark, tables,
     )
 
 
+def test_a_download_that_was_archived_before_a_stop_is_applied_later(spark, tables, tmp_path):
+    first, second = (
+        write_parquet(tmp_path / ticker, [bar(ticker, MONDAY, 1.0, 1.0)], schemas.PRICE_DOWNLOADS)
+        for ticker in "ab"
+    )
+    with patch.object(KeyedTable, "upsert", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        refresh.load_bars(spark, first, tables)
+    assert_rows(refresh.load_bars(spark, second, tables).select("ticker"), [("a",), ("b",)])
+
+
 def test_sentiment_counts_each_message_once_even_after_a_stop(spark, store, tables, tmp_path):
     history = write_parquet(tmp_path / "history", [message("a", 1)], schemas.TICKER_MESSAGES)
     elements = [element(1), element(2), element(3, "bearish", NOON - 90 * DAY)]
@@ -76,8 +88,9 @@ def test_price_history_rewrites_only_the_rows_that_change(spark, store, tables,
     feed = write_json(tmp_path / "feed.json", late)
     derived = refresh.DerivedTables(spark, tables)
     for rewritten in ([2, 17, 18, 19], []):
+        version = derived.price_history.version()
         table = refresh.refresh_price_history(spark, store, tables, history, feed, downloads)
-        changed = derived.price_history.read_last_touched().filter("changed")
+        changed = derived.price_history.keys_changed_after(version)
         assert_rows(changed.select("bar_date"), [(MONDAY + n * DAY,) for n in rewritten])
     counts = sentiment.daily_counts(MessageStore(spark, store, history).read())
     assert_rows(table, panel.price_history(derived.bars.read(), counts))

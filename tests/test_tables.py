@@ -1,6 +1,7 @@
 """Written tables keep their promises through repeats and interrupted writes."""
 
 import shutil
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -43,7 +44,17 @@ def test_a_failed_upsert_leaves_no_trace(spark, table):
         table.upsert(failing, position=[2])
     assert table.position() == [1]
     table.upsert(frame(spark, [("a", 2, 2)], VALUES))
-    assert_rows(table.read_last_touched(), [("a", 1, 1, False), ("a", 2, 2, True)])
+    assert_rows(table.read(), [("a", 1, 1), ("b", 1, 1), ("a", 2, 2)])
+    assert_rows(table.keys_changed_after(1), [("a", 2)])
+
+
+def test_a_snapshot_counts_as_a_change_only_in_place_of_expired_upserts(spark, table, tmp_path):
+    for number in range(1, 5):
+        table.upsert(frame(spark, [("a", number, 0)], VALUES))
+    assert_rows(table.keys_changed_after(2), [("a", 3), ("a", 4)])
+    expired = shutil.ignore_patterns("000000000[123]-*")
+    remains = replace(table, path=shutil.copytree(table.path, str(tmp_path / "remains"), ignore=expired))
+    assert_rows(remains.keys_changed_after(2), [("a", number) for number in range(1, 5)])
 
 
 def mined(spark, rows):
@@ -67,9 +78,9 @@ def test_a_rerun_completes_a_write_that_died_while_committing(spark, tmp_path):
     offered = mined(spark, [message(f"t{number}", number) for number in range(40)])
     MessageStore(spark, str(tmp_path / "whole"), buckets=2).insert_absent(offered)
     # One bucket was published; the other lies where a finished task leaves its files.
-    written, load = tmp_path / "whole/load=1", tmp_path / "store/load=1"
-    shutil.copytree(written / "bucket=0of2", load / "bucket=0of2")
-    shutil.copytree(written / "bucket=1of2", load / "_temporary/0/task_1_m_0/bucket=1of2")
+    written, load = tmp_path / "whole/load=1/period=0", tmp_path / "store/load=1"
+    shutil.copytree(written / "bucket=0of2", load / "period=0/bucket=0of2")
+    shutil.copytree(written / "bucket=1of2", load / "_temporary/0/task_1_m_0/period=0/bucket=1of2")
 
     store = MessageStore(spark, str(tmp_path / "store"))
     assert 0 < store.read().count() < 40
@@ -88,7 +99,7 @@ def test_one_ticker_is_read_from_its_own_buckets_only(spark, tmp_path):
     for file in tmp_path.rglob("*.parquet"):
         if f"file:{file}" not in needed:
             file.write_text("deliberately corrupted, so that reading it would fail")
-    assert_rows(MessageStore(spark, str(tmp_path)).read_ticker("007").select("id"), [(2,), (8,)])
+    assert_rows(MessageStore(spark, str(tmp_path)).read_tickers(["007"]).select("id"), [(2,), (8,)])
 
 
 def test_the_stores_files_are_sorted_by_ticker_and_id(spark, awkward_data, tmp_path):
@@ -96,7 +107,7 @@ def test_the_stores_files_are_sorted_by_ticker_and_id(spark, awkward_data, tmp_p
         Tables(spark, awkward_data).path("ticker_messages")
     )
     files = [pq.ParquetFile(file).read(["ticker", "id"]) for file in tmp_path.rglob("*.parquet")]
-    assert len(files) == 2
+    assert len(files) == len(list(tmp_path.glob("load=1/period=*/bucket=*"))) > 2
     for rows in files:
         assert rows == rows.sort_by([("ticker", "ascending"), ("id", "ascending")])
 
@@ -107,8 +118,9 @@ def test_a_folder_with_other_data_is_not_taken_for_a_store(spark, tmp_path):
         MessageStore(spark, str(tmp_path)).insert_absent(mined(spark, [message("a", 1)]))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
