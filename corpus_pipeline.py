@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``, writing each result as Parquet and rereading it."""
     docs = Corpus(spark, sf_dir).documents
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

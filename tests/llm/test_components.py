@@ -31,7 +31,9 @@ def test_members_of_a_crowded_bucket_meet_once_in_small_tiles(spark):
 
     def list_pairs(batch):
         for left, right in meetings(batch):
-            yield pa.record_batch({"node": batch["node"].take(left), "other": batch["node"].take(right)})
+            yield pa.record_batch(
+                {"node": batch["node"].take(left), "other": batch["node"].take(right)}
+            )
 
     pairs = map_tiles(tiles, list_pairs, LINKS).selectExpr("least(*)", "greatest(*)")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):

@@ -3,12 +3,15 @@
 import random
 from statistics import mean
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import awkward_rows, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
-from tickertone.llm.edit_embedding import fingerprints, likeness, near_copy_classes
+from tickertone.llm.edit_distance import edit_distance
+from tickertone.llm.edit_embedding import fingerprints, likeness, near_copy_classes, with_comparison
 
 
 def edited(text, edits, seed=0):
@@ -53,13 +56,40 @@ def test_likeness_is_the_share_of_equal_digits(spark):
     text = prose(1, 200)
     first, *others = fingerprints([text, text, edited(text, 9), "", prose(2, 200)])
     pairs = frame(spark, [(first, other) for other in others], "a string, b string")
-    assert_rows(pairs.select(likeness(F.col("a"), F.col("b"))), [(agreement(first, b),) for b in others])
+    assert_rows(
+        pairs.select(likeness(F.col("a"), F.col("b"))), [(agreement(first, b),) for b in others]
+    )
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.text("ab😀", max_size=24), st.text("ab😀", max_size=24), st.integers(0, 14))
+def test_edit_distance_equals_the_full_table(left, right, limit):
+    row = list(range(len(right) + 1))
+    for char in left:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (char != other)))
+    assert edit_distance(left, right, limit) == (row[-1] if row[-1] <= limit else None)
+
+
+def test_a_pair_is_verified_only_if_it_shares_a_band(spark):
+    text = prose(1, 9000)
+    others = [text, text[:500] + "###" + text[500:-2], text[:-200] + "#" * 200, prose(2, 9000)]
+    own, *prints = fingerprints([text, *others])
+    schema = "text string, fingerprint string, other_text string, other_fingerprint string"
+    pairs = frame(spark, [(text, own, *other) for other in zip(others, prints)], schema)
+    assert_rows(
+        with_comparison(pairs).selectExpr("shared_bands > 0", "edits"),
+        [(True, 0), (True, 5), (True, None), (False, None)],
+    )
 
 
 def test_near_copies_are_found_and_look_alikes_are_turned_down(spark):
     originals = [prose(seed, 600) for seed in range(8)]
-    rows = [(100 * n + k, edited(text, k % 4, k)) for n, text in enumerate(originals) for k in range(12)]
-    # These share nearly all bands with the first text and lie too far from it, but not from each other.
+    rows = [
+        (100 * n + k, edited(text, k % 4, k)) for n, text in enumerate(originals) for k in range(12)
+    ]
+    # These share bands with the first text and lie too far from it, but not from each other.
     rows += [(900 + k, originals[0][:-120] + "#" * (120 + k)) for k in range(3)]
     classes = near_copy_classes(documents(spark, rows)).select("doc_id", "class_id")
     assert_rows(classes, [(doc_id, doc_id // 100 * 100) for doc_id, _ in rows])

@@ -34,9 +34,11 @@ def words_in(rows):
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit(mix):
-    # 6000 words by 5:2:1:5. Sources a and null are full at once, and b is after the first resharing.
+    # 6000 words by 5:2:1:5. Sources a and null are full at once, and b after the first resharing.
     totals = mix.usage().groupBy("source_size", "target").sum("taken")
-    assert_rows(totals, [(100, 200.0, 200), (500, 1000.0, 1000), (2400, 2800.0, 2800), (1000, 2000.0, 2000)])
+    assert_rows(
+        totals, [(100, 200.0, 200), (500, 1000.0, 1000), (2400, 2800.0, 2800), (1000, 2000.0, 2000)]
+    )
 
 
 def test_blocks_are_full_and_no_word_repeats_before_its_source_is_used_up(mix, docs):
@@ -78,7 +80,9 @@ def test_permutations_are_one_to_one_and_differ_by_key(spark, size):
     assert sum(a == b for a, b in zip(first, second)) < 6
 
 
-@pytest.mark.parametrize("rows", [awkward_rows(), [(1, "", None)], []], ids=["awkward", "wordless", "none"])
+@pytest.mark.parametrize(
+    "rows", [awkward_rows(), [(1, "", None)], []], ids=["awkward", "wordless", "none"]
+)
 def test_every_row_is_accounted_for(spark, rows):
     usage = queries.training_mix(documents(spark, rows)).usage().collect()
     sizes = [len((text or "").encode().split()) for _, text, _ in rows]

@@ -36,7 +36,9 @@ def expected_pieces(rows, capacity):
         ids = [*LIBRARY.encode(text or "", add_special_tokens=False).ids, 2]
         starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
         for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-            yield doc_id, piece, start, end - start, struct.pack(f"<{end - start}I", *ids[start:end])
+            yield doc_id, piece, start, end - start, struct.pack(
+                f"<{end - start}I", *ids[start:end]
+            )
 
 
 def gapless_sequences(packed, capacity):
@@ -72,7 +74,9 @@ def test_a_search_that_is_cut_short_still_packs_everything(max_steps):
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_data):
     pieces = list(expected_pieces(Corpus(spark, sample_data).documents.collect(), 1024))
     packed = queries.packed_pieces(spark, sample_data)
-    assert_rows(packed.drop("sequence_id", "offset"), [(*row[:4], zlib.crc32(row[4])) for row in pieces])
+    assert_rows(
+        packed.drop("sequence_id", "offset"), [(*row[:4], zlib.crc32(row[4])) for row in pieces]
+    )
     assert gapless_sequences(packed, 1024) <= 1.005 * sum(row[3] for row in pieces) / 1024
 
 

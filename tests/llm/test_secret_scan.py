@@ -1,4 +1,4 @@
-"""Secret spans against plain regular expressions, and verdicts by ownership. All keys are made up."""
+"""Secret spans against plain matching, and verdicts by ownership. All keys are made up."""
 
 import hashlib
 import random
@@ -12,11 +12,25 @@ from tickertone.llm import queries
 from tickertone.llm.secret_scan import scan_secrets
 
 RULES = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
-FRAGMENTS = [*" \n:=\"'😀é", "token", "SeCrEt: ", "api_key=", "to\u212aen=", "AKIA", "01234567", "abcdef1", "XYZ"]
+FRAGMENTS = [
+    *" \n:=\"'😀é",
+    "token",
+    "SeCrEt: ",
+    "api_key=",
+    "to\u212aen=",
+    "AKIA",
+    "01234567",
+    "abcdef1",
+    "XYZ",
+]
 
 
 def base_spans(text):
@@ -31,7 +45,9 @@ def base_spans(text):
 
 def test_spans_equal_those_of_plain_matching(spark, tmp_path):
     rng = random.Random(1)
-    rows = [(n % 700, "".join(rng.choices(FRAGMENTS, [1] * 12 + [3] * 4, k=30))) for n in range(800)]
+    rows = [
+        (n % 700, "".join(rng.choices(FRAGMENTS, [1] * 12 + [3] * 4, k=30))) for n in range(800)
+    ]
     rows += [*awkward_rows(), *rows[:20], (None, rows[0][1]), (5, "0123456789abcdef 😀" * 5000)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     expected = []
@@ -54,7 +70,11 @@ def test_ownership_tells_examples_from_live_keys(spark):
         "https://ann:Zq7-made-up-9X@host.invalid": ["ann"],
         "Bearer h4Jd8Lq0Wz2Xc6Vb1Nm5Tr9": ["ann", "bo", "cy"],
     }
-    rows = [(10 * n + k, text, who) for n, text in enumerate(holders) for k, who in enumerate(holders[text])]
+    rows = [
+        (10 * n + k, text, who)
+        for n, text in enumerate(holders)
+        for k, who in enumerate(holders[text])
+    ]
     found = scan_secrets(with_clashing_columns(documents(spark, rows + rows[1:2])))
     verdicts = found.filter("doc_id % 10 = 0").selectExpr("doc_id", "inline(findings)")
     assert_rows(

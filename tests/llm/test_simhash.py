@@ -7,7 +7,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.support import awkward_rows, documents, prose, smallest_reachable, with_clashing_columns
+from tests.llm.support import (
+    awkward_rows,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
 from tickertone.llm import queries, simhash
@@ -24,7 +30,9 @@ def bit_by_bit(text):
 
 
 def components(ids, prints, distance=4):
-    return smallest_reachable(ids, lambda a, b: ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance)
+    return smallest_reachable(
+        ids, lambda a, b: ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance
+    )
 
 
 def test_the_sample_corpus_is_grouped_as_all_pairs_would_group_it(spark, sample_data):
@@ -51,7 +59,9 @@ def test_no_link_is_lost_or_added_at_the_exact_distance(spark, distance):
     prints = list({*centres, *near, *crowd, *decoys, 0, -(2**63)})
     nodes = frame(spark, zip(prints, prints), "node long, first_id long")
     grouped = with_components(nodes, simhash.fingerprint_links(nodes, distance, slice_rows=8))
-    assert_rows(grouped.select("node", "component_id"), zip(prints, components(prints, prints, distance)))
+    assert_rows(
+        grouped.select("node", "component_id"), zip(prints, components(prints, prints, distance))
+    )
 
 
 def test_awkward_rows_each_get_their_result(spark):
@@ -64,11 +74,15 @@ def test_awkward_rows_each_get_their_result(spark):
 def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     rows = [*awkward_rows(), (None, prose(1, 30), "web"), (9, prose(3, 20_000) + " more", "web")]
     kept = simhash.drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
-    assert_rows(kept, with_clashing_columns(documents(spark, [rows[n] for n in (0, 3, 4, 6, 7, 10)])))
+    assert_rows(
+        kept, with_clashing_columns(documents(spark, [rows[n] for n in (0, 3, 4, 6, 7, 10)]))
+    )
 
 
 def test_a_third_of_all_rows_may_be_copies(spark):
-    text = F.when(F.col("id") % 3 == 0, "one and the same").otherwise(F.md5(F.col("id").cast("string")))
+    text = F.when(F.col("id") % 3 == 0, "one and the same").otherwise(
+        F.md5(F.col("id").cast("string"))
+    )
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
     sizes = simhash.near_duplicate_groups(docs).groupBy("component_id").count().filter("count > 1")
     assert_rows(sizes, [(0, 10_000)])

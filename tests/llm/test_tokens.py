@@ -36,7 +36,9 @@ def test_any_text_gets_the_librarys_ids(fragments):
 def test_every_common_character_is_split_as_the_library_splits_it():
     for char in map(chr, range(0x2100)):
         text = f"a{char}a 1{char}1 .{char}. {char}{char} \n{char}"
-        expected = [text[start:end] for _, (start, end) in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
+        expected = [
+            text[start:end] for _, (start, end) in LIBRARY.pre_tokenizer.pre_tokenize_str(text)
+        ]
         assert list(CACHING.pre_tokens(text)) == [expected]
 
 
@@ -65,7 +67,9 @@ def test_counts_do_not_depend_on_the_first_tier(spark, rows, sample_documents):
     docs = with_clashing_columns(documents(spark, rows))
     counted = token_counts.with_token_count(docs, sample_documents=sample_documents)
     assert counted.columns == docs.columns
-    assert_rows(counted.select("doc_id", "n_tokens"), [(row[0], len(library_ids(row[1]))) for row in rows])
+    assert_rows(
+        counted.select("doc_id", "n_tokens"), [(row[0], len(library_ids(row[1]))) for row in rows]
+    )
 
 
 def test_a_tokenizer_that_rewrites_its_text_is_refused(spark):

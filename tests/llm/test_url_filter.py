@@ -47,4 +47,6 @@ def test_no_pages(spark, model):
 
 def test_training_needs_both_classes(spark):
     with pytest.raises(ValueError, match="both"):
-        url_filter.train(frame(spark, [("http://a/", True), (None, False)], "url string, blocked boolean"))
+        url_filter.train(
+            frame(spark, [("http://a/", True), (None, False)], "url string, blocked boolean")
+        )

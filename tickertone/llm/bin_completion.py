@@ -89,7 +89,7 @@ class _Search:
             self._in_stock |= bool(self._counts[size]) << size
 
     def _fillings(self, spare: int) -> Iterator[list[int]]:
-        """Undominated bins around the largest item that waste at most ``spare``, full ones first."""
+        """Undominated bins around the largest item that waste at most ``spare``, fullest first."""
         largest = self._in_stock.bit_length() - 1
         wasteful = []
         for filling, waste, unused in self._maximal_fillings(largest):

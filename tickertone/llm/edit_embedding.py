@@ -14,7 +14,7 @@ edit distance is verified.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup, broadcast_if_small
 from tickertone.llm.components import component_roots, with_components
+from tickertone.llm.edit_distance import edit_distance
 from tickertone.llm.workers import with_text_results
-from tickertone.operators.rows import with_costly
 from tickertone.sources.scratch import materialize
 
 # Fingerprints are comparable only if they were made with the same values.
@@ -46,7 +46,7 @@ _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of each whole text. That of a null or empty text is all zeros."""
-    return with_text_results(rows, lambda texts: zip(fingerprints(texts)), f"{name} string", text)
+    return with_text_results(rows, lambda texts: zip(fingerprints(texts)), f"{name} string", [text])
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -69,6 +69,22 @@ def bands(fingerprint: Column) -> Column:
     )
 
 
+def with_comparison(
+    pairs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDITED_SHARE
+) -> DataFrame:
+    """Compare each ``text`` and ``fingerprint`` with ``other_text`` and ``other_fingerprint``.
+
+    Adds ``likeness``, ``shared_bands`` and ``edits``. That is the exact edit distance if the pair
+    would link in ``near_copy_classes``, and otherwise null.
+    """
+    both = F.col("fingerprint"), F.col("other_fingerprint")
+    is_shared = F.zip_with(*map(bands, both), lambda a, b: a == b)
+    banded = pairs.withColumns(
+        {"likeness": likeness(*both), "shared_bands": F.size(F.array_remove(is_shared, False))}
+    )
+    return _with_edits(banded, F.col("shared_bands") > 0, max_edits, max_share)
+
+
 def near_copy_classes(
     docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDITED_SHARE
 ) -> DataFrame:
@@ -94,6 +110,20 @@ def near_copy_classes(
     )
 
 
+def _with_edits(
+    pairs: DataFrame, is_candidate: Column, max_edits: int, max_share: float
+) -> DataFrame:
+    def measure(texts: Iterator[str], others: Iterator[str]) -> Iterator[tuple]:
+        for pair in zip(texts, others):
+            yield (edit_distance(*pair, min(max_edits, int(max(map(len, pair)) * max_share))),)
+
+    sent = {
+        f"_{name}_to_verify": F.when(is_candidate, F.col(name)) for name in ("text", "other_text")
+    }
+    measured = with_text_results(pairs.withColumns(sent), measure, "edits int", list(sent))
+    return measured.withColumn("edits", F.when(is_candidate, F.col("edits"))).drop(*sent)
+
+
 def _verified_links(
     nodes: DataFrame, texts: DataFrame, max_edits: int, max_share: float
 ) -> DataFrame:
@@ -115,14 +145,12 @@ def _verified_links(
             .select(
                 F.greatest("node", "other").alias("node"),
                 F.least("node", "other").alias("other"),
-                allowed.alias("allowed"),
             )
             .distinct()
             .join(texts, "node")
             .join(texts.toDF("other", "other_text"), "other")
         )
-        measured = with_costly(pairs, "edits", F.levenshtein("text", "other_text", max_edits))
-        close = measured.filter(F.col("edits").between(0, F.col("allowed")))
+        close = _with_edits(pairs, F.lit(True), max_edits, max_share).dropna(subset="edits")
         return materialize(close.select("node", "other"))
 
     to_pivots = verified(buckets.filter(F.col("node") != F.col("other")))
@@ -166,7 +194,9 @@ def fingerprints(texts: Iterable[str]) -> list[str]:
     schedule, random, step = _sampling_schedule(), np.random.PCG64(SEED), 0
     while len(walking):
         # One byte per step and symbol holds a coin for each walk. No walk leaves the end mark.
-        tosses = random.random_raw(_STEPS_AT_ONCE * 32).astype("<u8").view(np.uint8).reshape(-1, 256)
+        tosses = (
+            random.random_raw(_STEPS_AT_ONCE * 32).astype("<u8").view(np.uint8).reshape(-1, 256)
+        )
         tosses[:, _END] = 0
         for coins in tosses:
             written = tape.take(places)

@@ -7,7 +7,8 @@
    number into a block index. Each pass over a source has its own, so no block repeats early.
 4. Slots join the blocks by index.
 
-Only positions are shuffled until a caller asks for text. Tokens are words between ASCII white space.
+Only positions are shuffled until a caller asks for text. Tokens are words between ASCII white
+space.
 """
 
 from __future__ import annotations
@@ -62,11 +63,9 @@ class Mix:
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The mix in training order: ``shard``, ``slot``, ``source``, ``n_words`` and ``text``."""
         passages = self._with_passages(docs).select("document.source", F.inline("passages"))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
         return passages.groupBy("shard", "slot", "source").agg(
-            F.sum("length").alias("n_words"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], "\n").alias(
-                "text"
-            ),
+            F.sum("length").alias("n_words"), F.array_join(in_order["text"], "\n").alias("text")
         )
 
     def taken_documents(self, docs: DataFrame) -> DataFrame:
@@ -102,8 +101,13 @@ class Mix:
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
     """Weigh sources by name; the key ``None`` stands for the null source."""
+    if min([default, *weights.values()]) < 0:
+        raise ValueError("Weights cannot be negative.")
     weight = F.coalesce(
-        *(F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items()),
+        *(
+            F.when(F.col("source").eqNullSafe(name), float(value))
+            for name, value in weights.items()
+        ),
         F.lit(float(default)),
     )
     return lambda sources: sources.withColumn("weight", weight)
@@ -198,7 +202,8 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("blocks", F.ceil(size / block_words))
         .withColumn(
             "draws",
-            F.expr("wanted div source_size * blocks") + F.ceil(F.col("wanted") % size / block_words),
+            F.expr("wanted div source_size * blocks")
+            + F.ceil(F.col("wanted") % size / block_words),
         )
     )
     index, full_blocks = draw % F.col("blocks"), F.floor(size / block_words)
@@ -235,10 +240,14 @@ def _draws_by_shard(quotas: DataFrame, recipe: Recipe) -> DataFrame:
         .groupBy("origin", shard.alias("shard"))
         .count()
     )
-    by_shard = BlockedOrder(["origin"], F.col("shard"), F.floor(F.col("shard") / math.isqrt(shards)))
+    by_shard = BlockedOrder(
+        ["origin"], F.col("shard"), F.floor(F.col("shard") / math.isqrt(shards))
+    )
     through = F.col("through")
     return by_shard.with_running(counts, {"through": F.col("count")}).select(
-        "origin", "shard", F.explode(F.sequence(through - F.col("count"), through - 1)).alias("draw")
+        "origin",
+        "shard",
+        F.explode(F.sequence(through - F.col("count"), through - 1)).alias("draw"),
     )
 
 

@@ -34,9 +34,10 @@ def cut_pieces(
     max_tokens: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
-    """Each document's tokens and ``end_id``, as ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Cut each document's tokens, followed by ``end_id``, into pieces that fit a sequence.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers. Only a document of over ``max_tokens`` is
+    A piece has ``doc_id``, its number ``piece``, the tokens before it (``start``), its ``length``,
+    and ``ids`` as little-endian unsigned 32-bit numbers. Only a document of over ``max_tokens`` is
     cut, and only its first piece can be shorter than that. A null or empty text is one piece that
     holds just ``end_id``. Repeated rows and rows with equal or null ids each get their pieces.
     """

@@ -41,7 +41,9 @@ class BoostedTrees:
                 feature, cut = _best_split(columns, leaf, 1 << level, slopes, curvatures)
                 leaf += (columns[feature] > cut) << level
                 splits.append((feature, cut))
-            slope, curvature = (np.bincount(leaf, each, 1 << DEPTH) for each in (slopes, curvatures))
+            slope, curvature = (
+                np.bincount(leaf, each, 1 << DEPTH) for each in (slopes, curvatures)
+            )
             steps = LEARNING_RATE * slope / (curvature + _LEAF_PENALTY)
             odds += steps[leaf]
             trees.append((*zip(*splits), steps))

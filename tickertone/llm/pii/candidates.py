@@ -128,7 +128,8 @@ def passes_checksum(kind: str, value: str) -> bool:
     """Luhn's check for a card, the remainder by 97 for a bank account; other kinds have none."""
     if kind == "card":
         digits = list(map(int, reversed(_digits(value))))
-        return (sum(digits[::2]) + sum(sum(divmod(2 * each, 10)) for each in digits[1::2])) % 10 == 0
+        doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return (sum(digits[::2]) + sum(doubled)) % 10 == 0
     if kind == "iban":
         compact = value.replace(" ", "")
         return int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1

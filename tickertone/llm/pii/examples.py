@@ -28,7 +28,11 @@ PERSONAL_FORMATS = {
         "+1 (###) ###-####",
     ),
     "ssn": ("%##-##-####", "0##-##-####", "1##-##-####"),
-    "iban": ("DE## #### #### #### #### ##", "ES######################", "GB## BANK #### #### #### ##"),
+    "iban": (
+        "DE## #### #### #### #### ##",
+        "ES######################",
+        "GB## BANK #### #### #### ##",
+    ),
 }
 # These are personal only if the words before them say so.
 AMBIGUOUS_FORMATS = {"phone": ("%#########", "%##-####", "0##########"), "ssn": ("%########",)}

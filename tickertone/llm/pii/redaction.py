@@ -63,8 +63,9 @@ def train(
     """Learn from each ``text`` and its true ``spans`` (kind, start, end); null means none.
 
     Up to ``max_candidates`` random candidates are used. Those of a quarter of the texts are held
-    back to calibrate the probabilities, and to set each kind's threshold as low as ``min_precision``
-    allows, though not under one half. It is an error if either part lacks true or false candidates.
+    back to calibrate the probabilities, and to set each kind's threshold as low as
+    ``min_precision`` allows, though not under one half. It is an error if either part lacks true or
+    false candidates.
     """
 
     def propose(texts: Iterator[str]) -> Iterator[tuple]:

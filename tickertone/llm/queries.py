@@ -140,6 +140,8 @@ def _span_digest(spans: Column, base: Column, kinds: Iterable[str]) -> list[Colu
 
 def _counts(spans: Column, field: str, values: Iterable[str]) -> list[Column]:
     return [
-        (F.size(spans) - F.size(F.array_remove(spans[field], value))).cast("bigint").alias(f"n_{value}")
+        (F.size(spans) - F.size(F.array_remove(spans[field], value)))
+        .cast("bigint")
+        .alias(f"n_{value}")
         for value in values
     ]

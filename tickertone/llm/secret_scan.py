@@ -75,8 +75,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``findings``, ordered by start and then as the detectors are.
 
-    A finding has ``start`` and ``end`` of the whole match (code points, end excluded), its ``kind``,
-    the ``owners`` and ``repositories`` that hold its secret anywhere in ``docs``, and a ``verdict``:
+    A finding has ``start`` and ``end`` of the whole match (code points, end excluded), its
+    ``kind``, the ``owners`` and ``repositories`` that hold its secret anywhere in ``docs``, and a
+    ``verdict``:
 
     * ``example``: held by at least ``example_owners`` and ``example_repositories``;
     * ``weak``: not that widespread, but a placeholder or too regular to be a key;
@@ -157,7 +158,9 @@ def _digest(secret: Column, min_length: int) -> Column:
         looks_random = (_entropy(value) >= MIN_ENTROPY_BITS) & ~value.rlike(_PLACEHOLDER)
         return F.when(
             F.length(value) >= min_length,
-            F.struct(F.unhex(F.sha2(value, 256)).alias("secret"), looks_random.alias("looks_random")),
+            F.struct(
+                F.unhex(F.sha2(value, 256)).alias("secret"), looks_random.alias("looks_random")
+            ),
         )
 
     # Passing the secret as a lambda's argument extracts it once rather than at every use.

@@ -152,4 +152,6 @@ def _split_patterns() -> tuple[re.Pattern, re.Pattern]:
 def _byte_alphabet() -> list[int]:
     """The character that stands for each byte: itself if visible, else the next from U+0100."""
     stand_ins = iter(range(256, 512))
-    return [byte if byte != 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256)]
+    return [
+        byte if byte != 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256)
+    ]

@@ -40,7 +40,7 @@ class Rule:
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
-    """What follows the first ``://``, with the host's A-Z in lower case. Without one, both empty."""
+    """What follows the first ``://``, or else nothing. The host's A-Z are in lower case."""
     host, path = (
         F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", group)
         for group in (1, 2)
@@ -86,7 +86,7 @@ def with_verdict(pages: DataFrame, model: PipelineModel, rules: Sequence[Rule] =
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
-    """Add the n-grams of host and path. All separators read as a space, so words keep their edges."""
+    """Add the n-grams of host and path. Separators read as spaces, which mark a word's edges."""
 
     def grams(part: str, length: int) -> Column:
         padded = F.concat(F.lit(" "), F.lower(part), F.lit(" "))

@@ -93,7 +93,9 @@ def near_duplicate_vectors(
     )
     return (
         rows.select("vec_id", "key")
-        .join(as_lookup(outcomes.select("key", "copies", "neighbours", "component_id")), "key", "left")
+        .join(
+            as_lookup(outcomes.select("key", "copies", "neighbours", "component_id")), "key", "left"
+        )
         .select(
             "vec_id",
             (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("neighbours")).alias("n_links"),

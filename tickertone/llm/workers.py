@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +16,26 @@ from tickertone.session import make_importable
 
 def with_text_results(
     rows: DataFrame,
-    analyse: Callable[[Iterator[str]], Iterable[tuple]],
+    analyse: Callable[..., Iterable[tuple]],
     fields: str,
-    text: str = "text",
+    texts: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Add the columns ``fields``: ``analyse`` turns a batch of texts into one tuple for each.
 
-    Null texts arrive as empty ones. Only the texts leave the JVM.
+    It gets an iterator for each of the columns ``texts``, in which null texts arrive as empty
+    ones. No other column leaves the JVM.
     """
     make_importable(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     result_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def analysed(texts: pa.Array) -> pa.Array:
-        return pa.array(list(analyse(value.as_py() or "" for value in texts)), result_type)
+    def analysed(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(analyse(*map(_one_by_one, columns))), result_type)
 
     results = "_" * max(map(len, rows.columns)) + "results"
     return (
-        with_costly(rows, results, analysed(F.col(text).cast("string")))
+        with_costly(rows, results, analysed(*(F.col(text).cast("string") for text in texts)))
         .withColumns({name: F.col(results)[name] for name in schema.names})
         .drop(results)
     )
@@ -56,3 +57,7 @@ def map_groups(
     """Transform the rows of each key, whose number the caller must bound."""
     make_importable(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(transform, schema)
+
+
+def _one_by_one(texts: pa.Array) -> Iterator[str]:
+    return (value.as_py() or "" for value in texts)
