@@ -24,4 +24,6 @@ def unreadable_except(folder: Path, is_needed: Callable[[dict], bool]) -> Iterat
 
 
 def lines_in(folder: Path) -> list[str]:
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
+    return [
+        line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()
+    ]

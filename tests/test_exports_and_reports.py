@@ -168,11 +168,15 @@ def test_growth_and_smoothing_take_a_ticker_and_a_span(spark, tmp_path):
 
 def test_the_status_of_chosen_tickers_leaves_the_rest_of_the_store_unread(spark, tmp_path, caplog):
     stored = talk("done", {0: ".", 2: "."}) + [message(f"t{number}", 1) for number in range(30)]
-    folder = write_data_folder(tmp_path, ticker_messages=stored, store_collections=[("new", "ticker")])
+    folder = write_data_folder(
+        tmp_path, ticker_messages=stored, store_collections=[("new", "ticker")]
+    )
     store, catalogue = f"{folder}/store", f"{folder}/store_collections.parquet"
     MessageStore(spark, store).import_table(f"{folder}/ticker_messages.parquet")
     with unreadable_except(tmp_path / "store", lambda row: row["ticker"] in ("done", "t1")):
-        status = reports.mining_status(spark, store, catalogue, folder, ["DONE", "T1"], MONDAY, MONDAY + 2 * DAY)
+        status = reports.mining_status(
+            spark, store, catalogue, folder, ["DONE", "T1"], MONDAY, MONDAY + 2 * DAY
+        )
     assert_rows(status, [("done", 0, 1, 1, 0, 0), ("t1", 1, 1, None, None, 2)])
     assert lines_in(tmp_path / "mining_list") == ["t1"]
     reports.mining_status(spark, store, catalogue, folder, ["New", "nope"])

@@ -71,7 +71,9 @@ def test_the_pairwise_scan_overlooks_a_pause_between_pairs(spark, step):
 def test_joined_summaries_equal_those_of_wider_blocks(spark):
     rng = random.Random(1)
     ids = rng.sample(range(-300, 300), 250)
-    stored = message_frame(spark, [message(rng.choice("aab"), n, time=NOON + n * DAY / 2) for n in ids])
+    stored = message_frame(
+        spark, [message(rng.choice("aab"), n, time=NOON + n * DAY / 2) for n in ids]
+    )
     narrow, wide = (
         gaps.block_summaries(gaps.timeline(stored, block=id_block(F.col("id"), bits)), MINING_HOLE)
         for bits in (3, 6)

@@ -51,9 +51,14 @@ def test_an_insert_opens_only_its_own_buckets_and_id_ranges(spark, tmp_path, job
     store = MessageStore(spark, str(tmp_path / "store"))
     store.import_table(write_parquet(tmp_path / "history", stored, schemas.TICKER_MESSAGES))
     known = {"a": 0, "b": 3 * IDS_PER_PERIOD}
-    replies = [reply(n, name, [element(known[name] + 1), element(known[name])]) for n, name in enumerate(known)]
+    replies = [
+        reply(n, name, [element(known[name] + 1), element(known[name])])
+        for n, name in enumerate(known)
+    ]
     feed = write_parquet(tmp_path / "feed", replies, schemas.FEED_REPLIES)
-    with unreadable_except(tmp_path / "store", lambda row: known.get(row["ticker"]) == row["id"]) as share:
+    with unreadable_except(
+        tmp_path / "store", lambda row: known.get(row["ticker"]) == row["id"]
+    ) as share:
         job(spark, feed, store.path, feed_format="parquet")
     assert share > 0.8
     added = store.read().filter("reply_id IS NOT NULL").select("ticker", "id")
@@ -74,10 +79,14 @@ def test_an_import_is_repeated_only_if_its_table_has_changed(spark, tmp_path):
 def test_neighbours_are_found_however_far_away(spark, tmp_path, monkeypatch, named_tickers):
     monkeypatch.setattr(ticker_layout, "MAX_NAMED_TICKERS", named_tickers)
     schema = "ticker string, step bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["ticker", "step"], ticker_layout.Layout("step", 40))
+    table = KeyedTable(
+        spark, str(tmp_path), schema, ["ticker", "step"], ticker_layout.Layout("step", 40)
+    )
     sparse = [("it's sparse", step) for step in (-900, 3, 100, 99_999)]
     table.upsert(frame(spark, sparse + [(name, n) for name in "ab" for n in range(200)], schema))
-    spans = frame(spark, [("a", 50, 51), ("it's sparse", 100, 100)], "ticker string, low long, high long")
+    spans = frame(
+        spark, [("a", 50, 51), ("it's sparse", 100, 100)], "ticker string, low long, high long"
+    )
     assert_rows(
         table.read_around(spans, before=2, after=1).drop("version"),
         [("a", n, (n > 51) - (n < 50)) for n in range(40, 62)]
@@ -89,7 +98,9 @@ def test_a_one_day_refresh_reads_little_even_right_after_a_snapshot(spark, tmp_p
     history = write_parquet(tmp_path / "history", years_of_talk(), schemas.TICKER_MESSAGES)
     store = MessageStore(spark, str(tmp_path / "store"), history)
     derived = DerivedTables(spark, str(tmp_path / "tables"))
-    bars = [row for name in TICKERS for row in closes(name, [10 + n % 9 for n in range(1100)], -400)]
+    bars = [
+        row for name in TICKERS for row in closes(name, [10 + n % 9 for n in range(1100)], -400)
+    ]
     derived.bring_up_to_date(store, frame(spark, bars, schemas.PRICE_DOWNLOADS))
     for table in (derived.bars, derived.sentiment, derived.price_history):
         table.snapshot()
@@ -122,9 +133,13 @@ def test_rolling_sentiment_reads_only_the_days_around_a_change(spark, tmp_path):
     def is_needed(row):
         return "bullish" in row and is_near_middle(row)
 
-    result = run_with_late_message(spark, tmp_path, sentiment.rolling_sentiment, earlier, late, is_needed)
+    result = run_with_late_message(
+        spark, tmp_path, sentiment.rolling_sentiment, earlier, late, is_needed
+    )
     counts = daily_counts(message_frame(spark, [*earlier, late]))
-    assert_rows(result, counts.withColumns(smoothed_indexes(by_trading_day())).select(result.columns))
+    assert_rows(
+        result, counts.withColumns(smoothed_indexes(by_trading_day())).select(result.columns)
+    )
 
 
 def test_sessions_read_only_their_neighbours(spark, tmp_path):
@@ -135,7 +150,13 @@ def test_sessions_read_only_their_neighbours(spark, tmp_path):
 
     late = message("a", 10**6, time=moment)
     result = run_with_late_message(
-        spark, tmp_path, attention.activity_sessions, years_of_talk(), late, is_needed, min_messages=2
+        spark,
+        tmp_path,
+        attention.activity_sessions,
+        years_of_talk(),
+        late,
+        is_needed,
+        min_messages=2,
     )
     assert_rows(result, [("a", moment, moment, 2, 1, 1)])
 
@@ -148,10 +169,15 @@ def test_resume_points_read_one_summary_for_each_distant_id_range(spark, tmp_pat
         is_range = row.get("block_messages", 0) > 1
         return row["ticker"] == "a" and (is_range or row.get("block") == 299 * 8)
 
-    earlier = [on_day(name, n) for name in TICKERS for n in range(512) if n not in (63, 64, 300, 301)]
+    earlier = [
+        on_day(name, n) for name in TICKERS for n in range(512) if n not in (63, 64, 300, 301)
+    ]
     stream = mining_streams.resume_points
     result = run_with_late_message(spark, tmp_path, stream, earlier, on_day("a", 300), is_needed)
-    assert_rows(result.filter(F.col("ticker") < "c"), [("a", 509, 1, 65 * 2**25), ("b", 508, 2, 302 * 2**25)])
+    assert_rows(
+        result.filter(F.col("ticker") < "c"),
+        [("a", 509, 1, 65 * 2**25), ("b", 508, 2, 302 * 2**25)],
+    )
     line = gaps.timeline(read_messages(spark, str(tmp_path / "inbox")))
     columns = ["ticker", "resume_id"]
     assert_rows(result.select(columns), gaps.resume_points(line, MINING_HOLE).select(columns))

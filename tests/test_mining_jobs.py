@@ -105,7 +105,9 @@ def test_a_scrape_skips_tickers_without_a_stream(
     assert_rows(stored_keys(spark, store), [("a", 0), ("a", 8), ("a", 9)])
 
 
-def test_a_scrape_reports_every_ticker_without_a_stream(spark, feed, pages, store, tmp_path, caplog):
+def test_a_scrape_reports_every_ticker_without_a_stream(
+    spark, feed, pages, store, tmp_path, caplog
+):
     strays = [f"stray{number:04d}" for number in range(1000)]
     (tmp_path / "tickers.txt").write_text("\n".join(strays))
     mining.scrape_round(spark, str(tmp_path / "tickers.txt"), pages, feed, store)
@@ -113,7 +115,9 @@ def test_a_scrape_reports_every_ticker_without_a_stream(spark, feed, pages, stor
     assert "without a stream: 1000," in caplog.text
 
 
-def test_replies_of_the_same_second_are_numbered_in_the_order_of_their_calls(spark, history, store, tmp_path):
+def test_replies_of_the_same_second_are_numbered_in_the_order_of_their_calls(
+    spark, history, store, tmp_path
+):
     loads = [{8: [4, 5], 7: [3, 2]}, {1: [6]}]
     for number, load in enumerate(loads):
         replies = [reply(reply_id, "a", list(map(element, ids))) for reply_id, ids in load.items()]
@@ -155,13 +159,17 @@ def test_a_backfill_follows_the_calls_that_landed(spark, pages, store, tmp_path)
     assert_rows(stored_keys(spark, store), [("a", number) for number in (22, 21, 18, 16, 14)])
 
 
-def test_recovery_takes_chosen_users_and_adds_nothing_twice(spark, history, store, tmp_path, caplog):
+def test_recovery_takes_chosen_users_and_adds_nothing_twice(
+    spark, history, store, tmp_path, caplog
+):
     followed = [element(2, author="ann", body="$A"), element(3, author="bo", body="$a")]
     inputs = (
         write_parquet(tmp_path / "users", followed, schemas.USER_MESSAGES),
         write_parquet(tmp_path / "catalogue", [("cy", "user")], schemas.CATALOGUE),
     )
     for users, added in [(["ANN", "Cy", "Dee"], [(2,)]), (None, [(3,)]), (None, [])]:
-        assert_rows(mining.recover_from_users(spark, *inputs, store, history, users).select("id"), added)
+        assert_rows(
+            mining.recover_from_users(spark, *inputs, store, history, users).select("id"), added
+        )
     assert caplog.messages == ["Unknown users: dee"]
     assert_rows(stored_keys(spark, store), [("a", 2), ("a", 3)])

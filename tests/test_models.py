@@ -151,7 +151,9 @@ def test_messages_made_only_of_rare_words_get_a_theme(spark):
     stored = [message("busy", number, body=" ".join(vocabulary)) for number in range(3)]
     stored.append(message("niche", 1, body="zirconium mine"))
     mix = topics.topic_mix(message_frame(spark, stored), topics=2)
-    assert_rows(mix.filter("ticker = 'niche'").select("top_words", "messages"), [("mine zirconium", 1)])
+    assert_rows(
+        mix.filter("ticker = 'niche'").select("top_words", "messages"), [("mine zirconium", 1)]
+    )
 
 
 def test_segments_that_do_not_settle_are_an_error(spark, sample_data, monkeypatch):

@@ -79,5 +79,7 @@ def test_ranks_run_on_across_slices(spark, rows, keys):
 def test_borders_are_counted_by_binary_search(spark, count):
     borders = list(range(2**62, 2**62 + 2 * count, 2))
     values = range(2**62 - 1, 2**62 + 17)
-    counted = spark.range(values.start, values.stop).select("id", borders_below(F.col("id"), borders))
+    counted = spark.range(values.start, values.stop).select(
+        "id", borders_below(F.col("id"), borders)
+    )
     assert_rows(counted, [(value, bisect_left(borders, value)) for value in values])

@@ -53,7 +53,9 @@ def test_a_snapshot_counts_as_a_change_only_in_place_of_expired_upserts(spark, t
         table.upsert(frame(spark, [("a", number, 0)], VALUES))
     assert_rows(table.keys_changed_after(2), [("a", 3), ("a", 4)])
     expired = shutil.ignore_patterns("000000000[123]-*")
-    remains = replace(table, path=shutil.copytree(table.path, str(tmp_path / "remains"), ignore=expired))
+    remains = replace(
+        table, path=shutil.copytree(table.path, str(tmp_path / "remains"), ignore=expired)
+    )
     assert_rows(remains.keys_changed_after(2), [("a", number) for number in range(1, 5)])
 
 

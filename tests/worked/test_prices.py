@@ -33,7 +33,12 @@ def test_the_tail_has_five_bars_of_which_the_last_two_have_no_growth(query):
 
 
 def test_the_last_bar_repeats_its_own_change(query):
-    bars = [*closes("a", [11]), bar("a", day(1), 0, 5), *closes("a", [8], 2), bar("b", day(0), 4, 5)]
+    bars = [
+        *closes("a", [11]),
+        bar("a", day(1), 0, 5),
+        *closes("a", [8], 2),
+        bar("b", day(0), 4, 5),
+    ]
     assert_rows(
         query("next_day_delta", price_bars=bars),
         [

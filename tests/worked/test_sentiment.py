@@ -17,7 +17,8 @@ def test_calendar_days_end_at_midnight_and_other_tags_make_no_day(query):
         message("a", 4, time="unreadable"),
     ]
     assert_rows(
-        query("calendar_day_counts", ticker_messages=said), [("a", day(0), 1, 0), ("a", day(1), 0, 1)]
+        query("calendar_day_counts", ticker_messages=said),
+        [("a", day(0), 1, 0), ("a", day(1), 0, 1)],
     )
 
 
@@ -34,7 +35,9 @@ def test_each_counted_day_has_a_row_for_both_stances(query):
 
 
 def test_a_rolling_window_is_null_until_it_is_full_and_skips_silent_days(query):
-    rolled = query("sentiment_rolling", ticker_messages=talk("a", {0: "++", 1: "-", 9: "+", 30: "-"}))
+    rolled = query(
+        "sentiment_rolling", ticker_messages=talk("a", {0: "++", 1: "-", 9: "+", 30: "-"})
+    )
     assert_rows(
         rolled.filter("window_days = 3").drop("ticker", "window_days"),
         [
@@ -119,8 +122,14 @@ def test_untagged_messages_do_not_interrupt_a_stance(query):
 
 
 def test_only_an_authors_last_message_of_a_day_votes(query):
-    said = [*talk("a", {0: "++-."}), message("a", 8, "bearish", author="bo"), message("a", 9, author=None)]
-    assert_rows(query("one_vote_sentiment", ticker_messages=said), [("a", day(0), 0, 2, -log(3), 4)])
+    said = [
+        *talk("a", {0: "++-."}),
+        message("a", 8, "bearish", author="bo"),
+        message("a", 9, author=None),
+    ]
+    assert_rows(
+        query("one_vote_sentiment", ticker_messages=said), [("a", day(0), 0, 2, -log(3), 4)]
+    )
 
 
 def test_a_spike_needs_ten_messages_three_times_the_baseline_and_four_weeks_of_history(query):

@@ -23,13 +23,22 @@ def test_each_step_of_lead_or_lag_loses_a_pair(query):
     tables = {"ticker_messages": talk("a", RISING), "price_bars": closes("a", [10, 11, 12, 16])}
     assert_rows(
         query("sentiment_lead_lag", **tables).drop("ticker"),
-        [(-2, 1, None), (-1, 2, None), (0, 3, 1.0), (1, 3, RISING_CORRELATION), (2, 2, None), (3, 1, None)],
+        [
+            (-2, 1, None),
+            (-1, 2, None),
+            (0, 3, 1.0),
+            (1, 3, RISING_CORRELATION),
+            (2, 2, None),
+            (3, 1, None),
+        ],
     )
 
 
 def test_equal_sentiments_share_a_quintile(query):
     cases = {"a": ("---", 9), "b": ("++-", 10), "c": ("+-+", 12), "d": ("+++", 15)}
-    said = [row for name, (signs, _) in cases.items() for row in talk(name, dict(enumerate(signs, -2)))]
+    said = [
+        row for name, (signs, _) in cases.items() for row in talk(name, dict(enumerate(signs, -2)))
+    ]
     bars = [row for name, (_, close) in cases.items() for row in closes(name, [close] * 8)]
     march = date(2016, 3, 1)
     assert_rows(

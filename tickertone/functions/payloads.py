@@ -38,7 +38,9 @@ def _elements(payload: Column, element_type: str) -> Column:
     # object or is missing from it displaces at least one of them.
     seal = F.xxhash64(payload).cast("string")
     guard = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"parts":['), guard, F.lit(","), payload, F.lit(","), guard, F.lit("]}"))
+    wrapped = F.concat(
+        F.lit('{"parts":['), guard, F.lit(","), payload, F.lit(","), guard, F.lit("]}")
+    )
     part = f"struct<{_SEAL}: string, messages: array<{element_type}>>"
     schema = f"parts array<{part}>, _corrupt_record string"
 

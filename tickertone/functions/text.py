@@ -28,4 +28,6 @@ def words(body: Column) -> Column:
 
 def cashtags(body: Column) -> Column:
     """The distinct lower-cased symbols that a body marks with a dollar sign."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(CASHTAG_PATTERN)), F.lower))
+    return F.array_distinct(
+        F.transform(F.regexp_extract_all(body, F.lit(CASHTAG_PATTERN)), F.lower)
+    )

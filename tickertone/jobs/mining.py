@@ -75,7 +75,7 @@ def store_replies(store: MessageStore, replies: DataFrame) -> DataFrame:
 
 
 def _store_until_duplicate(store: MessageStore, decoded_replies: DataFrame) -> DataFrame:
-    """Apply the stop rule, and return the deliveries that it saw, marked ``is_duplicate`` or not."""
+    """Apply the stop rule, and return the deliveries that it saw, with ``is_duplicate``."""
     delivered = materialize(deliveries(good_once(decoded_replies)))
     # What an interrupted run took from these same replies must not cut them short on the rerun.
     stored = store.read_near(delivered)
@@ -199,7 +199,9 @@ def backfill_feed(
     empty page or after ``calls`` calls, and its later replies store nothing.
     """
     messages = MessageStore(spark, store, history)
-    streams = materialize(stream_ids(read_pages(spark, pages)).filter("has_stream").select("ticker"))
+    streams = materialize(
+        stream_ids(read_pages(spark, pages)).filter("has_stream").select("ticker")
+    )
     replies = read_replies(spark, feed, feed_format).dropna(subset=["reply_id", "run_id"])
     opened = materialize(decoded(replies).transform(ticker_filter(streams)))
     made = materialize(backfill.budgeted(outcomes(opened).dropDuplicates(["reply_id"]), calls))
@@ -226,7 +228,8 @@ def recover_from_users(
     that it added. A ticker is known if it is catalogued or has stored messages.
     """
     messages = MessageStore(spark, store, history)
-    followed, collections = read_user_messages(spark, user_messages), read_catalogue(spark, catalogue)
+    followed = read_user_messages(spark, user_messages)
+    collections = read_catalogue(spark, catalogue)
     if users is not None:
         followed = followed.filter(F.col("author").isin([name.lower() for name in users]))
         names = inventory.known_names(followed, collections, inventory.USER_STORE)

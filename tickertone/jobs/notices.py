@@ -21,7 +21,9 @@ def report_names(names: DataFrame, problem: str, output: str, report: str) -> No
         log.warning("%s: %d, listed in %s", problem, count, path)
 
 
-def warn_about_unknown(wanted: Sequence[str] | None, known: DataFrame, kind: str = "tickers") -> None:
+def warn_about_unknown(
+    wanted: Sequence[str] | None, known: DataFrame, kind: str = "tickers"
+) -> None:
     """Log those of the names that a caller gave, in any case, which ``known`` does not hold."""
     if wanted:
         names = {name.lower() for name in wanted}

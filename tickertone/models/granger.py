@@ -33,7 +33,8 @@ def granger_tests(bars: DataFrame, counts: DataFrame) -> DataFrame:
     """Per ticker, the residuals of predicting a bar's change without and with past sentiment.
 
     An observation is a bar whose three predecessors all have a change and a sentiment. Each ticker
-    is fitted in one task, on rows that the calendar bounds, by a method that tolerates collinearity.
+    is fitted in one task, on rows that the calendar bounds, by a method that tolerates
+    collinearity.
     """
     past = {
         f"{name}_{lag}": F.lag(name, lag).over(by_bar_date())
@@ -55,7 +56,8 @@ def granger_tests(bars: DataFrame, counts: DataFrame) -> DataFrame:
 def f_upper_tail(statistic: float, residual_freedom: int) -> float:
     """The chance of a larger value under the F distribution with 3 and so many degrees of freedom.
 
-    That is the incomplete beta function I(x; a, 3/2), taken from a = 1/2 or 1 upwards in whole steps.
+    That is the incomplete beta function I(x; a, 3/2), taken from a = 1/2 or 1 upwards in whole
+    steps.
     """
     x = residual_freedom / (residual_freedom + 3 * statistic)
     if residual_freedom % 2:

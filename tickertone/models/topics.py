@@ -37,7 +37,9 @@ def topic_mix(messages: DataFrame, topics: int) -> DataFrame:
     )
     has_words = F.size("words") > 0
     assigned = texts.filter(~has_words).withColumn("topic", F.lit(NO_TOPIC))
-    hashing = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
+    )
     vectors = hashing.transform(texts.filter(has_words))
     if not vectors.isEmpty():
         themed = _fit(vectors, topics).transform(vectors).drop("features")

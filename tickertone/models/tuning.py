@@ -22,7 +22,7 @@ _CHOICE = ["ticker", "window_days", "horizon"]
 def candidate_series(
     bars: DataFrame, counts: DataFrame, spans: Sequence[int], horizons: Sequence[int]
 ) -> DataFrame:
-    """Per bar, a map from each span to its ``sentiment`` and from each horizon to its ``outcome``."""
+    """Per bar, maps from each span to its ``sentiment`` and each horizon to its ``outcome``."""
     if min([*spans, *horizons], default=0) < 1 or not (spans and horizons):
         raise ValueError("Tuning needs spans and horizons of at least 1.")
     spans, horizons = sorted(set(spans)), sorted(set(horizons))
@@ -63,7 +63,9 @@ def best_choices(series: DataFrame, split: date) -> DataFrame:
         .select("*", F.explode_outer("outcome").alias("horizon", "result"))
         .filter(F.col("result.growth").isNotNull() & (is_training | is_test))
         .groupBy(*_CHOICE, is_test.alias("is_test"))
-        .agg(F.count("*").alias("pairs"), correlation("index", "result.growth").alias("correlation"))
+        .agg(
+            F.count("*").alias("pairs"), correlation("index", "result.growth").alias("correlation")
+        )
         .groupBy(*_CHOICE)
         .agg(*figures)
         .filter(f"train_pairs >= {MIN_TRAINING_PAIRS} AND train_correlation IS NOT NULL")

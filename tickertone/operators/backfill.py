@@ -19,7 +19,9 @@ def budgeted(calls: DataFrame, budget: int) -> DataFrame:
     ``calls`` holds the outcome of each reply once, and should be cheap to read twice.
     """
     numbered = by_call("ticker", "run_id").with_running(
-        calls, totals={"call_no": F.lit(1)}, carried={"ended": F.when(F.col("status") == "empty", True)}
+        calls,
+        totals={"call_no": F.lit(1)},
+        carried={"ended": F.when(F.col("status") == "empty", True)},
     )
     unused = F.when(F.col("ended"), "after_end").when(F.col("call_no") > budget, "over_budget")
     return numbered.withColumn("unused", unused).drop("ended")
@@ -33,10 +35,13 @@ def call_log(calls: DataFrame, seen: DataFrame, resume_points: DataFrame, budget
     ``ends_run`` marks the call at which a run stops, with ``empty_page`` or ``budget``.
     """
     yields = seen.groupBy("reply_id").agg(
-        F.count_if(~F.col("is_duplicate")).alias("stored"), F.bool_or("is_duplicate").alias("met_known")
+        F.count_if(~F.col("is_duplicate")).alias("stored"),
+        F.bool_or("is_duplicate").alias("met_known"),
     )
     status, outcome = F.col("status"), F.col("outcome")
-    if_used = F.when(status != "ok", status).when(F.col("met_known"), "duplicate").otherwise("continued")
+    if_used = (
+        F.when(status != "ok", status).when(F.col("met_known"), "duplicate").otherwise("continued")
+    )
     cursor = (
         F.when(outcome == "continued", F.col("next_max_id"))
         .when(outcome == "duplicate", F.col("resume_id"))

@@ -65,7 +65,8 @@ def _beaten_offers(offers: DataFrame) -> DataFrame:
 
     All blocks are first walked as if no other stored anything. After that, only those are walked
     again that offer an id on which an earlier block's claim has changed. A ticker's first block is
-    right at once and each pass puts at least one more right, so the passes end with the exact answer.
+    right at once and each pass puts at least one more right, so the passes end with the exact
+    answer.
     """
     rivalries = (
         offers.groupBy(*_MESSAGE)

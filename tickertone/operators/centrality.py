@@ -171,7 +171,8 @@ def _neighbour_counts(links: DataFrame, crowds: DataFrame | None) -> DataFrame:
     )
     only_direct = outside(direct, _WIDEST).join(beyond, ["circle", "other"], "left_anti")
     gains += [per_ticker(beyond, ["circle"]), only_direct.select("ticker", F.lit(1))]
-    return reduce(DataFrame.union, gains).groupBy("ticker").agg(F.sum("neighbours").alias("neighbours"))
+    by_ticker = reduce(DataFrame.union, gains).groupBy("ticker")
+    return by_ticker.agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _circles(crowds: DataFrame) -> DataFrame:

@@ -173,7 +173,9 @@ def coarser_summaries(summaries: DataFrame, hole: timedelta, bits: int) -> DataF
     )
 
 
-def _block_summaries_for_long_holes(line: DataFrame, hole: timedelta, parts: DataFrame) -> DataFrame:
+def _block_summaries_for_long_holes(
+    line: DataFrame, hole: timedelta, parts: DataFrame
+) -> DataFrame:
     """The same summaries without shuffling messages, for holes far longer than a usual block.
 
     A block can only have an inner hole if its times span one. Just those few are read again.
@@ -373,10 +375,12 @@ def mining_progress(
             F.sum("messages").alias("messages"),
         )
     )
-    earlier = Window.partitionBy("ticker").orderBy(first_day).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("ticker").orderBy(first_day)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     counted_through = F.greatest(F.max(last_day).over(earlier), F.date_sub(first_day, 1))
+    new_days = F.greatest(F.datediff(last_day, counted_through), F.lit(0))
     return (
-        by_first_day.withColumn("new_days", F.greatest(F.datediff(last_day, counted_through), F.lit(0)))
+        by_first_day.withColumn("new_days", new_days)
         .groupBy("ticker")
         .agg(
             F.max("gap_id").alias("gap_id"),

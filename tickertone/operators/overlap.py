@@ -139,7 +139,11 @@ def _candidates(shown: DataFrame, threshold: Threshold) -> DataFrame:
         .agg(F.count("*").alias("shared"))
         .filter(threshold.is_met(at_most, _in_either(at_most)))
         .select(
-            *(by_name[side][name].alias(f"{name}_{side}") for name in ("ticker", "size") for side in "ab"),
+            *(
+                by_name[side][name].alias(f"{name}_{side}")
+                for name in ("ticker", "size")
+                for side in "ab"
+            ),
             "shared",
             by_who_shows_less("is_smaller_a", "is_smaller_b").alias("is_smaller"),
             by_who_shows_less("ticker_a", "ticker_b").alias("ticker"),

@@ -67,14 +67,16 @@ def price_history(bars: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def price_history_revisions(bars: DataFrame, counts: DataFrame) -> DataFrame:
-    """New ``growth`` and ``smoothed`` values, from bars and counts that know their side of a change.
+    """New ``growth`` and ``smoothed`` values, from the bars and counts around a change.
 
     Growth looks ahead and smoothing looks back. So a change reaches growth only up to its own
     dates, and smoothing only from them on. Either is null where the change does not reach it.
     """
     indexes = (index.alias(name) for name, index in smoothed_indexes(by_trading_day()).items())
     growth = bars.withColumn("growth", F.struct(growth_ahead(GROWTH_BARS).alias("growth_7d")))
-    smoothed = counts.withColumns({"smoothed": F.struct(*indexes), "bar_date": F.col("trading_day")})
+    smoothed = counts.withColumns(
+        {"smoothed": F.struct(*indexes), "bar_date": F.col("trading_day")}
+    )
     return (
         growth.filter("side <= 0")
         .select(*KEY, "growth")

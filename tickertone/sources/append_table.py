@@ -51,7 +51,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
         load = self._folder(self.last_load() + 1)
-        writer = self.layout.laid_out(rows).write.partitionBy(*FOLDERS) if self.layout else rows.write
+        writer = self.layout.writer(rows) if self.layout else rows.write
         writer.parquet(load)
         return self.spark.read.schema(self._stored_schema).parquet(load).drop(*FOLDERS)
 

@@ -62,7 +62,8 @@ class KeyedTable:
         """
         if matching is None:
             return self._current(Selection()).select(*self._columns)
-        selection = self.layout.selection(self.layout.spans(matching)) if self.layout else Selection()
+        layout = self.layout
+        selection = layout.selection(layout.spans(matching)) if layout else Selection()
         rows = self._current(selection).join(matching, matching.columns, "left_semi")
         return rows.select(*self._columns)
 
@@ -86,10 +87,14 @@ class KeyedTable:
         def within(reach: DataFrame, selection: Selection) -> DataFrame:
             is_reached = position.between(F.coalesce(low, position), F.coalesce(high, position))
             rows = self._current(selection).join(reach, "ticker").filter(is_reached)
-            return rows.select(*self._columns, side.alias("side"), F.col("_version").alias("version"))
+            return rows.select(
+                *self._columns, side.alias("side"), F.col("_version").alias("version")
+            )
 
         margin = layout.period_length // 4
-        near = spans.withColumns({"start": low, "end": high, "low": low - margin, "high": high + margin})
+        near = spans.withColumns(
+            {"start": low, "end": high, "low": low - margin, "high": high + margin}
+        )
         nearby = layout.selection(near)
         found = within(near, nearby).groupBy("ticker").agg(
             (F.count_if(F.col("side") < 0) >= before).alias("has_before"),
@@ -134,7 +139,9 @@ class KeyedTable:
         for them, with all of its keys.
         """
         newer = [write for write in self._writes() if write.version > version]
-        is_unbroken = all(write.version == number for number, write in enumerate(newer, version + 1))
+        is_unbroken = all(
+            write.version == number for number, write in enumerate(newer, version + 1)
+        )
         counted = [
             write
             for write in newer
@@ -169,7 +176,7 @@ class KeyedTable:
             F.lit(version).cast("long").alias("_version"),
             removed.eqNullSafe(True).alias("_removed"),
         )
-        writer = self.layout.laid_out(rows).write.partitionBy(*FOLDERS) if self.layout else rows.write
+        writer = self.layout.writer(rows) if self.layout else rows.write
         writer.parquet(folder)
         if not is_complete(self.spark, folder):
             raise RuntimeError("The output committer must be set to write _SUCCESS markers.")

@@ -53,7 +53,8 @@ class MessageStore:
         """The messages of some tickers, given in any case."""
         names = [ticker.lower() for ticker in tickers]
         wanted = F.explode(F.lit(names).cast("array<string>")).alias("ticker")
-        return self.read_near(self.spark.range(1).select(wanted)).filter(F.col("ticker").isin(names))
+        nearby = self.read_near(self.spark.range(1).select(wanted))
+        return nearby.filter(F.col("ticker").isin(names))
 
     def last_settled_load(self) -> int:
         """The number of the latest insert that is no longer being written."""
@@ -64,7 +65,7 @@ class MessageStore:
         return _stored_columns(self._scan(Selection()).filter(F.col("load").between(first, last)))
 
     def import_table(self, path: str) -> None:
-        """Copy in an existing table's unstored messages, unless that was done and it is unchanged."""
+        """Copy in a table's unstored messages, unless it is unchanged since its last import."""
         receipt = f"{self.path}/_imports/{folders.signature(self.spark, path)}"
         if not folders.exists(self.spark, receipt):
             self.insert_absent(self._read_history(path))
@@ -85,7 +86,8 @@ class MessageStore:
             messages = messages.join(known, KEY, "left_anti")
         if "ingest_seq" not in messages.columns:
             sequence = F.col("rank_no") + ((last_load + 1) << _SEQUENCE_BITS)
-            messages = with_rank(messages, list(map(F.col, order))).withColumn("ingest_seq", sequence)
+            ranked = with_rank(messages, [F.col(name) for name in order])
+            messages = ranked.withColumn("ingest_seq", sequence)
         return _stored_columns(self._table.append(_stored_columns(messages)))
 
     @property

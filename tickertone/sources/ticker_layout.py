@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 16
@@ -62,10 +62,10 @@ class Layout:
     def position(self) -> Column:
         return (F.unix_date(self.along) if self.is_date else F.col(self.along)).cast("long")
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows ready to be written partitioned by ``FOLDERS``."""
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that puts rows into their folders."""
         dated = rows.withColumn("period", self._period_of(self.position))
-        return laid_out(dated, self.buckets, "period", along=self.along)
+        return laid_out(dated, self.buckets, "period", along=self.along).write.partitionBy(*FOLDERS)
 
     def spans(self, rows: DataFrame) -> DataFrame:
         """The span of each ticker's rows. It is open if they do not have the column ``along``."""
@@ -80,7 +80,8 @@ class Layout:
             F.when(F.count(end) == F.count("*"), outermost(end)).alias(end)
             for end, outermost in (("low", F.min), ("high", F.max))
         )
-        last = F.when(F.col("high").isNull(), _LAST_PERIOD).otherwise(self._period_of(F.col("high")))
+        high = F.col("high")
+        last = F.when(high.isNull(), _LAST_PERIOD).otherwise(self._period_of(high))
         cells = (
             spans.withColumn("first", self._period_of(F.zeroifnull("low")))
             .groupingSets([["first"], ["first", "ticker"]], "first", "ticker")

@@ -53,7 +53,7 @@ def top_watched(
 def sessions_table(
     spark: SparkSession, output: str, max_pause_minutes: int = MAX_PAUSE_MINUTES
 ) -> KeyedTable:
-    """The table that ``activity_sessions`` keeps. It also holds sessions that are still too small."""
+    """The table that ``activity_sessions`` keeps, sessions that are still too small included."""
     slots_per_period = -(-_SESSION_PERIOD // timedelta(minutes=max_pause_minutes))
     layout = Layout("slot", slots_per_period, buckets=4)
     return KeyedTable(spark, f"{output}/sessions", activity.TIME_SLOT, ["ticker", "slot"], layout)
