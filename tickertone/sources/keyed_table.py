@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tickertone.sources.folders import child_names, is_complete
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import no_rows
-from tickertone.sources.ticker_layout import FOLDER_SCHEMA, FOLDERS, Layout, Selection
+from tickertone.sources.ticker_layout import FOLDER_SCHEMA, Layout, Selection
 
 _FOLDER_NAME = re.compile(r"\d{10}-(changes|snapshot)(-\d+)*")
 
