@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training.
 
 The operators take DataFrames with the columns that they name and ignore all others. Where one adds
-columns to its input, they replace input columns of the same name. A null text counts as empty.
-The rest of the library does not depend on this package.
+columns to its input, they replace input columns of the same name. Ids are whole numbers, and a null
+text counts as empty. The rest of the library does not depend on this package.
 """

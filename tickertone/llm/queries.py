@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter
+from tickertone.llm.edit_embedding import near_copy_classes
 from tickertone.llm.pii import redaction
 from tickertone.llm.pii.examples import annotated_sentences
 from tickertone.llm.tables import Corpus
@@ -28,6 +29,11 @@ URL_RULES = (
 )
 
 
+def edit_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's edit fingerprint, and its class of texts that are a few edits apart."""
+    return near_copy_classes(Corpus(spark, data_dir).documents)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(Corpus(spark, data_dir).documents)
