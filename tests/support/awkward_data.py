@@ -10,7 +10,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from tests.support.rows import DAY, HOUR, SECOND, bar, element, message, page, reply
+from tests.support.rows import DAY, HOUR, SECOND, bar, closes, element, message, page, reply, talk
 
 TICKERS = ["zqvu", "brk.b", "0007", "a/b=c", "é", "flat", "Upper", ""]
 
@@ -33,10 +33,10 @@ def awkward_tables() -> dict[str, list]:
     rng = random.Random(5)
     stored = _messages(rng)
     return {
-        "ticker_messages": stored,
+        "ticker_messages": stored + _veteran_messages(first_seq=len(stored)),
         "user_messages": _user_messages(rng, stored),
         "feed_replies": _replies(rng),
-        "price_bars": _downloads(rng),
+        "price_bars": _downloads(rng) + closes("Veteran", [9, 12, math.nan, 10, 10] * 16, 240),
         "symbol_pages": _pages(rng),
         "store_collections": [
             *((name, "ticker") for name in [*TICKERS[:-3], "flat", "vacant"]),
@@ -76,6 +76,12 @@ def _messages(rng: random.Random) -> list[dict]:
     return [{**row, "ingest_seq": number} for number, row in enumerate(rows)]
 
 
+def _veteran_messages(first_seq: int) -> list[dict]:
+    """A history that runs through the turn of the year and repeats itself, so that spans tie."""
+    said = talk("veteran", dict(enumerate(["+", "-", "++"] * 27, start=240)))
+    return [{**row, "ingest_seq": first_seq + row["id"]} for row in said]
+
+
 def _user_messages(rng: random.Random, stored: list[dict]) -> list[dict]:
     rows = []
     for source in rng.sample(stored, 120):
