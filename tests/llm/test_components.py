@@ -23,10 +23,11 @@ def test_a_long_chain_and_a_star_each_get_one_root(spark, links_per_task):
     assert_rows(members, [(sorted(chain),), (star,)])
 
 
-def test_members_of_a_crowded_bucket_meet_once_in_small_tiles(spark):
+@pytest.mark.parametrize("settled", [0, 75, 90])
+def test_members_of_a_crowded_bucket_meet_once_in_small_tiles(spark, settled):
     buckets = {1: range(90), 2: range(88, 92), 3: [7]}
     members = [(bucket, node) for bucket in buckets for node in buckets[bucket]]
-    tiles = tiled(frame(spark, members, "bucket long, node long"), slice_rows=10)
+    tiles = tiled(frame(spark, members, "bucket long, node long"), 10, F.col("node") < settled)
     assert tiles.groupBy("tile").count().agg(F.max("count")).first()[0] < 40
 
     def list_pairs(batch):
@@ -36,5 +37,6 @@ def test_members_of_a_crowded_bucket_meet_once_in_small_tiles(spark):
             )
 
     pairs = map_tiles(tiles, list_pairs, LINKS).selectExpr("least(*)", "greatest(*)")
+    expected = [pair for nodes in buckets.values() for pair in combinations(nodes, 2)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_rows(pairs, [pair for nodes in buckets.values() for pair in combinations(nodes, 2)])
+        assert_rows(pairs, [pair for pair in expected if max(pair) >= settled])

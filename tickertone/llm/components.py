@@ -35,6 +35,9 @@ class Forest:
             left, right = left[apart], right[apart]
             np.minimum.at(self._parents, np.maximum(left, right), np.minimum(left, right))
 
+    def are_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._find(self.places[left]) != self._find(self.places[right])
+
     def roots(self) -> np.ndarray:
         """For each of ``nodes``, the smallest node of its set."""
         return self.nodes[self._find(np.arange(len(self.nodes)))]

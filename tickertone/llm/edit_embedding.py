@@ -15,15 +15,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup, broadcast_if_small
-from tickertone.llm.components import component_roots, with_components
+from tickertone.llm.components import LINKS, Forest, component_roots, with_components
 from tickertone.llm.edit_distance import edit_distance
+from tickertone.llm.tiles import map_tiles, meetings, tiled
 from tickertone.llm.workers import with_text_results
 from tickertone.sources.scratch import materialize
 
@@ -33,8 +36,7 @@ SAMPLES_PER_WALK = 32
 BAND_DIGITS = 8
 SEED = 2016
 
-MAX_EDITS = 100
-MAX_EDITED_SHARE = 0.1
+SLICE_TEXTS = 128
 
 _DIGITS = WALKS * SAMPLES_PER_WALK
 _ALPHABET = 251
@@ -44,6 +46,19 @@ _LONGEST_WALK = 2**34
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """Near copies are at most so many ``edits`` apart, and at most that ``share`` of the longer."""
+
+    edits: int = 100
+    share: float = 0.1
+
+    def distance(self, left: str, right: str) -> int | None:
+        """The exact edit distance of two near copies; None for any other texts."""
+        limit = min(self.edits, int(self.share * max(len(left), len(right))))
+        return edit_distance(left, right, limit)
+
+
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of each whole text. That of a null or empty text is all zeros."""
     return with_text_results(rows, lambda texts: zip(fingerprints(texts)), f"{name} string", [text])
@@ -69,9 +84,7 @@ def bands(fingerprint: Column) -> Column:
     )
 
 
-def with_comparison(
-    pairs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDITED_SHARE
-) -> DataFrame:
+def with_comparison(pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Compare each ``text`` and ``fingerprint`` with ``other_text`` and ``other_fingerprint``.
 
     Adds ``likeness``, ``shared_bands`` and ``edits``. That is the exact edit distance if the pair
@@ -82,18 +95,15 @@ def with_comparison(
     banded = pairs.withColumns(
         {"likeness": likeness(*both), "shared_bands": F.size(F.array_remove(is_shared, False))}
     )
-    return _with_edits(banded, F.col("shared_bands") > 0, max_edits, max_share)
+    return _with_edits(banded, F.col("shared_bands") > 0, tolerance)
 
 
-def near_copy_classes(
-    docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDITED_SHARE
-) -> DataFrame:
+def near_copy_classes(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``class_id``, the smallest id that links reach.
 
-    Texts link if they share a band and are at most ``max_edits`` character edits apart, which
-    must also be at most ``max_share`` of the longer one. Links are never wrong, but the more
-    places were edited, the likelier one is missed. Equal texts, the empty ones among them, always
-    share a class. Repeated rows each get their row; a class with only null ids is named null.
+    Texts link if they share a band and lie within the tolerance. Links are never wrong, but the
+    more places were edited, the likelier one is missed. Equal texts, null and empty ones among
+    them, share a class. Repeated rows each get their row; a class with only null ids is named null.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
@@ -103,85 +113,80 @@ def near_copy_classes(
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _verified_links(nodes, texts, max_edits, max_share)
+    links = _verified_links(nodes, texts, tolerance)
     classes = with_components(nodes, links).select("digest", "component_id")
     return members.join(as_lookup(classes), "digest").select(
         "doc_id", "fingerprint", F.col("component_id").alias("class_id")
     )
 
 
-def _with_edits(
-    pairs: DataFrame, is_candidate: Column, max_edits: int, max_share: float
-) -> DataFrame:
-    def measure(texts: Iterator[str], others: Iterator[str]) -> Iterator[tuple]:
-        for pair in zip(texts, others):
-            yield (edit_distance(*pair, min(max_edits, int(max(map(len, pair)) * max_share))),)
-
+def _with_edits(pairs: DataFrame, is_candidate: Column, tolerance: Tolerance) -> DataFrame:
     sent = {
         f"_{name}_to_verify": F.when(is_candidate, F.col(name)) for name in ("text", "other_text")
     }
-    measured = with_text_results(pairs.withColumns(sent), measure, "edits int", list(sent))
+    measured = with_text_results(
+        pairs.withColumns(sent),
+        lambda *texts: zip(map(tolerance.distance, *texts)),
+        "edits int",
+        list(sent),
+    )
     return measured.withColumn("edits", F.when(is_candidate, F.col("edits"))).drop(*sent)
 
 
-def _verified_links(
-    nodes: DataFrame, texts: DataFrame, max_edits: int, max_share: float
-) -> DataFrame:
+def _verified_links(nodes: DataFrame, texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Enough links to connect all texts that share a band and pass verification.
 
     Each member of a bucket is first held against the bucket's pivot, which settles a group of near
-    copies in linear time. Only members that this leaves unconnected to the pivot meet the others.
+    copies in linear time. Only members that this leaves apart from the pivot meet the others, in
+    tiles. Texts that share no band are not moved.
     """
     buckets = materialize(_shared_buckets(nodes))
-    wanted = materialize(nodes.select("node", "digest").join(buckets, "node", "left_semi"))
+    wanted = materialize(nodes.join(buckets, "node", "left_semi"))
     texts = materialize(
-        texts.join(broadcast_if_small(wanted), "digest").select("node", "text").distinct()
+        texts.join(broadcast_if_small(wanted), "digest")
+        .select("node", bands(F.col("fingerprint")).alias("bands"), "text")
+        .dropDuplicates(["node"])
     )
-    allowed = F.least(F.lit(max_edits), F.greatest("size", "other_size") * max_share)
-
-    def verified(candidates: DataFrame) -> DataFrame:
-        pairs = (
-            candidates.filter(F.abs(F.col("size") - F.col("other_size")) <= allowed)
-            .select(
-                F.greatest("node", "other").alias("node"),
-                F.least("node", "other").alias("other"),
-            )
-            .distinct()
-            .join(texts, "node")
-            .join(texts.toDF("other", "other_text"), "other")
-        )
-        close = _with_edits(pairs, F.lit(True), max_edits, max_share).dropna(subset="edits")
-        return materialize(close.select("node", "other"))
-
-    to_pivots = verified(buckets.filter(F.col("node") != F.col("other")))
+    pairs = (
+        buckets.filter(F.col("node") != F.col("other"))
+        .select("node", "other")
+        .distinct()
+        .join(texts, "node")
+        .join(texts.select("node", "text").toDF("other", "other_text"), "other")
+    )
+    close = _with_edits(pairs, F.lit(True), tolerance).dropna(subset="edits")
+    to_pivots = materialize(close.select("node", "other"))
     roots = materialize(component_roots(to_pivots))
     classed = materialize(
         buckets.join(roots, "node", "left")
         .join(roots.toDF("other", "pivot_root"), "other", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("is_apart", F.col("root") != F.coalesce("pivot_root", "other"))
-        .select("bucket", "node", "size", "root", "is_apart")
     )
-    others = classed.drop("is_apart").toDF("bucket", "other", "other_size", "other_root")
-    unsettled = classed.filter("is_apart").join(others, "bucket")
-    return to_pivots.union(verified(unsettled.filter(F.col("root") != F.col("other_root"))))
+    tiles = tiled(classed, SLICE_TEXTS, settled=F.col("root") == F.coalesce("pivot_root", "other"))
+    further = map_tiles(tiles.join(texts, "node"), partial(_link_classes, tolerance), LINKS)
+    return to_pivots.union(further)
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets that have several, each beside the pivot (``other``)."""
-    members = nodes.select(
-        "node", "size", F.posexplode(bands(F.col("fingerprint"))).alias("band", "bits")
-    ).select("node", "size", F.xxhash64("band", "bits").alias("bucket"))
-    pivots = (
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.min("node").alias("other"),
-            F.min_by("size", "node").alias("other_size"),
-        )
-        .filter(F.col("members") > 1)
-    )
-    return members.join(as_lookup(pivots.drop("members")), "bucket")
+    banded = nodes.select("node", F.posexplode(bands(F.col("fingerprint"))).alias("band", "bits"))
+    members = banded.select("node", "band", F.xxhash64("band", "bits").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    return members.join(as_lookup(pivots.filter("size > 1").drop("size")), "bucket")
+
+
+def _link_classes(tolerance: Tolerance, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Verify a pair only in its first shared band, and only while nothing else connects it."""
+    texts, own_band = batch["text"].to_pylist(), batch["band"].to_numpy()
+    all_bands = batch["bands"].flatten().to_numpy().reshape(len(batch), -1)
+    forest = Forest(batch["root"].to_numpy())
+    for left, right in meetings(batch):
+        is_first = (all_bands[left] == all_bands[right]).argmax(axis=1) == own_band[left]
+        is_due = is_first & forest.are_apart(left, right)
+        left, right = left[is_due], right[is_due]
+        close = [tolerance.distance(texts[a], texts[b]) is not None for a, b in zip(left, right)]
+        forest.join(left[close], right[close])
+    yield forest.links()
 
 
 def fingerprints(texts: Iterable[str]) -> list[str]:

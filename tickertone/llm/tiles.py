@@ -10,35 +10,45 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup
 from tickertone.llm.workers import map_batches
 
 
-def tiled(members: DataFrame, slice_rows: int) -> DataFrame:
+def tiled(members: DataFrame, slice_rows: int, settled: Column | None = None) -> DataFrame:
     """Replace each ``node``'s ``bucket`` by the tiles in which it takes part, and its ``side``.
 
-    Members that are alone in their bucket need no tile. ``members`` is read twice.
+    Members that are alone in their bucket need no tile, and ``settled`` members do not meet each
+    other. ``members`` is read twice.
     """
+    settled = F.lit(False) if settled is None else settled
+    open_slices, settled_slices = F.col("open_slices"), F.col("settled_slices")
     shared = (
         members.groupBy("bucket")
-        .count()
-        .filter(F.col("count") > 1)
-        .select("bucket", F.ceil(F.col("count") / slice_rows).alias("slices"))
+        .agg(F.count_if(~settled).alias("open"), F.count_if(settled).alias("settled"))
+        .filter("open > 0 AND open + settled > 1")
+        .select(
+            "bucket",
+            F.ceil(F.col("open") / slice_rows).alias("open_slices"),
+            F.ceil(F.col("settled") / slice_rows).alias("settled_slices"),
+        )
     )
-    own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other_slice")
+    lot, other = F.xxhash64("node"), F.col("other_slice")
+    own = F.when(settled, open_slices + F.pmod(lot, settled_slices))
+    own = own.otherwise(F.pmod(lot, open_slices))
+    slices_met = open_slices + F.when(settled, 0).otherwise(settled_slices)
     return (
         members.join(as_lookup(shared), "bucket")
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices_met - 1)))
         .withColumns(
             {
                 "tile": F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)),
                 "side": F.signum(own - other).cast("tinyint"),
             }
         )
-        .drop("bucket", "slices", "other_slice")
+        .drop("bucket", "open_slices", "settled_slices", "other_slice")
     )
 
 
@@ -57,7 +67,7 @@ def map_tiles(
 def meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the members that meet, in vectors no longer than the batch.
 
-    Over all tiles, any two members of a bucket meet exactly once.
+    Over all tiles, any two members of a bucket meet exactly once, unless both are settled.
     """
     tiles, sides = batch["tile"].to_numpy(), batch["side"].to_numpy()
     left = np.arange(len(batch))
