@@ -14,6 +14,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans. These let them reuse the code generated for those.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
