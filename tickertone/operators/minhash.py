@@ -1,0 +1,70 @@
+"""Pairs of tickers with similar sets of items, proposed by MinHash and then counted exactly."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.joins import as_lookup
+from tickertone.operators.overlap import Threshold, overlapping_pairs, shared_items, tile_sides
+from tickertone.sources.scratch import materialize
+
+# A pair with a Jaccard index of 0.3 shares one of these bands 99.6% of the time.
+BANDS = 200
+HASHES_PER_BAND = 3
+
+# Few enough aggregates per row for Spark to compile them.
+_BANDS_PER_ROW = 10
+
+
+def similar_pairs(members: DataFrame, item: str, threshold: Threshold) -> DataFrame:
+    """Nearly all pairs that reach a Jaccard threshold of 0.3 or more, with their exact ``jaccard``.
+
+    ``members`` holds each ticker and ``item`` once and should be cheap to read again. Items that
+    most tickers have crowd the bands, and are just what prefix filtering copes with. So if the
+    bands would pair up more rows than they hold, that search takes over.
+    """
+    bands = materialize(_bands(members, item).filter(F.col("size") >= threshold.size))
+    shared = shared_items(bands)
+    if (shared.agg(F.sum("width")).first()[0] or 0) > bands.count():
+        return overlapping_pairs(members, item, threshold).select("ticker_a", "ticker_b", "jaccard")
+
+    small, large = tile_sides(shared, shared, ["ticker", "size"])
+    candidates = (
+        small.join(large, ["item", "tile"])
+        .filter("size_a < size_b OR size_a = size_b AND ticker_a < ticker_b")
+        .filter(threshold.is_met(F.col("size_a"), F.col("size_b")))
+        .select("ticker_a", "ticker_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .distinct()
+    )
+    members, common = members.select("ticker", item), F.col("count")
+    in_either = F.col("sizes") - common
+    return (
+        members.toDF("ticker_a", "item")
+        .join(as_lookup(candidates), "ticker_a")
+        .join(members.toDF("ticker_b", "item"), ["ticker_b", "item"])
+        .groupBy(*candidates.columns)
+        .count()
+        .filter(threshold.is_met(common, in_either))
+        .select(
+            F.least("ticker_a", "ticker_b").alias("ticker_a"),
+            F.greatest("ticker_a", "ticker_b").alias("ticker_b"),
+            (common / in_either).alias("jaccard"),
+        )
+    )
+
+
+def _bands(members: DataFrame, item: str) -> DataFrame:
+    """Each ticker's ``size`` beside each of its bands, which takes the place of the ``item``."""
+    hashes = range(HASHES_PER_BAND)
+    bands = (
+        F.xxhash64(*(F.min(F.xxhash64("seeded", F.lit(first + each))) for each in hashes))
+        for first in range(0, _BANDS_PER_ROW * HASHES_PER_BAND, HASHES_PER_BAND)
+    )
+    return (
+        members.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(BANDS // _BANDS_PER_ROW))))
+        .withColumn("seeded", F.xxhash64(item, "part"))
+        .groupBy("ticker", "part")
+        .agg(F.count("*").alias("size"), F.array(*bands).alias("bands"))
+        .select("ticker", "size", F.explode("bands").alias("item"))
+    )

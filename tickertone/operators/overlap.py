@@ -13,6 +13,7 @@ therefore meet on items that all have only if those alone make them qualify.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -78,6 +79,19 @@ def shared_items(members: DataFrame) -> DataFrame:
     return materialize(members.join(as_lookup(widths), "item"))
 
 
+def tile_sides(a: DataFrame, b: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Two sides that pair up an item's tickers when joined on ``item`` and ``tile``.
+
+    The columns ``names`` get the suffixes ``_a`` and ``_b``. A wide item spreads over many tiles.
+    """
+    tiles = F.ceil(F.col("width") / TILE_TICKERS)
+    side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in names] for side in "ab")
+    return (
+        a.select("item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a),
+        b.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b),
+    )
+
+
 def _in_either(shared: Column) -> Column:
     return F.col("size_a") + F.col("size_b") - shared
 
@@ -113,14 +127,8 @@ def _candidates(shown: DataFrame, threshold: Threshold) -> DataFrame:
     Whatever else a pair shares was held back by the side that shows less. That side is returned as
     ``ticker`` and the other as ``partner``.
     """
-    tiles = F.ceil(F.col("width") / TILE_TICKERS)
-    side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in _PROFILE] for side in "ab")
-    in_own_tile = shown.filter("is_smaller").select(
-        "item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a
-    )
-    in_every_tile = shown.filter("NOT is_smaller").select(
-        "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b
-    )
+    roles = shown.filter("is_smaller"), shown.filter("NOT is_smaller")
+    in_own_tile, in_every_tile = tile_sides(*roles, _PROFILE)
 
     def ends(*names: str) -> list[Column]:
         return [F.struct(*(F.col(f"{name}_{side}").alias(name) for name in names)) for side in "ab"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import authors, graph, sentiment, studies
 from tickertone.operators.centrality import centrality
+from tickertone.operators.minhash import similar_pairs
 from tickertone.operators.overlap import Threshold, overlapping_pairs
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import Tables
@@ -50,7 +51,7 @@ def active_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of tickers that are discussed by largely the same authors. The overlap is exact."""
+    """Nearly all pairs of tickers that largely the same authors discuss. The overlap is exact."""
     audiences = materialize(authors.audiences(Tables(spark, data_dir).messages))
-    pairs = overlapping_pairs(audiences, "author", SAME_AUDIENCE)
+    pairs = similar_pairs(audiences, "author", SAME_AUDIENCE)
     return pairs.select("ticker_a", "ticker_b", F.col("jaccard").alias("overlap"))
