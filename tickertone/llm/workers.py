@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from tickertone.operators.rows import with_costly
 from tickertone.session import make_importable
 
+_RESULTS_AT_ONCE = 64
+
 
 def with_text_results(
     rows: DataFrame,
@@ -31,7 +34,12 @@ def with_text_results(
 
     @F.arrow_udf(schema)
     def analysed(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(analyse(*map(_one_by_one, columns))), result_type)
+        # As Python objects results take many times the memory, which a worker does not give back.
+        remaining, parts = iter(analyse(*map(_one_by_one, columns))), [pa.array([], result_type)]
+        while some := list(islice(remaining, _RESULTS_AT_ONCE)):
+            parts.append(pa.array(some, result_type))
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
     results = "_" * max(map(len, rows.columns)) + "results"
     return (
