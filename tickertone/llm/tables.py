@@ -11,7 +11,6 @@ from tickertone.sources.tables import read_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
-EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 PAGES = "page_id bigint, url string, html string"
 
 
@@ -48,7 +47,9 @@ def document_key(*content: str) -> Column:
 
     It is never null, and it tells apart documents whose ids are equal or null by their content.
     """
-    return F.struct("doc_id", F.xxhash64(*content).alias("digest"))
+    # With the very type that a key has when read back from Parquet, a join needs no cast, which
+    # would hide from Spark that the texts are already partitioned by their keys.
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def one_per_key(docs: DataFrame, key: Column) -> DataFrame:
