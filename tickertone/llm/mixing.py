@@ -208,21 +208,22 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
     index, full_blocks = draw % F.col("blocks"), F.floor(size / block_words)
     key = F.xxhash64("origin", "pass", F.lit(recipe.seed))
+    shuffled = permuted(index, F.col("full_blocks"), F.col("key"))
     words_in_pass = F.least(size, F.col("wanted") - F.col("pass") * size)
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("key", "draw"))
     return (
         _draws_by_shard(quotas, recipe)
         .join(quotas, "origin")
+        .transform(_spread, "shard")
         .withColumn("pass", F.expr("draw div blocks"))
         .withColumns({"key": key, "full_blocks": full_blocks})
+        .transform(with_costly, "block", F.when(index < full_blocks, shuffled).otherwise(index))
         .select(
             "origin",
             "pass",
             "shard",
             (F.row_number().over(in_shard) - 1).alias("slot"),
-            F.when(index < full_blocks, permuted(index, F.col("full_blocks"), F.col("key")))
-            .otherwise(index)
-            .alias("block"),
+            "block",
             F.least(F.lit(block_words), words_in_pass - index * block_words).alias("words"),
         )
     )
@@ -235,7 +236,7 @@ def _draws_by_shard(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     shard = F.pmod(F.xxhash64("origin", "lot", F.lit(recipe.seed)), F.lit(shards))
     counts = materialize(
         quotas.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_DRAWS_PER_ROW))))
-        .repartition(quotas.sparkSession.sparkContext.defaultParallelism, "origin", "first")
+        .transform(_spread, "origin", "first")
         .withColumn("lot", F.explode(F.sequence(first, F.least(first + _DRAWS_PER_ROW - 1, last))))
         .groupBy("origin", shard.alias("shard"))
         .count()
@@ -251,6 +252,11 @@ def _draws_by_shard(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that cause much work over all tasks, where Spark would go by their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _stretches(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     """The part of a document that lies in a slot, as ``start`` and ``length`` in its words."""
     offset, end = F.col("offset"), F.col("offset") + F.col("size")
