@@ -1,6 +1,7 @@
 """URL rules worked out by hand, and the classifier on unseen URLs. All URLs are made up."""
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.llm.support import with_clashing_columns
@@ -41,6 +42,12 @@ def test_unseen_urls_are_judged_right(spark, model):
     assert judged.filter((F.col("verdict") == "block") == F.col("blocked")).count() > 0.93 * 900
 
 
+def test_a_session_that_has_observed_metrics_can_still_judge(spark):
+    urls = labelled_urls(spark.newSession(), size=30)
+    urls.observe(Observation(), F.count("*")).collect()
+    assert len(url_filter.with_verdict(urls, url_filter.train(urls)).collect()) == 30
+
+
 def test_no_pages(spark, model):
     assert url_filter.with_verdict(frame(spark, [], "url string"), model, URL_RULES).collect() == []
 

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.rows import with_costly
+from tickertone.sources.scratch import scratch_path
 
 THRESHOLD = 0.5
 GRAM_LENGTHS = (3, 4, 5)
@@ -60,7 +61,11 @@ def train(labelled: DataFrame, penalty: float = PENALTY) -> PipelineModel:
         numFeatures=HASHED_FEATURES, binary=True, inputCol="grams", outputCol="features"
     )
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return PipelineModel([hashing, regression.fit(hashing.transform(_with_grams(examples)))])
+    # A freshly fitted model holds on to its session, which cannot be sent to executors once it has
+    # observed metrics. A model that is read back does not.
+    path = scratch_path(labelled.sparkSession, "url-model")
+    regression.fit(hashing.transform(_with_grams(examples))).save(path)
+    return PipelineModel([hashing, LogisticRegressionModel.load(path)])
 
 
 def with_verdict(pages: DataFrame, model: PipelineModel, rules: Sequence[Rule] = ()) -> DataFrame:
