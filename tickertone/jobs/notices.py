@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickertone.sources.exports import write_lines
 
@@ -15,9 +14,8 @@ log = logging.getLogger("tickertone")
 
 def report_names(names: DataFrame, problem: str, output: str, report: str) -> None:
     """Write all names that have a problem as the export ``report``, and log how many there are."""
-    written = Observation()
-    path = write_lines(names.observe(written, F.count("*").alias("names")), output, report)
-    if count := written.get["names"]:
+    path = write_lines(names, output, report)
+    if count := names.sparkSession.read.text(path, lineSep="\n").count():
         log.warning("%s: %d, listed in %s", problem, count, path)
 
 
