@@ -2,7 +2,8 @@
 
 On unit vectors a cosine threshold is a Euclidean radius. Each hash table cuts a few Gaussian
 projections into cells of equal width, and vectors that share all cells of any table get an exact
-cosine check. Equal vectors are searched once, however many copies there are.
+cosine check. Equal vectors are searched once, however many copies there are, and so is a set of
+vectors that makes up a bucket in several tables.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup
@@ -27,6 +28,9 @@ from tickertone.sources.scratch import materialize
 # machine puts a vector into the same cells.
 _GRAIN = 2.0**-20
 
+# Among one batch's members of a bucket, a vector is the only one, the first or a later one.
+_ALONE, _LEADER, _FOLLOWER = range(3)
+
 
 @dataclass(frozen=True)
 class StableHashing:
@@ -111,31 +115,59 @@ def _can_link() -> Column:
 
 def _search(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
     """Partial counts of each node's linked rows, beside a node (``other``) it is connected to."""
-    hashed = map_batches(
+    table = F.pmod("bucket", F.lit(hashing.tables))
+    shared = materialize(_in_shared_buckets(nodes, hashing))
+    members = materialize(_without_repeated_buckets(shared, table).withColumn("table", table))
+    tiles = materialize(tiled(members, hashing.slice_rows))
+    # Only now do the vectors follow, to the few buckets that are left.
+    filled = tiles.join(nodes.select("node", "scope", "copies", "embedding"), "node")
+    schema = "node bigint, other bigint, neighbours bigint"
+    return map_tiles(filled, partial(_link_similar, hashing), schema)
+
+
+def _in_shared_buckets(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Each ``node`` with every ``bucket`` in which it is not alone.
+
+    Members that met in their own batch know that already. Only the first of them goes on to meet
+    those of other batches, so a task gets at most one row per batch of even the fullest bucket.
+    """
+    members = map_batches(
         nodes.select("node", "scope", "embedding"),
         partial(_hash_batches, hashing),
-        "node bigint, scope bigint, keys array<bigint>",
+        "node bigint, bucket bigint, role tinyint",
     )
-    members = hashed.select("*", F.posexplode("keys").alias("table", "cells")).select(
-        "node", "table", F.xxhash64("scope", "table", "cells").alias("bucket")
+    role = F.col("role")
+    meeting = Window.partitionBy("bucket", F.when(role == _FOLLOWER, F.col("node")))
+    is_shared = (role != _ALONE) | (F.count("*").over(meeting) > 1)
+    return members.withColumn("is_shared", is_shared).filter("is_shared").select("node", "bucket")
+
+
+def _without_repeated_buckets(members: DataFrame, table: Column) -> DataFrame:
+    """Of buckets with the very same members, keep that of the first table: the rest add no pair."""
+    lineup = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in range(2)))
+    firsts = (
+        members.groupBy("bucket")
+        .agg(lineup.alias("lineup"))
+        .groupBy("lineup")
+        .agg(F.min_by("bucket", table).alias("bucket"))
     )
-    # Vectors follow only to the buckets that they share with another.
-    tiles = tiled(members, hashing.slice_rows).join(
-        nodes.select("node", "scope", "copies", "embedding"), "node"
-    )
-    schema = "node bigint, other bigint, neighbours bigint"
-    return map_tiles(tiles, partial(_link_similar, hashing), schema)
+    return members.join(firsts.select("bucket"), "bucket")
 
 
 def _hash_batches(
     hashing: StableHashing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One row per node and table. A bucket's number, modulo the number of tables, is its table."""
+    tables = hashing.tables
     for batch in batches:
         for rows, units in _unit_vectors(batch):
-            keys = pa.FixedSizeListArray.from_arrays(hashing.keys(units).ravel(), hashing.tables)
-            yield rows.select(["node", "scope"]).append_column(
-                "keys", keys.cast(pa.list_(pa.int64()))
-            )
+            cells = (hashing.keys(units) ^ rows["scope"].to_numpy()[:, None]) >> 1
+            buckets = (cells - cells % tables + np.arange(tables)).ravel()
+            _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+            roles = np.full(len(buckets), _FOLLOWER, np.int8)
+            roles[firsts] = np.where(sizes > 1, _LEADER, _ALONE)
+            nodes = rows["node"].to_numpy().repeat(tables)
+            yield pa.record_batch({"node": nodes, "bucket": buckets, "role": roles})
 
 
 def _link_similar(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
