@@ -28,8 +28,8 @@ from tickertone.sources.scratch import materialize
 # machine puts a vector into the same cells.
 _GRAIN = 2.0**-20
 
-# Among one batch's members of a bucket, a vector is the only one, the first or a later one.
-_ALONE, _LEADER, _FOLLOWER = range(3)
+# From this many rows on, a tile is compared as a matrix product rather than pair by pair.
+_MATRIX_ROWS = 24
 
 
 @dataclass(frozen=True)
@@ -109,8 +109,10 @@ def near_duplicate_vectors(
 
 
 def _can_link() -> Column:
-    is_finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
-    return F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda part: part != 0)
+    lowest, highest = F.array_min("embedding"), F.array_max("embedding")
+    # NaN sorts above infinity, and a search in vain gives null if any part is null.
+    is_finite = (highest < math.inf) & ~F.array_contains("embedding", -math.inf)
+    return F.col("label").isNotNull() & is_finite & ((lowest < 0) | (highest > 0))
 
 
 def _search(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
@@ -128,18 +130,18 @@ def _search(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
 def _in_shared_buckets(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
     """Each ``node`` with every ``bucket`` in which it is not alone.
 
-    Members that met in their own batch know that already. Only the first of them goes on to meet
-    those of other batches, so a task gets at most one row per batch of even the fullest bucket.
+    Members that met in their own batch know their ``shared_bucket`` already. Only the first of them
+    goes to that bucket's ``meeting`` with other batches, and the rest to one of their own. So a
+    task gets at most one row per batch of even the fullest bucket.
     """
     members = map_batches(
         nodes.select("node", "scope", "embedding"),
         partial(_hash_batches, hashing),
-        "node bigint, bucket bigint, role tinyint",
+        "node bigint, meeting bigint, shared_bucket bigint",
     )
-    role = F.col("role")
-    meeting = Window.partitionBy("bucket", F.when(role == _FOLLOWER, F.col("node")))
-    is_shared = (role != _ALONE) | (F.count("*").over(meeting) > 1)
-    return members.withColumn("is_shared", is_shared).filter("is_shared").select("node", "bucket")
+    meets_another = F.count("*").over(Window.partitionBy("meeting")) > 1
+    bucket = F.coalesce("shared_bucket", F.when(meets_another, F.col("meeting")))
+    return members.select("node", bucket.alias("bucket")).dropna()
 
 
 def _without_repeated_buckets(members: DataFrame, table: Column) -> DataFrame:
@@ -163,26 +165,24 @@ def _hash_batches(
         for rows, units in _unit_vectors(batch):
             cells = (hashing.keys(units) ^ rows["scope"].to_numpy()[:, None]) >> 1
             buckets = (cells - cells % tables + np.arange(tables)).ravel()
-            _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
-            roles = np.full(len(buckets), _FOLLOWER, np.int8)
-            roles[firsts] = np.where(sizes > 1, _LEADER, _ALONE)
             nodes = rows["node"].to_numpy().repeat(tables)
-            yield pa.record_batch({"node": nodes, "bucket": buckets, "role": roles})
+            _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+            meeting, is_alone = nodes.copy(), np.zeros(len(nodes), bool)
+            meeting[firsts], is_alone[firsts] = buckets[firsts], sizes == 1
+            shared = pa.array(buckets, mask=is_alone)
+            yield pa.record_batch({"node": nodes, "meeting": meeting, "shared_bucket": shared})
 
 
 def _link_similar(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Compare whole tiles. A pair counts only in the first table in which it collides."""
     for rows, units in _unit_vectors(batch):
         keys = hashing.keys(units)
-        tables, scopes, copies = (rows[name].to_numpy() for name in ("table", "scope", "copies"))
+        scopes, copies = rows["scope"].to_numpy(), rows["copies"].to_numpy()
         forest = Forest(rows["node"].to_numpy())
         neighbours = np.zeros(len(forest.nodes), np.int64)
-        for left, right in meetings(rows):
-            # A pair is checked and counted only in the first table in which it collides.
-            is_first = (keys[left] == keys[right]).argmax(axis=1) == tables[left]
-            left, right = left[is_first], right[is_first]
-            cosines = np.einsum("ij,ij->i", units[left], units[right])
-            linked = (cosines >= hashing.threshold) & (scopes[left] == scopes[right])
-            left, right = left[linked], right[linked]
+        for left, right in _similar_pairs(rows, units, keys, hashing.threshold):
+            in_scope = scopes[left] == scopes[right]
+            left, right = left[in_scope], right[in_scope]
             forest.join(left, right)
             np.add.at(neighbours, forest.places[left], copies[right])
             np.add.at(neighbours, forest.places[right], copies[left])
@@ -190,6 +190,36 @@ def _link_similar(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[pa.
         yield pa.record_batch(found).filter(neighbours > 0)
 
 
+def _similar_pairs(
+    rows: pa.RecordBatch, units: np.ndarray, keys: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs that reach the threshold and collide in no earlier table."""
+    tables, sides = rows["table"].to_numpy(), rows["side"].to_numpy()
+    _, starts, sizes = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
+    is_large = sizes >= _MATRIX_ROWS
+
+    in_small = np.flatnonzero(~is_large.repeat(sizes))
+    for left, right in meetings(rows.select(["tile", "side"]).take(in_small)):
+        left, right = in_small[left], in_small[right]
+        is_first = (keys[left] == keys[right]).argmax(axis=1) == tables[left]
+        left, right = left[is_first], right[is_first]
+        linked = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
+        yield left[linked], right[linked]
+
+    for start, size in zip(starts[is_large], sizes[is_large]):
+        tile = np.arange(start, start + size)
+        left, right = tile[sides[tile] <= 0], tile[sides[tile] >= 0]
+        linked = units[left] @ units[right].T >= threshold
+        if sides[start] == 0:
+            linked = np.triu(linked, 1)
+        for earlier in range(tables[start]):
+            linked &= keys[left, earlier, None] != keys[right, earlier]
+            is_open = linked.any(axis=1)
+            left, linked = left[is_open], linked[is_open]
+        at_left, at_right = linked.nonzero()
+        yield left[at_left], right[at_right]
+
+
 def _unit_vectors(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows of each vector length, with their normalised vectors as a matrix."""
     lengths = batch["embedding"].value_lengths().to_numpy()
