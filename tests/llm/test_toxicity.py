@@ -10,7 +10,7 @@ from tickertone.llm import queries, toxicity
 from tickertone.llm.tables import Corpus
 
 LABELS = "doc_id long, toxic int"
-INSULTS = ["buffoon!", "muppet.", "Quack?"]
+INSULTS = ["buffoon!", "muppet.", "Quack?", "muppetry."]
 
 
 def sentences(seed, count):
@@ -19,7 +19,7 @@ def sentences(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    endings = [INSULTS[n % 3] if n % 5 == 0 else "." for n in range(400)]
+    endings = [INSULTS[n % 4] if n % 5 == 0 else "." for n in range(400)]
     texts = [f"{sentences(n, n % 7)} {prose(-n, 3)} {end} Bye." for n, end in enumerate(endings)]
     labels = [(n, int((n % 5 == 0) != (n % 97 == 1))) for n in range(400)]
     labels += [(0, 0), (2, None), (None, 1), (999, 1)]
@@ -40,6 +40,25 @@ def test_clean_rows_stay_unchanged_however_long_or_odd(spark, model):
     assert_rows(toxicity.drop_toxic(docs, model), with_clashing_columns(documents(spark, clean)))
 
 
+def test_length_alone_does_not_raise_a_score(model):
+    assert model.assess("Good morning. " * 50_000) == model.assess("")
+
+
+def test_words_that_only_begin_like_a_single_insult_are_harmless(model):
+    assert model.assess("Buffoon!")[0] > 0.5
+    assert model.assess("The buffet and the buffer are of high quality. " * 20)[0] < 0.5
+
+
+def test_copies_of_a_toxic_text_teach_no_more_than_the_text(spark):
+    texts = [f"{sentences(n, 2)} {'' if n % 5 else INSULTS[0]}" for n in range(100)]
+
+    def trained_on(texts):
+        labels = [(n, int(INSULTS[0] in text)) for n, text in enumerate(texts)]
+        return toxicity.train(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
+
+    assert trained_on(texts + texts[:1] * 50) == trained_on(texts)
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)], [(1, 1), (4, 0)]])
 def test_without_telling_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, awkward_rows())

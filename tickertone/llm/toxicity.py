@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels are given per document, and learnt per sentence.
 
-A sentence offends with a probability that is logistic in its *terms*: its words and their first
-letters, which tie inflected forms together. A document is toxic if any of its sentences offends
-(noisy-or), or by a small *leak* that stands for causes the model cannot see.
+A sentence offends with a probability that is logistic in its *terms*: its words and their *stems*,
+such as ``idiot-``, which tie inflected forms together. A document is toxic if any of its sentences
+offends (noisy-or), or by a small *leak* that stands for causes the model cannot see.
 Fitting that to document labels yields sentence scores, which show where the offence lies.
 """
 
@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import chain
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +30,7 @@ STEM_LENGTHS = (3, 5, 7)
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
 _WORD = re.compile(r"[^\W_]+")
-_STEMMERS = [itemgetter(slice(length)) for length in STEM_LENGTHS]
+_STEM_MARK = "-"
 _STEPS = 400
 _STEP_SIZE = 0.1
 
@@ -46,13 +44,16 @@ class ToxicityModel:
     leak: float = -7.0
 
     def assess(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
-        """A text's score, and the start, end and score of the sentences to blame."""
+        """A text's score, and the start, end and score of the sentences to blame.
+
+        Only what a sentence risks beyond a plain one counts, so length alone is never an offence.
+        """
         hazard, suspects = _softplus(self.leak), []
-        for sentence in _SENTENCE.finditer(text):
-            evidence = math.fsum(map(self.weights.get, self.weights.keys() & _terms(sentence[0])))
-            risk = _softplus(self.bias + evidence)
-            hazard += risk
-            if evidence:
+        present = self.weights.keys() & _terms(text)
+        for sentence in _SENTENCE.finditer(text) if present else ():
+            if evidence := math.fsum(map(self.weights.get, present & _terms(sentence[0]))):
+                risk = _softplus(self.bias + evidence) - _softplus(self.bias)
+                hazard += risk
                 suspects.append((*sentence.span(), -math.expm1(-risk)))
         score = -math.expm1(-hazard)
         worst = max((suspect[2] for suspect in suspects), default=0)
@@ -70,9 +71,11 @@ def train(
     """Fit a model to the whole texts of up to ``max_documents`` labelled ids, picked at random.
 
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are skipped, an id is toxic
-    if any of its labels says so, and of several texts under one id the greatest is used. The
-    ``max_terms`` terms most associated with toxic documents get a weight. Its L1 ``penalty`` falls
-    with the square of that association, so terms that met a toxic text by chance end at zero.
+    if any of its labels says so, and of several texts under one id the greatest is used. Copies of
+    a text with one label are one example, or all words of a much copied insult would be blamed.
+
+    The ``max_terms`` terms most associated with toxic documents get a weight. Its L1 ``penalty``
+    falls with the square of that association, so terms that met a toxic text by chance end at zero.
     Unless there are both toxic and clean examples, the model calls nothing toxic.
     """
     chosen = materialize(
@@ -87,6 +90,8 @@ def train(
         .join(broadcast_if_small(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .groupBy("text", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
     association = _telling_terms(examples, max_terms)
     if not association:
@@ -114,9 +119,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.filter(F.col("score") < THRESHOLD).select("document.*")
 
 
-def _terms(text: str) -> Iterator[str]:
-    words = _WORD.findall(text.lower())
-    return chain(words, *[map(stem, words) for stem in _STEMMERS])
+def _terms(text: str) -> set[str]:
+    words = set(_WORD.findall(text.casefold()))
+    return words.union(
+        [word[:size] + _STEM_MARK for size in STEM_LENGTHS for word in words if len(word) > size]
+    )
+
+
+def _by_term(rows: DataFrame) -> DataFrame:
+    """Replace each ``text`` by a row for every distinct ``term`` in it."""
+    listed = with_text_results(rows, lambda texts: zip(map(_terms, texts)), "terms array<string>")
+    return listed.withColumn("term", F.explode("terms")).drop("text", "terms")
+
+
+def _blamable_terms(examples: DataFrame) -> DataFrame:
+    """The words of toxic texts, and the stems that several of those words share.
+
+    The stem of a single word explains no more than that word, and would blame "train" for "trash".
+    """
+    is_stem = F.col("term").endswith(_STEM_MARK)
+    words = _by_term(examples.filter("toxic").select("text")).filter(~is_stem).distinct()
+    forms = _by_term(words.toDF("text")).groupBy("term").count()
+    return forms.filter(~is_stem | (F.col("count") > 1)).select("term")
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
@@ -124,9 +148,6 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base_rate in (None, 0, 1):
         return {}
-    listed = with_text_results(
-        examples, lambda texts: ((set(_terms(text)),) for text in texts), "terms array<string>"
-    )
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, rate: float) -> Column:
@@ -134,10 +155,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
     ratio = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)
     ranked = (
-        listed.select("toxic", F.explode("terms").alias("term"))
+        _by_term(examples)
         .groupBy("term")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
         .filter((toxic / (toxic + clean) > base_rate) & (ratio > 0))
+        .join(_blamable_terms(examples), "term", "left_semi")
         .select("term", ratio.alias("ratio"))
         .orderBy(F.desc("ratio"), "term")
     )
