@@ -78,19 +78,25 @@ def near_duplicate_vectors(
     component is named after its smallest id, or null if all of its ids are null.
     """
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
-    rows = vectors.select("vec_id", "label", "embedding", F.when(_can_link(), digest).alias("key"))
+    rows = materialize(
+        vectors.select(
+            "vec_id",
+            "embedding",
+            F.when(_can_link(), digest).alias("key"),
+            F.xxhash64("label", F.size("embedding")).alias("scope"),
+            F.monotonically_increasing_id().alias("node"),
+        )
+    )
+    linkable = rows.filter(F.col("key").isNotNull())
+    # The first row of each distinct vector stands for its copies. Finding it moves no vectors.
     nodes = materialize(
-        rows.filter(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(
+        linkable.groupBy("key").agg(
+            F.min("node").alias("node"),
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
-            F.any_value(F.xxhash64("label", F.size("embedding"))).alias("scope"),
-            F.any_value("embedding").alias("embedding"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    found = materialize(_search(nodes, hashing))
+    found = materialize(_search(linkable, nodes, hashing))
     neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     outcomes = with_components(nodes, found.select("node", "other")).join(
         neighbours, "node", "left"
@@ -115,19 +121,20 @@ def _can_link() -> Column:
     return F.col("label").isNotNull() & is_finite & ((lowest < 0) | (highest > 0))
 
 
-def _search(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+def _search(rows: DataFrame, nodes: DataFrame, hashing: StableHashing) -> DataFrame:
     """Partial counts of each node's linked rows, beside a node (``other``) it is connected to."""
     table = F.pmod("bucket", F.lit(hashing.tables))
-    shared = materialize(_in_shared_buckets(nodes, hashing))
+    copies = nodes.select("node", "copies")
+    shared = materialize(_in_shared_buckets(rows, hashing).join(copies, "node"))
     members = materialize(_without_repeated_buckets(shared, table).withColumn("table", table))
     tiles = materialize(tiled(members, hashing.slice_rows))
     # Only now do the vectors follow, to the few buckets that are left.
-    filled = tiles.join(nodes.select("node", "scope", "copies", "embedding"), "node")
+    filled = tiles.join(rows.select("node", "scope", "embedding"), "node")
     schema = "node bigint, other bigint, neighbours bigint"
     return map_tiles(filled, partial(_link_similar, hashing), schema)
 
 
-def _in_shared_buckets(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+def _in_shared_buckets(rows: DataFrame, hashing: StableHashing) -> DataFrame:
     """Each ``node`` with every ``bucket`` in which it is not alone.
 
     Members that met in their own batch know their ``shared_bucket`` already. Only the first of them
@@ -135,7 +142,7 @@ def _in_shared_buckets(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
     task gets at most one row per batch of even the fullest bucket.
     """
     members = map_batches(
-        nodes.select("node", "scope", "embedding"),
+        rows.select("node", "key", "scope", "embedding"),
         partial(_hash_batches, hashing),
         "node bigint, meeting bigint, shared_bucket bigint",
     )
@@ -162,7 +169,7 @@ def _hash_batches(
     """One row per node and table. A bucket's number, modulo the number of tables, is its table."""
     tables = hashing.tables
     for batch in batches:
-        for rows, units in _unit_vectors(batch):
+        for rows, units in _unit_vectors(_first_copies(batch)):
             cells = (hashing.keys(units) ^ rows["scope"].to_numpy()[:, None]) >> 1
             buckets = (cells - cells % tables + np.arange(tables)).ravel()
             nodes = rows["node"].to_numpy().repeat(tables)
@@ -173,6 +180,13 @@ def _hash_batches(
             yield pa.record_batch({"node": nodes, "meeting": meeting, "shared_bucket": shared})
 
 
+def _first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Of each key's rows, that with the smallest node."""
+    order = np.argsort(batch["node"].to_numpy())
+    keys = np.column_stack(batch["key"].flatten())
+    return batch.take(order[np.unique(keys[order], axis=0, return_index=True)[1]])
+
+
 def _link_similar(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Compare whole tiles. A pair counts only in the first table in which it collides."""
     for rows, units in _unit_vectors(batch):
