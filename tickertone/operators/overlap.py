@@ -52,7 +52,50 @@ def overlapping_pairs(members: DataFrame, item: str, threshold: Threshold) -> Da
     """
     members = members.select("ticker", F.col(item).alias("item"))
     items = shared_items(members)
-    placed = items.join(materialize(_profiles(members, items, threshold)), "ticker")
+    return _pairs(items, _width_counts(members, items, threshold), threshold)
+
+
+def connecting_pairs(members: DataFrame, item: str, threshold: Threshold) -> DataFrame:
+    """Enough of the ``overlapping_pairs`` to connect the tickers just as all of them would.
+
+    Among tickers with the very same wide items, the smallest *leads*, and those that reach the
+    threshold with it on these items alone *follow*. Whoever such items link to a follower, they
+    link to its leader too. So followers show no wide item, and a crowd yields only a star.
+    """
+    members = members.select("ticker", F.col(item).alias("item"))
+    items = shared_items(members)
+    is_wide = F.col("width") > TILE_TICKERS
+    stars = materialize(_followers(members, items.filter(is_wide), threshold))
+    showable = (
+        _width_counts(members, items, threshold)
+        .join(stars, "ticker", "left")
+        .filter(F.col("leader").isNull() | ~is_wide)
+    )
+    return _pairs(items, showable, threshold).select("ticker_a", "ticker_b").union(stars)
+
+
+def shared_items(members: DataFrame) -> DataFrame:
+    """The rows whose ``item`` belongs to several tickers, with their number as its ``width``."""
+    widths = members.groupBy("item").agg(F.count("*").alias("width")).filter(F.col("width") > 1)
+    return materialize(members.join(as_lookup(widths), "item"))
+
+
+def tile_sides(a: DataFrame, b: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Two sides that pair up an item's tickers when joined on ``item`` and ``tile``.
+
+    The columns ``names`` get the suffixes ``_a`` and ``_b``. A wide item spreads over many tiles.
+    """
+    tiles = F.ceil(F.col("width") / TILE_TICKERS)
+    side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in names] for side in "ab")
+    return (
+        a.select("item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a),
+        b.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b),
+    )
+
+
+def _pairs(items: DataFrame, showable: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs that reach the threshold and whose narrowest common item both may show."""
+    placed = items.join(materialize(_profiles(showable, threshold)), "ticker")
     is_shown = F.col("width") <= F.col("widest_shown")
 
     candidates = materialize(_candidates(placed.filter(is_shown), threshold))
@@ -73,45 +116,54 @@ def overlapping_pairs(members: DataFrame, item: str, threshold: Threshold) -> Da
     )
 
 
-def shared_items(members: DataFrame) -> DataFrame:
-    """The rows whose ``item`` belongs to several tickers, with their number as its ``width``."""
-    widths = members.groupBy("item").agg(F.count("*").alias("width")).filter(F.col("width") > 1)
-    return materialize(members.join(as_lookup(widths), "item"))
+def _in_either(shared: Column) -> Column:
+    return F.col("size_a") + F.col("size_b") - shared
 
 
-def tile_sides(a: DataFrame, b: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Two sides that pair up an item's tickers when joined on ``item`` and ``tile``.
+def _sizes(members: DataFrame, threshold: Threshold) -> DataFrame:
+    sizes = members.groupBy("ticker").agg(F.count("*").alias("size"))
+    return sizes.filter(F.col("size") >= threshold.size)
 
-    The columns ``names`` get the suffixes ``_a`` and ``_b``. A wide item spreads over many tiles.
-    """
-    tiles = F.ceil(F.col("width") / TILE_TICKERS)
-    side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in names] for side in "ab")
+
+def _followers(members: DataFrame, wide_items: DataFrame, threshold: Threshold) -> DataFrame:
+    """Each following ``ticker`` with its ``leader``."""
+    lineup = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)))
+    crowded = (
+        wide_items.groupBy("ticker")
+        .agg(F.count("*").alias("shared"), lineup.alias("lineup"))
+        .join(_sizes(members, threshold), "ticker")
+    )
+    leaders = crowded.groupBy("lineup").agg(F.min(F.struct("size", "ticker")).alias("smallest"))
+    shared, leader = F.col("shared"), F.col("smallest.ticker")
+    in_either = F.col("size") + F.col("smallest.size") - shared
     return (
-        a.select("item", F.pmod(F.xxhash64("ticker"), tiles).alias("tile"), *side_a),
-        b.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *side_b),
+        crowded.join(as_lookup(leaders), "lineup")
+        .filter((F.col("ticker") != leader) & threshold.is_met(shared, in_either))
+        .select("ticker", leader.alias("leader"))
     )
 
 
-def _in_either(shared: Column) -> Column:
-    return F.col("size_a") + F.col("size_b") - shared
+def _width_counts(members: DataFrame, items: DataFrame, threshold: Threshold) -> DataFrame:
+    """Per ticker and width: the ticker's size, and its items that are as wide or at least so."""
+    widest_first = Window.partitionBy("ticker").orderBy(F.desc("width"))
+    return (
+        items.groupBy("ticker", "width")
+        .count()
+        .withColumn("at_least_as_wide", F.sum("count").over(widest_first))
+        .join(_sizes(members, threshold), "ticker")
+    )
 
 
-def _profiles(members: DataFrame, items: DataFrame, threshold: Threshold) -> DataFrame:
+def _profiles(width_counts: DataFrame, threshold: Threshold) -> DataFrame:
     """Per ticker and role: its size, its widest shown item, and the number of wider ones.
 
     Items are held back by whole widths. That needs only a histogram per ticker, not a sort of its
     items, and n rows cannot have more than about sqrt(2n) different widths.
     """
     size, as_wide = F.col("size"), F.col("at_least_as_wide")
-    sizes = members.groupBy("ticker").agg(F.count("*").alias("size")).filter(size >= threshold.size)
     smallest_union = F.when(F.col("is_smaller"), 2 * size - as_wide).otherwise(size)
-    widest_first = Window.partitionBy("ticker").orderBy(F.desc("width"))
     return (
-        items.groupBy("ticker", "width")
-        .count()
-        .withColumn("at_least_as_wide", F.sum("count").over(widest_first))
-        .join(sizes, "ticker")
-        .withColumn("is_smaller", F.explode(F.lit([True, False])))
+        width_counts.withColumn("is_smaller", F.explode(F.lit([True, False])))
         .filter(threshold.is_met(as_wide, smallest_union))
         .groupBy("ticker", "is_smaller", "size")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.operators import authors, graph, sentiment, studies
 from tickertone.operators.centrality import centrality
 from tickertone.operators.minhash import similar_pairs
-from tickertone.operators.overlap import Threshold, overlapping_pairs
+from tickertone.operators.overlap import Threshold, connecting_pairs, overlapping_pairs
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def peer_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of tickers connected by frequent co-mentions: candidates for watch lists."""
     messages = Tables(spark, data_dir).messages
-    links = overlapping_pairs(messages, "id", KIN)
+    links = connecting_pairs(messages, "id", KIN)
     return graph.connected_groups(messages.select("ticker").distinct(), links)
 
 
