@@ -59,6 +59,25 @@ def test_copies_of_a_toxic_text_teach_no_more_than_the_text(spark):
     assert trained_on(texts + texts[:1] * 50) == trained_on(texts)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    texts = [f"{sentences(n, 2)} {'' if n % 5 else INSULTS[n % 4]}" for n in range(1000)]
+    # Made up for the test: copies of one long rant, each with another word left out.
+    words = sentences(2000, 300).split()
+    texts += [" ".join([*words[:n], *words[n + 1 :], INSULTS[0]]) for n in range(300)]
+    labels = [(n, int(n >= 1000 or n % 5 == 0)) for n in range(len(texts))]
+    model = toxicity.train(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
+    assert all(model.assess(text)[0] > 0.5 for text in [*INSULTS, texts[-1]])
+    assert all(model.assess(sentences(3000 + n, 20))[0] < 0.5 for n in range(100))
+
+
+def test_words_that_offend_only_together_are_learnt(spark):
+    endings = ["Utter clown!", *["Utter calm.", "A clown.", "Utter calm. A clown."] * 2, "", "", ""]
+    texts = [f"{sentences(n, 2)} {endings[n % 10]}" for n in range(1000)]
+    labels = [(n, int(n % 10 == 0)) for n in range(1000)]
+    model = toxicity.train(documents(spark, enumerate(texts)), frame(spark, labels, LABELS))
+    assert [model.assess(end)[0] > 0.5 for end in endings] == [True] + [False] * 9
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)], [(1, 1), (4, 0)]])
 def test_without_telling_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, awkward_rows())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.joins import broadcast_if_small
-from tickertone.llm.workers import with_text_results
+from tickertone.llm.components import Forest
+from tickertone.llm.simhash import MAX_DISTANCE, simhash
+from tickertone.llm.workers import map_batches, with_text_results
 from tickertone.sources.scratch import materialize
 
 THRESHOLD = 0.5
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_TERMS = 1_000
 PENALTY = 10.0
 STEM_LENGTHS = (3, 5, 7)
 
@@ -65,7 +66,6 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_terms: int = MAX_TERMS,
     penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Fit a model to the whole texts of up to ``max_documents`` labelled ids, picked at random.
@@ -73,9 +73,11 @@ def train(
     ``labels`` has ``doc_id`` and ``toxic``. Rows with a null in either are skipped, an id is toxic
     if any of its labels says so, and of several texts under one id the greatest is used. Copies of
     a text with one label are one example, or all words of a much copied insult would be blamed.
+    For the same reason, near copies with one label together count as much as one example.
 
-    The ``max_terms`` terms most associated with toxic documents get a weight. Its L1 ``penalty``
-    falls with the square of that association, so terms that met a toxic text by chance end at zero.
+    Any term associated with toxic documents can get a weight, however many there are. The L1
+    ``penalty`` selects among them: it falls with the square of that association, so terms that met
+    a toxic text by chance end at zero.
     Unless there are both toxic and clean examples, the model calls nothing toxic.
     """
     chosen = materialize(
@@ -93,11 +95,13 @@ def train(
         .groupBy("text", "toxic")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    association = _telling_terms(examples, max_terms)
-    if not association:
+    examples = _with_shares(examples)
+    telling = _telling_terms(examples, penalty)
+    if not telling:
         return ToxicityModel()
-    terms, penalties = list(association), penalty / np.square(list(association.values()))
-    *weights, bias, leak = _fit_noisy_or(_bags(examples, terms), penalties).tolist()
+    terms, penalties = telling["term"].to_pylist(), telling["penalty"].to_numpy()
+    bags = materialize(_bags(examples, terms))
+    *weights, bias, leak = _fit_all_terms(bags, penalties, telling["is_strong"].to_numpy()).tolist()
     kept = {term: weight for term, weight in zip(terms, weights) if weight > 0}
     return ToxicityModel(kept, bias, leak)
 
@@ -119,6 +123,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.filter(F.col("score") < THRESHOLD).select("document.*")
 
 
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add each example's ``share`` in its group of near copies with the same label.
+
+    Shares are decimals, so that their sums do not depend on the order of the rows.
+    """
+    hashed = with_text_results(examples, lambda texts: zip(map(simhash, texts)), "bits bigint")
+    members = hashed.drop("text").toArrow()
+    groups = 2 * _close_groups(members["bits"].to_numpy()) + members["toxic"].to_numpy()
+    sizes = pa.table({"doc_id": members["doc_id"], "copies": np.bincount(groups)[groups]})
+    shares = examples.sparkSession.createDataFrame(sizes).select(
+        "doc_id", (1 / F.col("copies")).cast("decimal(18, 15)").alias("share")
+    )
+    return examples.join(F.broadcast(shares), "doc_id")
+
+
+def _close_groups(fingerprints: np.ndarray) -> np.ndarray:
+    """For each SimHash, the number of the group that chains of close ones put it in."""
+    distinct, places = np.unique(fingerprints.view(np.uint64), return_inverse=True)
+    forest = Forest(np.arange(len(distinct)))
+    for place, bits in enumerate(distinct):
+        close = np.flatnonzero(np.bitwise_count(distinct[:place] ^ bits) <= MAX_DISTANCE)
+        forest.join(close, np.full_like(close, place))
+    return forest.roots()[places]
+
+
 def _terms(text: str) -> set[str]:
     words = set(_WORD.findall(text.casefold()))
     return words.union(
@@ -143,30 +172,41 @@ def _blamable_terms(examples: DataFrame) -> DataFrame:
     return forms.filter(~is_stem | (F.col("count") > 1)).select("term")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms whose documents are toxic more often than others, with the log-likelihood ratio."""
-    base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if base_rate in (None, 0, 1):
-        return {}
+def _telling_terms(examples: DataFrame, penalty: float) -> pa.Table | None:
+    """Each ``term`` whose documents are toxic more often than others, with its own ``penalty``.
+
+    A toxic example pulls on a weight with a slope of less than one. So a term whose penalty reaches
+    its count of toxic examples is zero in every optimum, and needs no fitting. A term ``is_strong``
+    if its documents are so often toxic that it could reach the threshold alone.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
+    counts = [
+        F.sum(F.when(is_counted, F.col("share")).otherwise(0)).cast("double").alias(name)
+        for name, is_counted in (("toxic", toxic), ("clean", ~toxic))
+    ]
+    base_rate = examples.agg(*counts).select(toxic / (toxic + clean)).first()[0]
+    if base_rate in (None, 0, 1):
+        return None
 
     def surprise(count: Column, rate: float) -> Column:
         return F.when(count > 0, count * F.ln(count / ((toxic + clean) * rate))).otherwise(0)
 
     ratio = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)
-    ranked = (
+    excess_risk = (toxic / (toxic + clean) - base_rate) / (1 - base_rate)
+    return (
         _by_term(examples)
         .groupBy("term")
-        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .filter((toxic / (toxic + clean) > base_rate) & (ratio > 0))
+        .agg(*counts)
+        .filter((excess_risk > 0) & (toxic * ratio**2 > penalty))
         .join(_blamable_terms(examples), "term", "left_semi")
-        .select("term", ratio.alias("ratio"))
-        .orderBy(F.desc("ratio"), "term")
+        .withColumns({"penalty": penalty / ratio**2, "is_strong": excess_risk >= THRESHOLD})
+        .drop("toxic", "clean")
+        .toArrow()
+        .sort_by("term")
     )
-    return dict(ranked.take(max_terms))
 
 
-def _bags(examples: DataFrame, terms: list[str]) -> pa.Table:
+def _bags(examples: DataFrame, terms: list[str]) -> DataFrame:
     """Per example, the term numbers of each sentence that has any, and the count of the others."""
     numbers = {term: number for number, term in enumerate(terms)}
 
@@ -177,37 +217,100 @@ def _bags(examples: DataFrame, terms: list[str]) -> pa.Table:
 
     fields = "sentences array<array<int>>, plain int"
     bags = with_text_results(examples, lambda texts: map(bag, texts), fields)
-    return bags.drop("text").toArrow().sort_by("doc_id")
+    return bags.select("doc_id", "toxic", F.col("share").cast("double"), "sentences", "plain")
 
 
-def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> np.ndarray:
-    """Term weights, bias and leak that maximise the penalised likelihood, by projected Adam.
+def _fit_all_terms(bags: DataFrame, penalties: np.ndarray, is_active: np.ndarray) -> np.ndarray:
+    """The weights of all terms, the bias and the leak, starting from the terms that are active.
 
-    Weights are never negative, so harmless words cannot excuse an insult. They start high because
-    a sentence that scores near zero has almost no gradient.
+    Most weights end at zero, so only those of active terms are fitted. Spark then sums the slope of
+    every term over all examples, and each whose slope outweighs its penalty becomes active. That is
+    repeated until no other term would improve the fit by leaving zero.
     """
-    terms, sentences = len(penalties), bags["sentences"].combine_chunks()
-    bag_of_sentence = sentences.value_parent_indices().to_numpy()
-    sentence_of_use = sentences.flatten().value_parent_indices().to_numpy()
-    term_of_use = sentences.flatten().flatten().to_numpy()
-    is_toxic, plain = bags["toxic"].to_numpy(), bags["plain"].to_numpy()
+    while True:
+        values = np.zeros(len(penalties) + 2)
+        fitted = _fit_noisy_or(_narrowed(bags, is_active), penalties[is_active])
+        values[np.r_[is_active, True, True]] = fitted
+        is_wanted = ~is_active & (_term_slopes(bags, values) + penalties < 0)
+        if not is_wanted.any():
+            return values
+        is_active = is_active | is_wanted
+
+
+def _narrowed(bags: DataFrame, is_active: np.ndarray) -> pa.Table:
+    """The bags as if only the active terms were known, with those numbered from zero."""
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.cumsum(is_active, dtype=np.int32) - 1
+        for batch in batches:
+            bag_of_sentence, sentence_of_use, term_of_use = _uses(batch["sentences"])
+            is_kept = is_active[term_of_use]
+            kept, lengths = np.unique(sentence_of_use[is_kept], return_counts=True)
+            counts = np.bincount(bag_of_sentence[kept], minlength=len(batch))
+            emptied = batch["sentences"].value_lengths().to_numpy() - counts
+            sentences = _lists(_lists(pa.array(numbers[term_of_use[is_kept]]), lengths), counts)
+            plain = pa.array(batch["plain"].to_numpy() + emptied, pa.int32())
+            others = batch.drop_columns(["sentences", "plain"])
+            yield others.append_column("sentences", sentences).append_column("plain", plain)
+
+    return map_batches(bags, narrow, bags.schema.toDDL()).toArrow().sort_by("doc_id")
+
+
+def _term_slopes(bags: DataFrame, values: np.ndarray) -> np.ndarray:
+    """The slope of the negative log-likelihood in each term's weight."""
+
+    def slopes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_gradient_of(pa.table(batch))(values[:-2], *values[-2:]) for batch in batches)
+        total = sum(parts, np.zeros_like(values))[:-2]
+        yield pa.record_batch({"term": np.flatnonzero(total), "slope": total[total != 0]})
+
+    parts = map_batches(bags, slopes_of, "term bigint, slope double")
+    totals = parts.groupBy("term").agg(F.sum("slope").alias("slope")).toArrow()
+    return np.bincount(totals["term"].to_numpy(), totals["slope"].to_numpy(), len(values) - 2)
+
+
+def _uses(sentences: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The bag of each sentence, and the sentence and the term of each use of a term."""
+    flat = sentences.flatten()
+    parts = sentences.value_parent_indices(), flat.value_parent_indices(), flat.flatten()
+    return tuple(part.to_numpy() for part in parts)
+
+
+def _lists(items: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, lengths.cumsum()], pa.int32()), items)
+
+
+def _gradient_of(bags: pa.Table) -> Callable[[np.ndarray, float, float], np.ndarray]:
+    """The gradient of the bags' negative log-likelihood in term weights, bias and leak."""
+    bag_of_sentence, sentence_of_use, term_of_use = _uses(bags["sentences"].combine_chunks())
+    is_toxic, plain, shares = (bags[name].to_numpy() for name in ("toxic", "plain", "share"))
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         odds = bias + np.bincount(sentence_of_use, weights[term_of_use], len(bag_of_sentence))
         hazards = plain * _softplus(bias) + _softplus(leak)
         hazards += np.bincount(bag_of_sentence, np.logaddexp(0, odds), len(bags))
-        by_bag = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
+        by_bag = shares * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_sentence = by_bag[bag_of_sentence] * _sigmoid(odds)
         return np.r_[
-            np.bincount(term_of_use, by_sentence[sentence_of_use], terms) + penalties,
+            np.bincount(term_of_use, by_sentence[sentence_of_use], len(weights)),
             by_sentence.sum() + by_bag @ plain * _sigmoid(bias),
             by_bag.sum() * _sigmoid(leak),
         ]
 
+    return gradient
+
+
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> np.ndarray:
+    """Term weights, bias and leak that maximise the penalised likelihood, by projected Adam.
+
+    Weights are never negative, so harmless words cannot excuse an insult. They start high because
+    a sentence that scores near zero has almost no gradient.
+    """
+    terms, gradient = len(penalties), _gradient_of(bags)
     values = np.r_[np.full(terms, 5.0), -7.0, -3.0]
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(_STEPS):
-        slope = gradient(values[:terms], *values[terms:])
+        slope = gradient(values[:terms], *values[terms:]) + np.r_[penalties, 0, 0]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         values -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
