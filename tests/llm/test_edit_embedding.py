@@ -23,6 +23,15 @@ def edited(text, edits, seed=0):
     return text
 
 
+def full_table_distance(left, right):
+    row = list(range(len(right) + 1))
+    for char in left:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (char != other)))
+    return row[-1]
+
+
 def agreement(left, right):
     return sum(a == b for a, b in zip(left, right)) / len(left)
 
@@ -64,23 +73,33 @@ def test_likeness_is_the_share_of_equal_digits(spark):
 @settings(max_examples=2000, deadline=None, database=None)
 @given(st.text("ab😀", max_size=24), st.text("ab😀", max_size=24), st.integers(0, 14))
 def test_edit_distance_equals_the_full_table(left, right, limit):
-    row = list(range(len(right) + 1))
-    for char in left:
-        above, row = row, [row[0] + 1]
-        for at, other in enumerate(right):
-            row.append(min(row[-1] + 1, above[at + 1] + 1, above[at] + (char != other)))
-    assert edit_distance(left, right, limit) == (row[-1] if row[-1] <= limit else None)
+    distance = full_table_distance(left, right)
+    assert edit_distance(left, right, limit) == (distance if distance <= limit else None)
+
+
+def test_edit_distance_is_exact_for_hundreds_of_edits():
+    # Made up for the test: texts that are garbled, rotated, cut short, extended or unrelated.
+    text, extra = prose(1, 120), "😀" + prose(2, 30)
+    for other in edited(text, 200), text[90:] + text[:90], text[150:], extra + text, extra, "":
+        distance = full_table_distance(text, other)
+        assert distance > 100
+        for pair in (text, other), (other, text):
+            found = [edit_distance(*pair, distance + spare) for spare in (-1, 0, 1, 1000)]
+            assert found == [None, distance, distance, distance]
 
 
 def test_a_pair_is_verified_only_if_it_shares_a_band(spark):
     text = prose(1, 9000)
     others = [text, text[:500] + "###" + text[500:-2], text[:-200] + "#" * 200, prose(2, 9000)]
+    # Made up for the test: ends overwritten up to the tolerance, and one character beyond it.
+    tenth = len(text) // 10
+    others += [text[:-size] + "#" * size for size in (tenth, tenth + 1)]
     own, *prints = fingerprints([text, *others])
     schema = "text string, fingerprint string, other_text string, other_fingerprint string"
     pairs = frame(spark, [(text, own, *other) for other in zip(others, prints)], schema)
     assert_rows(
         with_comparison(pairs).selectExpr("shared_bands > 0", "edits"),
-        [(True, 0), (True, 5), (True, None), (False, None)],
+        [(True, 0), (True, 5), (True, 200), (False, None), (True, tenth), (True, None)],
     )
 
 
@@ -89,8 +108,10 @@ def test_near_copies_are_found_and_look_alikes_are_turned_down(spark):
     rows = [
         (100 * n + k, edited(text, k % 4, k)) for n, text in enumerate(originals) for k in range(12)
     ]
+    # Made up for the test: overwritten ends of over a hundred characters, but under a tenth.
+    rows += [(50 + k, originals[0][:-120] + "#" * (120 + k)) for k in range(3)]
     # These share bands with the first text and lie too far from it, but not from each other.
-    rows += [(900 + k, originals[0][:-120] + "#" * (120 + k)) for k in range(3)]
+    rows += [(900 + k, originals[0][:-400] + "%" * (400 + k)) for k in range(3)]
     classes = near_copy_classes(documents(spark, rows)).select("doc_id", "class_id")
     assert_rows(classes, [(doc_id, doc_id // 100 * 100) for doc_id, _ in rows])
 

@@ -1,14 +1,27 @@
-"""Exact edit distance up to a limit, in time that is linear in the length of similar texts."""
+"""Exact edit distance up to a limit, in linear time for texts that are a few edits apart."""
 
 from __future__ import annotations
 
 _BLOCK = 3
 _FIRST_STRIDE = 4
+_FEW_EDITS = 100
+_COLUMNS_AT_ONCE = 128
 
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
     """The fewest insertions, deletions and replacements between two texts; None if over ``limit``.
 
+    Following diagonals takes time with the square of the edits, so it is tried only for a few.
+    """
+    distance = _by_diagonals(left, right, min(limit, _FEW_EDITS))
+    if distance is None and limit > _FEW_EDITS:
+        return _by_bit_vectors(left, right, limit)
+    return distance
+
+
+def _by_diagonals(left: str, right: str, limit: int) -> int | None:
+    """The edit distance up to a small limit.
+
     For each number of edits it keeps only how far every diagonal of the usual table gets (Ukkonen,
     "Algorithms for Approximate String Matching", 1985), and slides over equal stretches at once.
     """
@@ -30,6 +43,64 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
     return None
 
 
+def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
+    """The edit distance up to any limit, in time that grows with the length times the limit.
+
+    A column of the usual table is held as two numbers, whose bits mark the rows where it rises and
+    falls (Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic
+    Programming", 1999). Only the rows that a path within the limit can touch are kept.
+    """
+    goal = abs(len(right) - len(left))
+    if goal > limit:
+        return None
+    rows, columns = sorted(_without_shared_ends(left, right), key=len)
+    slack, places = (limit - goal) // 2, {}
+    top = bottom = at_top = rises = falls = distance = 0
+    for start in range(0, len(columns), _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, len(columns))
+        passed, added = max(start - goal - slack, 0) - top, rows[bottom : end + slack]
+        top, at_top = top + passed, at_top + _climb(rises, falls, passed)
+        held, bottom = bottom - top, bottom + len(added)
+        places = {char: rest for char, bits in places.items() if (rest := bits >> passed)}
+        for char, bits in _places(added).items():
+            places[char] = places.get(char, 0) | (bits << held)
+        old_rows, all_rows = (1 << held) - 1, (1 << (bottom - top)) - 1
+        rises = ((rises >> passed) & old_rows) | (all_rows ^ old_rows)
+        falls = (falls >> passed) & old_rows
+        for char in columns[start:end]:
+            equal = places.get(char, 0) | falls
+            level = (((equal & rises) + rises) ^ rises) | equal
+            gains = ((falls | (all_rows ^ (level | rises))) << 1) | 1
+            rises, falls = ((level & rises) << 1) | (all_rows ^ (level | gains)), level & gains
+        at_top += end - start
+        # Values never fall along a diagonal, and this one ends in the result.
+        distance = at_top + _climb(rises, falls, max(end - goal, 0) - top)
+        if distance > limit:
+            return None
+    return distance
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """By how much a column grows over its first rows."""
+    first = (1 << rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _places(text: str) -> dict[str, int]:
+    """For each character, a number whose bits mark where it stands."""
+    places = dict.fromkeys(text, 0)
+    for at, char in enumerate(text):
+        places[char] |= 1 << at
+    return places
+
+
+def _without_shared_ends(left: str, right: str) -> tuple[str, str]:
+    for _ in range(2):
+        shared = _end_of_match(left, right, 0, 0)
+        left, right = left[shared:][::-1], right[shared:][::-1]
+    return left, right
+
+
 def _end_of_match(left: str, right: str, at: int, shift: int) -> int:
     """The first place from ``at`` on where ``left`` differs from ``right`` read ``shift`` later."""
     end = min(len(left), len(right) - shift)

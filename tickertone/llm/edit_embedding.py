@@ -48,15 +48,13 @@ _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Near copies are at most so many ``edits`` apart, and at most that ``share`` of the longer."""
+    """The edit distance of near copies is at most this ``share`` of the longer text."""
 
-    edits: int = 100
     share: float = 0.1
 
     def distance(self, left: str, right: str) -> int | None:
         """The exact edit distance of two near copies; None for any other texts."""
-        limit = min(self.edits, int(self.share * max(len(left), len(right))))
-        return edit_distance(left, right, limit)
+        return edit_distance(left, right, int(self.share * max(len(left), len(right))))
 
 
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
