@@ -5,17 +5,23 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_rows
 from tests.support.rows import frame
+from tickertone.llm import queries
 from tickertone.llm.tables import DOCUMENTS
+from tickertone.plans.sql import stated_queries
 
 # Names that the operators use for their own columns.
 CLASHING = """
     key node bucket size digest fingerprint results document score spans found words origin offset
     piece pieces ids length number masked new_text features rule host n_tokens pass
+    shard rank anchor removed n_words query queries terms item conversation segment rows faults
 """.split()
 
 
@@ -62,3 +68,15 @@ def smallest_reachable(ids: Sequence[int | None], is_linked: Callable[[int, int]
             for row in joined:
                 groups[row] = joined
     return [min({ids[row] for row in group} - {None}, default=None) for group in groups]
+
+
+def assert_matches_statement(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Compare a corpus query with DuckDB's answer to the statement of the same name."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        answer = connection.sql(stated_queries(Path(queries.__file__).parent)[name])
+        columns, rows = answer.columns, answer.fetchall()
+    result = getattr(queries, name)(spark, data_dir)
+    assert rows and result.columns == columns
+    assert_rows(result, rows)

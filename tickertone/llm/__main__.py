@@ -21,6 +21,9 @@ QUERIES = {
         queries.token_counts,
         queries.source_mix,
         queries.packed_pieces,
+        queries.repeated_passages,
+        queries.benchmark_matches,
+        queries.repaired_conversations,
     )
 }
 

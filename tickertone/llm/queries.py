@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter
+from tickertone.llm.conversation_repair import repair
 from tickertone.llm.edit_embedding import near_copy_classes
 from tickertone.llm.pii import redaction
 from tickertone.llm.pii.examples import annotated_sentences
+from tickertone.llm.signature_search import build_index
+from tickertone.llm.substring_dedup import remove_repeats
 from tickertone.llm.tables import Corpus
 from tickertone.llm.token_counts import with_token_count
 from tickertone.llm.url_examples import labelled_urls
@@ -106,6 +109,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(Corpus(spark, data_dir).documents)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others."""
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_repeats(Corpus(spark, data_dir).documents).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, where a leak of it would show."""
+    corpus = Corpus(spark, data_dir)
+    return build_index(corpus.documents).search(corpus.benchmark)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well-formed."""
+    return repair(Corpus(spark, data_dir).conversations).turns()
+
+
 def toxicity_model(corpus: Corpus) -> toxicity.ToxicityModel:
     """The model learnt from a corpus's labels, but for the held-out fold."""
     return toxicity.train(corpus.documents, corpus.labels.filter(~_is_held_out()))

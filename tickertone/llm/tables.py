@@ -12,6 +12,8 @@ from tickertone.sources.tables import read_table
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
 PAGES = "page_id bigint, url string, html string"
+BENCHMARK = "item_id bigint, text string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,14 @@ class Corpus:
     def pages(self) -> DataFrame:
         return self._read("pages", PAGES)
 
+    @property
+    def benchmark(self) -> DataFrame:
+        return self._read("benchmark", BENCHMARK)
+
+    @property
+    def conversations(self) -> DataFrame:
+        return self._read("conversations", CONVERSATIONS)
+
     @property
     def embeddings(self) -> DataFrame:
         """Vectors in the precision in which they were saved."""

@@ -60,12 +60,47 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table], schema: StructType
+    rows: DataFrame, key: str, transform: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Transform the rows of each key, whose number the caller must bound."""
     make_importable(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(transform, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    transform: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Transform the rows that two tables hold for each key, whose number the caller must bound."""
+    make_importable(left.sparkSession)
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(transform, schema)
+
+
+def map_rows(
+    rows: DataFrame,
+    transform: Callable[[Iterator[dict]], Iterable[tuple]],
+    schema: str,
+    results_at_once: int = 1024,
+) -> DataFrame:
+    """Stream the rows of each partition through ``transform``, which may yield any number."""
+    result_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def transform_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = iter(transform(_row_by_row(batches)))
+        while some := list(islice(remaining, results_at_once)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, result_type))
+
+    return map_batches(rows, transform_batches, schema)
+
+
+def _row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _RESULTS_AT_ONCE):
+            yield from batch.slice(start, _RESULTS_AT_ONCE).to_pylist()
+
+
 def _one_by_one(texts: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in texts)
