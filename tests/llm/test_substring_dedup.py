@@ -93,6 +93,7 @@ def test_many_phrases_are_split_over_automata(monkeypatch):
     assert found == [[0, 1], [2, 3]]
 
 
-def test_texts_are_shuffled_once(spark, sample_data):
+def test_texts_are_shuffled_once_and_no_step_runs_twice(spark, sample_data):
     plan = final_plan(remove_repeats(spark.read.parquet(f"{sample_data}/documents.parquet")))
-    assert plan.count("FileScan") == 1
+    assert plan.count("FileScan") == plan.count("FlatMapGroupsInArrow") == 1
+    assert plan.count("FlatMapCoGroupsInArrow") == 3

@@ -4,9 +4,9 @@ A *window* is a fixed number of consecutive words, and its *anchor* is the few w
 the lowest hash. Neighbouring windows with the same anchor form a *stretch*. Documents are dealt
 into shards of a few megabytes, in the only shuffle of their texts. Then:
 
-1. Anchors are counted. Only a stretch whose anchor recurs can hold a recurring window.
-2. Those stretches are matched with their first occurrence: whole where an anchor always has the
-   same wording around it, and else window by window.
+1. Each stretch is matched with the first that has its wording, which settles copies of any length.
+2. Equal windows have equal anchors. So only where an anchor has several wordings, the first
+   occurrence of each is matched again, window by window.
 3. Matches that continue each other are joined into *phrases*, whose words are fetched from their
    first occurrence.
 4. Each shard compiles the phrases that concern it into an automaton, and streams all of its
@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm.workers import map_cogroups, map_groups
@@ -38,18 +38,16 @@ WINDOW_WORDS = 20
 SHARD_BYTES = 2 * 2**20
 AUTOMATON_BYTES = 2**20
 
-_PHRASE_WINDOWS = 128
+_PHRASE_BITS = 7
 _ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
 
-_ANCHORS = "shard bigint, anchor bigint, wording bigint, recurs boolean, varies boolean"
-_PIECES = """
-    shard bigint, anchor bigint, wording bigint, rank bigint, at bigint, windows bigint,
-    spacing bigint
-"""
-_PHRASES = "source_shard bigint, source_at bigint, length bigint, phrase binary"
+# A word's place in the corpus is its shard's number followed by this many bits for its own.
+_PLACE_BITS = 32
+_PIECES = "anchor bigint, wording bigint, rank bigint, place bigint, windows bigint, spacing bigint"
+_PHRASES = "rank bigint, source bigint, length bigint, phrase binary"
 _RESULT = """
     doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start: bigint, end: bigint>>, text binary
@@ -81,13 +79,15 @@ def remove_repeats(
 
         return map_cogroups(shards, rows, "shard", apply, schema)
 
-    anchors = map_groups(
-        shards, "shard", lambda texts: _Shard(texts, window_words).anchors(), _ANCHORS
+    stretches = _with_first(
+        map_groups(shards, "shard", lambda texts: _Shard(texts, window_words).stretches(), _PIECES)
     )
-    matches = _matches(in_each_shard(_Shard.pieces, _recurring(anchors), _PIECES), window_words)
-    address = ["source_shard", "source_at", "length"]
-    wanted = matches.select(*address).distinct().withColumn("shard", F.col("source_shard"))
-    phrases = matches.join(in_each_shard(_Shard.phrases, wanted, _PHRASES), address)
+    # Branches that keep the same columns share one shuffle, so neither of these two drops any.
+    variants = stretches.filter("varies AND first.place = place").select(_shard_of("place"), "*")
+    windows = _with_first(in_each_shard(_Shard.windows, variants, _PIECES))
+    matches = _matches(stretches.union(windows), window_words)
+    wanted = matches.select("rank", "source", "length").distinct().select(_shard_of("source"), "*")
+    phrases = matches.join(in_each_shard(_Shard.phrases, wanted, _PHRASES), wanted.columns[1:])
     return in_each_shard(_Shard.without_repeats, phrases, _RESULT).withColumn(
         "text", F.col("text").cast("string")
     )
@@ -106,38 +106,38 @@ def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
     ).repartition("shard")
 
 
-def _recurring(anchors: DataFrame) -> DataFrame:
-    """Each shard's anchors that occur again anywhere, and whether their wording ever ``varies``."""
-    everywhere = Window.partitionBy("anchor")
-    differs = F.min("wording").over(everywhere) != F.max("wording").over(everywhere)
-    return anchors.select(
-        "shard",
-        "anchor",
-        (F.col("recurs") | (F.count("*").over(everywhere) > 1)).alias("recurs"),
-        (F.bool_or("varies").over(everywhere) | differs).alias("varies"),
-    ).filter("recurs")
+def _shard_of(place: str) -> Column:
+    return F.shiftright(place, _PLACE_BITS).alias("shard")
+
+
+def _with_first(pieces: DataFrame) -> DataFrame:
+    """Add where a piece's wording ``first`` occurs, and whether its anchor's wording ``varies``."""
+    equal, similar = Window.partitionBy("anchor", "wording"), Window.partitionBy("anchor")
+    return pieces.repartition("anchor").withColumns(
+        {
+            "first": F.min(F.struct("rank", "place")).over(equal),
+            "varies": F.min("wording").over(similar) != F.max("wording").over(similar),
+        }
+    )
 
 
 def _matches(pieces: DataFrame, window_words: int) -> DataFrame:
-    """For each shard, where the phrases that it must look for first occur, and their ``length``."""
-    place, at, windows = F.struct("rank", "shard", "at"), F.col("at"), F.col("windows")
-    in_shard = Window.partitionBy("shard").orderBy("at")
+    """For each shard, the ``source`` and ``length`` of the phrases that it must look for."""
+    place, source, windows = F.col("place"), F.col("first.place"), F.col("windows")
+    in_shard = Window.partitionBy("shard").orderBy(place, windows, source, "spacing")
+    so_far = in_shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Pieces with equal spacing occur together throughout their shard, so one phrase finds them all.
-    course = F.struct(
-        "spacing",
-        "source.shard",
-        F.col("source.at") - at,
-        F.floor(F.col("source.at") / _PHRASE_WINDOWS),
-    )
-    adjoins = F.lag(at + windows).over(in_shard) == at
+    course = F.struct("spacing", source - place, F.shiftright(source, _PHRASE_BITS))
+    adjoins = F.lag(place + windows).over(in_shard) == place
     continues = adjoins & (F.lag(course).over(in_shard) == course)
     return (
-        pieces.withColumn("source", F.min(place).over(Window.partitionBy("anchor", "wording")))
-        .filter((F.col("source") != place) | (F.col("spacing") != 0))
-        .withColumn("phrase_no", F.count_if(~continues.eqNullSafe(True)).over(in_shard))
+        pieces.filter((source != place) | (F.col("spacing") != 0))
+        .select("*", _shard_of("place"))
+        .withColumn("phrase_no", F.count_if(~continues.eqNullSafe(True)).over(so_far))
         .groupBy("shard", "phrase_no")
         .agg(
-            *(F.min(f"source.{name}").alias(f"source_{name}") for name in ("rank", "shard", "at")),
+            F.min("first.rank").alias("rank"),
+            F.min(source).alias("source"),
             (F.sum(windows) + window_words - 1).alias("length"),
         )
     )
@@ -149,52 +149,28 @@ class _Shard:
     def __init__(self, docs: pa.Table, window_words: int) -> None:
         ranked = docs.append_column("rank", docs["doc_id"].fill_null(_LAST_ID))
         self.docs = ranked.sort_by([("rank", "ascending"), ("digest", "ascending")])
-        self.number, self.window_words = docs["shard"][0].as_py(), window_words
+        self.origin, self.window_words = docs["shard"][0].as_py() << _PLACE_BITS, window_words
         self.texts = self.docs["text"].to_pylist()
         split = [(text or b"").split() for text in self.texts]
         self.words, self.sizes = list(chain.from_iterable(split)), list(map(len, split))
         self.owners = np.repeat(np.arange(len(split)), self.sizes)
         self.ranks = self.docs["rank"].to_numpy()
 
-    def anchors(self) -> pa.Table:
-        """Each anchor once, with whether it recurs here and whether its wording varies here."""
-        anchors, at, windows = self._stretches()
-        wordings = self._hash(at, windows + self.window_words - 1)
-        distinct, first, group, counts = np.unique_all(anchors)
-        return self._own_table(
-            anchor=distinct,
-            wording=wordings[first],
-            recurs=counts > 1,
-            varies=np.bincount(group, wordings != wordings[first][group]) > 0,
-        )
-
-    def pieces(self, recurring: pa.Table) -> pa.Table:
-        """The first occurrence here of each stretch or window that may recur.
+    def stretches(self) -> pa.Table:
+        """All stretches, as pieces."""
+        return self._pieces(*self._stretches())
 
-        ``spacing`` is a hash of the distances to its other occurrences here, and 0 without any.
-        """
+    def windows(self, chosen: pa.Table) -> pa.Table:
+        """The single windows of the stretches that begin at the chosen places, as pieces."""
         anchors, at, windows = self._stretches()
-        wanted, varies = recurring["anchor"].to_numpy(), recurring["varies"].to_numpy()
-        is_split = np.isin(anchors, wanted[varies])
-        pieces = np.where(is_split, windows, np.isin(anchors, wanted))
-        stretch = np.repeat(np.arange(len(at)), pieces)
+        is_chosen = np.isin(at, chosen["place"].to_numpy() - self.origin)
+        stretch = np.repeat(np.arange(len(at)), windows * is_chosen)
         at = at[stretch] + np.arange(len(stretch)) - np.searchsorted(stretch, stretch)
-        windows = np.where(is_split, 1, windows)[stretch]
-        wordings, first, group, _ = np.unique_all(self._hash(at, windows + self.window_words - 1))
-        spacing = np.zeros(len(wordings), np.uint64)
-        np.add.at(spacing, group, _powers(_HASH_BASE, len(self.words))[at - at[first][group]] - 1)
-        return self._own_table(
-            anchor=anchors[stretch[first]],
-            wording=wordings,
-            rank=self.ranks[self.owners[at[first]]],
-            at=at[first],
-            windows=windows[first],
-            spacing=spacing.view(np.int64),
-        )
+        return self._pieces(anchors[stretch], at, np.ones_like(at))
 
     def phrases(self, wanted: pa.Table) -> pa.Table:
         """The wanted ranges of words, spelled out."""
-        ranges = zip(wanted["source_at"].to_pylist(), wanted["length"].to_pylist())
+        ranges = zip(wanted["source"].to_numpy() - self.origin, wanted["length"].to_numpy())
         spelled = [_spelled(self.words[at : at + length]) for at, length in ranges]
         return wanted.drop_columns("shard").append_column("phrase", pa.array(spelled, pa.binary()))
 
@@ -219,15 +195,16 @@ class _Shard:
     def _later_occurrences(self, phrases: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         stream = _spelled(self.words)
         spaces = np.flatnonzero(np.frombuffer(stream, np.uint8) == ord(" "))
+        # Of equal phrases an automaton reports the one added last, which must be the earliest.
+        phrases = phrases.sort_by([("rank", "descending"), ("source", "descending")])
         for automaton in _automata(phrases["phrase"].to_pylist()):
             hits = np.fromiter(chain.from_iterable(automaton.iter(stream.decode("latin-1"))), int)
-            length, rank, shard, at = (
-                phrases[name].to_numpy()[hits[1::2]]
-                for name in ("length", "source_rank", "source_shard", "source_at")
+            length, rank, source = (
+                phrases[name].to_numpy()[hits[1::2]] for name in ("length", "rank", "source")
             )
             end = np.searchsorted(spaces, hits[::2])
             start, owner = end - length, self.owners[end - 1]
-            loses_tie = np.where(shard == self.number, at < start, shard < self.number)
+            loses_tie = source < self.origin + start
             is_later = np.where(rank == self.ranks[owner], loses_tie, rank < self.ranks[owner])
             is_repeat = is_later & (self.owners[start] == owner)
             yield start[is_repeat], end[is_repeat]
@@ -255,9 +232,24 @@ class _Shard:
         sums = np.insert(np.cumsum(hashes * _powers(_HASH_BASE, size)), 0, 0)
         return sums, _powers(pow(_HASH_BASE, -1, 2**64), size)
 
-    def _own_table(self, **columns: np.ndarray) -> pa.Table:
-        table = pa.table(columns)
-        return table.add_column(0, "shard", pa.repeat(self.number, len(table)))
+    def _pieces(self, anchors: np.ndarray, at: np.ndarray, windows: np.ndarray) -> pa.Table:
+        """Each wording's first occurrence here.
+
+        ``spacing`` is a hash of the distances to its other occurrences here, and 0 without any.
+        """
+        wordings, first, group, _ = np.unique_all(self._hash(at, windows + self.window_words - 1))
+        spacing = np.zeros(len(wordings), np.uint64)
+        np.add.at(spacing, group, _powers(_HASH_BASE, len(self.words))[at - at[first][group]] - 1)
+        pieces = {
+            "anchor": anchors[first],
+            "wording": wordings,
+            "rank": self.ranks[self.owners[at[first]]],
+            "place": self.origin + at[first],
+            "windows": windows[first],
+            "spacing": spacing.view(np.int64),
+        }
+        # In reading order, neighbouring rows are alike and compress well.
+        return pa.table(pieces).take(first.argsort())
 
 
 def _powers(base: int, count: int) -> np.ndarray:
