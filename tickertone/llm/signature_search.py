@@ -42,7 +42,7 @@ QUERY_BLOCK_TERMS = 100_000
 SATURATION = 8
 LENGTH_SHARE = 90
 
-FREQUENCY_LEVELS = (1, 2, 3, 5, 9)
+FREQUENCY_LEVELS = (1, 2, 3, 5, 9, 17, 33)
 BITS_PER_ENTRY = 10
 HASHES = 5
 
@@ -255,7 +255,7 @@ def _upper_bounds(
     queries: list[dict[bytes, int]], lengths: list[int], block: bytes, scoring: Scoring
 ) -> Iterator[np.ndarray]:
     """For each query, the most that each document of a block can score."""
-    size, levels = len(lengths), np.arange(len(FREQUENCY_LEVELS))[:, None]
+    size = len(lengths)
     slices = np.frombuffer(block, np.uint8).reshape(-1, -(-size // 8))
     # At each level a term occurs less often than the next one asks, and never beyond the length.
     most = np.array([*(np.full(size, above - 1) for above in FREQUENCY_LEVELS[1:]), lengths])
@@ -266,12 +266,25 @@ def _upper_bounds(
         sums = np.zeros_like(steps)
         for start in range(0, len(query), _TERMS_AT_ONCE):
             some = slice(start, start + _TERMS_AT_ONCE)
-            bitmaps = np.bitwise_and.reduce(slices[_bit_numbers(hashes[some], levels, len(slices))])
-            holds = np.unpackbits(np.bitwise_and.accumulate(bitmaps), axis=-1, count=size)
-            sums += np.einsum("t,ltd->ld", weights[some], holds)
+            sums += _slice_sums(slices, hashes[some], weights[some])[:, :size]
         yield (sums * steps).sum(axis=0)
 
 
+def _slice_sums(slices: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By level and document, the weights of the terms that seem to reach it and all lower ones."""
+    sums = np.zeros((len(FREQUENCY_LEVELS), 8 * slices.shape[1]), np.int64)
+    bitmaps = np.uint8(255)
+    for level, level_sums in enumerate(sums):
+        own_slices = slices[_bit_numbers(hashes, np.array([level]), len(slices))]
+        bitmaps = bitmaps & np.bitwise_and.reduce(own_slices)
+        is_held = bitmaps.any(axis=1)
+        bitmaps, hashes, weights = bitmaps[is_held], hashes[is_held], weights[is_held]
+        if not len(hashes):
+            break
+        level_sums += np.einsum("t,td->d", weights, np.unpackbits(bitmaps, axis=1))
+    return sums
+
+
 def _first(rows: DataFrame, number: int, highest: str, tie: str) -> DataFrame:
     """Each query's first rows with their ``rank``. Spark picks them before it shuffles."""
     order = Window.partitionBy("query").orderBy(F.desc(highest), F.asc_nulls_last(tie))
