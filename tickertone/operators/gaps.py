@@ -88,7 +88,8 @@ def pause_quantiles(line: DataFrame, quantiles: Mapping[str, float]) -> DataFram
     return sketched.select("ticker", "pauses", *estimates, "longest")
 
 
-def _is_hole(older_time: Column, time: Column, hole: timedelta) -> Column:
+def is_hole(older_time: Column, time: Column, hole: timedelta) -> Column:
+    """Whether the pause between two neighbours is at least ``hole``; false if one is missing."""
     return (seconds_between(older_time, time) >= hole.total_seconds()).eqNullSafe(True)
 
 
@@ -104,7 +105,7 @@ def _inside_blocks(line: DataFrame, hole: timedelta) -> DataFrame:
                 "older_time": F.lag("message_time").over(in_block),
             }
         )
-        .withColumn("after_hole", _is_hole(F.col("older_time"), F.col("message_time"), hole))
+        .withColumn("after_hole", is_hole(F.col("older_time"), F.col("message_time"), hole))
         .withColumn("holes_so_far", F.count_if("after_hole").over(in_block))
     )
 
@@ -154,7 +155,7 @@ def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
 def coarser_summaries(summaries: DataFrame, hole: timedelta, bits: int) -> DataFrame:
     """The summaries of blocks that each join up ``2 ** bits`` of the given ones."""
     oldest_first = Window.partitionBy(*BLOCK_KEY).orderBy("first_id")
-    seam_is_hole = _is_hole(F.lag("last_time").over(oldest_first), F.col("first_time"), hole)
+    seam_is_hole = is_hole(F.lag("last_time").over(oldest_first), F.col("first_time"), hole)
     older_messages = F.sum("block_messages").over(oldest_first) - F.col("block_messages")
     regrouped = summaries.withColumn("block", F.shiftright("block", bits)).repartition(*BLOCK_KEY)
     with_seams = regrouped.withColumns(
@@ -180,7 +181,7 @@ def _block_summaries_for_long_holes(
 
     A block can only have an inner hole if its times span one. Just those few are read again.
     """
-    spans_hole = _is_hole(F.min("earliest"), F.max("latest"), hole).alias("spans_hole")
+    spans_hole = is_hole(F.min("earliest"), F.max("latest"), hole).alias("spans_hole")
     outlines = parts.groupBy(*BLOCK_KEY).agg(*_joined_outline(), spans_hole)
     suspects = outlines.filter("spans_hole").select(*BLOCK_KEY)
     if suspects.isEmpty():
@@ -206,7 +207,7 @@ def _stitched(summaries: DataFrame, hole: timedelta) -> DataFrame:
                 "seam_time": F.lead("last_time").over(newest_first),
             }
         )
-        .withColumn("seam_is_hole", _is_hole(F.col("seam_time"), F.col("first_time"), hole))
+        .withColumn("seam_is_hole", is_hole(F.col("seam_time"), F.col("first_time"), hole))
         .withColumns(
             {
                 "messages_from_block_on": F.sum("block_messages").over(newest_first),
@@ -356,7 +357,7 @@ def mining_progress(
 
     Only dates from ``start`` through ``end`` count. Stretches overlap where times run backwards.
     """
-    after_pause = _is_hole(F.col("older_time"), F.col("message_time"), pause)
+    after_pause = is_hole(F.col("older_time"), F.col("message_time"), pause)
     first_day, last_day = F.col("first_day"), F.col("last_day")
     # Joining the stretches that begin on one date leaves a ticker no more rows than the calendar.
     by_first_day = (
