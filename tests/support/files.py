@@ -11,18 +11,34 @@ import pyarrow.parquet as pq
 
 @contextmanager
 def unreadable_except(folder: Path, is_needed: Callable[[dict], bool]) -> Iterator[float]:
-    """Spoil the Parquet files without a needed row for a while. Yields their share of all rows."""
-    rows = {file: pq.ParquetFile(file).read().to_pylist() for file in folder.rglob("*.parquet")}
-    spared = {file: file.read_bytes() for file in rows if not any(map(is_needed, rows[file]))}
+    """Spoil for a while all Parquet files but the live ones that hold a needed row.
+
+    Yields the share of the live rows that cannot be read then.
+    """
+    rows = {file: pq.ParquetFile(file).read().to_pylist() for file in live_files(folder)}
+    spared = {
+        file: file.read_bytes()
+        for file in folder.rglob("*.parquet")
+        if not any(map(is_needed, rows.get(file, ())))
+    }
     for file in spared:
         file.write_text("deliberately corrupted, so that reading it would fail")
     try:
-        yield sum(len(rows[file]) for file in spared) / sum(map(len, rows.values()))
+        yield sum(len(rows.get(file, ())) for file in spared) / sum(map(len, rows.values()))
     finally:
         for file, content in spared.items():
             file.write_bytes(content)
 
 
+def live_files(folder: Path) -> list[Path]:
+    """The Parquet files that a reader of the folder sees."""
+    return [
+        file
+        for file in sorted(folder.rglob("*.parquet"))
+        if not any(name.startswith("_") for name in file.relative_to(folder).parts)
+    ]
+
+
 def lines_in(folder: Path) -> list[str]:
     return [
         line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()

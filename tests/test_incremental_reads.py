@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.files import unreadable_except
+from tests.support.fixtures import settings
 from tests.support.rows import (
     DAY,
     NOON,
@@ -20,14 +21,15 @@ from tests.support.rows import (
     write_parquet,
 )
 from tickertone.defaults import MINING_HOLE
-from tickertone.jobs import mining
+from tickertone.jobs import exports, mining
 from tickertone.jobs.refresh import DerivedTables
 from tickertone.operators import gaps, panel
 from tickertone.operators.sentiment import by_trading_day, daily_counts, smoothed_indexes
-from tickertone.sources import schemas, ticker_layout
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources import message_store, schemas
 from tickertone.sources.message_store import IDS_PER_PERIOD, MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.tables import read_messages
+from tickertone.sources.ticker_layout import Layout
 from tickertone.streaming import attention, sentiment
 from tickertone.streaming import mining as mining_streams
 
@@ -65,6 +67,53 @@ def test_an_insert_opens_only_its_own_buckets_and_id_ranges(spark, tmp_path, job
     assert_rows(added, [(name, known[name] + 1) for name in known])
 
 
+@pytest.fixture
+def wide_store(spark, tmp_path):
+    """A store of 2,000 tickers, and 200 of them that lie in two of its sixteen buckets."""
+    store = MessageStore(spark, str(tmp_path / "store"))
+    store.insert_absent(message_frame(spark, [message(f"t{n}", 2 * n) for n in range(2000)]))
+    in_two = spark.read.parquet(store.path).filter("bucket IN ('3of16', '11of16')")
+    return store, {row.ticker: row.id for row in in_two.take(200)}
+
+
+@pytest.mark.parametrize("new_ids", [1, 9], ids=["few ids", "many ids"])
+def test_a_batch_of_200_tickers_opens_only_their_buckets(spark, tmp_path, wide_store, new_ids):
+    store, known = wide_store
+    batch = [message(name, known[name] + step) for name in known for step in range(new_ids + 1)]
+    with unreadable_except(tmp_path / "store", lambda row: row["ticker"] in known) as share:
+        added = store.insert_absent(message_frame(spark, batch))
+    assert share > 0.8
+    assert (added.count(), store.read().count()) == (200 * new_ids, 2000 + 200 * new_ids)
+
+
+@pytest.mark.parametrize("pushed_names", [10, 1000], ids=["long list", "short list"])
+def test_an_export_opens_only_the_buckets_of_its_list(
+    spark, tmp_path, wide_store, monkeypatch, pushed_names
+):
+    monkeypatch.setattr(message_store, "MAX_PUSHED_VALUES", pushed_names)
+    store, known = wide_store
+    listed, path = list(known)[::9], tmp_path / "list.txt"
+    path.write_text("\r\n".join(listed).upper())
+    with unreadable_except(tmp_path / "store", lambda row: row["ticker"] in listed) as share:
+        exported = exports.export_sentiment(spark, store.path, str(path), str(tmp_path / "out"))
+    assert share > 0.8
+    assert_rows(exported.select("ticker", "trading_day"), [(name, day(0)) for name in listed])
+
+
+def test_bloom_filters_skip_the_row_groups_without_a_batchs_ids(spark, wide_store):
+    store, known = wide_store
+
+    def rows_scanned(ids):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            nearby = store.read_near(frame(spark, ids, "ticker string, id bigint"))
+            nearby.collect()
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(known.items()) >= 200
+    assert rows_scanned((name, number + 1) for name, number in known.items()) == 0
+
+
 def test_an_import_is_repeated_only_if_its_table_has_changed(spark, tmp_path):
     store = MessageStore(spark, str(tmp_path / "store"))
     for size in (1, 2):
@@ -72,29 +121,25 @@ def test_an_import_is_repeated_only_if_its_table_has_changed(spark, tmp_path):
         history = write_parquet(tmp_path / "history", rows, schemas.TICKER_MESSAGES)
         store.import_table(history)
         store.import_table(history)
-        assert (store.last_settled_load(), store.read().count()) == (size, size)
+        assert (store.loads.last_settled_load(), store.read().count()) == (size, size)
 
 
-@pytest.mark.parametrize("named_tickers", [1, 128])
-def test_neighbours_are_found_however_far_away(spark, tmp_path, monkeypatch, named_tickers):
-    monkeypatch.setattr(ticker_layout, "MAX_NAMED_TICKERS", named_tickers)
+def test_neighbours_are_found_however_far_away(spark, tmp_path):
     schema = "ticker string, step bigint"
-    table = KeyedTable(
-        spark, str(tmp_path), schema, ["ticker", "step"], ticker_layout.Layout("step", 40)
-    )
+    table = PartitionedTable(spark, str(tmp_path), schema, ["ticker", "step"], Layout("step", 40))
     sparse = [("it's sparse", step) for step in (-900, 3, 100, 99_999)]
     table.upsert(frame(spark, sparse + [(name, n) for name in "ab" for n in range(200)], schema))
     spans = frame(
         spark, [("a", 50, 51), ("it's sparse", 100, 100)], "ticker string, low long, high long"
     )
     assert_rows(
-        table.read_around(spans, before=2, after=1).drop("version"),
+        table.read_around(spans, before=2, after=1),
         [("a", n, (n > 51) - (n < 50)) for n in range(40, 62)]
         + [(*row, side) for row, side in zip(sparse, (-1, -1, 0, 1))],
     )
 
 
-def test_a_one_day_refresh_reads_little_even_right_after_a_snapshot(spark, tmp_path):
+def test_a_one_day_refresh_reads_little(spark, tmp_path):
     history = write_parquet(tmp_path / "history", years_of_talk(), schemas.TICKER_MESSAGES)
     store = MessageStore(spark, str(tmp_path / "store"), history)
     derived = DerivedTables(spark, str(tmp_path / "tables"))
@@ -102,8 +147,6 @@ def test_a_one_day_refresh_reads_little_even_right_after_a_snapshot(spark, tmp_p
         row for name in TICKERS for row in closes(name, [10 + n % 9 for n in range(1100)], -400)
     ]
     derived.bring_up_to_date(store, frame(spark, bars, schemas.PRICE_DOWNLOADS))
-    for table in (derived.bars, derived.sentiment, derived.price_history):
-        table.snapshot()
 
     late = reply(1, "a", [element(10**6, "bearish", NOON + MIDDLE * DAY)])
     mining.store_replies(store, frame(spark, [late], schemas.FEED_REPLIES))
@@ -129,12 +172,8 @@ def run_with_late_message(spark, tmp_path, stream, earlier, late, is_needed, **o
 
 def test_rolling_sentiment_reads_only_the_days_around_a_change(spark, tmp_path):
     earlier, late = years_of_talk(), message("a", 10**6, "bearish", NOON + MIDDLE * DAY)
-
-    def is_needed(row):
-        return "bullish" in row and is_near_middle(row)
-
     result = run_with_late_message(
-        spark, tmp_path, sentiment.rolling_sentiment, earlier, late, is_needed
+        spark, tmp_path, sentiment.rolling_sentiment, earlier, late, is_near_middle
     )
     counts = daily_counts(message_frame(spark, [*earlier, late]))
     assert_rows(
@@ -167,7 +206,7 @@ def test_resume_points_read_one_summary_for_each_distant_id_range(spark, tmp_pat
 
     def is_needed(row):
         is_range = row.get("block_messages", 0) > 1
-        return row["ticker"] == "a" and (is_range or row.get("block") == 299 * 8)
+        return row["ticker"] == "a" and (is_range or "holes" in row or row["block"] == 299 * 8)
 
     earlier = [
         on_day(name, n) for name in TICKERS for n in range(512) if n not in (63, 64, 300, 301)

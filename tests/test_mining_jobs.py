@@ -159,6 +159,19 @@ def test_a_backfill_follows_the_calls_that_landed(spark, pages, store, tmp_path)
     assert_rows(stored_keys(spark, store), [("a", number) for number in (22, 21, 18, 16, 14)])
 
 
+def test_a_run_that_fills_two_holes_jumps_to_each_in_turn(spark, pages, store, tmp_path):
+    def on_days(*days):
+        return [element(number, time=NOON + number * DAY) for number in days]
+
+    stored = [message("a", number, time=NOON + number * DAY) for number in (1, 2, 6, 7, 11, 12)]
+    history = write_parquet(tmp_path / "stored", stored, schemas.TICKER_MESSAGES)
+    calls = [reply(n, "a", on_days(*days)) for n, days in enumerate([(13, 12), (9, 7), (4, 2)])]
+    feed = write_json(tmp_path / "calls.json", calls)
+    for _ in range(2):
+        log = mining.backfill_feed(spark, pages, feed, store, history)
+        assert_rows(log.select("call_no", "next_max_id"), [(1, 11), (2, 6), (3, 1)])
+
+
 def test_recovery_takes_chosen_users_and_adds_nothing_twice(
     spark, history, store, tmp_path, caplog
 ):

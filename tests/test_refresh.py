@@ -10,8 +10,8 @@ from tests.support.rows import DAY, NOON, bar, element, message, reply, write_js
 from tickertone.jobs import mining, refresh
 from tickertone.operators import panel, sentiment
 from tickertone.sources import schemas
-from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 
 MONDAY = NOON.date()
 
@@ -46,7 +46,7 @@ def test_a_download_that_was_archived_before_a_stop_is_applied_later(spark, tabl
         write_parquet(tmp_path / ticker, [bar(ticker, MONDAY, 1.0, 1.0)], schemas.PRICE_DOWNLOADS)
         for ticker in "ab"
     )
-    with patch.object(KeyedTable, "upsert", side_effect=RuntimeError), pytest.raises(RuntimeError):
+    with patch.object(PartitionedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
         refresh.load_bars(spark, first, tables)
     assert_rows(refresh.load_bars(spark, second, tables).select("ticker"), [("a",), ("b",)])
 
@@ -86,11 +86,18 @@ def test_price_history_rewrites_only_the_rows_that_change(spark, store, tables,
     downloads = write_parquet(tmp_path / "corrected", corrected, schemas.PRICE_DOWNLOADS)
     late = [reply(1, "a", [element(17, "bearish", NOON + 17 * DAY)])]
     feed = write_json(tmp_path / "feed.json", late)
-    derived = refresh.DerivedTables(spark, tables)
+    derived, upsert, changed = refresh.DerivedTables(spark, tables), PartitionedTable.upsert, []
+
+    def note_and_upsert(table, rows, **options):
+        if table == derived.price_history:
+            changed.extend(row.bar_date for row in rows.collect())
+        upsert(table, rows, **options)
+
     for rewritten in ([2, 17, 18, 19], []):
-        version = derived.price_history.version()
-        table = refresh.refresh_price_history(spark, store, tables, history, feed, downloads)
-        changed = derived.price_history.keys_changed_after(version)
-        assert_rows(changed.select("bar_date"), [(MONDAY + n * DAY,) for n in rewritten])
+        changed.clear()
+        with patch.object(PartitionedTable, "upsert", note_and_upsert):
+            table = refresh.refresh_price_history(spark, store, tables, history, feed, downloads)
+        assert sorted(changed) == [MONDAY + n * DAY for n in rewritten]
     counts = sentiment.daily_counts(MessageStore(spark, store, history).read())
-    assert_rows(table, panel.price_history(derived.bars.read(), counts))
+    for rows in (table, spark.read.parquet(f"{tables}/price_history").select(table.columns)):
+        assert_rows(rows, panel.price_history(derived.bars.read(), counts))

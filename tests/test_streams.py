@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,12 +25,12 @@ from tests.support.rows import (
     write_json,
     write_parquet,
 )
-from tickertone.jobs.mining import quarantine_table
+from tickertone.jobs.mining import compact_store, quarantine_table
 from tickertone.operators.ordering import ID_BLOCK_BITS
 from tickertone.operators.sentiment import by_trading_day, daily_counts, smoothed_indexes
 from tickertone.sources import schemas
-from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.streaming import attention, mining, sentiment
 
 MONDAY = NOON.date()
@@ -42,9 +43,10 @@ class Inbox:
     def __init__(self, folder, schema=None):
         folder.mkdir()
         self.folder, self.path, self.schema = folder, str(folder), schema
+        self.numbers = count()
 
     def land(self, *rows):
-        file = self.folder / f"delivery{len(list(self.folder.iterdir()))}"
+        file = self.folder / f"delivery{next(self.numbers)}"
         if self.schema:
             write_parquet(file, rows, self.schema)
         else:
@@ -95,7 +97,7 @@ def test_ingest_stores_each_message_once(spark, feed, output):
 def test_feed_health_counts_a_reply_once_across_restarts(spark, feed, output):
     first = reply(1, "A", [element(5), element(5), element(3, None), None])
     feed.land(first, reply(2, "a", []))
-    with dying_after(KeyedTable, "upsert"):
+    with dying_after(PartitionedTable, "upsert"):
         mining.feed_health(spark, feed.path, output)
     feed.land(first, reply(3, "a", None, fetched_at=NOON - SECOND))
     assert_rows(
@@ -106,7 +108,7 @@ def test_feed_health_counts_a_reply_once_across_restarts(spark, feed, output):
 
 def test_daily_sentiment_accepts_messages_that_are_months_late(spark, messages, output):
     messages.land(message("a", 3))
-    with dying_after(KeyedTable, "upsert"):
+    with dying_after(PartitionedTable, "upsert"):
         sentiment.daily_sentiment(spark, messages.path, output)
     messages.land(message("a", 1, "bearish", NOON - 200 * DAY))
     messages.land(message("a", 2))
@@ -125,6 +127,69 @@ def test_a_stream_can_follow_the_store_that_another_fills(spark, feed, output, t
         assert_rows(counts, [("a", MONDAY, number, 0)])
 
 
+def test_compacting_a_store_does_not_disturb_its_followers(spark, feed, output, tmp_path):
+    store = str(tmp_path / "store")
+    feed.land(reply(1, "a", [element(1)]))
+    mining.ingest(spark, feed.path, store)
+    sentiment.daily_sentiment(spark, store, output)
+    feed.land(reply(2, "a", [element(2)]))
+    mining.ingest(spark, feed.path, store, compact_every=2)
+    assert len(spark.read.parquet(store).inputFiles()) == 1
+    feed.land(reply(3, "a", [element(3), element(1)]))
+    mining.ingest(spark, feed.path, store)
+    compact_store(spark, store)
+    for follower in (output, str(tmp_path / "newcomer")):
+        assert_rows(sentiment.daily_sentiment(spark, store, follower).select("bullish"), [(3,)])
+    with pytest.raises(ValueError, match="cannot be archived"):
+        sentiment.daily_sentiment(spark, store, output, archive=str(tmp_path / "archive"))
+
+
+def test_archived_files_are_no_longer_listed_and_none_is_lost(spark, feed, output, tmp_path):
+    def ingest():
+        archive = str(tmp_path / "archive")
+        return mining.ingest(spark, feed.path, output, files_per_batch=1, archive=archive)
+
+    def deliveries_in(folder):
+        return sorted(int(file.name[-1]) for file in folder.rglob("delivery?"))
+
+    for number in range(2):
+        feed.land(reply(number, "a", [element(number)]))
+    ingest()
+    feed.land(reply(2, "a", [element(2)]))
+    with dying_after(MessageStore, "recover"):
+        ingest()
+    assert deliveries_in(feed.folder) == [2]
+    feed.land(reply(3, "a", [element(3)]))
+    assert_rows(ingest().select("id"), [(0,), (1,), (2,), (3,)])
+    assert (deliveries_in(tmp_path / "archive"), deliveries_in(feed.folder)) == ([0, 1, 2], [3])
+
+
+def test_a_forward_feed_can_let_old_days_leave_the_state(spark, messages, output, caplog):
+    def counts():
+        sentiment.daily_sentiment(spark, messages.path, output, max_delay_days=2)
+        return spark.read.parquet(f"{output}/daily_sentiment").select("trading_day", "bullish")
+
+    # The clocks of the session's zone change on the sixth of these days.
+    times = [NOON + number * DAY + late for number in range(10) for late in (0 * DAY, DAY - SECOND)]
+    messages.land(*(message("a", number, time=time) for number, time in enumerate(times)))
+    assert_rows(counts(), [(MONDAY + number * DAY, 2) for number in range(10)])
+    assert spark.read.format("statestore").load(f"{output}/_checkpoint").count() == 3
+    assert not caplog.messages
+
+    messages.land(message("a", 98, time=NOON + 6 * DAY), message("a", 99, time=NOON + 7 * DAY))
+    assert_rows(counts(), [(MONDAY + number * DAY, 2 + (number == 7)) for number in range(10)])
+    assert "later than allowed" in caplog.text
+
+
+def test_rolling_sentiment_still_sees_the_days_that_left_the_state(spark, messages, output):
+    rows = [message("a", number, time=NOON + number * DAY) for number in range(9)]
+    for some in (rows[:7], rows[7:]):
+        messages.land(*some)
+        smoothed = sentiment.rolling_sentiment(spark, messages.path, output, max_delay_days=0)
+    counts = daily_counts(message_frame(spark, rows))
+    assert_rows(smoothed, counts.withColumns(smoothed_indexes(by_trading_day()))[smoothed.columns])
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, messages, output):
     messages.land(message("a", 1))
     with ThreadPoolExecutor() as pool:
@@ -151,7 +216,7 @@ def test_a_backfilled_day_revises_the_rolling_values_after_it(spark, messages, o
     messages.land(*rows[:4], *rows[5:])
     sentiment.rolling_sentiment(spark, messages.path, output)
     messages.land(rows[4])
-    with dying_after(KeyedTable, "upsert"):
+    with dying_after(PartitionedTable, "upsert"):
         sentiment.rolling_sentiment(spark, messages.path, output)
     counts = daily_counts(message_frame(spark, rows))
     rebuilt = counts.withColumns(smoothed_indexes(by_trading_day())).drop("bullish", "bearish")
@@ -168,7 +233,7 @@ def test_backfills_close_holes(spark, messages, output):
         [("a", 3, 2, on_day(9)["id"]), ("single", 1, 0, None)],
     )
     messages.land(on_day(7))
-    with dying_after(KeyedTable, "upsert"):
+    with dying_after(PartitionedTable, "upsert"):
         mining.resume_points(spark, messages.path, output)
     assert_rows(
         mining.resume_points(spark, messages.path, output),
@@ -216,7 +281,7 @@ def test_a_late_message_joins_two_sessions(spark, messages, output):
     messages.land(*at_minutes(0, 1, 10, 70, 71, 72), too_late)
     assert attention.activity_sessions(spark, messages.path, output).count() == 2
     messages.land(message("a", 40, None, NOON + 40 * MINUTE))
-    with dying_after(KeyedTable, "upsert"):
+    with dying_after(PartitionedTable, "upsert"):
         attention.activity_sessions(spark, messages.path, output)
     assert_rows(
         attention.activity_sessions(spark, messages.path, output),

@@ -1,8 +1,8 @@
 """Written tables keep their promises through repeats and interrupted writes."""
 
 import shutil
-from dataclasses import replace
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,31 +10,45 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
+from tests.support.files import live_files
 from tests.support.rows import frame, message, message_frame, write_parquet
-from tickertone.sources import schemas
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources import folders, schemas
 from tickertone.sources.message_store import MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.scratch import shared_folder
 from tickertone.sources.tables import Tables, read_messages
+from tickertone.sources.ticker_layout import Layout
 
 VALUES = "ticker string, day int, value bigint"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), VALUES, ["ticker", "day"], snapshot_after=3)
+    layout = Layout("day", period_length=10, buckets=1)
+    return PartitionedTable(spark, str(tmp_path / "table"), VALUES, ["ticker", "day"], layout)
 
 
-def test_upserts_replace_and_remove_rows_across_snapshots(spark, table, tmp_path):
+def as_plain_parquet(table):
+    return table.spark.read.parquet(table.path).select("ticker", "day", "value")
+
+
+def test_plain_spark_reads_the_current_rows_after_upserts_and_removals(spark, table):
     assert table.read().collect() == []
-    table.upsert(frame(spark, [("a", 1, 1), ("a", 2, 2), ("b", 1, 3)], VALUES))
-    table.upsert(frame(spark, [("a", 1, None), ("b", 1, -1)], VALUES), F.col("value") < 0)
-    for value in (4, 5):
-        table.upsert(frame(spark, [("c", 1, value)], VALUES), position=[value, 0])
-        assert_rows(table.read(), [("a", 1, None), ("a", 2, 2), ("c", 1, value)])
-        assert table.position() == [value, 0]
-    read_folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert read_folders == {"0000000004-snapshot-4-0", "0000000005-changes-5-0"}
+    table.upsert(frame(spark, [("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("b", 50, 4)], VALUES))
+    changes = frame(spark, [("a", 1, None), ("b", 1, -1), ("b", 50, -1), ("x", 90, -1)], VALUES)
+    table.upsert(changes, F.col("value") < 0)
+    for value in (4, 5, 5):
+        table.upsert(frame(spark, [("c", 1, value)], VALUES), position=[value, -1])
+        for rows in (table.read(), as_plain_parquet(table)):
+            assert_rows(rows, [("a", 1, None), ("a", 2, 2), ("c", 1, value)])
+        assert table.position() == [value, -1]
+
+
+def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, table, tmp_path):
+    table.upsert(frame(spark, [("a", day, 0) for day in range(50)], VALUES))
+    before = set(live_files(tmp_path))
+    table.upsert(frame(spark, [("a", 25, 1)], VALUES))
+    assert {file.parent.name for file in before ^ set(live_files(tmp_path))} == {"period=2"}
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, table):
@@ -44,19 +58,22 @@ def test_a_failed_upsert_leaves_no_trace(spark, table):
         table.upsert(failing, position=[2])
     assert table.position() == [1]
     table.upsert(frame(spark, [("a", 2, 2)], VALUES))
-    assert_rows(table.read(), [("a", 1, 1), ("b", 1, 1), ("a", 2, 2)])
-    assert_rows(table.keys_changed_after(1), [("a", 2)])
+    assert_rows(as_plain_parquet(table), [("a", 1, 1), ("b", 1, 1), ("a", 2, 2)])
 
 
-def test_a_snapshot_counts_as_a_change_only_in_place_of_expired_upserts(spark, table, tmp_path):
-    for number in range(1, 5):
-        table.upsert(frame(spark, [("a", number, 0)], VALUES))
-    assert_rows(table.keys_changed_after(2), [("a", 3), ("a", 4)])
-    expired = shutil.ignore_patterns("000000000[123]-*")
-    remains = replace(
-        table, path=shutil.copytree(table.path, str(tmp_path / "remains"), ignore=expired)
-    )
-    assert_rows(remains.keys_changed_after(2), [("a", number) for number in range(1, 5)])
+@pytest.mark.parametrize("moves", range(8))
+def test_a_stop_between_any_two_moves_applies_all_of_an_upsert_or_none(spark, table, moves):
+    def rows(value):
+        return [("a", 0, value), ("a", 10, value)]
+
+    untouched, rename, allowed = [("b", 0, 0), ("b", 10, 0)], folders.rename, [None] * moves
+    table.upsert(frame(spark, rows(1) + untouched, VALUES), position=[1])
+    with patch.object(folders, "rename", lambda *paths: allowed.pop() or rename(*paths)):
+        with pytest.raises(IndexError):
+            table.upsert(frame(spark, rows(2), VALUES), position=[2])
+    applied = 2 if moves else 1
+    assert table.position() == [applied]
+    assert_rows(as_plain_parquet(table), rows(applied) + untouched)
 
 
 def mined(spark, rows):
@@ -80,16 +97,30 @@ def test_a_rerun_completes_a_write_that_died_while_committing(spark, tmp_path):
     offered = mined(spark, [message(f"t{number}", number) for number in range(40)])
     MessageStore(spark, str(tmp_path / "whole"), buckets=2).insert_absent(offered)
     # One bucket was published; the other lies where a finished task leaves its files.
-    written, load = tmp_path / "whole/load=1/period=0", tmp_path / "store/load=1"
-    shutil.copytree(written / "bucket=0of2", load / "period=0/bucket=0of2")
-    shutil.copytree(written / "bucket=1of2", load / "_temporary/0/task_1_m_0/period=0/bucket=1of2")
+    whole, torn = tmp_path / "whole", tmp_path / "store"
+    shutil.copytree(whole / "_loads", torn / "_loads", ignore=shutil.ignore_patterns("_in_table"))
+    shutil.copytree(whole / "bucket=0of2", torn / "bucket=0of2")
+    shutil.copytree(whole / "bucket=1of2", torn / "_temporary/0/task_1_m_0/bucket=1of2")
 
-    store = MessageStore(spark, str(tmp_path / "store"))
+    store = MessageStore(spark, str(torn))
     assert 0 < store.read().count() < 40
-    assert store.last_settled_load() == 0
     store.insert_absent(offered)
-    assert store.last_settled_load() == 2
-    assert_rows(read_messages(spark, store.path).select("id"), offered.select("id"))
+    for stored in (read_messages(spark, store.path), store.read_loads(1, 2)):
+        assert_rows(stored.select("id"), offered.select("id"))
+
+
+def test_a_rerun_completes_a_load_of_which_only_some_files_were_published(spark, tmp_path):
+    offered = mined(spark, [message(f"t{number}", number) for number in range(40)])
+    offered.filter("id < 15").write.parquet(str(tmp_path / "some"))
+    unfinished = shutil.ignore_patterns("_SUCCESS")
+    shutil.copytree(tmp_path / "some", tmp_path / "store/_loads/load=1", ignore=unfinished)
+
+    store = MessageStore(spark, str(tmp_path / "store"))
+    assert store.loads.last_settled_load() == 0
+    store.insert_absent(offered)
+    assert store.loads.last_settled_load() == 2
+    for stored in (read_messages(spark, store.path), store.read_loads(1, 2)):
+        assert_rows(stored.select("id"), offered.select("id"))
 
 
 def test_one_ticker_is_read_from_its_own_buckets_only(spark, tmp_path):
@@ -108,8 +139,8 @@ def test_the_stores_files_are_sorted_by_ticker_and_id(spark, awkward_data, tmp_p
     MessageStore(spark, str(tmp_path), buckets=2).import_table(
         Tables(spark, awkward_data).path("ticker_messages")
     )
-    files = [pq.ParquetFile(file).read(["ticker", "id"]) for file in tmp_path.rglob("*.parquet")]
-    assert len(files) == len(list(tmp_path.glob("load=1/period=*/bucket=*"))) > 2
+    files = [pq.ParquetFile(file).read(["ticker", "id"]) for file in live_files(tmp_path)]
+    assert len(files) == len(list(tmp_path.glob("bucket=*/period=*"))) > 2
     for rows in files:
         assert rows == rows.sort_by([("ticker", "ascending"), ("id", "ascending")])
 

@@ -36,6 +36,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "scrape": mining.scrape_round,
     "backfill": mining.backfill_feed,
     "recover-from-users": mining.recover_from_users,
+    "compact-store": mining.compact_store,
     "decode-feed": mining.decode_feed,
     "load-bars": refresh.load_bars,
     "refresh-sentiment": refresh.refresh_sentiment,

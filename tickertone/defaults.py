@@ -29,3 +29,6 @@ TUNING_SPLIT = date(2017, 1, 1)
 
 # One run of a backfill may call the feed this often.
 BACKFILL_CALLS = 2000
+
+# Tables that only their own job reads are compacted after this many appends.
+COMPACT_EVERY = 32

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from tickertone import defaults
 from tickertone.jobs.notices import log
-from tickertone.joins import ticker_filter
 from tickertone.operators import activity, inventory, sentiment
 from tickertone.operators.inventory import USER_STORE
 from tickertone.operators.messages import parsed
-from tickertone.sources import ticker_layout
 from tickertone.sources.exports import publish, write_csv_per_ticker, write_lines
+from tickertone.sources.message_store import read_listed
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_catalogue, read_list, read_messages, read_user_messages
+from tickertone.sources.ticker_layout import BUCKET, DEFAULT_BUCKETS, bucket_of, in_file_order
 
 
 def _read_listed(spark: SparkSession, messages: str, ticker_list: str | None) -> DataFrame:
-    stored = read_messages(spark, messages)
     if ticker_list is None:
-        return stored
-    return stored.transform(ticker_filter(inventory.listed(read_list(spark, ticker_list))))
+        return read_messages(spark, messages)
+    return read_listed(spark, messages, inventory.listed(read_list(spark, ticker_list)))
 
 
 def export_sentiment(
@@ -93,7 +92,7 @@ def export_user_sizes(
 
 
 def export_parsed_messages(
-    spark: SparkSession, messages: str, output: str, buckets: int = ticker_layout.DEFAULT_BUCKETS
+    spark: SparkSession, messages: str, output: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Write the store as the typed table ``parsed_messages``, laid out by ticker, and read it back.
 
@@ -107,7 +106,7 @@ def export_parsed_messages(
         F.when(~is_readable, F.col("created_at")).alias("created_at"),
         F.when(is_readable, "readable").otherwise("quarantined").alias("status"),
     )
-    rows = ticker_layout.laid_out(typed, buckets, "status")
-    writer = rows.write.partitionBy("status", ticker_layout.BUCKET)
+    rows, partitions = typed.withColumn(BUCKET, bucket_of(F.lit(buckets))), ["status", BUCKET]
+    writer = in_file_order(rows, partitions, F.col("id")).write.partitionBy(*partitions)
     path = publish(spark, output, "parsed_messages", writer.parquet)
     return spark.read.schema(rows.schema).parquet(path).select(*columns)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone import defaults
-from tickertone.jobs.notices import report_names, warn_about_unknown
+from tickertone.jobs.notices import log, report_names, warn_about_unknown
 from tickertone.joins import ticker_filter
 from tickertone.operators import backfill, gaps, inventory
 from tickertone.operators.catch_up import read_until_duplicate
@@ -30,8 +30,9 @@ from tickertone.operators.feed import (
 )
 from tickertone.operators.messages import filed_by_cashtag, sentiment_class
 from tickertone.operators.pages import stream_ids
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.operators.resume_history import resume_points_as_of
 from tickertone.sources.message_store import KEY, MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.scratch import cached, materialize
 from tickertone.sources.tables import (
     read_catalogue,
@@ -40,31 +41,33 @@ from tickertone.sources.tables import (
     read_replies,
     read_user_messages,
 )
-from tickertone.sources.ticker_layout import DEFAULT_BUCKETS
+from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
+def quarantine_table(spark: SparkSession, folder: str) -> PartitionedTable:
     """Replies that could not be used, with the reason. Even their ``reply_id`` may be missing."""
     schema = f"{REJECTED_REPLY}, fingerprint bigint"
-    return KeyedTable(spark, f"{folder}/_rejected_replies", schema, ["fingerprint"])
+    layout = Layout("fetched_at", period_length=128, in_days=True, buckets=1)
+    return PartitionedTable(spark, f"{folder}/_rejected_replies", schema, ["fingerprint"], layout)
 
 
-def early_stops_table(spark: SparkSession, store: str) -> KeyedTable:
+def early_stops_table(spark: SparkSession, store: str) -> PartitionedTable:
     """Replies that were not read to their end, with the known message that ended each."""
     schema = "reply_id bigint, ticker string, pos int, id bigint"
-    return KeyedTable(spark, f"{store}/_early_stops", schema, ["reply_id"])
+    layout = Layout("reply_id", period_length=2**20, buckets=1)
+    return PartitionedTable(spark, f"{store}/_early_stops", schema, ["reply_id"], layout)
 
 
-def resume_points_table(spark: SparkSession, store: str) -> KeyedTable:
+def resume_points_table(spark: SparkSession, store: str) -> PartitionedTable:
     """Where the mining of each listed ticker should go on, as of its last scrape."""
     schema = "ticker string, stream_id string, stored_before bigint, added bigint, resume_id bigint"
-    return KeyedTable(spark, f"{store}/_resume_points", schema, ["ticker"])
+    return PartitionedTable(spark, f"{store}/_resume_points", schema, ["ticker"])
 
 
 def _quarantine(decoded_replies: DataFrame, folder: str) -> None:
     bad = rejected(decoded_replies)
     table = quarantine_table(bad.sparkSession, folder)
-    table.upsert(bad.withColumn("fingerprint", F.xxhash64(*bad.columns)))
+    table.append_absent(bad.withColumn("fingerprint", F.xxhash64(*bad.columns)))
 
 
 def store_replies(store: MessageStore, replies: DataFrame) -> DataFrame:
@@ -76,6 +79,7 @@ def store_replies(store: MessageStore, replies: DataFrame) -> DataFrame:
 
 def _store_until_duplicate(store: MessageStore, decoded_replies: DataFrame) -> DataFrame:
     """Apply the stop rule, and return the deliveries that it saw, with ``is_duplicate``."""
+    store.recover()
     delivered = materialize(deliveries(good_once(decoded_replies)))
     # What an interrupted run took from these same replies must not cut them short on the rerun.
     stored = store.read_near(delivered)
@@ -165,6 +169,7 @@ def scrape_round(
         "tickers_without_stream",
     )
 
+    messages.recover()
     before = messages.read_near(targets).transform(ticker_filter(targets))
     replies = read_replies(spark, feed, feed_format).withColumn("ticker", F.lower("ticker"))
     added = store_replies(messages, replies.transform(ticker_filter(targets.filter(has_stream))))
@@ -195,8 +200,8 @@ def backfill_feed(
     """Work through the landed runs of every ticker that has a stream, and log each of their calls.
 
     A call's tagged messages are stored until a known one comes up. Paging then jumps to the
-    ticker's resume point, which is given as it stands after this backfill. A run ends at its first
-    empty page or after ``calls`` calls, and its later replies store nothing.
+    ticker's resume point as it stands at that call, just above the newest hole that is still open.
+    A run ends at its first empty page or after ``calls`` calls; later replies store nothing.
     """
     messages = MessageStore(spark, store, history)
     streams = materialize(
@@ -208,9 +213,12 @@ def backfill_feed(
     used = made.filter(F.col("unused").isNull()).select("reply_id")
     seen = _store_until_duplicate(messages, opened.join(used, "reply_id", "left_semi"))
 
-    jumping = materialize(seen.filter("is_duplicate").select("ticker").distinct())
+    jumps = seen.filter("is_duplicate")
+    jumping = materialize(jumps.select("ticker").distinct())
     stored = messages.read_near(jumping).transform(ticker_filter(jumping))
-    resume = gaps.resume_points(gaps.timeline(stored), defaults.MINING_HOLE)
+    added = seen.filter(~F.col("is_duplicate")).select(*KEY, "reply_id")
+    line = gaps.timeline(stored).join(added, KEY, "left")
+    resume = resume_points_as_of(line, jumps, defaults.MINING_HOLE)
     return backfill.call_log(made, seen, resume, calls)
 
 
@@ -235,8 +243,26 @@ def recover_from_users(
         names = inventory.known_names(followed, collections, inventory.USER_STORE)
         warn_about_unknown(users, names, "users")
     named = materialize(filed_by_cashtag(followed))
+    messages.recover()
     stored = messages.read_near(named.select("ticker"))
     known = materialize(inventory.known_names(stored, collections, inventory.TICKER_STORE))
-    offered = named.transform(ticker_filter(known)).withColumn("reply_id", F.lit(None).cast("long"))
-    added = messages.insert_absent(offered)
+    added = messages.insert_absent(named.transform(ticker_filter(known)))
     return added.select(*KEY, "author", "created_at", sentiment_class(), "body")
+
+
+def compact_store(spark: SparkSession, store: str, table_name: str | None = None) -> DataFrame:
+    """Merge the small files that many loads have left in the store, and return all its messages.
+
+    Only crowded partitions are rewritten, and they are checked against their old files before those
+    move to ``_replaced``. Run it between loads, while no report is reading the store; refreshes and
+    streams that follow the store are not disturbed. With ``table_name``, the store and its
+    partitions are also entered in the session's catalog, for SQL.
+    """
+    messages = MessageStore(spark, store)
+    messages.recover()
+    log.info("Compacted %s from %d files to %d", store, *messages.table.compact())
+    if table_name:
+        messages.table.register(table_name)
+    return messages.read().select(
+        "ingest_seq", *KEY, "author", "created_at", sentiment_class(), "body"
+    )

@@ -1,8 +1,9 @@
 """Derived tables that are kept current instead of being rebuilt.
 
-They live side by side in one ``tables`` folder. Each commits, together with its rows, how much of
-its input it has applied. So a refresh costs about as much as has changed, and one that is repeated
-or resumed after a stop counts nothing twice. It may run while the store is being filled.
+They all live in one ``tables`` folder, as ordinary partitioned Parquet. Each notes with its
+rows how many loads of its input it has applied. So a refresh rewrites only the partitions that have
+changed, and one that is repeated or resumed after a stop counts nothing twice. It may run while the
+store is being filled or compacted.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.defaults import GROWTH_BARS, LONG_WINDOW
+from tickertone.defaults import COMPACT_EVERY, GROWTH_BARS, LONG_WINDOW
 from tickertone.functions.sentiment import stance_counts, stance_sums
 from tickertone.jobs.mining import store_replies
 from tickertone.operators import bars, panel
@@ -20,8 +21,8 @@ from tickertone.operators.messages import opinions
 from tickertone.operators.sentiment import DAY_KEY, with_index
 from tickertone.sources import schemas
 from tickertone.sources.append_table import AppendTable
-from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_downloads, read_replies
 from tickertone.sources.ticker_layout import daily_layout
@@ -49,16 +50,16 @@ class DerivedTables:
     folder: str
 
     @property
-    def bars(self) -> KeyedTable:
+    def bars(self) -> PartitionedTable:
         return self._daily_table("bars", _BARS, "bar_date")
 
     @property
-    def sentiment(self) -> KeyedTable:
+    def sentiment(self) -> PartitionedTable:
         """Daily counts and index. ``added`` is how many of a day's opinions came from the feed."""
         return self._daily_table("sentiment", _SENTIMENT, "trading_day")
 
     @property
-    def price_history(self) -> KeyedTable:
+    def price_history(self) -> PartitionedTable:
         return self._daily_table("price_history", _PRICE_HISTORY, "bar_date")
 
     def bring_up_to_date(self, store: MessageStore, downloads: DataFrame | None = None) -> None:
@@ -66,25 +67,28 @@ class DerivedTables:
         if downloads is not None:
             self.load_bars(downloads)
         self.refresh_sentiment(store)
-        self.refresh_price_history()
+        self.refresh_price_history(store)
 
     def load_bars(self, downloads: DataFrame) -> None:
         """Archive downloads and settle the bars that they touch from all versions seen so far.
 
         That includes downloads which an interrupted run archived but did not apply.
         """
-        path, layout = f"{self.folder}/downloads", self.bars.layout
-        archive = AppendTable(self.spark, path, schemas.PRICE_DOWNLOADS, layout)
-        archive.append(bars.cleaned(downloads))
+        load = self._downloads.append(bars.cleaned(downloads))
         (applied,) = self.bars.position() or [_NO_LOAD]
-        pending = archive.read().filter(F.col("load") > applied).drop("load")
-        versions = archive.groups_of(pending, along="bar_date")
-        self.bars.upsert(bars.audited_bars(versions), position=[archive.last_load()])
+        pending = self._downloads.read(applied + 1, load)
+        path, layout = f"{self.folder}/bar_versions", self.bars.layout
+        versions = PartitionedTable(self.spark, path, schemas.PRICE_DOWNLOADS, layout=layout)
+        versions.append(pending)
+        touched = versions.read(matching=pending.select(*bars.KEY))
+        self.bars.upsert(bars.audited_bars(touched), position=[load])
+        if load % COMPACT_EVERY == 0:
+            versions.compact()
 
     def refresh_sentiment(self, store: MessageStore) -> None:
         """Add the messages stored since the last refresh to their days, however old those are."""
         (applied,) = self.sentiment.position() or [_NO_LOAD]
-        available = store.last_settled_load()
+        available = store.loads.last_settled_load()
         if available < applied:
             raise ValueError(f"The tables in {self.folder} were not built from {store.path}.")
         if available == applied:
@@ -104,22 +108,26 @@ class DerivedTables:
             )
         self.sentiment.upsert(with_index(days), position=[available])
 
-    def refresh_price_history(self) -> None:
-        """Recompute the neighbourhood of changed bars and days, and write the rows that differ."""
+    def refresh_price_history(self, store: MessageStore) -> None:
+        """Recompute the neighbourhood of changed bars and days, and upsert the rows that differ."""
         inputs = (self.bars, self.sentiment)
-        applied, available = self.price_history.position(), [table.version() for table in inputs]
+        applied = self.price_history.position()
+        available = [load for table in inputs for load in table.position() or [_NO_LOAD]]
         if applied == available:
             return
         if applied:
-            rows = self._revised_price_history(*applied)
+            downloads = self._downloads.read(applied[0] + 1, available[0])
+            said = opinions(store.read_loads(applied[1] + 1, available[1]))
+            rows = self._revised_price_history(downloads[list(bars.KEY)].union(said[DAY_KEY]))
         else:
             rows = panel.price_history(*(table.read() for table in inputs))
         self.price_history.upsert(rows, position=available)
 
-    def _revised_price_history(self, bars_version: int, sentiment_version: int) -> DataFrame:
-        changed = self.bars.keys_changed_after(bars_version).union(
-            self.sentiment.keys_changed_after(sentiment_version)
-        )
+    @property
+    def _downloads(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/downloads", schemas.PRICE_DOWNLOADS)
+
+    def _revised_price_history(self, changed: DataFrame) -> DataFrame:
         spans = self.bars.layout.spans(changed)
         revisions = materialize(
             panel.price_history_revisions(
@@ -129,9 +137,9 @@ class DerivedTables:
         )
         return panel.revised_rows(revisions, self.price_history.read(revisions.select(*bars.KEY)))
 
-    def _daily_table(self, name: str, schema: str, day: str) -> KeyedTable:
+    def _daily_table(self, name: str, schema: str, day: str) -> PartitionedTable:
         path = f"{self.folder}/{name}"
-        return KeyedTable(self.spark, path, schema, ["ticker", day], daily_layout(day))
+        return PartitionedTable(self.spark, path, schema, ["ticker", day], daily_layout(day))
 
 
 def load_bars(spark: SparkSession, downloads: str, tables: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup
 from tickertone.operators.feed import by_call
 
 
@@ -27,10 +26,10 @@ def budgeted(calls: DataFrame, budget: int) -> DataFrame:
     return numbered.withColumn("unused", unused).drop("ended")
 
 
-def call_log(calls: DataFrame, seen: DataFrame, resume_points: DataFrame, budget: int) -> DataFrame:
+def call_log(calls: DataFrame, seen: DataFrame, jumps: DataFrame, budget: int) -> DataFrame:
     """Per budgeted call: the messages that it ``stored``, its ``outcome``, and the cursor after it.
 
-    A call that met a known message (``duplicate``) jumps to its ticker's resume point, one that
+    A call that met a known message (``duplicate``) goes to its ``resume_id`` in ``jumps``, one that
     did not (``continued``) goes on below its last message, and a ``bad`` one keeps its cursor.
     ``ends_run`` marks the call at which a run stops, with ``empty_page`` or ``budget``.
     """
@@ -50,7 +49,7 @@ def call_log(calls: DataFrame, seen: DataFrame, resume_points: DataFrame, budget
     is_last_affordable = F.col("unused").isNull() & (F.col("call_no") == budget)
     ends_run = F.when(outcome == "empty", "empty_page").when(is_last_affordable, "budget")
     return (
-        calls.join(as_lookup(resume_points.select("ticker", "resume_id")), "ticker", "left")
+        calls.join(jumps.select("reply_id", "resume_id"), "reply_id", "left")
         .join(yields, "reply_id", "left")
         .withColumn("outcome", F.coalesce("unused", if_used))
         .select(

@@ -15,6 +15,7 @@ from tickertone.functions.sentiment import (
     sentiment_index,
     stance_counts,
 )
+from tickertone.functions.times import OPEN_HOUR, SECONDS_PER_DAY, epoch_seconds
 from tickertone.operators.messages import opinions
 from tickertone.operators.rows import fan_out
 
@@ -42,6 +43,25 @@ def daily_counts(messages: DataFrame) -> DataFrame:
     return opinions(messages).groupBy(*DAY_KEY).agg(*stance_counts())
 
 
+def watermarked_counts(messages: DataFrame, max_delay_days: int) -> DataFrame:
+    """The daily counts of a stream as event-time windows, which leave the state once they are old.
+
+    A message is dropped if its day ended ``max_delay_days`` before the newest message of earlier
+    batches. So one message dated far ahead closes all days up to it.
+    """
+    # Windows are aligned in UTC, so with the wall clock taken as UTC the session's zone is moot.
+    instant = F.timestamp_seconds(epoch_seconds(F.col("message_time")))
+    day = F.floor(F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int")
+    return (
+        opinions(messages)
+        .withColumn("instant", instant)
+        .withWatermark("instant", f"{max_delay_days} days")
+        .groupBy("ticker", F.window("instant", "1 day", startTime=f"{OPEN_HOUR} hours"))
+        .agg(*stance_counts())
+        .select("ticker", F.date_from_unix_date(day).alias("trading_day"), *STANCES)
+    )
+
+
 def calendar_counts(messages: DataFrame) -> DataFrame:
     """Bullish and bearish messages per ticker and midnight-to-midnight day."""
     day = F.col("message_time").cast("date").alias("calendar_day")

@@ -1,95 +1,47 @@
-"""A Parquet table that only grows."""
+"""A Parquet table of numbered loads, from which a reader can take just what is new to it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup
 from tickertone.sources.folders import child_names, is_complete
 from tickertone.sources.tables import no_rows
-from tickertone.sources.ticker_layout import FOLDER_SCHEMA, FOLDERS, Layout, Selection
 
 _LOAD_PREFIX = "load="
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An ordinary table partitioned by ``load``, the number of the append. It has one writer.
-
-    Appending into one common folder is unsafe after a crash: the next write would also publish the
-    finished tasks that the dead one left under ``_temporary``, doubling their rows. Numbered loads
-    also let a reader take only what is new to it.
-    """
+    """An ordinary table partitioned by ``load``, the number of the append. It has one writer."""
 
     spark: SparkSession
     path: str
     schema: str
-    layout: Layout | None = None
 
     def last_load(self) -> int:
         """The number of the latest append, or 0 if there has been none."""
-        names = [name for name in child_names(self.spark, self.path) if name[0] not in "._"]
-        if not all(name.startswith(_LOAD_PREFIX) for name in names):
-            raise ValueError(f"{self.path} holds other data and cannot be appended to.")
+        names = (name for name in child_names(self.spark, self.path) if name[0] not in "._")
         return max((int(name.removeprefix(_LOAD_PREFIX)) for name in names), default=0)
 
     def last_settled_load(self) -> int:
         """The latest load that can no longer grow, because it is complete or has a successor."""
         last = self.last_load()
-        return last if is_complete(self.spark, self._folder(last)) else max(last - 1, 0)
-
-    def read(self, selection: Selection = Selection()) -> DataFrame:
-        """All rows, or at least the selected ones, each with its ``load``."""
-        schema = f"{self._stored_schema}, load bigint"
-        if self.last_load() == 0:
-            return selection.narrowed(no_rows(self.spark, schema))
-        return selection.narrowed(self.spark.read.schema(schema).parquet(self.path))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as written."""
-        load = self._folder(self.last_load() + 1)
-        writer = self.layout.writer(rows) if self.layout else rows.write
-        writer.parquet(load)
-        return self.spark.read.schema(self._stored_schema).parquet(load).drop(*FOLDERS)
-
-    def groups_of(self, arrived: DataFrame, along: str) -> DataFrame:
-        """All rows, old and new, of the groups that the rows of the latest loads fall into.
-
-        A group is a ticker and a value of ``along``, a column that grows with time. An append that
-        was repeated shows twice, so whatever is computed from the groups must ignore copies.
-        """
-        if self.last_load() == 1:
-            return arrived
-        if self.layout:
-            nearby = self.read(self.layout.selection(self.layout.spans(arrived)))
-        else:
-            nearby = _within_span_of(self.read(), arrived, along)
-        groups = as_lookup(arrived.select("ticker", along).distinct())
-        return nearby.drop("load").join(groups, ["ticker", along], "left_semi")
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {FOLDER_SCHEMA}" if self.layout else self.schema
-
-    def _folder(self, load: int) -> str:
+        return last if is_complete(self.spark, self.folder(last)) else max(last - 1, 0)
+
+    def read(self, first: int, last: int) -> DataFrame:
+        """The rows of a range of loads. No other load is listed, and a missing one is an error."""
+        folders = [self.folder(load) for load in range(max(first, 1), last + 1)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as a new load, and return its number."""
+        load = self.last_load() + 1
+        rows.write.parquet(self.folder(load))
+        return load
+
+    def folder(self, load: int) -> str:
         return f"{self.path}/{_LOAD_PREFIX}{load}"
-
-
-def has_loads(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds an ``AppendTable`` that has been written to."""
-    return any(name.startswith(_LOAD_PREFIX) for name in child_names(spark, path))
-
-
-def _within_span_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The table's rows whose ``column`` lies between the batch's lowest and highest value.
-
-    The bounds reach the Parquet scan, so a small batch is matched against a large table without
-    reading most of it. The batch is evaluated here and should be cheap to read again.
-    """
-    # The bounds travel as text, because a Python time would come back with a zone attached.
-    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)
-    return table.filter(F.col(column).between(lowest, highest))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,31 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def replace_partitions(spark: SparkSession, table: str, draft: str) -> None:
+    """Let the partitions of a complete draft, two folders deep, take the place of a table's.
+
+    This is a dynamic partition overwrite. Spark's own deletes each old partition before it moves
+    the new one in, so a stop between the two loses rows. Here the old ones go to ``_replaced``, and
+    the next writer finishes what was interrupted.
+    """
+    rename(spark, draft, f"{table}/_incoming")
+    finish_replacement(spark, table)
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Move in the partitions that ``replace_partitions`` has not got to, if there are any."""
+    incoming, replaced = f"{table}/_incoming", f"{table}/_replaced/{uuid.uuid4().hex}"
+    if not exists(spark, incoming):
+        return
+    file_system, pattern = _resolve(spark, f"{incoming}/*/*")
+    for found in file_system.globStatus(pattern):
+        partition = "/".join(found.getPath().toString().split("/")[-2:])
+        if exists(spark, f"{table}/{partition}"):
+            rename(spark, f"{table}/{partition}", f"{replaced}/{partition}")
+        rename(spark, f"{incoming}/{partition}", f"{table}/{partition}")
+    rename(spark, incoming, f"{replaced}/_emptied")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple:
     # Dotted access would search the class path once for every part of the name.
     location = getattr(spark._jvm, _PATH_CLASS)(path)

@@ -1,36 +1,51 @@
-"""The written message store: one row per ticker and id, laid out by ticker and id range."""
+"""The written message store: one row per ticker and id, partitioned by ticker and id range."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.joins import ticker_filter
 from tickertone.operators.ordering import with_rank
 from tickertone.sources import folders, schemas
-from tickertone.sources.append_table import AppendTable, has_loads
+from tickertone.sources.append_table import AppendTable
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.tables import read_messages
-from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout, Selection
+from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout
 
 KEY = ["ticker", "id"]
 IDS_PER_PERIOD = 2**31
 
+# So many ids or names are also handed to Parquet, to skip row groups inside the open partitions.
+MAX_PUSHED_VALUES = 1000
+
 # reply_id names the feed reply that a message was mined from; it is null for other messages.
 _SCHEMA = f"{schemas.TICKER_MESSAGES}, reply_id bigint"
 # Each insert numbers its rows in a range of its own, and imported history keeps the lowest.
 _SEQUENCE_BITS = 40
+# Files are sorted by ticker, so their id ranges rule out little. These filters are sized to their
+# row group, and let a thousand absent ids through about once in a hundred times.
+_BLOOM_FILTER_ON_ID = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.fpp#id": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "10",
+    "parquet.bloom.filter.max.bytes": str(4 * 2**20),
+}
 
 
 @dataclass(frozen=True)
 class MessageStore:
     """An insert-only Parquet table of messages, kept by one writer at a time.
 
-    Every report can read ``path`` as its message table. ``history`` optionally names an existing
-    message table that counts as stored without being copied; it is the alternative to
-    ``import_table``.
+    Every report can read ``path`` as its message table. Each insert is also kept as a numbered load
+    under ``_loads``, which compaction leaves alone, for the refreshes and streams that follow the
+    store. ``history`` optionally names an existing message table that counts as stored without
+    being copied; it is the alternative to ``import_table``.
     """
 
     spark: SparkSession
@@ -38,37 +53,47 @@ class MessageStore:
     history: str | None = None
     buckets: int = DEFAULT_BUCKETS
 
+    @property
+    def table(self) -> PartitionedTable:
+        layout = Layout("id", IDS_PER_PERIOD, buckets=self.buckets)
+        return PartitionedTable(self.spark, self.path, _SCHEMA, KEY, layout, _BLOOM_FILTER_ON_ID)
+
+    @property
+    def loads(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/_loads", _SCHEMA)
+
+    def exists(self) -> bool:
+        """Whether ``path`` is a store that has been written to, and not some other table."""
+        return "_loads" in folders.child_names(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """Every stored message."""
-        return _stored_columns(self._scan(Selection()))
+        return self._with_history(self.table.read())
 
     def read_near(self, batch: DataFrame) -> DataFrame:
         """At least the stored messages that a batch's tickers, and ids if it has any, could match.
 
-        Only their folders are opened. The batch is evaluated here.
+        Only their partitions are opened, however many tickers there are.
         """
-        return _stored_columns(self._scan(self._layout.selection(self._layout.spans(batch))))
+        nearby = self._with_history(self.table.read_near(batch))
+        return nearby.filter(_could_be_in(batch)) if "id" in batch.columns else nearby
 
     def read_tickers(self, tickers: Sequence[str]) -> DataFrame:
         """The messages of some tickers, given in any case."""
         names = [ticker.lower() for ticker in tickers]
-        wanted = F.explode(F.lit(names).cast("array<string>")).alias("ticker")
-        nearby = self.read_near(self.spark.range(1).select(wanted))
-        return nearby.filter(F.col("ticker").isin(names))
-
-    def last_settled_load(self) -> int:
-        """The number of the latest insert that is no longer being written."""
-        return self._table.last_settled_load()
+        rows = self._with_history(self.table.read_tickers(names))
+        return rows.filter(F.col("ticker").isin(names))
 
     def read_loads(self, first: int, last: int) -> DataFrame:
         """The messages added by a range of inserts. ``history`` counts as insert 0."""
-        return _stored_columns(self._scan(Selection()).filter(F.col("load").between(first, last)))
+        added = self.loads.read(first, last)
+        return self._with_history(added) if first <= 0 <= last else added
 
     def import_table(self, path: str) -> None:
         """Copy in a table's unstored messages, unless it is unchanged since its last import."""
         receipt = f"{self.path}/_imports/{folders.signature(self.spark, path)}"
         if not folders.exists(self.spark, receipt):
-            self.insert_absent(self._read_history(path))
+            self.insert_absent(read_messages(self.spark, path))
             folders.create(self.spark, receipt)
 
     def insert_absent(self, messages: DataFrame, order: Sequence[str] = KEY) -> DataFrame:
@@ -78,45 +103,73 @@ class MessageStore:
         ``ingest_seq``, its rows are numbered by the columns ``order``, after all earlier inserts.
         Running again after a stop at any point adds exactly the rows that are still missing.
         """
-        last_load = self._table.last_load()
-        if self.history or last_load:
+        self.recover()
+        if self.history or not self.table.is_blank():
             nearby = self.read_near(messages).select(*KEY)
             # Matching this way round lets a small batch be broadcast, so the store is only scanned.
             known = nearby.join(messages.select(*KEY), KEY, "left_semi")
             messages = messages.join(known, KEY, "left_anti")
         if "ingest_seq" not in messages.columns:
-            sequence = F.col("rank_no") + ((last_load + 1) << _SEQUENCE_BITS)
+            sequence = F.col("rank_no") + ((self.loads.last_load() + 1) << _SEQUENCE_BITS)
             ranked = with_rank(messages, [F.col(name) for name in order])
             messages = ranked.withColumn("ingest_seq", sequence)
-        return _stored_columns(self._table.append(_stored_columns(messages)))
-
-    @property
-    def _layout(self) -> Layout:
-        return Layout("id", IDS_PER_PERIOD, buckets=self.buckets)
-
-    @property
-    def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, _SCHEMA, self._layout)
-
-    def _read_history(self, path: str) -> DataFrame:
-        return read_messages(self.spark, path).withColumn("reply_id", F.lit(None).cast("long"))
-
-    def _scan(self, selection: Selection) -> DataFrame:
-        written = self._table.read(selection)
+        load = self.loads.append(_stored_columns(messages))
+        added = self.loads.read(load, load)
+        self.table.append(added)
+        folders.create(self.spark, self._receipt(load))
+        return added
+
+    def recover(self) -> None:
+        """For the writer: finish an insert or a compaction that a stop has interrupted."""
+        self.table.recover()
+        load = self.loads.last_load()
+        if load and not folders.exists(self.spark, self._receipt(load)):
+            self.table.append_absent(self.loads.read(load, load))
+            folders.create(self.spark, self._receipt(load))
+
+    def _receipt(self, load: int) -> str:
+        return f"{self.loads.folder(load)}/_in_table"
+
+    def _with_history(self, written: DataFrame) -> DataFrame:
         if self.history is None:
             return written
-        history = selection.narrowed(self._read_history(self.history))
-        return written.unionByName(history.withColumn("load", F.lit(0)))
+        return written.union(_stored_columns(read_messages(self.spark, self.history)))
 
 
 def read_chosen(spark: SparkSession, path: str, tickers: Sequence[str] | None) -> DataFrame:
     """The messages of all tickers or of some, in any case, from a store or from a plain table."""
     if tickers is None:
         return read_messages(spark, path)
-    if has_loads(spark, path):
-        return MessageStore(spark, path).read_tickers(tickers).drop("reply_id")
-    return read_messages(spark, path).filter(F.col("ticker").isin(list(map(str.lower, tickers))))
+    return _read_named(spark, path, [ticker.lower() for ticker in tickers])
+
+
+def read_listed(spark: SparkSession, path: str, tickers: DataFrame) -> DataFrame:
+    """The messages of a list of any length. Of a store, only the list's buckets are opened."""
+    few = tickers.take(MAX_PUSHED_VALUES + 1)
+    if len(few) <= MAX_PUSHED_VALUES:
+        return _read_named(spark, path, [row.ticker for row in few])
+    store = MessageStore(spark, path)
+    nearby = store.read_near(tickers) if store.exists() else read_messages(spark, path)
+    return nearby.drop("reply_id").transform(ticker_filter(tickers))
+
+
+def _read_named(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    store = MessageStore(spark, path)
+    if store.exists():
+        return store.table.read_tickers(names).drop("reply_id")
+    return read_messages(spark, path).filter(F.col("ticker").isin(names))
+
+
+def _could_be_in(batch: DataFrame) -> Column:
+    """A condition on ``id`` for Parquet: a few ids for its Bloom filters, or else their range."""
+    count, lowest, highest = batch.agg(F.count("id"), F.min("id"), F.max("id")).first()
+    if not 0 < count <= MAX_PUSHED_VALUES:
+        return F.col("id").between(lowest, highest)
+    ids = {row.id for row in batch.select("id").dropna().collect()}
+    return F.expr(f"id IN ({', '.join(f'{number}L' for number in ids)})")
 
 
 def _stored_columns(rows: DataFrame) -> DataFrame:
+    if "reply_id" not in rows.columns:
+        rows = rows.withColumn("reply_id", F.lit(None).cast("long"))
     return rows.select(*StructType.fromDDL(_SCHEMA).names)

@@ -1,137 +1,73 @@
-"""A file layout in which a few tickers, or a short time, can be read without reading all.
+"""The partition columns by which a few tickers, or a short time, can be read without reading all.
 
-Tickers are hashed into bucket folders and sorted inside each file. Reading one ticker skips the
-other folders and most row groups, yet tiny tickers do not each get files of their own. A folder is
-named like ``bucket=3of16``, so later writes to a growing table may use more buckets. Tables that
-are updated batch by batch are also cut into ``period`` folders along a column that grows with time.
+Tickers are hashed into a ``bucket`` and sorted inside each file. Reading one ticker skips the other
+buckets and most row groups, yet tiny tickers do not each get files of their own. A bucket is named
+like ``3of16``, so later appends to a growing table may use more of them. Tables that are updated
+batch by batch are also cut by ``period``, along a column that grows with time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 16
 BUCKET = "bucket"
-FOLDERS = ("period", BUCKET)
-FOLDER_SCHEMA = f"period int, {BUCKET} string"
-
-# A selection names up to this many tickers. Beyond that, it narrows by time alone.
-MAX_NAMED_TICKERS = 128
+PERIOD = "period"
 
 # Everything later shares the last period, so that scattered values cannot make endless folders.
-_LAST_PERIOD = 255
-_BUCKETS_OF_FOLDER = f"int(substring_index({BUCKET}, 'of', -1))"
-
-
-@dataclass(frozen=True)
-class Selection:
-    """SQL conditions of which the wanted ``folders`` and ``rows`` meet at least one.
-
-    Other rows may meet them too. They only spare the scan, and Spark pushes both into it.
-    """
-
-    folders: tuple[str, ...] = ("true",)
-    rows: tuple[str, ...] = ("true",)
-
-    def __or__(self, other: Selection) -> Selection:
-        return Selection(self.folders + other.folders, self.rows + other.rows)
-
-    def narrowed(self, table: DataFrame) -> DataFrame:
-        """Apply the selection to a table, whether that has the layout's folders or not."""
-        if BUCKET in table.columns:
-            table = table.filter(" OR ".join(self.folders) or "false").drop(*FOLDERS)
-        return table.filter(" OR ".join(self.rows) or "false")
+LAST_PERIOD = 255
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders by ticker bucket and by periods of ``along``, which is a whole number or a date.
+    """Partitions by ticker bucket and by periods of ``along``, a whole number, a date or a time.
 
     A *span* is a ticker with the ``low`` and ``high`` end of a range of positions; null is open.
     """
 
-    along: str
-    period_length: int
-    is_date: bool = False
-    buckets: int = DEFAULT_BUCKETS
+    along: str | None = None
+    period_length: int = 1
+    in_days: bool = False
+    buckets: int = 4
 
     @property
     def position(self) -> Column:
-        return (F.unix_date(self.along) if self.is_date else F.col(self.along)).cast("long")
+        value = F.col(self.along) if self.along else F.lit(0)
+        return (F.unix_date(value.cast("date")) if self.in_days else value).cast("long")
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that puts rows into their folders."""
-        dated = rows.withColumn("period", self._period_of(self.position))
-        return laid_out(dated, self.buckets, "period", along=self.along).write.partitionBy(*FOLDERS)
+    def period_of(self, position: Column) -> Column:
+        period = F.greatest(F.floor(position / self.period_length), F.lit(0))
+        return F.least(period, F.lit(LAST_PERIOD)).cast("int")
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition columns."""
+        bucket = bucket_of(F.lit(self.buckets))
+        return rows.withColumns({BUCKET: bucket, PERIOD: self.period_of(self.position)})
 
     def spans(self, rows: DataFrame) -> DataFrame:
-        """The span of each ticker's rows. It is open if they do not have the column ``along``."""
-        position = self.position if self.along in rows.columns else F.lit(None).cast("long")
+        """The span of each ticker's rows."""
         return rows.groupBy("ticker").agg(
-            F.min(position).alias("low"), F.max(position).alias("high")
+            F.min(self.position).alias("low"), F.max(self.position).alias("high")
         )
 
-    def selection(self, spans: DataFrame) -> Selection:
-        """Where the spans lie: one by one if they are few, else merged by their first period."""
-        ends = (
-            F.when(F.count(end) == F.count("*"), outermost(end)).alias(end)
-            for end, outermost in (("low", F.min), ("high", F.max))
-        )
-        high = F.col("high")
-        last = F.when(high.isNull(), _LAST_PERIOD).otherwise(self._period_of(high))
-        cells = (
-            spans.withColumn("first", self._period_of(F.zeroifnull("low")))
-            .groupingSets([["first"], ["first", "ticker"]], "first", "ticker")
-            .agg(*ends)
-            .withColumns({"last": last, "hash": F.xxhash64("ticker")})
-            .orderBy(F.asc_nulls_first("ticker"))
-            .take(_LAST_PERIOD + MAX_NAMED_TICKERS + 2)
-        )
-        named = [cell for cell in cells if cell.ticker is not None]
-        cells = named if len(named) <= MAX_NAMED_TICKERS else cells[: -len(named)]
-        return Selection(tuple(map(_folders_of, cells)), tuple(map(self._rows_of, cells)))
-
-    def _period_of(self, position: Column) -> Column:
-        period = F.greatest(F.floor(position / self.period_length), F.lit(0))
-        return F.least(period, F.lit(_LAST_PERIOD)).cast("int")
-
-    def _rows_of(self, cell: Row) -> str:
-        literal = "date_from_unix_date({})" if self.is_date else "{}L"
-        conditions = [
-            f"{self.along} {comparison} {literal.format(end)}"
-            for comparison, end in ((">=", cell.low), ("<=", cell.high))
-            if end is not None
-        ]
-        if cell.ticker is not None:
-            conditions.append(f"ticker = string(X'{cell.ticker.encode().hex()}')")
-        return " AND ".join(conditions) or "true"
-
 
 def daily_layout(day: str) -> Layout:
     """The layout of a table with a row per ticker and day, which is far smaller than the store."""
-    return Layout(day, period_length=256, is_date=True, buckets=4)
+    return Layout(day, period_length=256, in_days=True)
 
 
-def laid_out(rows: DataFrame, buckets: int, *outer_partitions: str, along: str = "id") -> DataFrame:
-    """Rows ready to be written partitioned by the outer columns and then by ``BUCKET``."""
-    folders = [*outer_partitions, BUCKET]
-    rows = rows.withColumn(BUCKET, F.expr(_bucket_name("xxhash64(ticker)", buckets)))
-    # Unlike a repartition, a rebalance splits the bucket of a hot ticker over many tasks. It needs
-    # adaptive execution, which Spark turns off for the batches of a stream that has state.
-    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    gathered = rows.hint("rebalance", *folders) if is_adaptive else rows.repartition(*folders)
-    return gathered.sortWithinPartitions(*folders, "ticker", along)
-
-
-def _folders_of(cell: Row) -> str:
-    periods = f"period >= {cell.first} AND period <= {cell.last}"
-    if cell.ticker is None:
-        return periods
-    return f"{periods} AND {BUCKET} = {_bucket_name(f'{cell.hash}L', _BUCKETS_OF_FOLDER)}"
+def bucket_of(buckets: Column) -> Column:
+    """The name of a row's bucket among so many."""
+    return F.concat_ws("of", F.pmod(F.xxhash64("ticker"), buckets), buckets)
 
 
-def _bucket_name(ticker_hash: str, buckets: int | str) -> str:
-    return f"concat_ws('of', pmod({ticker_hash}, {buckets}), {buckets})"
+def in_file_order(rows: DataFrame, partitions: list[str], along: Column) -> DataFrame:
+    """Rows gathered by their partition columns, and sorted for skipping inside the files."""
+    # Unlike a repartition, a rebalance splits the bucket of a hot ticker over many tasks. It needs
+    # adaptive execution.
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    gathered = rows.hint("rebalance", *partitions) if is_adaptive else rows.repartition(*partitions)
+    return gathered.sortWithinPartitions(*partitions, "ticker", along)

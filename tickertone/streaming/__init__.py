@@ -1,11 +1,15 @@
 """Structured Streaming jobs over folders in which files land.
 
-The feed runs backwards in time and old weeks are filled in much later, so no job uses a watermark:
-nothing is ever too late. Every job needs an ``output`` folder of its own for its checkpoint and
-tables. It writes absolute values, or commits a batch's number with its rows, so a batch that is
-replayed after a stop changes nothing.
+The feed runs backwards in time and old weeks are filled in much later, so no job uses a watermark
+unless it is asked to: nothing is ever too late. Every job needs an ``output`` folder of its own for
+its checkpoint and tables, which are ordinary partitioned Parquet. It writes absolute values, or
+notes a batch's number with its rows, so a batch that is replayed after a stop changes nothing.
 
 By default a job works off what has landed, ``files_per_batch`` files at a time, and returns its
 table. With ``poll_seconds`` it keeps running and looks for new files at that interval. Files must
-appear whole: write them elsewhere, or under a name that starts with ``_``, and then rename them.
+appear whole: write them elsewhere, or under a name that starts with ``_``, and then rename them. A
+job can also follow a message store that has had its first load.
+
+With ``archive``, a batch's files are moved to that folder as soon as the next batch begins, so that
+polls and restarts no longer list them. Use it only if no other job reads the same files.
 """

@@ -11,20 +11,20 @@ from tickertone.defaults import MANY_WATCHERS
 from tickertone.operators import activity
 from tickertone.operators.pages import latest_visits, watcher_readings
 from tickertone.sources import schemas
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources.partitioned_table import PartitionedTable
 from tickertone.sources.scratch import materialize
 from tickertone.sources.ticker_layout import Layout
-from tickertone.streaming.runner import landed, run, run_numbered
+from tickertone.streaming.runner import landed, landed_messages, run, run_numbered
 
 MAX_PAUSE_MINUTES = 30
 
 _SESSION_PERIOD = timedelta(days=128)
 
 
-def top_watched_table(spark: SparkSession, output: str) -> KeyedTable:
+def top_watched_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``top_watched`` keeps."""
     schema = "ticker string, watchers bigint, fetched_at timestamp_ntz"
-    return KeyedTable(spark, f"{output}/top_watched", schema, ["ticker"])
+    return PartitionedTable(spark, f"{output}/top_watched", schema, ["ticker"])
 
 
 def top_watched(
@@ -34,15 +34,16 @@ def top_watched(
     above: int = MANY_WATCHERS,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Keep the list of tickers with more than ``above`` watchers current as symbol pages land.
 
     A page without a readable count is ignored, so a ticker keeps its last good one.
     """
     table = top_watched_table(spark, output)
-    readings = watcher_readings(landed(spark, pages, schemas.SYMBOL_PAGES, files_per_batch))
+    visits = landed(spark, pages, schemas.SYMBOL_PAGES, files_per_batch, archive)
     run(
-        latest_visits(readings, "watchers"),
+        latest_visits(watcher_readings(visits), "watchers"),
         lambda batch: table.upsert(batch, remove_if=F.col("watchers") <= above),
         output,
         poll_seconds,
@@ -52,11 +53,11 @@ def top_watched(
 
 def sessions_table(
     spark: SparkSession, output: str, max_pause_minutes: int = MAX_PAUSE_MINUTES
-) -> KeyedTable:
+) -> PartitionedTable:
     """The table that ``activity_sessions`` keeps, sessions that are still too small included."""
     slots_per_period = -(-_SESSION_PERIOD // timedelta(minutes=max_pause_minutes))
-    layout = Layout("slot", slots_per_period, buckets=4)
-    return KeyedTable(spark, f"{output}/sessions", activity.TIME_SLOT, ["ticker", "slot"], layout)
+    key, layout = ["ticker", "slot"], Layout("slot", slots_per_period)
+    return PartitionedTable(spark, f"{output}/sessions", activity.TIME_SLOT, key, layout)
 
 
 def activity_sessions(
@@ -67,6 +68,7 @@ def activity_sessions(
     min_messages: int = 3,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Keep each ticker's bursts of conversation current. A late message may join two of them.
 
@@ -85,6 +87,6 @@ def activity_sessions(
         sessions = activity.extended_sessions(table.read_around(spans, 1, 0), slots, max_pause)
         table.upsert(sessions, remove_if=F.col("is_absorbed"), position=[number])
 
-    arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
+    arriving = landed_messages(spark, messages, files_per_batch, archive)
     run_numbered(arriving, write_batch, output, poll_seconds)
     return table.read().filter(F.col("messages") >= min_messages).drop("slot")

@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.defaults import MINING_HOLE
+from tickertone.defaults import COMPACT_EVERY, MINING_HOLE
 from tickertone.jobs.mining import store_replies
+from tickertone.joins import as_lookup
 from tickertone.operators import gaps
 from tickertone.operators.feed import CALL_OUTCOME, decoded, health, outcomes
 from tickertone.operators.messages import sentiment_class
 from tickertone.operators.ordering import id_block
 from tickertone.sources import schemas
-from tickertone.sources.append_table import AppendTable
-from tickertone.sources.keyed_table import KeyedTable
 from tickertone.sources.message_store import KEY, MessageStore
+from tickertone.sources.partitioned_table import PartitionedTable
+from tickertone.sources.scratch import cached, materialize
 from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout
-from tickertone.streaming.runner import landed, run
+from tickertone.streaming.runner import landed, landed_messages, run_numbered
 
 # Id blocks are joined into ranges of 2**9, and those into 2**16 at a time, before a ticker's
 # history is put together. No step then sees over 2**17 rows of a ticker, whatever its ids are.
 _RANGE_BITS = 9
 _REGION_BITS = 16
-_BLOCK_LAYOUT = Layout("block", period_length=2**_RANGE_BITS, buckets=4)
-_RANGE_LAYOUT = Layout("block", period_length=2**_REGION_BITS, buckets=4)
+_BLOCK_LAYOUT = Layout("block", period_length=2**_RANGE_BITS)
+_RANGE_LAYOUT = Layout("block", period_length=2**_REGION_BITS)
+_HOUR_LAYOUT = Layout("hour_start", period_length=128, in_days=True)
+
+
+def _remember(table: PartitionedTable, batch: DataFrame, number: int) -> None:
+    """Append a batch. A replayed one shows twice, so whatever reads the table ignores copies."""
+    table.append(batch)
+    if (number + 1) % COMPACT_EVERY == 0:
+        table.compact()
 
 
 def ingest(
@@ -35,28 +44,38 @@ def ingest(
     buckets: int = DEFAULT_BUCKETS,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Store the tagged messages of arriving replies, each once, and quarantine bad replies.
 
     The store itself is the record of what has been seen, so the stream holds no state.
-    ``import_from`` names a message table to copy into the store first.
+    ``import_from`` names a message table to copy into the store first. With ``compact_every``, the
+    store's small files are merged after so many batches.
     """
     messages = MessageStore(spark, store, buckets=buckets)
     if import_from:
         messages.import_table(import_from)
-    replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, feed_format)
-    run(replies, lambda batch: store_replies(messages, batch), store, poll_seconds)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        store_replies(messages, batch)
+        if compact_every and (number + 1) % compact_every == 0:
+            messages.table.compact()
+
+    replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, archive, feed_format)
+    run_numbered(replies, write_batch, store, poll_seconds)
     is_new = F.col("reply_id").isNotNull().alias("is_new")
     return messages.read().select(*KEY, is_new, "created_at", sentiment_class(), "body")
 
 
-def feed_health_table(spark: SparkSession, output: str) -> KeyedTable:
+def feed_health_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``feed_health`` keeps."""
     schema = """
         ticker string, hour_start timestamp_ntz, replies bigint, bad_replies bigint,
         empty_replies bigint, delivered bigint, tagged bigint, lowest_id bigint
     """
-    return KeyedTable(spark, f"{output}/feed_health", schema, ["ticker", "hour_start"])
+    key = ["ticker", "hour_start"]
+    return PartitionedTable(spark, f"{output}/feed_health", schema, key, _HOUR_LAYOUT)
 
 
 def feed_health(
@@ -66,27 +85,31 @@ def feed_health(
     feed_format: str = "json",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Keep count of calls, failures, empty pages and tagged yield per ticker and hour.
 
     A reply may land again at any later time, so every call is remembered, in a table rather than
     in ever-growing stream state. A batch recounts only the hours that it touches.
     """
-    calls = AppendTable(spark, f"{output}/calls", CALL_OUTCOME)
+    calls = PartitionedTable(spark, f"{output}/calls", CALL_OUTCOME, layout=_HOUR_LAYOUT)
     table = feed_health_table(spark, output)
 
-    def write_batch(batch: DataFrame) -> None:
-        table.upsert(health(calls.groups_of(calls.append(batch), along="hour_start")))
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            _remember(calls, batch, number)
+            table.upsert(health(calls.read(matching=as_lookup(batch[table.key].distinct()))))
 
-    replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, feed_format)
-    run(outcomes(decoded(replies)).dropna(subset=table.key), write_batch, output, poll_seconds)
+    replies = landed(spark, feed, schemas.FEED_REPLIES, files_per_batch, archive, feed_format)
+    made = outcomes(decoded(replies)).dropna(subset=table.key)
+    run_numbered(made, write_batch, output, poll_seconds)
     return table.read()
 
 
-def resume_points_table(spark: SparkSession, output: str) -> KeyedTable:
+def resume_points_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``resume_points`` keeps."""
     schema = "ticker string, messages bigint, holes bigint, resume_id bigint"
-    return KeyedTable(spark, f"{output}/resume_points", schema, ["ticker"])
+    return PartitionedTable(spark, f"{output}/resume_points", schema, ["ticker"])
 
 
 def resume_points(
@@ -95,6 +118,7 @@ def resume_points(
     output: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Publish each ticker's holes and resume point after every batch of messages.
 
@@ -102,17 +126,19 @@ def resume_points(
     rather than in stream state. A batch rereads the messages of the id blocks that it touches, the
     block summaries of the ranges around those, and one row for each other range of its tickers.
     """
-    timeline = AppendTable(spark, f"{output}/timeline", gaps.TIMELINE, _BLOCK_LAYOUT)
+    timeline = PartitionedTable(spark, f"{output}/timeline", gaps.TIMELINE, layout=_BLOCK_LAYOUT)
     blocks, ranges = (
-        KeyedTable(spark, f"{output}/{name}", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY, layout)
+        PartitionedTable(spark, f"{output}/{name}", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY, layout)
         for name, layout in (("blocks", _BLOCK_LAYOUT), ("ranges", _RANGE_LAYOUT))
     )
     table, in_range = resume_points_table(spark, output), 2**_RANGE_BITS - 1
 
-    def write_batch(batch: DataFrame) -> None:
-        arrived = timeline.append(batch)
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            _remember(timeline, batch, number)
+            arrived = materialize(batch[gaps.BLOCK_KEY].distinct())
         # Partitioned by block, dropping the copies of a replayed batch needs no further shuffle.
-        touched = timeline.groups_of(arrived, along="block").repartition(*gaps.BLOCK_KEY).distinct()
+        touched = timeline.read(matching=arrived).repartition(*gaps.BLOCK_KEY).distinct()
         blocks.upsert(gaps.block_summaries(touched, MINING_HOLE))
         spans = _BLOCK_LAYOUT.spans(arrived).withColumns(
             {"low": F.col("low").bitwiseAND(~in_range), "high": F.col("high").bitwiseOR(in_range)}
@@ -123,6 +149,7 @@ def resume_points(
         stretches = gaps.newest_stretches(regions, MINING_HOLE)
         table.upsert(stretches.withColumnRenamed("start_id", "resume_id"))
 
-    arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
-    run(gaps.timeline(arriving, block=id_block(F.col("id"))), write_batch, output, poll_seconds)
+    arriving = landed_messages(spark, messages, files_per_batch, archive)
+    line = gaps.timeline(arriving, block=id_block(F.col("id")))
+    run_numbered(line, write_batch, output, poll_seconds)
     return table.read()

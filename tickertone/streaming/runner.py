@@ -6,18 +6,41 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.jobs.notices import log
+from tickertone.sources import schemas
+from tickertone.sources.message_store import MessageStore
+
 
 def landed(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None, fmt: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int | None,
+    archive: str | None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The files that land anywhere under a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if archive:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     # By default Spark ignores a file that is copied in with a week-old modification time.
     return reader.option("maxFileAge", "36500d").load(folder)
 
 
+def landed_messages(
+    spark: SparkSession, folder: str, files_per_batch: int | None, archive: str | None
+) -> DataFrame:
+    """The messages that land in a folder. A store is followed by its loads, which never move."""
+    store = MessageStore(spark, folder)
+    if store.exists():
+        if archive:
+            raise ValueError(f"{folder} is a message store, whose files cannot be archived.")
+        folder = store.loads.path
+    return landed(spark, folder, schemas.TICKER_MESSAGES, files_per_batch, archive)
+
+
 def run(
     stream: DataFrame,
     write_batch: Callable[[DataFrame], object],
@@ -49,3 +72,6 @@ def run_numbered(
         query.awaitTermination()
     finally:
         query.stop()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("Some messages came later than allowed, and are not counted in %s", output)

@@ -10,23 +10,36 @@ from tickertone.functions.sentiment import STANCES
 from tickertone.operators import bars
 from tickertone.operators.messages import opinions
 from tickertone.operators.sentiment import (
-    DAY_KEY,
     by_trading_day,
     daily_counts,
     smoothed_indexes,
+    watermarked_counts,
     with_index,
 )
 from tickertone.sources import schemas
-from tickertone.sources.keyed_table import KeyedTable
+from tickertone.sources.partitioned_table import PartitionedTable
+from tickertone.sources.scratch import cached
 from tickertone.sources.ticker_layout import daily_layout
-from tickertone.streaming.runner import landed, run
+from tickertone.streaming.runner import landed, landed_messages, run
 
 _DAYS = "ticker string, trading_day date, bullish bigint, bearish bigint"
 
 
-def daily_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
+def _daily_table(
+    spark: SparkSession, path: str, schema: str, day: str = "trading_day"
+) -> PartitionedTable:
+    return PartitionedTable(spark, path, schema, ["ticker", day], daily_layout(day))
+
+
+def _counts(arriving: DataFrame, max_delay_days: int | None) -> DataFrame:
+    if max_delay_days is None:
+        return daily_counts(arriving)
+    return watermarked_counts(arriving, max_delay_days)
+
+
+def daily_sentiment_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``daily_sentiment`` keeps."""
-    return KeyedTable(spark, f"{output}/daily_sentiment", f"{_DAYS}, sentiment double", DAY_KEY)
+    return _daily_table(spark, f"{output}/daily_sentiment", f"{_DAYS}, sentiment double")
 
 
 def daily_sentiment(
@@ -35,18 +48,25 @@ def daily_sentiment(
     output: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
+    max_delay_days: int | None = None,
 ) -> DataFrame:
-    """Keep counts and sentiment per ticker and trading day current as messages arrive."""
+    """Keep counts and sentiment per ticker and trading day current as messages arrive.
+
+    For a feed that runs forward in time, ``max_delay_days`` bounds the stream's state. A day that
+    ended so long before the newest message is final: it stays in the table, leaves the state, and
+    takes no more messages. Keep the choice for as long as the ``output`` folder lives.
+    """
     table = daily_sentiment_table(spark, output)
-    arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
-    run(with_index(daily_counts(arriving)), table.upsert, output, poll_seconds)
+    arriving = landed_messages(spark, messages, files_per_batch, archive)
+    run(with_index(_counts(arriving, max_delay_days)), table.upsert, output, poll_seconds)
     return table.read()
 
 
-def rolling_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
+def rolling_sentiment_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``rolling_sentiment`` keeps."""
     schema = "ticker string, trading_day date, sentiment_3ma double, sentiment_7ma double"
-    return KeyedTable(spark, f"{output}/rolling_sentiment", schema, DAY_KEY)
+    return _daily_table(spark, f"{output}/rolling_sentiment", schema)
 
 
 def rolling_sentiment(
@@ -55,37 +75,41 @@ def rolling_sentiment(
     output: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
+    max_delay_days: int | None = None,
 ) -> DataFrame:
     """Keep smoothed sentiment current, revising every day whose window holds a changed day.
 
     The windows count observed days, which no streaming time window can express. So the stream keeps
     daily counts, and each batch smooths the neighbourhood of the days that it touched.
+    ``max_delay_days`` bounds its state as it does that of the daily stream.
     """
-    counts = KeyedTable(spark, f"{output}/counts", _DAYS, DAY_KEY, daily_layout("trading_day"))
+    counts = _daily_table(spark, f"{output}/counts", _DAYS)
     table, reach = rolling_sentiment_table(spark, output), LONG_WINDOW - 1
 
     def write_batch(batch: DataFrame) -> None:
-        counts.upsert(batch)
-        version = counts.version()
-        spans = counts.layout.spans(counts.keys_changed_after(version - 1))
-        is_affected = F.max("version").over(by_trading_day().rowsBetween(-reach, 0)) == version
-        smoothed = counts.read_around(spans, before=reach, after=reach).withColumns(
+        with cached(batch):
+            counts.upsert(batch)
+            nearby = counts.read_around(counts.layout.spans(batch), before=reach, after=reach)
+        sees_change = F.min("side").over(by_trading_day().rowsBetween(-reach, 0)) <= 0
+        is_affected = (F.col("side") >= 0) & sees_change
+        smoothed = nearby.withColumns(
             {**smoothed_indexes(by_trading_day()), "is_affected": is_affected}
         )
         table.upsert(smoothed.filter("is_affected"))
 
-    arriving = landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch)
-    run(daily_counts(arriving), write_batch, output, poll_seconds)
+    arriving = landed_messages(spark, messages, files_per_batch, archive)
+    run(_counts(arriving, max_delay_days), write_batch, output, poll_seconds)
     return table.read()
 
 
-def price_sentiment_table(spark: SparkSession, output: str) -> KeyedTable:
+def price_sentiment_table(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``price_sentiment`` keeps."""
     schema = """
         ticker string, merge_date date, open_price double, close_price double, volume bigint,
         bullish bigint, bearish bigint, sentiment double
     """
-    return KeyedTable(spark, f"{output}/price_sentiment", schema, ["ticker", "merge_date"])
+    return _daily_table(spark, f"{output}/price_sentiment", schema, "merge_date")
 
 
 def price_sentiment(
@@ -95,14 +119,17 @@ def price_sentiment(
     output: str,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Keep one daily table of prices and sentiment current from a stream of each.
 
     Both streams feed one aggregation. Unlike an outer join of streams, that needs no watermark, so
     either side may lag by any amount.
     """
-    said = opinions(landed(spark, messages, schemas.TICKER_MESSAGES, files_per_batch))
-    priced = bars.cleaned(landed(spark, downloads, schemas.PRICE_DOWNLOADS, files_per_batch))
+    said = opinions(landed_messages(spark, messages, files_per_batch, archive))
+    priced = bars.cleaned(
+        landed(spark, downloads, schemas.PRICE_DOWNLOADS, files_per_batch, archive)
+    )
     days = (
         said.select("ticker", F.col("trading_day").alias("merge_date"), "stance")
         .unionByName(priced.withColumnRenamed("bar_date", "merge_date"), allowMissingColumns=True)
