@@ -80,7 +80,7 @@ def shared_items(members: DataFrame) -> DataFrame:
     return materialize(members.join(as_lookup(widths), "item"))
 
 
-def tile_sides(a: DataFrame, b: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _tile_sides(a: DataFrame, b: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Two sides that pair up an item's tickers when joined on ``item`` and ``tile``.
 
     The columns ``names`` get the suffixes ``_a`` and ``_b``. A wide item spreads over many tiles.
@@ -180,7 +180,7 @@ def _candidates(shown: DataFrame, threshold: Threshold) -> DataFrame:
     ``ticker`` and the other as ``partner``.
     """
     roles = shown.filter("is_smaller"), shown.filter("NOT is_smaller")
-    in_own_tile, in_every_tile = tile_sides(*roles, _PROFILE)
+    in_own_tile, in_every_tile = _tile_sides(*roles, _PROFILE)
 
     def ends(*names: str) -> list[Column]:
         return [F.struct(*(F.col(f"{name}_{side}").alias(name) for name in names)) for side in "ab"]

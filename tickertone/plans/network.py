@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import authors, graph, sentiment, studies
 from tickertone.operators.centrality import centrality
-from tickertone.operators.minhash import similar_pairs
 from tickertone.operators.overlap import Threshold, connecting_pairs, overlapping_pairs
 from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import Tables
@@ -51,7 +50,7 @@ def active_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs of tickers that largely the same authors discuss. The overlap is exact."""
+    """All pairs of tickers that largely the same authors discuss, with their exact overlap."""
     audiences = materialize(authors.audiences(Tables(spark, data_dir).messages))
-    pairs = similar_pairs(audiences, "author", SAME_AUDIENCE)
+    pairs = overlapping_pairs(audiences, "author", SAME_AUDIENCE)
     return pairs.select("ticker_a", "ticker_b", F.col("jaccard").alias("overlap"))
