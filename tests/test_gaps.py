@@ -14,7 +14,10 @@ from tickertone.operators.ordering import ID_BLOCK_BITS, id_block
 
 @pytest.fixture(params=[1, 2**ID_BLOCK_BITS], ids=["inside a block", "between blocks"])
 def step(request, monkeypatch):
-    monkeypatch.setattr(gaps, "sampled_id_block", lambda _: id_block(F.col("id")))
+    def with_fixed_block(rows, _):
+        return rows.withColumn("block", id_block(F.col("id")))
+
+    monkeypatch.setattr(gaps, "with_id_block", with_fixed_block)
     return request.param
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows
 from tests.support.fixtures import settings
 from tests.support.rows import frame
-from tickertone.operators.ordering import BlockedOrder, borders_below, id_block, with_rank
+from tickertone.operators.ordering import BlockedOrder, id_block, with_borders_below, with_rank
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +75,9 @@ def test_ranks_run_on_across_slices(spark, rows, keys):
     assert_rows(ranked, rows.select("*", F.row_number().over(in_one_task)))
 
 
-@pytest.mark.parametrize("count", [0, 1, 7, 8])
+@pytest.mark.parametrize("count", [0, 1, 7, 8, 70_000])
 def test_borders_are_counted_by_binary_search(spark, count):
     borders = list(range(2**62, 2**62 + 2 * count, 2))
     values = range(2**62 - 1, 2**62 + 17)
-    counted = spark.range(values.start, values.stop).select(
-        "id", borders_below(F.col("id"), borders)
-    )
+    counted = with_borders_below(spark.range(values.start, values.stop), "n", F.col("id"), borders)
     assert_rows(counted, [(value, bisect_left(borders, value)) for value in values])

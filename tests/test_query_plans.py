@@ -94,6 +94,11 @@ def test_both_windows_of_a_hot_ticker_stay_small_however_its_ids_lie(spark, spac
     assert len(blocks) < 400
 
 
+@pytest.mark.parametrize("name", ["resume_points", "odd_gap_scan"])
+def test_id_blocks_are_found_by_compiled_code(spark, awkward_data, name):
+    assert not re.search("lambdafunction|from_json", final_plan(QUERIES[name](spark, awkward_data)))
+
+
 def test_the_latest_messages_are_picked_before_the_shuffle(spark, awkward_data):
     plan = final_plan(QUERIES["latest_messages"](spark, awkward_data))
     assert re.search("WindowGroupLimit .*Partial", plan.split("Exchange")[-1])

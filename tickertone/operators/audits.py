@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import cashtags
 from tickertone.joins import as_lookup, ticker_filter
 from tickertone.operators.messages import parsed, sentiment_class
-from tickertone.operators.ordering import BlockedOrder
+from tickertone.operators.ordering import BlockedOrder, with_id_block
 
 
 def quality_audit(messages: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def quality_audit(messages: DataFrame) -> DataFrame:
         F.col("author").isNull().alias("unsigned"),
     )
     return (
-        BlockedOrder.by_id(messages, "ticker", "readable")
-        .with_previous(flags, "message_time")
+        BlockedOrder.by_id("ticker", "readable")
+        .with_previous(with_id_block(flags, messages), "message_time")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("messages"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sentiment import BULLISH, STANCES, sentiment_index, stance_counts
 from tickertone.functions.times import seconds_between
 from tickertone.operators.messages import opinions, signed, timed
-from tickertone.operators.ordering import BlockedOrder, id_block
+from tickertone.operators.ordering import BlockedOrder, with_id_block, id_block
 from tickertone.sources.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error below one percent.
@@ -50,8 +50,8 @@ def stance_changes(messages: DataFrame) -> DataFrame:
     stances = signed(opinions(messages)).select("ticker", "author", "id", "stance", "message_time")
     held_seconds = seconds_between(F.col("message_time"), F.col("next_run.message_time"))
     return (
-        BlockedOrder.by_id(messages, "ticker", "author")
-        .runs(stances, "stance")
+        BlockedOrder.by_id("ticker", "author")
+        .runs(with_id_block(stances, messages), "stance")
         .filter(F.col("next_run").isNotNull())
         .select(
             "ticker",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import seconds_between, whole_days
 from tickertone.joins import broadcast_if_small
 from tickertone.operators.messages import timed
-from tickertone.operators.ordering import BlockedOrder, sampled_id_block
+from tickertone.operators.ordering import BlockedOrder, with_id_block
 from tickertone.operators.rows import fan_out
 from tickertone.sources.scratch import materialize
 
@@ -41,8 +41,12 @@ def timeline(messages: DataFrame, *extra: str, block: Column | None = None) -> D
 
     Unless ``block`` is given, a sample of the ids is drawn here to find the borders.
     """
-    block = sampled_id_block(messages) if block is None else block
-    return timed(messages).select("ticker", block.alias("block"), "id", "message_time", *extra)
+    readable = timed(messages).select("ticker", "id", "message_time", *extra)
+    if block is None:
+        blocked = with_id_block(readable, messages)
+    else:
+        blocked = readable.withColumn("block", block)
+    return blocked.select("ticker", "block", "id", "message_time", *extra)
 
 
 def pauses(line: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ densely or sparsely the ids lie.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.operators.rows import with_costly
 from tickertone.sources.scratch import materialize
 
 # Ids do not repeat inside a ticker, so a fixed block holds at most 2**22 of its rows.
@@ -30,24 +30,28 @@ def id_block(ids: Column, bits: int = ID_BLOCK_BITS) -> Column:
     return F.shiftright(ids, bits)
 
 
-def borders_below(value: Column, borders: Sequence[int]) -> Column:
-    """How many of the sorted borders lie below a whole number, by binary search; 0 for null."""
-    table = F.from_json(F.lit(json.dumps(list(borders))), "array<bigint>")
-    strides = F.lit([1 << power for power in reversed(range(max(len(borders), 1).bit_length()))])
+def with_borders_below(
+    rows: DataFrame, name: str, value: Column, borders: Sequence[int]
+) -> DataFrame:
+    """Add how many of the sorted borders lie below a whole number; 0 for null.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) < value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    Each step of the binary search is a projection of its own, so that Spark compiles it.
+    """
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for power in reversed(range(len(borders).bit_length())):
+        middles = f"from_json('{list(borders[2**power - 1 :: 2 ** (power + 1)])}', 'array<bigint>')"
+        step = f"2 * {name} + if(get({middles}, {name}) < _sought, 1, 0)"
+        rows = rows.withColumn(name, F.expr(step))
+    return with_costly(rows.drop("_sought"), name, F.col(name).cast("long"))
 
 
-def sampled_id_block(messages: DataFrame) -> Column:
-    """The block of ``id`` among about √n blocks of about √n of the n messages each."""
+def with_id_block(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the ``block`` of ``id`` among about √n blocks of about √n of the n messages each."""
     ids = messages.select("id")
     total = ids.count()
     share = min(math.isqrt(total), _MAX_SAMPLED_BLOCKS) / max(total, 1)
     borders = {row.id for row in ids.sample(share, seed=0).collect()}
-    return borders_below(F.col("id"), sorted(borders)).cast("long")
+    return with_borders_below(rows, "block", F.col("id"), sorted(borders))
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,9 +67,9 @@ class BlockedOrder:
     block: Column
 
     @classmethod
-    def by_id(cls, messages: DataFrame, *keys: str) -> BlockedOrder:
-        """From the oldest to the newest id, for rows that come from ``messages``."""
-        return cls(keys, F.col("id"), sampled_id_block(messages))
+    def by_id(cls, *keys: str) -> BlockedOrder:
+        """From the oldest to the newest id, for rows that have their id ``block``."""
+        return cls(keys, F.col("id"), F.col("block"))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>``: the value on the row before, null on a group's first row."""
