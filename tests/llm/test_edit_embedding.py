@@ -1,15 +1,24 @@
 """Edit fingerprints: what moves them, and the near copies that they find."""
 
+import math
 import random
 from statistics import mean
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import awkward_rows, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    awkward_rows,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
+from tickertone.llm import edit_embedding
 from tickertone.llm.edit_distance import edit_distance
 from tickertone.llm.edit_embedding import fingerprints, likeness, near_copy_classes, with_comparison
 
@@ -46,6 +55,41 @@ def test_a_fingerprint_does_not_depend_on_the_rest_of_its_batch():
     assert set(fingerprints([""])[0]) == {"0"}
 
 
+def one_walk_at_a_time(text):
+    lots, coins, digits = edit_embedding.shared_randomness()
+    ring, multiplier = [ord(char) % 251 for char in text * 60], 0x9E3779B97F4A7C15
+
+    def distance_from_mark(place, length, walk):
+        mixed = int.from_bytes(bytes(ring[place : place + length]), "little") * multiplier % 2**64
+        hashed = (mixed ^ mixed >> 32) * multiplier % 2**64 >> 32
+        return (hashed * 2**32 + place - walk * (2**64 // 48)) % 2**64
+
+    for walk, lot in enumerate(lots):
+        length = min(max(int(math.log2(len(text)) + lot) - 1, 2), 8)
+        place = min(range(len(text)), key=lambda at: distance_from_mark(at, length, walk))
+        written = []
+        for step in range(7 * length):
+            written.append(ring[place])
+            place += int(coins[step, walk, ring[place]])
+        for sample in range(10):
+            yield f"{digits[sample, walk, written[(sample + 1) * len(written) // 10 - 1]]:x}"
+
+
+def test_fingerprints_equal_those_of_plain_walks():
+    texts = ["a", "ab" * 9, "😀 é" * 30, prose(1, 20), prose(2, 150)]
+    assert fingerprints(texts) == ["".join(one_walk_at_a_time(text)) for text in texts]
+
+
+@pytest.mark.parametrize("words", [3, 10, 40, 150, 1000])
+def test_texts_with_a_tenth_edited_nearly_always_share_a_band(words):
+    def shares_a_band(left, right):
+        return any(left[at : at + 10] == right[at : at + 10] for at in range(0, len(left), 10))
+
+    texts = [prose(seed, words) for seed in range(200)]
+    others = [edited(text, len(text) // 10, seed) for seed, text in enumerate(texts)]
+    assert mean(map(shares_a_band, fingerprints(texts), fingerprints(others))) >= 0.9
+
+
 def test_likeness_falls_with_edit_distance():
     texts = [prose(seed, 400) for seed in range(40)]
     one, few, many = (
@@ -116,6 +160,36 @@ def test_near_copies_are_found_and_look_alikes_are_turned_down(spark):
     assert_rows(classes, [(doc_id, doc_id // 100 * 100) for doc_id, _ in rows])
 
 
+def test_classes_equal_those_of_comparing_all_pairs(spark):
+    # Made up for the test: copies garbled to either side of the tolerance, a crowd of close
+    # copies, and texts that differ only in how often they repeat themselves.
+    originals = [prose(seed, 10 + 5 * seed) for seed in range(25)]
+    texts = [edited(text, len(text) * k // 100, k) for text in originals for k in (0, 4, 7, 20)]
+    texts += [edited(prose(99, 80), seed % 15, seed) for seed in range(100)]
+    texts += ["ha " * times for times in [*range(200, 300, 2), 400]]
+    tolerance = edit_embedding.Tolerance()
+    expected = smallest_reachable(
+        range(len(texts)), lambda a, b: tolerance.distance(texts[a], texts[b]) is not None
+    )
+    classes = near_copy_classes(documents(spark, enumerate(texts)))
+    assert_rows(classes.select("doc_id", "class_id"), enumerate(expected))
+
+
+def test_a_shared_header_does_not_make_all_pairs_candidates(spark, monkeypatch):
+    verified, with_edits = [], edit_embedding._with_edits
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return with_edits(pairs, *others)
+
+    monkeypatch.setattr(edit_embedding, "_with_edits", counting)
+    texts = [prose(0, 170) + prose(seed, 170) for seed in range(1, 1601)]
+    texts += [edited(text, 60) for text in texts[:20]]
+    classes = near_copy_classes(documents(spark, enumerate(texts)))
+    assert_rows(classes.select("doc_id", "class_id"), [(n, n % 1600) for n in range(len(texts))])
+    assert sum(verified) < 10 * len(texts)
+
+
 def test_awkward_rows_each_get_their_result(spark):
     ids, texts, _ = zip(*awkward_rows())
     assert_rows(

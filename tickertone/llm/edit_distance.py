@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 _BLOCK = 3
 _FIRST_STRIDE = 4
-_FEW_EDITS = 100
 _COLUMNS_AT_ONCE = 128
 
 
@@ -13,8 +14,10 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
 
     Following diagonals takes time with the square of the edits, so it is tried only for a few.
     """
-    distance = _by_diagonals(left, right, min(limit, _FEW_EDITS))
-    if distance is None and limit > _FEW_EDITS:
+    left, right = _without_shared_ends(left, right)
+    few = math.isqrt(len(left)) // 2
+    distance = _by_diagonals(left, right, min(limit, few))
+    if distance is None and limit > few:
         return _by_bit_vectors(left, right, limit)
     return distance
 
@@ -53,7 +56,7 @@ def _by_bit_vectors(left: str, right: str, limit: int) -> int | None:
     goal = abs(len(right) - len(left))
     if goal > limit:
         return None
-    rows, columns = sorted(_without_shared_ends(left, right), key=len)
+    rows, columns = sorted((left, right), key=len)
     slack, places = (limit - goal) // 2, {}
     top = bottom = at_top = rises = falls = distance = 0
     for start in range(0, len(columns), _COLUMNS_AT_ONCE):

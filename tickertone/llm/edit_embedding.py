@@ -6,17 +6,19 @@ coins, so walks that an edit has put out of step tend to fall back into step, an
 same (Chakraborty, Goldenberg and Koucký, "Streaming Algorithms for Embedding and Computing Edit
 Distance in the Low Distance Regime", 2016).
 
-A fingerprint holds bits sampled from what several walks wrote, evenly over the whole text and one
-hexadecimal digit per sample. Texts that agree on a whole band of digits are candidates, and their
-edit distance is verified.
+One walk over a whole text would lose step for good after a few dozen edits. So there are many short
+ones, and each starts at an *anchor*: the few characters whose hash is nearest to that walk's mark,
+wherever in the text they stand. A fingerprint holds a *band* of samples from what each walk wrote,
+as one hexadecimal digit each. Texts that agree on a whole band are candidates, and their edit
+distance is verified. With a tenth of the characters edited, nineteen pairs in twenty share a band.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +26,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup, broadcast_if_small
-from tickertone.llm.components import LINKS, Forest, component_roots, with_components
+from tickertone.llm.components import LINKS, component_roots, with_components
 from tickertone.llm.edit_distance import edit_distance
 from tickertone.llm.tiles import map_tiles, meetings, tiled
 from tickertone.llm.workers import with_text_results
 from tickertone.sources.scratch import materialize
 
 # Fingerprints are comparable only if they were made with the same values.
-WALKS = 4
-SAMPLES_PER_WALK = 32
-BAND_DIGITS = 8
+WALKS = 48
+BAND_DIGITS = 10
+LONGEST_ANCHOR = 8
+STEPS_PER_ANCHOR_CHARACTER = 7
+ALPHABET = 251
 SEED = 2016
 
-SLICE_TEXTS = 128
-
-_DIGITS = WALKS * SAMPLES_PER_WALK
-_ALPHABET = 251
-_END = 255
-_STEPS_AT_ONCE = 128
-_LONGEST_WALK = 2**34
+# A bucket with more texts than this is split on further bands.
+CROWDED_ABOVE = 16
+SLICE_TEXTS = 512
+
+_DIGITS = WALKS * BAND_DIGITS
+_STEPS = LONGEST_ANCHOR * STEPS_PER_ANCHOR_CHARACTER
+_KEY_BANDS = (1, 3, 9, WALKS)
+_GRAM = 3
+_GRAM_BITS = 9
+_TEXTS_AT_ONCE = 256
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -58,12 +66,15 @@ class Tolerance:
 
 
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of each whole text. That of a null or empty text is all zeros."""
+    """Add the fingerprint of each whole text, in time about proportional to its length.
+
+    That of a null or empty text is all zeros, and repeated rows get equal ones.
+    """
     return with_text_results(rows, lambda texts: zip(fingerprints(texts)), f"{name} string", [text])
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of equal samples in two fingerprints: 1 for equal texts, about 0.1 by chance."""
+    """The share of equal samples in two fingerprints: 1 for equal texts, about 0.15 by chance."""
 
     def add_unequal_digits(total: Column, bits: Column) -> Column:
         for shift in (1, 2):
@@ -86,7 +97,8 @@ def with_comparison(pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> Dat
     """Compare each ``text`` and ``fingerprint`` with ``other_text`` and ``other_fingerprint``.
 
     Adds ``likeness``, ``shared_bands`` and ``edits``. That is the exact edit distance if the pair
-    would link in ``near_copy_classes``, and otherwise null.
+    shares a band and lies within the tolerance, and otherwise null. A null text counts as empty,
+    and a null fingerprint gives nulls.
     """
     both = F.col("fingerprint"), F.col("other_fingerprint")
     is_shared = F.zip_with(*map(bands, both), lambda a, b: a == b)
@@ -99,15 +111,23 @@ def with_comparison(pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> Dat
 def near_copy_classes(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``class_id``, the smallest id that links reach.
 
-    Texts link if they share a band and lie within the tolerance. Links are never wrong, but the
+    Texts link if they meet in a bucket and lie within the tolerance. Links are never wrong, but the
     more places were edited, the likelier one is missed. Equal texts, null and empty ones among
     them, share a class. Repeated rows each get their row; a class with only null ids is named null.
+    Verifying a very long pair takes time with its length times its edits allowed. An empty table
+    gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
-    members = materialize(with_fingerprint(texts).withColumn("size", F.length("text")).drop("text"))
+    described = with_text_results(
+        texts,
+        lambda some, same: zip(fingerprints(some), map(_gram_bitmap, same)),
+        "fingerprint string, grams array<bigint>",
+        ["text", "text"],
+    )
+    members = materialize(described.withColumn("size", F.length("text")).drop("text"))
     nodes = materialize(
-        members.groupBy("digest", "fingerprint", "size")
+        members.groupBy("digest", "fingerprint", "grams", "size")
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -132,110 +152,190 @@ def _with_edits(pairs: DataFrame, is_candidate: Column, tolerance: Tolerance) ->
 
 
 def _verified_links(nodes: DataFrame, texts: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Enough links to connect all texts that share a band and pass verification.
+    """Enough links to connect all texts that meet in a bucket and pass verification.
 
-    Each member of a bucket is first held against the bucket's pivot, which settles a group of near
-    copies in linear time. Only members that this leaves apart from the pivot meet the others, in
-    tiles. Texts that share no band are not moved.
+    A text is first held against the pivot that it meets most often, which settles a group of near
+    copies in linear time, and then against its other pivots. Last, members that are still apart
+    from their pivot meet the others, in tiles. No pair is verified that is already connected.
     """
-    buckets = materialize(_shared_buckets(nodes))
-    wanted = materialize(nodes.join(buckets, "node", "left_semi"))
-    texts = materialize(
-        texts.join(broadcast_if_small(wanted), "digest")
-        .select("node", bands(F.col("fingerprint")).alias("bands"), "text")
-        .dropDuplicates(["node"])
-    )
-    pairs = (
+    verified = partial(_verified, nodes, texts, tolerance)
+    buckets = _shared_buckets(nodes)
+    size, other_size = F.col("size"), F.col("other_size")
+    to_pivots = materialize(
         buckets.filter(F.col("node") != F.col("other"))
-        .select("node", "other")
-        .distinct()
-        .join(texts, "node")
-        .join(texts.select("node", "text").toDF("other", "other_text"), "other")
+        .filter(F.abs(size - other_size) <= tolerance.share * F.greatest(size, other_size))
+        .groupBy("node", "other")
+        .count()
     )
-    close = _with_edits(pairs, F.lit(True), tolerance).dropna(subset="edits")
-    to_pivots = materialize(close.select("node", "other"))
-    roots = materialize(component_roots(to_pivots))
-    classed = materialize(
-        buckets.join(roots, "node", "left")
-        .join(roots.toDF("other", "pivot_root"), "other", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+    likeliest = F.min(F.struct(-F.col("count"), "other"))["other"].alias("other")
+    first_pairs = to_pivots.groupBy("node").agg(likeliest)
+    links = verified(first_pairs)
+
+    untried = to_pivots.join(first_pairs, ["node", "other"], "left_anti")
+    links = links.union(verified(_with_roots(untried, links).filter("root != other_root")))
+
+    members = _with_roots(buckets.filter("is_final"), links).withColumn(
+        "is_settled", F.col("root") == F.col("other_root")
     )
-    tiles = tiled(classed, SLICE_TEXTS, settled=F.col("root") == F.coalesce("pivot_root", "other"))
-    further = map_tiles(tiles.join(texts, "node"), partial(_link_classes, tolerance), LINKS)
-    return to_pivots.union(further)
+    members = materialize(members.select("bucket", "node", "size", "root", "is_settled"))
+    tiles = tiled(members, SLICE_TEXTS, settled=F.col("is_settled"))
+    met = map_tiles(tiles, partial(_unconnected_pairs, tolerance), LINKS).distinct()
+    return links.union(verified(met.join(to_pivots, ["node", "other"], "left_anti")))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of buckets that have several, each beside the pivot (``other``)."""
-    banded = nodes.select("node", F.posexplode(bands(F.col("fingerprint"))).alias("band", "bits"))
-    members = banded.select("node", "band", F.xxhash64("band", "bits").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    return members.join(as_lookup(pivots.filter("size > 1").drop("size")), "bucket")
-
-
-def _link_classes(tolerance: Tolerance, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Verify a pair only in its first shared band, and only while nothing else connects it."""
-    texts, own_band = batch["text"].to_pylist(), batch["band"].to_numpy()
-    all_bands = batch["bands"].flatten().to_numpy().reshape(len(batch), -1)
-    forest = Forest(batch["root"].to_numpy())
+    """The members of buckets that have several, each beside the pivot (``other``).
+
+    Boilerplate crowds a bucket with unrelated texts. So a crowded bucket is split on the bands that
+    follow and on ranges of length, as in an LSH forest (Bawa, Condie and Ganesan, 2005), until its
+    parts are small or hold just one fingerprint. Those are marked ``is_final``.
+    """
+    band, levels = F.col("band"), []
+    pending = nodes.withColumn("bands", F.sequence(F.lit(0), F.lit(WALKS - 1)))
+    for width in _KEY_BANDS:
+        samples = F.substring("twice", band * BAND_DIGITS + 1, F.lit(width * BAND_DIGITS))
+        length_range = F.floor(F.log1p("size") * (width - 1) / 2 + band / WALKS)
+        members = (
+            pending.withColumn("twice", F.repeat("fingerprint", 2))
+            .withColumn("band", F.explode("bands"))
+            .select("node", "size", band, F.xxhash64(band, samples, length_range).alias("bucket"))
+        )
+        pivots = members.groupBy("bucket").agg(
+            F.count("*").alias("members"),
+            F.min("node").alias("other"),
+            F.min_by("size", "node").alias("other_size"),
+        )
+        is_final = (F.col("members") <= CROWDED_ABOVE) | (width == WALKS)
+        shared = pivots.filter("members > 1").withColumn("is_final", is_final).drop("members")
+        levels.append(materialize(members.join(as_lookup(shared), "bucket")))
+        crowded = levels[-1].filter(~F.col("is_final"))
+        if crowded.isEmpty():
+            break
+        crowded_bands = crowded.groupBy("node").agg(F.collect_list(band).alias("bands"))
+        pending = nodes.join(crowded_bands, "node")
+    return reduce(DataFrame.union, levels)
+
+
+def _with_roots(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``root`` and ``other_root`` that stand for the components of both ends."""
+    roots = materialize(component_roots(links))
+    return (
+        pairs.join(roots, "node", "left")
+        .join(roots.toDF("other", "other_root"), "other", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("other_root", F.coalesce("other_root", "other"))
+    )
+
+
+def _unconnected_pairs(tolerance: Tolerance, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    nodes, sizes, roots = (batch[name].to_numpy() for name in ("node", "size", "root"))
+    pairs = [np.zeros((2, 0), np.int64)]
     for left, right in meetings(batch):
-        is_first = (all_bands[left] == all_bands[right]).argmax(axis=1) == own_band[left]
-        is_due = is_first & forest.are_apart(left, right)
-        left, right = left[is_due], right[is_due]
-        close = [tolerance.distance(texts[a], texts[b]) is not None for a, b in zip(left, right)]
-        forest.join(left[close], right[close])
-    yield forest.links()
+        allowed = tolerance.share * np.maximum(sizes[left], sizes[right])
+        is_due = (roots[left] != roots[right]) & (abs(sizes[left] - sizes[right]) <= allowed)
+        pairs.append(np.sort([nodes[left[is_due]], nodes[right[is_due]]], axis=0))
+    lower, higher = np.hstack(pairs)
+    yield pa.record_batch({"node": higher, "other": lower})
+
+
+def _verified(
+    nodes: DataFrame, texts: DataFrame, tolerance: Tolerance, pairs: DataFrame
+) -> DataFrame:
+    """The pairs within the tolerance. Texts move only for those that their grams leave possible."""
+
+    def lost(grams: str, others: str) -> Column:
+        missing = F.zip_with(grams, others, lambda a, b: a.bitwiseAND(F.bitwise_not(b)))
+        return F.aggregate(missing, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+    # Different texts need an edit, and one edit takes away no more grams than a gram is long.
+    most_lost = F.greatest(F.lit(1), lost("grams", "other_grams"), lost("other_grams", "grams"))
+    outlines = nodes.select("node", "size", "grams")
+    lanes = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = materialize(
+        pairs.select("node", "other")
+        .join(outlines, "node")
+        .join(outlines.toDF("other", "other_size", "other_grams"), "other")
+        .filter(most_lost <= _GRAM * F.floor(tolerance.share * F.greatest("size", "other_size")))
+        .select("node", "other", F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane"))
+    )
+    if pairs.isEmpty():
+        return pairs.drop("lane")
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    wanted = materialize(nodes.join(ends, "node").select("digest", "node"))
+    texts = materialize(
+        texts.join(broadcast_if_small(wanted), "digest")[["node", "text"]].dropDuplicates(["node"])
+    )
+    # The pairs of a pivot that many texts meet are verified in many lanes.
+    others = as_lookup(pairs.select("other", "lane").distinct()).join(
+        texts.toDF("other", "other_text"), "other"
+    )
+    spread = pairs.join(texts, "node").repartition(lanes, "other", "lane")
+    both = spread.join(others, ["other", "lane"])
+    close = _with_edits(both, F.lit(True), tolerance).dropna(subset="edits")
+    return materialize(close.select("node", "other"))
 
 
 def fingerprints(texts: Iterable[str]) -> list[str]:
-    """Fingerprint a batch of texts, whose walks all take their steps together."""
-    tape, starts = _tape(texts)
-    samples = np.zeros((len(starts), WALKS, SAMPLES_PER_WALK), np.uint8)
-    walking = np.arange(len(starts))
-    places = np.tile(starts, (WALKS, 1))
-    walk_bits = (1 << np.arange(WALKS, dtype=np.uint8))[:, None]
-    schedule, random, step = _sampling_schedule(), np.random.PCG64(SEED), 0
-    while len(walking):
-        # One byte per step and symbol holds a coin for each walk. No walk leaves the end mark.
-        tosses = (
-            random.random_raw(_STEPS_AT_ONCE * 32).astype("<u8").view(np.uint8).reshape(-1, 256)
-        )
-        tosses[:, _END] = 0
-        for coins in tosses:
-            written = tape.take(places)
-            for walk, sample, digits in schedule.get(step, ()):
-                inside = written[walk] != _END
-                samples[walking[inside], walk, sample] = digits[written[walk, inside]]
-            places += (coins.take(written) & walk_bits).astype(bool)
-            step += 1
-        unfinished = (tape.take(places) != _END).any(axis=0)
-        walking, places = walking[unfinished], places.compress(unfinished, axis=1)
-    return [row.tobytes().decode() for row in _HEX[samples]]
-
-
-def _tape(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts with one byte per character and an end mark after each, and where each starts."""
-    tape, starts = bytearray(), []
-    for text in texts:
-        starts.append(len(tape))
-        characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        tape += (characters % _ALPHABET).astype(np.uint8).tobytes()
-        tape.append(_END)
-    return np.frombuffer(tape, np.uint8), np.array(starts, np.intp)
+    """Fingerprint texts, whose walks take their steps together a few hundred texts at a time."""
+    _, coins, digits = shared_randomness()
+    walks, remaining, results = np.arange(WALKS), iter(texts), []
+    while some := list(islice(remaining, _TEXTS_AT_ONCE)):
+        anchor_lengths, tapes = map(np.array, zip(*map(_tapes, some)))
+        places = np.arange(0, tapes.size, _STEPS).reshape(-1, WALKS)
+        written = np.empty((_STEPS, *places.shape), np.uint8)
+        for step in range(_STEPS):
+            written[step] = tapes.take(places)
+            places += coins[step, walks, written[step]]
+        samples = np.arange(BAND_DIGITS)[:, None, None]
+        steps = (samples + 1) * STEPS_PER_ANCHOR_CHARACTER * anchor_lengths // BAND_DIGITS - 1
+        sampled = digits[samples, walks, np.take_along_axis(written, steps, axis=0)]
+        for text, own in zip(some, _HEX[sampled.transpose(1, 2, 0)]):
+            results.append(own.tobytes().decode() if text else "0" * _DIGITS)
+    return results
 
 
 @cache
-def _sampling_schedule() -> dict[int, list[tuple[int, int, np.ndarray]]]:
-    """By step, the samples that are taken anew, each with its own hash of symbols to digits.
+def shared_randomness() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A lot per walk, a coin per step, walk and symbol, and a digit per sample, walk and symbol."""
+    random = np.random.RandomState(SEED)
+    return (
+        random.random_sample(WALKS),
+        random.randint(2, size=(_STEPS, WALKS, ALPHABET), dtype=np.uint8),
+        random.randint(16, size=(BAND_DIGITS, WALKS, ALPHABET), dtype=np.uint8),
+    )
 
-    Each sample is a reservoir of one: step ``n`` replaces it with chance ``1 / (n + 1)``. Wherever
-    a walk ends, its samples lie evenly over it, and walks of similar length share nearly all.
+
+def _tapes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each walk, the length of its anchor and the symbols from there on.
+
+    Short texts have no long stretch without an edit, so their anchors and walks are shorter. Each
+    walk changes over at a text length of its own, so that texts of similar length share most.
     """
-    random = np.random.RandomState(SEED)
-    schedule = defaultdict(list)
-    for walk, sample in np.ndindex(WALKS, SAMPLES_PER_WALK):
-        step = 0
-        while step < _LONGEST_WALK:
-            schedule[step].append((walk, sample, random.randint(16, size=256, dtype=np.uint8)))
-            step = int((step + 1) / (1 - random.random_sample()))
-    return dict(schedule)
+    ring, size = _ring(text), max(len(text), 1)
+    lengths = np.clip((np.log2(size) + shared_randomness()[0]).astype(int) - 1, 2, LONGEST_ANCHOR)
+    marks, starts = np.arange(WALKS, dtype=np.uint64) * (2**64 // WALKS), np.zeros(WALKS, int)
+    for length in set(lengths.tolist()):
+        by_hash = np.sort(_gram_hashes(ring, size, length) << 32 | np.arange(size, dtype=np.uint64))
+        walks = lengths == length
+        starts[walks] = by_hash[by_hash.searchsorted(marks[walks]) % size] % 2**32
+    return lengths, np.ndarray((size, _STEPS), np.uint8, ring, strides=(1, 1))[starts]
+
+
+def _gram_bitmap(text: str) -> list[int]:
+    """A bit for the hash of each few characters that occur together in the text."""
+    bits = np.zeros(2**_GRAM_BITS, bool)
+    bits[_gram_hashes(_ring(text), max(len(text) - _GRAM + 1, 0), _GRAM) % len(bits)] = True
+    return np.packbits(bits).view("<i8").tolist()
+
+
+def _ring(text: str) -> bytes:
+    """The text with one byte per character, and going round again as far as a walk can get."""
+    characters = np.frombuffer((text or "\0").encode("utf-32-le"), "<u4")
+    symbols = (characters % ALPHABET).astype(np.uint8).tobytes()
+    return symbols + (symbols[:_STEPS] * _STEPS)[:_STEPS]
+
+
+def _gram_hashes(ring: bytes, places: int, length: int) -> np.ndarray:
+    """A 32-bit hash of the ``length`` symbols from each place on."""
+    mixed = (np.ndarray(places, "<u8", ring, strides=1) & (256**length - 1)) * _MULTIPLIER
+    return (mixed ^ mixed >> 32) * _MULTIPLIER >> 32
