@@ -1,13 +1,14 @@
 """Source mixing: targets worked out by hand, and the mix's words counted again."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import awkward_rows, documents, with_clashing_columns
 from tests.support.compare import assert_rows
-from tickertone.llm import mixing, queries
+from tickertone.llm import mixing, packing, queries, simhash
 
 SIZES = {"a": 100, "b": 500, "c": 2400, None: 1000}
 RECIPE = mixing.Recipe(volume=1.5, block_words=16, shard_blocks=50)
@@ -61,6 +62,47 @@ def test_documents_and_blocks_hold_the_same_words(mix, docs):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_every_row_is_an_unbroken_passage_of_its_document(spark):
+    text = " ".join(f"w{number}" for number in range(2000))
+    docs = documents(spark, [(1, text)])
+    mix = mixing.plan_mix(docs, mixing.repeating_weights([1]), mixing.Recipe(0.5, block_words=10))
+    passages = [row.text for row in mix.taken_documents(docs).select("text").collect()]
+    assert len(passages) > 20 and sum(len(passage.split()) for passage in passages) == 1000
+    assert all(passage in text for passage in passages)
+    assert not any(first + second in text for first in passages for second in passages)
+
+
+def test_usage_equals_the_words_counted_in_the_output(mix, docs):
+    taken = Counter()
+    for row in mix.taken_documents(docs).select("doc_id", "source", "text").collect():
+        taken[row.doc_id, SIZES[row.source]] += len(row.text.split())
+    usage = mix.usage().select("doc_id", "source_size", "taken")
+    assert_rows(usage, [(*document, words) for document, words in taken.items()])
+
+
+def test_the_sample_targets_equal_those_of_a_plain_loop(spark, sample_data):
+    sizes = Counter()
+    for row in spark.read.parquet(f"{sample_data}/documents.parquet").collect():
+        sizes[row.source] += len((row.text or "").encode().split())
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets, rest = dict(zip(in_order, cycle([5, 2, 1]))), {}, 1.5 * sizes.total()
+    while over := [s for s in weights if rest * weights[s] / sum(weights.values()) > 2 * sizes[s]]:
+        targets[over[0]], rest = 2.0 * sizes[over[0]], rest - 2 * sizes[over[0]]
+        del weights[over[0]]
+    targets.update({source: rest * weights[source] / sum(weights.values()) for source in weights})
+    assert_rows(
+        queries.source_mix(spark, sample_data).groupBy("source_size", "target").sum("taken"),
+        [(sizes[source], target, round(target)) for source, target in targets.items()],
+    )
+
+
+def test_dedup_mixing_and_packing_chain_as_in_the_readme(spark, sample_data):
+    docs = simhash.drop_near_duplicates(spark.read.parquet(f"{sample_data}/documents.parquet"))
+    mix = mixing.plan_mix(docs, mixing.named_weights({"books": 3}, default=1))
+    pieces = packing.cut_pieces(mix.taken_documents(docs), end_id=50256)
+    assert packing.sequences(packing.pack_pieces(pieces)).count() > 100
+
+
 def test_reruns_agree_however_the_rows_arrive(mix, docs):
     again = mixing.plan_mix(docs.repartition(5), mixing.repeating_weights([5, 2, 1]), RECIPE)
     assert_rows(again.blocks(docs), mix.blocks(docs))
@@ -84,7 +126,12 @@ def test_permutations_are_one_to_one_and_differ_by_key(spark, size):
     "rows", [awkward_rows(), [(1, "", None)], []], ids=["awkward", "wordless", "none"]
 )
 def test_every_row_is_accounted_for(spark, rows):
-    usage = queries.training_mix(documents(spark, rows)).usage().collect()
+    docs = documents(spark, rows)
+    mix = queries.training_mix(docs)
+    usage = mix.usage().collect()
+    for output in (mix.blocks(docs), mix.taken_documents(docs)):
+        words = sum(len(row.text.encode().split()) for row in output.collect())
+        assert words == sum(row.taken for row in usage)
     sizes = [len((text or "").encode().split()) for _, text, _ in rows]
     assert Counter(row[:2] for row in usage) == Counter(zip((row[0] for row in rows), sizes))
     assert all(0 <= row.taken <= 2 * row.size for row in usage)

@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage, with made-up cases planted among the sample documents."""
 
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import awkward_rows, documents, with_clashing_columns
 from tests.support.rows import frame
+from tickertone.llm import queries, tokenizer
 from tickertone.llm.tables import LABELS, Corpus
 from tickertone.sources.scratch import materialize
 
@@ -44,6 +47,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_data
     assert first_pieces == Counter(row.doc_id for row in mixed)
 
 
+def test_the_written_sequences_decode_to_the_texts_of_the_chained_stages(
+    spark, sample_data, tmp_path
+):
+    corpus_pipeline.write_sequences(spark, sample_data, str(tmp_path))
+    sequences = dict(spark.read.parquet(str(tmp_path / "sequences")).drop("offsets").collect())
+    pieces = spark.read.parquet(str(tmp_path / "pieces")).orderBy("piece").collect()
+    assert len({(row.copy_id, row.piece) for row in pieces}) == len(pieces)
+    copies = defaultdict(list)
+    for row in pieces:
+        ids = struct.unpack_from(f"<{row.length}I", sequences[row.sequence_id], 4 * row.offset)
+        copies[row.doc_id, row.copy_id] += ids
+    assert {ids.pop() for ids in copies.values()} == {queries.END_ID}
+
+    results = [Corpus(spark, sample_data).documents]
+    for _, stage in corpus_pipeline.STAGES:
+        results.append(stage(spark, results[-1], sample_data))
+    decode = Tokenizer.from_file(tokenizer.default_path()).decode
+    texts = Counter((doc_id, decode(ids, False)) for (doc_id, _), ids in copies.items())
+    assert texts == Counter(map(tuple, results[-2].select("doc_id", "text").collect()))
+    assert results[-1].count() == len(pieces)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))

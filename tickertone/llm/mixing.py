@@ -61,42 +61,52 @@ class Mix:
         )
 
     def blocks(self, docs: DataFrame) -> DataFrame:
-        """The mix in training order: ``shard``, ``slot``, ``source``, ``n_words`` and ``text``."""
-        passages = self._with_passages(docs).select("document.source", F.inline("passages"))
-        in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
-        return passages.groupBy("shard", "slot", "source").agg(
-            F.sum("length").alias("n_words"), F.array_join(in_order["text"], "\n").alias("text")
+        """The mix in training order: ``shard``, ``slot``, ``source``, ``n_words`` and ``text``.
+
+        Null and empty texts are in no block, and each of repeated rows gives its own words.
+        """
+        passages = _with_passages(self.stretches, docs, "origin", "shard", "slot")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "passage")))
+        return passages.groupBy("shard", "slot", "origin.source").agg(
+            F.sum("length").alias("n_words"), F.array_join(in_order["passage"], "\n").alias("text")
         )
 
     def taken_documents(self, docs: DataFrame) -> DataFrame:
-        """The mix with the columns of ``docs``: a row for each pass that takes from a document.
+        """The mix with the columns of ``docs``: a row for each unbroken run that a pass takes.
 
-        A row whose text is taken whole stays as it is. Otherwise the text is reduced to the words
-        taken, and a column ``n_chars`` follows it.
+        A row whose text is taken whole stays as it is. Otherwise the text is reduced to the run,
+        and a column ``n_chars`` follows it. Rows with a null or empty text are never taken, and
+        repeated rows are each taken on their own.
         """
-        taken = F.filter("passages", lambda passage: passage["pass"] == F.col("pass"))
-        words = F.aggregate(taken["length"], F.lit(0), lambda total, length: total + length)
-        passes = F.explode_outer(F.array_distinct("passages.pass"))
-        return with_new_text(
-            self._with_passages(docs).withColumn("pass", passes),
-            F.when(words < F.col("size"), F.array_join(taken["text"], "")),
+        one_pass = ["key", "offset", "size", "pass"]
+        in_order = Window.partitionBy(*one_pass).orderBy("start")
+        runs = (
+            self.stretches.repartition("key", "offset")
+            .withColumn("skipped", F.expr("start + length") - F.sum("length").over(in_order))
+            .groupBy(*one_pass, "skipped")
+            .agg(F.min("start").alias("start"), F.sum("length").cast("int").alias("length"))
         )
+        excerpt = F.when(F.col("length") < F.col("size"), F.col("passage"))
+        return with_new_text(_with_passages(runs, docs), excerpt)
 
-    def _with_passages(self, docs: DataFrame) -> DataFrame:
-        """Each taken document once, with its stretches and their words as ``passages``."""
-        stretch = F.struct("start", "length", "offset", "pass", "shard", "slot")
-        wanted = self.stretches.groupBy("key", "offset", "size").agg(
-            F.sort_array(F.collect_list(stretch)).alias("stretches")
-        )
-        rows = wanted.join(one_per_key(docs, _key()), "key")
-        words = F.regexp_extract_all("document.text", F.lit(_WORD + _SPACE), 0)
 
-        def with_text(part: Column) -> Column:
-            chosen = F.slice("words", part["start"] + 1, part["length"])
-            return part.withField("text", F.array_join(chosen, ""))
+def _with_passages(parts: DataFrame, docs: DataFrame, *carried: str) -> DataFrame:
+    """Each part of a ``document`` with its ``length``, and its words as ``passage``."""
+    size, text = F.col("size"), F.col("text")
+    wanted = parts.groupBy("key", "offset", size).agg(
+        F.collect_list(F.struct("start", "length", *carried)).alias("parts"),
+        (F.min("length") < size).alias("is_cut"),
+    )
+
+    def with_text(part: Column) -> Column:
+        excerpt = F.array_join(F.slice("words", part["start"] + 1, part["length"]), "")
+        return part.withField("passage", F.when(part["length"] < size, excerpt).otherwise(text))
 
-        worded = with_costly(rows, "words", words)
-        return with_costly(worded, "passages", F.transform("stretches", with_text))
+    rows = wanted.join(one_per_key(docs, _key()), "key").withColumn("text", F.col("document.text"))
+    words = F.when(F.col("is_cut"), F.regexp_extract_all(text, F.lit(_WORD + _SPACE), 0))
+    # Spark's pruning of nested columns fails on an exploded struct beside the struct ``document``.
+    passages = F.inline_outer(F.transform("parts", with_text))
+    return with_costly(rows, "words", words).select("document", size, passages)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
@@ -127,7 +137,9 @@ def plan_mix(docs: DataFrame, weighing: Weighing, recipe: Recipe = Recipe()) ->
     and the excess is shared again. Each source gives exactly its target, to the nearest word.
 
     The null source is a source of its own. A null or empty text has size 0 and is never taken.
-    Repeated rows, and rows with equal or null ids, each count as a document.
+    Repeated rows, and rows with equal or null ids, each count as a document; as the order is by a
+    hash of id, source and text, only identical rows tie. A very long text spans many blocks, of
+    which a pass may take only some. An empty table gives an empty mix.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint")
     sized = materialize(

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,13 +33,16 @@ def cut_pieces(
     end_id: int,
     max_tokens: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Cut each document's tokens, followed by ``end_id``, into pieces that fit a sequence.
 
     A piece has ``doc_id``, its number ``piece``, the tokens before it (``start``), its ``length``,
     and ``ids`` as little-endian unsigned 32-bit numbers. Only a document of over ``max_tokens`` is
     cut, and only its first piece can be shorter than that. A null or empty text is one piece that
-    holds just ``end_id``. Repeated rows and rows with equal or null ids each get their pieces.
+    holds just ``end_id``, and a very long one is tokenised whole. Repeated rows and rows with equal
+    or null ids each get their pieces; the columns named in ``carried`` can tell them apart. An
+    empty table gives no pieces.
     """
     definition = tokenizer.share(docs.sparkSession, tokenizer_path)
     end, full = struct.pack("<I", end_id), max_tokens * tokenizer.ID_BYTES
@@ -52,9 +55,10 @@ def cut_pieces(
             yield ([(max(stop - full, 0), ids[max(stop - full, 0) : stop]) for stop in stops],)
 
     fields = "pieces array<struct<first_byte: bigint, ids: binary>>"
-    pieces = with_text_results(docs.select("doc_id", "text"), cut, fields)
-    return pieces.select("doc_id", F.posexplode("pieces").alias("piece", "cut")).select(
+    pieces = with_text_results(docs.select("doc_id", *carried, "text"), cut, fields)
+    return pieces.select("doc_id", *carried, F.posexplode("pieces").alias("piece", "cut")).select(
         "doc_id",
+        *carried,
         "piece",
         (F.col("cut.first_byte") / tokenizer.ID_BYTES).cast("bigint").alias("start"),
         (F.length("cut.ids") / tokenizer.ID_BYTES).cast("bigint").alias("length"),
@@ -72,7 +76,8 @@ def pack_pieces(
 
     Every row is placed once, repeated rows too, and a sequence's offsets run from 0 without a gap.
     Any other length is an error. ``steps_per_piece`` bounds the search for fewer sequences than
-    best fit needs, never what is packed.
+    best fit needs, never what is packed. Pieces that tie in length are placed by their position in
+    the input, which a retried task keeps. An empty table gives no rows.
     """
     length = F.col("length")
     misfit = F.raise_error(F.lit(f"A piece must have 1 to {max_tokens} tokens."))

@@ -105,8 +105,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(Corpus(spark, data_dir).documents)
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = packing.cut_pieces(Corpus(spark, data_dir).documents, END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +147,11 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS), MIX_RECIPE)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids, which therefore need no shuffle."""
-    pieces = packing.cut_pieces(docs, END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Packed pieces with their ``ids``. ``copy_id`` tells apart the rows that share a doc_id."""
+    copies = docs.withColumn("copy_id", F.monotonically_increasing_id())
+    pieces = packing.cut_pieces(copies, END_ID, carried=["copy_id"])
+    return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _is_held_out() -> Column:
