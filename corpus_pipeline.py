@@ -1,8 +1,8 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Every stage takes the session, all that the stage before it kept, and the data folder. All but the
-last return the columns of ``documents``. What each does with nulls, repeated rows and empty input
-is what the operator that it calls documents.
+last return the columns of ``documents``. Further columns pass through those stages unchanged,
+whatever their names. Every stage reads whole texts, however long, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT
 """
@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.llm import queries
+from tickertone.llm import packing, queries
 from tickertone.llm.pii.redaction import redact
 from tickertone.llm.simhash import drop_near_duplicates
 from tickertone.llm.tables import Corpus
@@ -23,28 +23,43 @@ from tickertone.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the data folder's labels rejects."""
+    """Drop the documents that a model of the data folder's labels rejects.
+
+    A row is judged by its text alone, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_toxic(docs, queries.toxicity_model(Corpus(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null ids come last, and of rows that tie or repeat exactly one stays. Null and empty texts are
+    copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every document stays."""
+    """Replace personal data by tags. Every row stays, null and empty texts unchanged."""
     return redact(docs, queries.pii_model(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to its target. A repeated document keeps its id."""
+    """Repeat or thin out each source to its target, with a row for each unbroken run of words.
+
+    All rows taken from a document keep its id. The null source is a source, repeated rows each
+    count, and texts without words are left out.
+    """
     return queries.training_mix(docs).taken_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence."""
-    return queries.packing_layout(docs)
+    """Tokenise the documents and give each piece, with its ``ids``, its place in a sequence.
+
+    ``copy_id`` and ``piece`` are a unique key, also among repeated rows and null ids. A null or
+    empty text is just an end token. ``packing.sequences`` turns the result into training rows.
+    """
+    return queries.training_pieces(docs)
 
 
 STAGES = [
@@ -64,9 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the training ``sequences``, and as ``pieces`` where their tokens came from."""
+    pieces = run(spark, data_dir)
+    pieces.drop("ids").write.parquet(f"{output}/pieces")
+    packing.sequences(pieces).write.parquet(f"{output}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the tables sequences and pieces")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    write_sequences(build_session(), arguments.data, arguments.output)
