@@ -87,10 +87,16 @@ def likeness(left: Column, right: Column) -> Column:
 
 def bands(fingerprint: Column) -> Column:
     """A fingerprint's bands as numbers. The samples of a band come from one walk."""
-    starts = F.sequence(F.lit(1), F.lit(_DIGITS), F.lit(BAND_DIGITS))
-    return F.transform(
-        starts, lambda at: F.conv(F.substring(fingerprint, at, BAND_DIGITS), 16, 10).cast("bigint")
-    )
+
+    def band(start: Column) -> Column:
+        return F.conv(_digits_from(fingerprint, start, BAND_DIGITS), 16, 10).cast("bigint")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_DIGITS - 1), F.lit(BAND_DIGITS)), band)
+
+
+def _digits_from(fingerprint: Column, start: Column, count: int) -> Column:
+    # Spark cuts bytes directly, but walks a string from its beginning.
+    return F.substring(fingerprint.cast("binary"), start + 1, F.lit(count)).cast("string")
 
 
 def with_comparison(pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -193,7 +199,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     band, levels = F.col("band"), []
     pending = nodes.withColumn("bands", F.sequence(F.lit(0), F.lit(WALKS - 1)))
     for width in _KEY_BANDS:
-        samples = F.substring("twice", band * BAND_DIGITS + 1, F.lit(width * BAND_DIGITS))
+        samples = _digits_from(F.col("twice"), band * BAND_DIGITS, width * BAND_DIGITS)
         length_range = F.floor(F.log1p("size") * (width - 1) / 2 + band / WALKS)
         members = (
             pending.withColumn("twice", F.repeat("fingerprint", 2))
