@@ -1,4 +1,4 @@
-"""Annotated sentences for teams that have none of their own yet. All values are made up."""
+"""Any number of made-up sentences with spans that a classifier should be able to learn."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A small labelled URL table for teams that have none of their own yet. All URLs are made up."""
+"""Any number of made-up URLs with labels that a classifier should be able to learn."""
 
 from __future__ import annotations
 

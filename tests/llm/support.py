@@ -17,6 +17,8 @@ from tickertone.llm import queries
 from tickertone.llm.tables import DOCUMENTS
 from tickertone.plans.sql import stated_queries
 
+HELD_OUT = Path(__file__).parent / "held_out"
+
 # Names that the operators use for their own columns.
 CLASHING = """
     key node bucket size digest fingerprint results document score spans found words origin offset

@@ -1,20 +1,22 @@
 """URL rules worked out by hand, and the classifier on unseen URLs. All URLs are made up."""
 
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.llm.support import with_clashing_columns
+from tests.llm.generated_urls import labelled_urls
+from tests.llm.support import HELD_OUT, with_clashing_columns
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
-from tickertone.llm import url_filter
+from tickertone.llm import examples, queries, url_filter
 from tickertone.llm.queries import URL_RULES
-from tickertone.llm.url_examples import labelled_urls
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return url_filter.train(labelled_urls(spark))
+    return url_filter.train(examples.labelled_urls(spark))
 
 
 def test_the_longest_rule_decides_and_the_classifier_does_the_rest(spark, model):
@@ -37,11 +39,45 @@ def test_the_longest_rule_decides_and_the_classifier_does_the_rest(spark, model)
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
 
 
-def test_unseen_urls_are_judged_right(spark, model):
+def test_unseen_urls_are_judged_right(spark):
+    model = url_filter.train(labelled_urls(spark))
     judged = url_filter.with_verdict(labelled_urls(spark, size=900, seed=1), model)
     assert judged.filter((F.col("verdict") == "block") == F.col("blocked")).count() > 0.93 * 900
 
 
+def test_the_built_in_model_on_separately_written_urls(spark, model):
+    judged = url_filter.with_verdict(examples.labelled_urls(spark, HELD_OUT), model).collect()
+    true = {row.url for row in judged if row.blocked}
+    found = {row.url for row in judged if row.verdict == "block"}
+    assert len(true & found) >= 0.8 * len(found)
+    assert len(true & found) >= 0.7 * len(true)
+
+
+def test_a_tie_goes_to_the_longer_host_and_then_to_blocking(spark, model):
+    rules = [("block", "org", "/en"), ("allow", "a.org", "/"), ("block", "b"), ("allow", "b")]
+    pages = frame(spark, [("x://a.org/en",), ("x://b/",)], "url string")
+    judged = url_filter.with_verdict(pages, model, [url_filter.Rule(*rule) for rule in rules])
+    assert_rows(judged.select("rule", "verdict"), [("a.org/", "allow"), ("b/", "block")])
+
+
+def test_the_sample_pages_under_plain_rules_and_a_teams_own_labels(spark, sample_data, tmp_path):
+    def expected(page):
+        _, host, path, *_ = urlsplit(page.url)
+        host = host.lower()
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        learnt = 0, None, "block" if path.startswith("/de/") else "allow"
+        return page.page_id, host, path, *max(fitting, default=learnt)[1:]
+
+    pages, labels = spark.read.parquet(f"{sample_data}/pages.parquet"), str(tmp_path / "labels")
+    pages.selectExpr("url", "url LIKE '%/de/%' AS blocked").write.parquet(labels)
+    judged = queries.url_verdicts(spark, sample_data, labels).drop("block_probability")
+    assert_rows(judged, map(expected, pages.collect()))
+
+
 def test_a_session_that_has_observed_metrics_can_still_judge(spark):
     urls = labelled_urls(spark.newSession(), size=30)
     urls.observe(Observation(), F.count("*")).collect()

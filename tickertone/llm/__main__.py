@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from tickertone.llm import queries
@@ -33,8 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=QUERIES)
     parser.add_argument("data", help="folder that holds each table as <name>.parquet")
     parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--labels", help="table for url_verdicts or personal_data to learn from")
     options = parser.parse_args(arguments)
-    QUERIES[options.query](build_session(), options.data).write.parquet(options.output)
+    query, own = QUERIES[options.query], {"labels": options.labels} if options.labels else {}
+    if own and "labels" not in inspect.signature(query).parameters:
+        parser.error(f"{options.query} takes no labels")
+    query(build_session(), options.data, **own).write.parquet(options.output)
 
 
 if __name__ == "__main__":

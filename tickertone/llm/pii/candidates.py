@@ -17,7 +17,8 @@ CUES = {
     "email": "email mail contact write kontakt courriel correo",
     "ip": "ip host client server login address adresse dirección",
     "card": "card credit debit visa mastercard amex karte kreditkarte carte tarjeta",
-    "phone": "phone tel call mobile cell fax telefon handy téléphone teléfono móvil",
+    "phone": "phone tel call ring dial reach text mobile cell fax telefon handy anrufen "
+    "téléphone appelez teléfono móvil llame",
     "ssn": "ssn social security taxpayer",
     "iban": "iban account bank transfer konto compte cuenta",
     "harmless": "version build release section order invoice serial isbn sku part id total "

@@ -33,7 +33,7 @@ class PiiModel:
         """Kind, start, end, probability and certainty of a text's spans, by kind and then start.
 
         Certain spans always stay. From the likeliest down, a candidate is added unless the spans
-        before it already cover all of it.
+        before it already cover all of it. Ties are taken by kind and position, both descending.
         """
         found = [(*span, 1.0, True) for span in certain_spans(text)]
         if accepted := sorted(self._accepted(text), reverse=True):
@@ -64,8 +64,8 @@ def train(
 
     Up to ``max_candidates`` random candidates are used. Those of a quarter of the texts are held
     back to calibrate the probabilities, and to set each kind's threshold as low as
-    ``min_precision`` allows, though not under one half. It is an error if either part lacks true or
-    false candidates.
+    ``min_precision`` allows, though not under one half. A kind that they hold no true span of gets
+    the threshold of all kinds together. It is an error if a part lacks true or false candidates.
     """
 
     def propose(texts: Iterator[str]) -> Iterator[tuple]:
@@ -76,15 +76,17 @@ def train(
         return F.struct(*(true_span[name] for name in Span._fields)).cast(_SPAN) == F.col("span")
 
     fields = f"candidates array<struct<span: {_SPAN}, features: array<int>>>"
+    # Texts that differ only in their digits are held back together.
+    wording = F.xxhash64(F.regexp_replace("text", "[0-9]", "")).alias("wording")
     sample = (
         with_text_results(annotated.select("text", "spans"), propose, fields)
-        .select(F.xxhash64("text").alias("digest"), "spans", F.inline("candidates"))
+        .select(F.xxhash64("text").alias("digest"), wording, "spans", F.inline("candidates"))
         .select(
             F.xxhash64("digest", "span").alias("lot"),
             "span.kind",
             "features",
             F.exists("spans", is_candidate).alias("label"),
-            (F.pmod("digest", F.lit(4)) == 0).alias("is_held"),
+            (F.pmod("wording", F.lit(4)) == 0).alias("is_held"),
         )
         .fillna(False)
         .orderBy("lot")
@@ -97,9 +99,9 @@ def train(
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
     trees = BoostedTrees.fit(rows[~held], labels[~held]).calibrated(rows[held], labels[held])
     rated, labels, kinds = trees.probabilities(rows[held]), labels[held], kinds[held]
-    thresholds = {
+    thresholds = dict.fromkeys(KINDS, _threshold(rated, labels, min_precision)) | {
         kind: _threshold(rated[kinds == kind], labels[kinds == kind], min_precision)
-        for kind in KINDS
+        for kind in set(kinds[labels])
     }
     return PiiModel(trees, thresholds)
 
@@ -107,7 +109,8 @@ def train(
 def with_personal_spans(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of each whole text, as ``PiiModel.find`` gives them.
 
-    A null or empty text has none. Every row stays, repeated or not.
+    A null or empty text has none, and a very long one takes time in proportion. Every row stays,
+    repeated or not, so an empty table gives no rows.
     """
     fields = (
         "spans array<struct<kind: string, start: bigint, end: bigint,"

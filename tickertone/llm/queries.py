@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tickertone.llm import mixing, packing, secret_scan, simhash, toxicity, url_filter
 from tickertone.llm.conversation_repair import repair
 from tickertone.llm.edit_embedding import near_copy_classes
+from tickertone.llm.examples import annotated_sentences, labelled_urls
 from tickertone.llm.pii import redaction
-from tickertone.llm.pii.examples import annotated_sentences
 from tickertone.llm.signature_search import build_index
 from tickertone.llm.substring_dedup import remove_repeats
 from tickertone.llm.tables import Corpus
 from tickertone.llm.token_counts import with_token_count
-from tickertone.llm.url_examples import labelled_urls
 from tickertone.llm.vector_dedup import near_duplicate_vectors
 
 END_ID = 2
@@ -89,18 +88,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(Corpus(spark, data_dir).documents).usage()
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data. The counts are those of the certain ones."""
+def personal_data(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Each document's spans of personal data. The counts are those of the certain ones.
+
+    ``labels`` is the path of a table to learn from in place of the built-in one.
+    """
     spans = F.col("spans")
     certain = F.filter(spans, lambda span: span["is_certain"])
-    found = redaction.with_personal_spans(Corpus(spark, data_dir).documents, pii_model(spark))
+    model = pii_model(spark, labels)
+    found = redaction.with_personal_spans(Corpus(spark, data_dir).documents, model)
     return found.select("doc_id", *_span_digest(spans, certain, ["email", "ip", "card", "phone"]))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the rule that says so if there is one."""
+def url_verdicts(spark: SparkSession, data_dir: str, labels: str | None = None) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so if there is one.
+
+    ``labels`` is the path of a table to learn from in place of the built-in one.
+    """
     pages = Corpus(spark, data_dir).pages.select("page_id", "url")
-    model = url_filter.train(labelled_urls(spark))
+    model = url_filter.train(spark.read.parquet(labels) if labels else labelled_urls(spark))
     return url_filter.with_verdict(pages, model, URL_RULES).drop("url")
 
 
@@ -137,9 +143,9 @@ def toxicity_model(corpus: Corpus) -> toxicity.ToxicityModel:
     return toxicity.train(corpus.documents, corpus.labels.filter(~_is_held_out()))
 
 
-def pii_model(spark: SparkSession) -> redaction.PiiModel:
-    """The model learnt from the built-in annotated sentences."""
-    return redaction.train(annotated_sentences(spark))
+def pii_model(spark: SparkSession, labels: str | None = None) -> redaction.PiiModel:
+    """The model learnt from a table of annotated texts, or else from the built-in sentences."""
+    return redaction.train(spark.read.parquet(labels) if labels else annotated_sentences(spark))
 
 
 def training_mix(docs: DataFrame) -> mixing.Mix:

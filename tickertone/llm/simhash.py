@@ -64,6 +64,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named after
     the smallest id that chains of links reach. Texts without words link like any others. Repeated
     rows each get their row. A null id names no component, so one with only null ids is named null.
+    A very long text is hashed whole, in time proportional to it. An empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", "component_id")

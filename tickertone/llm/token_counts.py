@@ -67,7 +67,8 @@ def with_token_count(
     """Add ``n_tokens``, the tokens of each whole text; 0 for a null or empty one.
 
     No begin or end token is counted. The first tier, of 4 MiB, is filled from about
-    ``sample_documents`` random texts. Every row stays, repeated or not.
+    ``sample_documents`` random texts. Every row stays, repeated or not, so an empty table gives no
+    rows. A very long text is counted whole, in time proportional to it.
     """
     spark = docs.sparkSession
     definition = tokenizer.share(spark, tokenizer_path)

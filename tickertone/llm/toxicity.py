@@ -111,7 +111,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Those are the sentences that reach the threshold alone, or the worst ones if the text reaches
     it only in sum. Positions count code points, with the end excluded. A null or empty text scores
-    the leak. Every row stays, repeated or not.
+    the leak, and a very long one is scored whole, in time proportional to it. Every row stays,
+    repeated or not, so an empty table gives no rows.
     """
     fields = "score double, offending array<struct<start: int, end: int, score: double>>"
     return with_text_results(docs, lambda texts: map(model.assess, texts), fields)

@@ -73,7 +73,8 @@ def with_verdict(pages: DataFrame, model: PipelineModel, rules: Sequence[Rule] =
 
     Of the rules that fit, the one with the longest host and path together decides; a tie goes to
     the longer host and then to blocking. A URL without host and path, a null one too, offers
-    nothing against it: it has probability 0 and is allowed. Every row stays, repeated or not.
+    nothing against it: it has probability 0 and is allowed. Every row stays, repeated or not,
+    so an empty table gives no rows. A very long URL is judged whole, in time proportional to it.
     """
     scored = model.transform(_with_grams(pages.select(F.struct("*").alias("page"), "url")))
     scored = scored.withColumn(

@@ -75,7 +75,8 @@ def near_duplicate_vectors(
     Rows link only if their ``label`` is equal and not null, their ``embedding`` is equally long,
     and the cosine in double precision reaches the threshold. A vector that is null, empty or zero,
     or has a null or non-finite part, links with nothing. Repeated rows link with each other. A
-    component is named after its smallest id, or null if all of its ids are null.
+    component is named after its smallest id, or null if all of its ids are null. An empty table
+    gives no rows.
     """
     digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
     rows = materialize(
