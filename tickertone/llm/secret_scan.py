@@ -85,8 +85,8 @@ def scan_secrets(
     * ``shared``: random-looking and held by a few.
 
     A null owner or repository counts as one more. Null and empty texts have no findings. Repeated
-    rows each get their row, and add nothing to the counts. A very long text is scanned whole, and an
-    empty table gives no rows.
+    rows each get their row, and add nothing to the counts. A very long text is scanned whole, and
+    an empty table gives no rows.
     """
     kinds = F.lit([detector.kind for detector in detectors])
     is_tentative = F.lit([detector.tentative for detector in detectors])[F.col("detector")]
