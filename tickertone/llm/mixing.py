@@ -106,7 +106,7 @@ def _with_passages(parts: DataFrame, docs: DataFrame, *carried: str) -> DataFram
     words = F.when(F.col("is_cut"), F.regexp_extract_all(text, F.lit(_WORD + _SPACE), 0))
     # Spark's pruning of nested columns fails on an exploded struct beside the struct ``document``.
     passages = F.inline_outer(F.transform("parts", with_text))
-    return with_costly(rows, "words", words).select("document", size, passages)
+    return with_costly(rows, "words", words).select("document", "offset", size, passages)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
