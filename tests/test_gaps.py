@@ -1,6 +1,7 @@
 """Holes and resume points at their exact boundaries."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tickertone.operators.ordering import ID_BLOCK_BITS, id_block
 
 @pytest.fixture(params=[1, 2**ID_BLOCK_BITS], ids=["inside a block", "between blocks"])
 def step(request, monkeypatch):
-    def with_fixed_block(rows, _):
+    def with_fixed_block(rows, *_):
         return rows.withColumn("block", id_block(F.col("id")))
 
     monkeypatch.setattr(gaps, "with_id_block", with_fixed_block)
@@ -52,10 +53,11 @@ def test_mining_resumes_above_the_newest_hole(spark, step):
     )
 
 
-def test_usable_history_starts_after_a_break_of_over_100_whole_days(spark, step):
+@pytest.mark.parametrize("timeline", [gaps.timeline, gaps.fine_timeline])
+def test_usable_history_starts_after_a_break_of_over_100_whole_days(spark, step, timeline):
     stored = histories(spark, step, kept=[101 * DAY - SECOND], cut=[101 * DAY, 102 * DAY])
     assert_rows(
-        gaps.usable_windows(gaps.timeline(stored), HISTORY_BREAK),
+        gaps.usable_windows(timeline(stored), HISTORY_BREAK),
         [
             ("kept", NOON, NOON + 101 * DAY - SECOND, False, 2),
             ("cut", NOON + 101 * DAY, NOON + 102 * DAY, True, 2),
@@ -71,6 +73,29 @@ def test_the_pairwise_scan_overlooks_a_pause_between_pairs(spark, step):
     )
 
 
+def test_both_scans_equal_a_plain_loop(spark, step):
+    # Made up for the test: times that jump both ways, and a third of them unreadable (None).
+    rng, spacing = random.Random(2), step // 4 or 1
+    stored = {
+        f"t{number}": {
+            n * spacing: NOON + rng.randint(n - 3, n) * DAY / 2 if rng.randrange(3) else None
+            for n in rng.sample(range(-size, size), size)
+        }
+        for number, size in enumerate([1, 2, 3, 4, 5, 8, 13, 40] * 25)
+    }
+
+    def scanned(ticker, times):
+        readable = sorted((key for key in times if times[key]), reverse=True)
+        flags = [(new, times[new] - times[old] >= ODD_PAUSE) for new, old in pairwise(readable)]
+        found = (next((key for key, long in flags[::n] if long), None) for n in (2, 1))
+        return ticker, len(times), min(times), *found
+
+    rows = [message(name, key, time=at) for name in stored for key, at in stored[name].items()]
+    expected = [scanned(*history) for history in stored.items()]
+    assert sum(row[3] not in (None, row[4]) for row in expected) > 10
+    assert_rows(gaps.odd_pauses(message_frame(spark, rows), ODD_PAUSE), expected)
+
+
 def test_joined_summaries_equal_those_of_wider_blocks(spark):
     rng = random.Random(1)
     ids = rng.sample(range(-300, 300), 250)

@@ -36,6 +36,7 @@ def unabridged_plans(spark):
         "price_history",
         "gap_listing",
         "resume_points",
+        "odd_gap_scan",
         "coverage_intervals",
         "store_quality_audit",
         "sentiment_rollup",
@@ -94,6 +95,24 @@ def test_both_windows_of_a_hot_ticker_stay_small_however_its_ids_lie(spark, spac
     assert len(blocks) < 400
 
 
+def test_small_tickers_stay_whole_beside_a_hot_one(spark):
+    ticker = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1000).cast("string"))
+    stored = spark.range(90_000).withColumns(
+        {"ticker": ticker, "created_at": F.lit(message("hot", 0)["created_at"])}
+    )
+    blocks = gaps.block_summaries(gaps.timeline(stored), MINING_HOLE).collect()
+    assert max(block.block_messages for block in blocks) < 3_000
+    assert len(blocks) < 1_400
+
+
+@pytest.mark.parametrize("name", ["resume_points", "odd_gap_scan"])
+def test_gap_scans_move_the_messages_once_and_join_nothing(spark, awkward_data, name):
+    plan = final_plan(QUERIES[name](spark, awkward_data))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["resume_points", "odd_gap_scan"])
 def test_id_blocks_are_found_by_compiled_code(spark, awkward_data, name):
     assert not re.search("lambdafunction|from_json", final_plan(QUERIES[name](spark, awkward_data)))

@@ -25,7 +25,7 @@ def quality_audit(messages: DataFrame) -> DataFrame:
     )
     return (
         BlockedOrder.by_id("ticker", "readable")
-        .with_previous(with_id_block(flags, messages), "message_time")
+        .with_previous(with_id_block(flags, messages, "ticker"), "message_time")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("messages"),

@@ -13,11 +13,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import seconds_between, whole_days
+from tickertone.functions.times import parse_created_at, seconds_between, whole_days
 from tickertone.joins import broadcast_if_small
 from tickertone.operators.messages import timed
 from tickertone.operators.ordering import BlockedOrder, with_id_block
-from tickertone.operators.rows import fan_out
+from tickertone.operators.rows import fan_out, with_costly
 from tickertone.sources.scratch import materialize
 
 BLOCK_KEY = ["ticker", "block"]
@@ -36,17 +36,23 @@ BLOCK_SUMMARY = """
 """
 
 
-def timeline(messages: DataFrame, *extra: str, block: Column | None = None) -> DataFrame:
-    """Ticker, id block, id, time and any ``extra`` columns of the readable messages.
+def timeline(messages: DataFrame, block: Column | None = None) -> DataFrame:
+    """Ticker, id block, id and time of the readable messages.
 
-    Unless ``block`` is given, a sample of the ids is drawn here to find the borders.
+    Unless ``block`` is given, a sample is drawn here, by which only the large tickers are cut.
     """
-    readable = timed(messages).select("ticker", "id", "message_time", *extra)
+    readable = timed(messages).select("ticker", "id", "message_time")
     if block is None:
-        blocked = with_id_block(readable, messages)
+        blocked = with_id_block(readable, messages, "ticker")
     else:
         blocked = readable.withColumn("block", block)
-    return blocked.select("ticker", "block", "id", "message_time", *extra)
+    return blocked.select(*BLOCK_KEY, "id", "message_time")
+
+
+def fine_timeline(messages: DataFrame, *extra: str) -> DataFrame:
+    """A timeline with ``extra`` columns, in which even a small ticker's blocks span little time."""
+    readable = timed(messages).select("ticker", "id", "message_time", *extra)
+    return with_id_block(readable, messages).select(*BLOCK_KEY, "id", "message_time", *extra)
 
 
 def pauses(line: DataFrame) -> DataFrame:
@@ -262,8 +268,8 @@ def resume_points(line: DataFrame, hole: timedelta) -> DataFrame:
 def usable_windows(line: DataFrame, hole: timedelta, parts: DataFrame | None = None) -> DataFrame:
     """Each ticker's history since its newest long break, which is the part worth analysing.
 
-    A caller that has stored the ``outline`` of the line's blocks, or of ``parts`` of them, can
-    pass that and save a pass over the messages.
+    Of a ``fine_timeline``, hardly any message is shuffled. A caller that has stored the ``outline``
+    of its blocks, or of ``parts`` of them, can pass that and save a pass over the messages.
     """
     if parts is None:
         parts = materialize(line.groupBy(*BLOCK_KEY).agg(*outline()))
@@ -338,19 +344,57 @@ def odd_pauses(messages: DataFrame, pause: timedelta) -> DataFrame:
     The pairwise scan compares the newest message with the second, the third with the fourth, and
     so on. It is a spot check and overlooks a pause that falls between two pairs.
     """
-    flagged = (
-        placed_messages(timeline(messages), pause)
-        .filter("after_hole")
+    readable = F.col("readable")
+    newest_first = Window.partitionBy("ticker").orderBy(readable == 0, F.desc("block"))
+    before_seam = F.lead("last_time").over(newest_first)
+    seam_id = F.when(is_hole(before_seam, F.col("first_time"), pause), F.col("first_id"))
+    # Pairs begin at a block's odd places if an even number of messages is newer than the block.
+    through_block = F.sum(readable).over(newest_first)
+    inner_id = F.when((through_block - readable) % 2 == 0, F.col("odd_id"))
+    paired = inner_id.otherwise(F.col("even_id")), F.when(through_block % 2 == 1, seam_id)
+    gap_ids = {
+        "pairwise_gap_id": F.greatest(*paired),
+        "adjacent_gap_id": F.greatest("odd_id", "even_id", seam_id),
+    }
+    return (
+        _pauses_by_parity(messages, pause)
+        .withColumns(gap_ids)
         .groupBy("ticker")
         .agg(
-            F.max(F.when(F.col("newest_no") % 2 == 1, F.col("id"))).alias("pairwise_gap_id"),
-            F.max("id").alias("adjacent_gap_id"),
+            F.sum("messages").alias("messages"),
+            F.min_by("first_stored_id", "ingest_seq").alias("first_stored_id"),
+            *(F.max(name).alias(name) for name in gap_ids),
         )
     )
+
+
+def _pauses_by_parity(messages: DataFrame, pause: timedelta) -> DataFrame:
+    """Per block, its newest long pause at an odd and at an even place from its newest message.
+
+    Unreadable messages are sorted last, so that the same pass can count them.
+    """
+    time = F.col("message_time")
+    stored = with_costly(messages, "message_time", parse_created_at(F.col("created_at")))
+    narrow = stored.select("ticker", "id", "ingest_seq", time)
+    newest_first = Window.partitionBy(*BLOCK_KEY).orderBy(time.isNull(), F.desc("id"))
+    pause_id = F.when(is_hole(F.lead(time).over(newest_first), time, pause), F.col("id"))
+    readable_id = F.when(time.isNotNull(), F.col("id"))
     return (
-        messages.groupBy("ticker")
-        .agg(F.count("*").alias("messages"), F.min_by("id", "ingest_seq").alias("first_stored_id"))
-        .join(flagged, "ticker", "left")
+        with_id_block(narrow, messages, "ticker")
+        .repartition(*BLOCK_KEY)
+        .withColumns({"pause_id": pause_id, "is_odd": F.row_number().over(newest_first) % 2 == 1})
+        .groupBy(*BLOCK_KEY)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count(time).alias("readable"),
+            F.min("ingest_seq").alias("ingest_seq"),
+            F.min_by("id", "ingest_seq").alias("first_stored_id"),
+            F.min(readable_id).alias("first_id"),
+            F.min_by(time, readable_id).alias("first_time"),
+            F.max_by(time, readable_id).alias("last_time"),
+            F.max(F.when(F.col("is_odd"), F.col("pause_id"))).alias("odd_id"),
+            F.max(F.when(~F.col("is_odd"), F.col("pause_id"))).alias("even_id"),
+        )
     )
 
 

@@ -31,27 +31,33 @@ def id_block(ids: Column, bits: int = ID_BLOCK_BITS) -> Column:
 
 
 def with_borders_below(
-    rows: DataFrame, name: str, value: Column, borders: Sequence[int]
+    rows: DataFrame, name: str, value: Column, borders: Sequence[int] | Sequence[list[int]]
 ) -> DataFrame:
-    """Add how many of the sorted borders lie below a whole number; 0 for null.
+    """Add how many of the sorted borders lie below a whole number or an array of them; 0 for null.
 
     Each step of the binary search is a projection of its own, so that Spark compiles it.
     """
     rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    kind = f"array<{rows.schema['_sought'].dataType.simpleString()}>"
     for power in reversed(range(len(borders).bit_length())):
-        middles = f"from_json('{list(borders[2**power - 1 :: 2 ** (power + 1)])}', 'array<bigint>')"
+        middles = f"from_json('{list(borders[2**power - 1 :: 2 ** (power + 1)])}', '{kind}')"
         step = f"2 * {name} + if(get({middles}, {name}) < _sought, 1, 0)"
         rows = rows.withColumn(name, F.expr(step))
     return with_costly(rows.drop("_sought"), name, F.col(name).cast("long"))
 
 
-def with_id_block(rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add the ``block`` of ``id`` among about √n blocks of about √n of the n messages each."""
-    ids = messages.select("id")
-    total = ids.count()
+def with_id_block(rows: DataFrame, messages: DataFrame, *keys: str) -> DataFrame:
+    """Add the ``block`` of ``id`` among about √n blocks of about √n of the n messages each.
+
+    With ``keys``, a group is cut only at borders drawn from its own messages. A hot one is spread
+    just as well, and the many small ones stay whole instead of leaving a row or two in every block.
+    """
+    place = F.array(F.xxhash64(*keys), "id") if keys else F.col("id")
+    places = messages.select(place.alias("place"))
+    total = places.count()
     share = min(math.isqrt(total), _MAX_SAMPLED_BLOCKS) / max(total, 1)
-    borders = {row.id for row in ids.sample(share, seed=0).collect()}
-    return with_borders_below(rows, "block", F.col("id"), sorted(borders))
+    borders = sorted(row.place for row in places.sample(share, seed=0).collect())
+    return with_borders_below(rows, "block", place, borders)
 
 
 @dataclass(frozen=True, eq=False)

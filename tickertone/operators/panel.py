@@ -103,7 +103,7 @@ def revised_rows(revisions: DataFrame, history: DataFrame) -> DataFrame:
 
 def covered_bars(bars: DataFrame, messages: DataFrame) -> DataFrame:
     """The bars that fall into their ticker's usable message history."""
-    return _inside(bars, gaps.usable_windows(gaps.timeline(messages), HISTORY_BREAK))
+    return _inside(bars, gaps.usable_windows(gaps.fine_timeline(messages), HISTORY_BREAK))
 
 
 def _inside(bars: DataFrame, windows: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def merged(bars: DataFrame, messages: DataFrame) -> DataFrame:
 
     One pass over the messages, by id block and day, yields both the usable history and the counts.
     """
-    line = gaps.timeline(with_stance(messages), "stance")
+    line = gaps.fine_timeline(with_stance(messages), "stance")
     day = trading_day(F.col("message_time")).alias("trading_day")
     parts = materialize(line.groupBy(*gaps.BLOCK_KEY, day).agg(*gaps.outline(), *stance_counts()))
     counts = parts.filter(F.greatest(*STANCES) > 0).groupBy(*DAY_KEY).agg(*stance_sums())

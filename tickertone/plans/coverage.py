@@ -47,7 +47,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's history since its last break of over 100 days, with its price days."""
     tables = Tables(spark, data_dir)
-    windows = gaps.usable_windows(gaps.timeline(tables.messages), HISTORY_BREAK)
+    windows = gaps.usable_windows(gaps.fine_timeline(tables.messages), HISTORY_BREAK)
     return gaps.with_price_days(windows, bars.price_days(tables.downloads))
 
 
