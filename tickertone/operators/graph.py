@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count, permutations
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,26 @@ from tickertone.operators.rows import fan_out
 from tickertone.sources.scratch import materialize
 
 
-def connected_groups(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ticker's group under chains of links, named after its first ticker, with its size.
+def contract(links: DataFrame, max_links: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge linked nodes until at most ``max_links`` links are left.
+
+    ``links`` has a column for each end, and should be cheap to read. Returns the remaining links,
+    and for each pass a table of the node ``into`` which every linked ``node`` went.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database Connected Component
     Analysis", 2020). Every node merges into the neighbour with the lowest hash. Each pass shrinks
     the graph by a fixed share, so even a very long chain takes only logarithmically many.
     """
-    edges = materialize(links.select(F.col("ticker_a").alias("a"), F.col("ticker_b").alias("b")))
-    merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_lowest_neighbours(edges, seed)))
+    edges, merges = links.toDF("a", "b"), []
+    while edges.count() > max_links:
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
+    return edges.toDF(*links.columns), merges
 
+
+def connected_groups(tickers: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ticker's group under chains of links, named after its first ticker, with its size."""
+    _, merges = contract(materialize(links.select("ticker_a", "ticker_b")), max_links=0)
     members = materialize(_followed(tickers, merges))
     groups = members.groupBy("node").agg(
         F.min("ticker").alias("group_name"), F.count("*").alias("group_size")
