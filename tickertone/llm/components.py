@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.joins import as_lookup
 from tickertone.llm.workers import map_batches
+from tickertone.operators.graph import contract
 from tickertone.sources.scratch import materialize
 
 LINKS = "node bigint, other bigint"
@@ -58,15 +59,11 @@ class Forest:
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked ``node`` with a ``root``: one node that stands for its whole component.
 
-    Every node merges into the neighbour with the lowest hash, which shrinks the graph by a fixed
-    share per pass however long its chains are. Once a count shows that the contracted graph has
-    at most ``links_per_task`` links, a task finishes it in memory.
+    The graph is contracted until a count shows that it has at most ``links_per_task`` links. Then a
+    task finishes it in memory.
     """
-    links = materialize(links.filter(F.col("node") != F.col("other")).distinct())
-    merges = []
-    while links.count() > links_per_task:
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges))))
-        links = materialize(_contracted(links, merges[-1]))
+    distinct = materialize(links.filter(F.col("node") != F.col("other")).distinct())
+    links, merges = contract(distinct, links_per_task)
     roots = map_batches(links.coalesce(1), _roots_in_memory, "node bigint, root bigint")
     for merge in reversed(merges):
         roots = merge.join(roots.toDF("into", "root"), "into", "left").select(
@@ -88,28 +85,6 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.columns
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("into")) for end in ends)
-    )
-    return (
-        links.select(lower_end.alias("lower_end"), F.explode(F.array(*ends)).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["into"].alias("into"))
-    )
-
-
-def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
-    return (
-        links.join(merge.toDF("node", "a"), "node")
-        .join(merge.toDF("other", "b"), "other")
-        .filter(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-        .distinct()
-    )
-
-
 def _roots_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"], batch["other"]]) for batch in batches]
     if ends:
