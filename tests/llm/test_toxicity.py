@@ -1,5 +1,10 @@
 """The toxicity model on held-out documents. The insults are planted in made-up sentences."""
 
+import math
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +32,49 @@ def model(spark):
     return toxicity.train(with_clashing_columns(docs), frame(spark, labels, LABELS))
 
 
+def harmless(odds):
+    return 1 / (1 + math.exp(odds))
+
+
+def test_scores_equal_a_plain_noisy_or(spark):
+    rng, weights = random.Random(1), {"oaf": 6.5, "dim": 3.0, "you": 0.5}
+    model, words = toxicity.ToxicityModel(weights, bias=-6.0, leak=-4.0), [*weights, *"abcdefghi"]
+    texts = [[rng.choices(words, k=rng.randint(1, 5)) for _ in range(n % 7)] for n in range(200)]
+
+    def score(sentences):
+        odds = (-6.0 + sum(weights.get(word, 0) for word in set(each)) for each in sentences)
+        return 1 - harmless(-4.0) * math.prod(harmless(own) / harmless(-6.0) for own in odds)
+
+    docs = documents(spark, enumerate(". ".join(map(" ".join, text)) for text in texts))
+    scores = toxicity.with_toxicity(docs, model).select("doc_id", "score")
+    assert_rows(scores, enumerate(map(score, texts)))
+
+
+def test_the_gradient_is_that_of_the_noisy_or_likelihood():
+    rng = random.Random(2)
+    bags = [
+        {
+            "sentences": [rng.sample(range(5), rng.randint(1, 3)) for _ in range(n % 4)],
+            "plain": n % 5,
+            "toxic": n % 3 == 0,
+            "share": 1 / rng.randint(1, 3),
+        }
+        for n in range(60)
+    ]
+
+    def loss(values):
+        *weights, bias, leak = values
+        for bag in bags:
+            odds = [bias + sum(weights[term] for term in terms) for terms in bag["sentences"]]
+            clean = math.prod(map(harmless, [*odds, *[bias] * bag["plain"], leak]))
+            yield -bag["share"] * math.log(1 - clean if bag["toxic"] else clean)
+
+    at = np.array([0.0, 0.5, 1.0, 2.0, 4.0, -3.0, -2.0])
+    slopes = [(sum(loss(at + step)) - sum(loss(at - step))) / 2e-6 for step in 1e-6 * np.eye(7)]
+    gradient = toxicity._gradient_of(pa.Table.from_pylist(bags))
+    assert gradient(at[:-2], *at[-2:]) == pytest.approx(slopes, abs=1e-5)
+
+
 def test_document_labels_teach_which_sentence_offends(spark, model):
     text = f"😀 {sentences(500, 900)} Utter MUPPETS! {sentences(501, 3)}"
     (row,) = toxicity.with_toxicity(documents(spark, [(1, text)]), model).collect()
