@@ -45,6 +45,7 @@ CROWDED_ABOVE = 16
 SLICE_TEXTS = 512
 
 _DIGITS = WALKS * BAND_DIGITS
+_BAND_BYTES = BAND_DIGITS // 2
 _STEPS = LONGEST_ANCHOR * STEPS_PER_ANCHOR_CHARACTER
 _KEY_BANDS = (1, 3, 9, WALKS)
 _GRAM = 3
@@ -131,7 +132,9 @@ def near_copy_classes(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
         "fingerprint string, grams array<bigint>",
         ["text", "text"],
     )
-    members = materialize(described.withColumn("size", F.length("text")).drop("text"))
+    # Fingerprints hardly compress, so they are stored and shuffled with two digits to a byte.
+    packed = described.withColumn("fingerprint", F.unhex("fingerprint"))
+    members = materialize(packed.withColumn("size", F.length("text")).drop("text"))
     nodes = materialize(
         members.groupBy("digest", "fingerprint", "grams", "size")
         .agg(F.min("doc_id").alias("first_id"))
@@ -140,7 +143,9 @@ def near_copy_classes(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     links = _verified_links(nodes, texts, tolerance)
     classes = with_components(nodes, links).select("digest", "component_id")
     return members.join(as_lookup(classes), "digest").select(
-        "doc_id", "fingerprint", F.col("component_id").alias("class_id")
+        "doc_id",
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.col("component_id").alias("class_id"),
     )
 
 
@@ -197,12 +202,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     parts are small or hold just one fingerprint. Those are marked ``is_final``.
     """
     band, levels = F.col("band"), []
-    pending = nodes.withColumn("bands", F.sequence(F.lit(0), F.lit(WALKS - 1)))
+    all_bands = F.sequence(F.lit(0), F.lit(WALKS - 1)).alias("bands")
+    pending = nodes.select("node", "size", "fingerprint", all_bands)
     for width in _KEY_BANDS:
-        samples = _digits_from(F.col("twice"), band * BAND_DIGITS, width * BAND_DIGITS)
+        samples = F.substring("twice", band * _BAND_BYTES + 1, F.lit(width * _BAND_BYTES))
         length_range = F.floor(F.log1p("size") * (width - 1) / 2 + band / WALKS)
         members = (
-            pending.withColumn("twice", F.repeat("fingerprint", 2))
+            pending.withColumn("twice", F.concat("fingerprint", "fingerprint"))
             .withColumn("band", F.explode("bands"))
             .select("node", "size", band, F.xxhash64(band, samples, length_range).alias("bucket"))
         )
@@ -213,12 +219,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         )
         is_final = (F.col("members") <= CROWDED_ABOVE) | (width == WALKS)
         shared = pivots.filter("members > 1").withColumn("is_final", is_final).drop("members")
-        levels.append(materialize(members.join(as_lookup(shared), "bucket")))
+        # Spark estimates both sides at a row per text, not per band, and might broadcast one.
+        levels.append(materialize(members.join(as_lookup(shared).hint("merge"), "bucket")))
         crowded = levels[-1].filter(~F.col("is_final"))
         if crowded.isEmpty():
             break
         crowded_bands = crowded.groupBy("node").agg(F.collect_list(band).alias("bands"))
-        pending = nodes.join(crowded_bands, "node")
+        pending = materialize(pending.drop("bands").join(crowded_bands, "node"))
     return reduce(DataFrame.union, levels)
 
 
