@@ -66,6 +66,21 @@ def test_texts_of_very_few_different_words(spark, window, words):
     assert_equals_brute_force(documents(spark, rows), rows, window, shard_bytes=3_000)
 
 
+def test_a_stock_phrase_in_many_wordings_does_not_meet_in_one_task(spark, monkeypatch):
+    largest, with_first = [], substring_dedup._with_first
+
+    def measuring(*arguments):
+        pieces = with_first(*arguments)
+        largest.append(pieces.groupBy("anchor").count().agg({"count": "max"}).first()[0])
+        return pieces
+
+    monkeypatch.setattr(substring_dedup, "_with_first", measuring)
+    rng = random.Random(3)
+    rows = [(n, f"{rng.randrange(900)} {prose(0, 19)} {rng.randrange(900)}") for n in range(2000)]
+    assert_equals_brute_force(documents(spark, rows), rows, shard_bytes=40_000)
+    assert len(largest) == 2 and max(largest) < 50
+
+
 def test_what_stays_keeps_its_layout_and_no_window_spans_two_documents(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc\n\ny z "), (3, "q a b"), (4, "c  A b c\n")]
     assert_rows(

@@ -13,7 +13,9 @@ into shards of a few megabytes, in the only shuffle of their texts. Then:
    documents through that. Every occurrence after the first is removed.
 
 Hashes only propose phrases; nothing is removed unless it equals earlier text byte for byte. No
-automaton grows with the corpus, and however common a passage is, each shard reports it once.
+automaton grows with the corpus, and however common a passage is, each shard reports it once. The
+stretches of an anchor meet in one task, unless it is a stock phrase that stands in many wordings.
+Those are spread by wording.
 """
 
 from __future__ import annotations
@@ -37,7 +39,9 @@ from tickertone.llm.workers import map_cogroups, map_groups
 WINDOW_WORDS = 20
 SHARD_BYTES = 2 * 2**20
 AUTOMATON_BYTES = 2**20
+MAX_STOCK_ANCHORS = 10_000
 
+_STOCK_WORDINGS = 16
 _PHRASE_BITS = 7
 _ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
@@ -71,7 +75,11 @@ def remove_repeats(
     """
     if window_words < 2:
         raise ValueError("A window needs at least two words.")
-    shards = _sharded(docs, shard_bytes)
+    shard_count = _shard_count(docs, shard_bytes)
+    shards = _sharded(docs, shard_count)
+
+    def stretches_of(some: DataFrame) -> DataFrame:
+        return map_groups(some, "shard", lambda own: _Shard(own, window_words).stretches(), _PIECES)
 
     def in_each_shard(step, rows: DataFrame, schema: str) -> DataFrame:
         def apply(texts: pa.Table, own_rows: pa.Table) -> pa.Table:
@@ -79,12 +87,11 @@ def remove_repeats(
 
         return map_cogroups(shards, rows, "shard", apply, schema)
 
-    stretches = _with_first(
-        map_groups(shards, "shard", lambda texts: _Shard(texts, window_words).stretches(), _PIECES)
-    )
+    is_stock = _stock_anchors(stretches_of(shards.filter(F.col("shard") < math.isqrt(shard_count))))
+    stretches = _with_first(stretches_of(shards), is_stock)
     # Branches that keep the same columns share one shuffle, so neither of these two drops any.
     variants = stretches.filter("varies AND first.place = place").select(_shard_of("place"), "*")
-    windows = _with_first(in_each_shard(_Shard.windows, variants, _PIECES))
+    windows = _with_first(in_each_shard(_Shard.windows, variants, _PIECES), is_stock)
     matches = _matches(stretches.union(windows), window_words)
     wanted = matches.select("rank", "source", "length").distinct().select(_shard_of("source"), "*")
     phrases = matches.join(in_each_shard(_Shard.phrases, wanted, _PHRASES), wanted.columns[1:])
@@ -93,10 +100,13 @@ def remove_repeats(
     )
 
 
-def _sharded(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Shards are ranges of a row digest, so rows that tie keep their order under any number."""
+def _shard_count(docs: DataFrame, shard_bytes: int) -> int:
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
-    shards = math.ceil((docs.agg(F.sum(size)).first()[0] or 0) / shard_bytes)
+    return math.ceil((docs.agg(F.sum(size)).first()[0] or 0) / shard_bytes)
+
+
+def _sharded(docs: DataFrame, shards: int) -> DataFrame:
+    """Shards are ranges of a row digest, so rows that tie keep their order under any number."""
     digest = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     return docs.select(
         F.shiftright(F.shiftright(digest, 32) * shards, 31).alias("shard"),
@@ -110,13 +120,28 @@ def _shard_of(place: str) -> Column:
     return F.shiftright(place, _PLACE_BITS).alias("shard")
 
 
-def _with_first(pieces: DataFrame) -> DataFrame:
+def _stock_anchors(sample: DataFrame) -> Column:
+    """Whether a piece's anchor is one of those with the most wordings in a sample of the shards.
+
+    This decides only where pieces meet, never what is removed.
+    """
+    anchors = sample.groupBy("anchor").agg(F.count_distinct("wording").alias("wordings"))
+    varied = anchors.filter(F.col("wordings") >= _STOCK_WORDINGS).orderBy(F.desc("wordings"))
+    listed = ", ".join(f"{row.anchor}L" for row in varied.take(MAX_STOCK_ANCHORS))
+    return F.expr(f"anchor IN ({listed})") if listed else F.lit(False)
+
+
+def _with_first(pieces: DataFrame, is_stock: Column) -> DataFrame:
     """Add where a piece's wording ``first`` occurs, and whether its anchor's wording ``varies``."""
-    equal, similar = Window.partitionBy("anchor", "wording"), Window.partitionBy("anchor")
-    return pieces.repartition("anchor").withColumns(
+    anchor, wording = F.col("anchor"), F.col("wording")
+    equal, similar = Window.partitionBy(anchor, wording), Window.partitionBy(anchor)
+    has_others = F.min(wording).over(similar) != F.max(wording).over(similar)
+    # A stock anchor is known to vary, so each of its wordings can be an anchor of its own.
+    spread = pieces.withColumn("anchor", F.when(is_stock, wording).otherwise(anchor))
+    return spread.repartition(anchor).withColumns(
         {
             "first": F.min(F.struct("rank", "place")).over(equal),
-            "varies": F.min("wording").over(similar) != F.max("wording").over(similar),
+            "varies": has_others | (anchor == wording),
         }
     )
 
