@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from statistics import mean
 
 import pytest
@@ -121,6 +122,14 @@ def test_edit_distance_equals_the_full_table(left, right, limit):
     assert edit_distance(left, right, limit) == (distance if distance <= limit else None)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("abc\0é😁", max_size=24), st.text("abc\0é😁", max_size=24))
+def test_outlines_are_never_further_apart_than_their_texts(left, right):
+    spelled = [edit_embedding.spelled_outline(edit_embedding.outline(t)) for t in (left, right)]
+    assert spelled[0] == "".join(str(ord(char) % 4) for char in left)
+    assert full_table_distance(*spelled) <= full_table_distance(left, right)
+
+
 def test_edit_distance_is_exact_for_hundreds_of_edits():
     # Made up for the test: texts that are garbled, rotated, cut short, extended or unrelated.
     text, extra = prose(1, 120), "😀" + prose(2, 30)
@@ -176,18 +185,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_a_shared_header_does_not_make_all_pairs_candidates(spark, monkeypatch):
-    verified, with_edits = [], edit_embedding._with_edits
+    verified, close_pairs = Counter(), edit_embedding._close_pairs
 
-    def counting(pairs, *others):
-        verified.append(pairs.count())
-        return with_edits(pairs, *others)
+    def counting(pairs, contents, *others):
+        verified[contents.columns[-1]] += pairs.count()
+        return close_pairs(pairs, contents, *others)
 
-    monkeypatch.setattr(edit_embedding, "_with_edits", counting)
+    monkeypatch.setattr(edit_embedding, "_close_pairs", counting)
     texts = [prose(0, 170) + prose(seed, 170) for seed in range(1, 1601)]
     texts += [edited(text, 60) for text in texts[:20]]
     classes = near_copy_classes(documents(spark, enumerate(texts)))
     assert_rows(classes.select("doc_id", "class_id"), [(n, n % 1600) for n in range(len(texts))])
-    assert sum(verified) < 10 * len(texts)
+    assert verified.total() < 10 * len(texts)
+    assert 20 <= verified["text"] < 100
 
 
 def test_awkward_rows_each_get_their_result(spark):

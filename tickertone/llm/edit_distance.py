@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-_BLOCK = 3
+_BLOCK = 8
 _FIRST_STRIDE = 4
 _COLUMNS_AT_ONCE = 128
 

@@ -11,11 +11,16 @@ ones, and each starts at an *anchor*: the few characters whose hash is nearest t
 wherever in the text they stand. A fingerprint holds a *band* of samples from what each walk wrote,
 as one hexadecimal digit each. Texts that agree on a whole band are candidates, and their edit
 distance is verified. With a tenth of the characters edited, nineteen pairs in twenty share a band.
+
+Most candidates meet by chance, and are refused by their *outlines* before any text moves. An
+outline keeps two bits of each character. Edits that turn one text into another do the same for
+their outlines, so no near copy is refused, while unrelated outlines differ by half their length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import islice
@@ -25,11 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup, broadcast_if_small
+from tickertone.joins import MAX_BROADCAST_ROWS, as_lookup, broadcast_if_small
 from tickertone.llm.components import LINKS, component_roots, with_components
 from tickertone.llm.edit_distance import edit_distance
 from tickertone.llm.tiles import map_tiles, meetings, tiled
-from tickertone.llm.workers import with_text_results
+from tickertone.llm.workers import map_cogroups, with_text_results
 from tickertone.sources.scratch import materialize
 
 # Fingerprints are comparable only if they were made with the same values.
@@ -43,13 +48,15 @@ SEED = 2016
 # A bucket with more texts than this is split on further bands.
 CROWDED_ABOVE = 16
 SLICE_TEXTS = 512
+# Pairs are verified in lanes that hold about so many characters.
+LANE_CHARACTERS = 2**21
 
 _DIGITS = WALKS * BAND_DIGITS
 _BAND_BYTES = BAND_DIGITS // 2
 _STEPS = LONGEST_ANCHOR * STEPS_PER_ANCHOR_CHARACTER
 _KEY_BANDS = (1, 3, 9, WALKS)
-_GRAM = 3
-_GRAM_BITS = 9
+_PAIR_OVERHEAD = 256
+_PAIRS = f"{LINKS}, size int"
 _TEXTS_AT_ONCE = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -128,15 +135,15 @@ def near_copy_classes(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("digest"))
     described = with_text_results(
         texts,
-        lambda some, same: zip(fingerprints(some), map(_gram_bitmap, same)),
-        "fingerprint string, grams array<bigint>",
+        lambda some, same: zip(fingerprints(some), map(outline, same)),
+        "fingerprint string, outline binary",
         ["text", "text"],
     )
     # Fingerprints hardly compress, so they are stored and shuffled with two digits to a byte.
     packed = described.withColumn("fingerprint", F.unhex("fingerprint"))
     members = materialize(packed.withColumn("size", F.length("text")).drop("text"))
     nodes = materialize(
-        members.groupBy("digest", "fingerprint", "grams", "size")
+        members.groupBy("digest", "fingerprint", "outline", "size")
         .agg(F.min("doc_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -175,11 +182,11 @@ def _verified_links(nodes: DataFrame, texts: DataFrame, tolerance: Tolerance) ->
     to_pivots = materialize(
         buckets.filter(F.col("node") != F.col("other"))
         .filter(F.abs(size - other_size) <= tolerance.share * F.greatest(size, other_size))
-        .groupBy("node", "other")
+        .groupBy("node", "other", "size")
         .count()
     )
     likeliest = F.min(F.struct(-F.col("count"), "other"))["other"].alias("other")
-    first_pairs = to_pivots.groupBy("node").agg(likeliest)
+    first_pairs = to_pivots.groupBy("node", "size").agg(likeliest)
     links = verified(first_pairs)
 
     untried = to_pivots.join(first_pairs, ["node", "other"], "left_anti")
@@ -190,7 +197,7 @@ def _verified_links(nodes: DataFrame, texts: DataFrame, tolerance: Tolerance) ->
     )
     members = materialize(members.select("bucket", "node", "size", "root", "is_settled"))
     tiles = tiled(members, SLICE_TEXTS, settled=F.col("is_settled"))
-    met = map_tiles(tiles, partial(_unconnected_pairs, tolerance), LINKS).distinct()
+    met = map_tiles(tiles, partial(_unconnected_pairs, tolerance), _PAIRS).distinct()
     return links.union(verified(met.join(to_pivots, ["node", "other"], "left_anti")))
 
 
@@ -246,46 +253,51 @@ def _unconnected_pairs(tolerance: Tolerance, batch: pa.RecordBatch) -> Iterator[
     for left, right in meetings(batch):
         allowed = tolerance.share * np.maximum(sizes[left], sizes[right])
         is_due = (roots[left] != roots[right]) & (abs(sizes[left] - sizes[right]) <= allowed)
-        pairs.append(np.sort([nodes[left[is_due]], nodes[right[is_due]]], axis=0))
-    lower, higher = np.hstack(pairs)
-    yield pa.record_batch({"node": higher, "other": lower})
+        pairs.append(np.stack([left[is_due], right[is_due]]))
+    ends = np.hstack(pairs)
+    lower, higher = np.sort(nodes[ends], axis=0)
+    yield pa.record_batch({"node": higher, "other": lower, "size": sizes[ends].max(axis=0)})
 
 
 def _verified(
     nodes: DataFrame, texts: DataFrame, tolerance: Tolerance, pairs: DataFrame
 ) -> DataFrame:
-    """The pairs within the tolerance. Texts move only for those that their grams leave possible."""
-
-    def lost(grams: str, others: str) -> Column:
-        missing = F.zip_with(grams, others, lambda a, b: a.bitwiseAND(F.bitwise_not(b)))
-        return F.aggregate(missing, F.lit(0), lambda total, bits: total + F.bit_count(bits))
-
-    # Different texts need an edit, and one edit takes away no more grams than a gram is long.
-    most_lost = F.greatest(F.lit(1), lost("grams", "other_grams"), lost("other_grams", "grams"))
-    outlines = nodes.select("node", "size", "grams")
-    lanes = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = materialize(
-        pairs.select("node", "other")
-        .join(outlines, "node")
-        .join(outlines.toDF("other", "other_size", "other_grams"), "other")
-        .filter(most_lost <= _GRAM * F.floor(tolerance.share * F.greatest("size", "other_size")))
-        .select("node", "other", F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane"))
-    )
-    if pairs.isEmpty():
-        return pairs.drop("lane")
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    wanted = materialize(nodes.join(ends, "node").select("digest", "node"))
-    texts = materialize(
-        texts.join(broadcast_if_small(wanted), "digest")[["node", "text"]].dropDuplicates(["node"])
-    )
-    # The pairs of a pivot that many texts meet are verified in many lanes.
-    others = as_lookup(pairs.select("other", "lane").distinct()).join(
-        texts.toDF("other", "other_text"), "other"
-    )
-    spread = pairs.join(texts, "node").repartition(lanes, "other", "lane")
-    both = spread.join(others, ["other", "lane"])
-    close = _with_edits(both, F.lit(True), tolerance).dropna(subset="edits")
-    return materialize(close.select("node", "other"))
+    """The pairs within the tolerance. Texts move only for those whose outlines are within it."""
+    pairs = materialize(pairs.select("node", "other", "size"))
+    possible = _close_pairs(pairs, nodes.select("node", "outline"), spelled_outline, tolerance)
+    if possible.isEmpty():
+        return possible.drop("size")
+    ends = possible.select(F.explode(F.array("node", "other")).alias("node"))
+    wanted = materialize(nodes.select("digest", "node").join(ends, "node", "left_semi"))
+    named = texts.join(broadcast_if_small(wanted), "digest")
+    contents = named.select("node", F.col("text").cast("binary")).distinct()
+    return _close_pairs(possible, contents, bytes.decode, tolerance).drop("size")
+
+
+def _close_pairs(
+    pairs: DataFrame, contents: DataFrame, spell: Callable[[bytes], str], tolerance: Tolerance
+) -> DataFrame:
+    """The pairs whose contents, a binary column beside each ``node``, spell near copies.
+
+    Pairs are dealt evenly into lanes, also those of one pivot. A lane gets each content only once.
+    """
+
+    def verify(own: pa.Table, sent: pa.Table) -> pa.Table:
+        spelled = dict(zip(sent["node"].to_pylist(), map(spell, sent["content"].to_pylist())))
+        ends = (map(spelled.get, own[end].to_pylist()) for end in ("node", "other"))
+        is_close = [edits is not None for edits in map(tolerance.distance, *ends)]
+        return own.drop_columns("lane").filter(is_close)
+
+    count, sizes = pairs.agg(F.count("*"), F.sum("size")).first()
+    if not count:
+        return pairs
+    lanes = math.ceil((2 * sizes + count * _PAIR_OVERHEAD) / LANE_CHARACTERS)
+    lane = F.pmod(F.xxhash64("node", "other"), F.lit(lanes))
+    routes = pairs.select(lane, F.explode(F.array("node", "other"))).toDF("lane", "node").distinct()
+    if 2 * count <= MAX_BROADCAST_ROWS:
+        routes = F.broadcast(routes)
+    sent = contents.toDF("node", "content").join(routes, "node")
+    return materialize(map_cogroups(pairs.withColumn("lane", lane), sent, "lane", verify, _PAIRS))
 
 
 def fingerprints(texts: Iterable[str]) -> list[str]:
@@ -334,11 +346,16 @@ def _tapes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.ndarray((size, _STEPS), np.uint8, ring, strides=(1, 1))[starts]
 
 
-def _gram_bitmap(text: str) -> list[int]:
-    """A bit for the hash of each few characters that occur together in the text."""
-    bits = np.zeros(2**_GRAM_BITS, bool)
-    bits[_gram_hashes(_ring(text), max(len(text) - _GRAM + 1, 0), _GRAM) % len(bits)] = True
-    return np.packbits(bits).view("<i8").tolist()
+def outline(text: str) -> bytes:
+    """The lowest two bits of each character, and a set bit that marks the end."""
+    characters = np.frombuffer(f"{text}\1".encode("utf-32-le"), np.uint8)[::4]
+    return np.packbits(np.column_stack([characters & 2, characters & 1])).tobytes()
+
+
+def spelled_outline(bits: bytes) -> str:
+    """An outline as a text of the digits 0 to 3."""
+    high, low = np.unpackbits(np.frombuffer(bits, np.uint8)).reshape(-1, 2).T
+    return (2 * high + low + ord("0")).tobytes().decode().rstrip("0")[:-1]
 
 
 def _ring(text: str) -> bytes:
