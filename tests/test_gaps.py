@@ -96,6 +96,21 @@ def test_both_scans_equal_a_plain_loop(spark, step):
     assert_rows(gaps.odd_pauses(message_frame(spark, rows), ODD_PAUSE), expected)
 
 
+def test_resume_points_equal_a_plain_walk_over_sampled_blocks(spark):
+    rng, rows, expected = random.Random(2), [], []
+    for number, size in enumerate([1, 2, 3, 40, 600, 900, *rng.choices(range(2, 30), k=40)]):
+        ticker, walk, time = f"t{number}", [], NOON
+        for message_id in sorted(rng.sample(range(-5000, 5000), size)):
+            time += rng.choices([HOUR, -DAY, MINING_HOLE - SECOND, MINING_HOLE], [20, 2, 1, 1])[0]
+            walk.append((message_id, time))
+        holes = [new for old, new in pairwise(walk) if new[1] - old[1] >= MINING_HOLE]
+        point = (*holes[-1], "gap") if holes else (*walk[0], "oldest")
+        expected.append((ticker, *(point if size > 1 else (None, None, "single"))))
+        rows += [message(ticker, message_id, time=time) for message_id, time in walk]
+    line = gaps.timeline(message_frame(spark, rows))
+    assert_rows(gaps.resume_points(line, MINING_HOLE), expected)
+
+
 def test_joined_summaries_equal_those_of_wider_blocks(spark):
     rng = random.Random(1)
     ids = rng.sample(range(-300, 300), 250)

@@ -120,14 +120,22 @@ def _inside_blocks(line: DataFrame, hole: timedelta) -> DataFrame:
     )
 
 
+def _aggregates(**expressions: str) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
 def _block_outline() -> list[Column]:
-    return [
-        F.count("*").alias("block_messages"),
-        F.min("id").alias("first_id"),
-        F.min_by("message_time", "id").alias("first_time"),
-        F.max("id").alias("last_id"),
-        F.max_by("message_time", "id").alias("last_time"),
-    ]
+    return _aggregates(
+        block_messages="count(*)",
+        first_id="min(id)",
+        first_time="min_by(message_time, id)",
+        last_id="max(id)",
+        last_time="max_by(message_time, id)",
+    )
+
+
+def _newest_hole() -> list[Column]:
+    return _aggregates(hole_id="max(hole_id)", hole_time="max_by(message_time, hole_id)")
 
 
 def outline() -> list[Column]:
@@ -137,27 +145,26 @@ def outline() -> list[Column]:
 
 
 def _joined_outline() -> list[Column]:
-    return [
-        F.sum("block_messages").alias("block_messages"),
-        F.min("first_id").alias("first_id"),
-        F.min_by("first_time", "first_id").alias("first_time"),
-        F.max("last_id").alias("last_id"),
-        F.max_by("last_time", "last_id").alias("last_time"),
-    ]
+    return _aggregates(
+        block_messages="sum(block_messages)",
+        first_id="min(first_id)",
+        first_time="min_by(first_time, first_id)",
+        last_id="max(last_id)",
+        last_time="max_by(last_time, last_id)",
+    )
 
 
 def block_summaries(line: DataFrame, hole: timedelta) -> DataFrame:
     """One row per ticker and id block, from which holes can be found without the messages."""
-    hole_id = F.when(F.col("after_hole"), F.col("id"))
     return (
         _inside_blocks(line, hole)
+        .withColumn("hole_id", F.when(F.col("after_hole"), F.col("id")))
         .groupBy(*BLOCK_KEY)
         .agg(
             *_block_outline(),
-            F.count(hole_id).alias("inner_holes"),
-            F.max(hole_id).alias("hole_id"),
-            F.max_by("message_time", hole_id).alias("hole_time"),
-            F.max_by("place", hole_id).cast("long").alias("hole_place"),
+            F.count("hole_id").alias("inner_holes"),
+            *_newest_hole(),
+            F.max_by("place", "hole_id").cast("long").alias("hole_place"),
         )
     )
 
@@ -253,15 +260,33 @@ def newest_stretches(summaries: DataFrame, hole: timedelta) -> DataFrame:
 
 
 def resume_points(line: DataFrame, hole: timedelta) -> DataFrame:
-    """Where mining should go on: just above the newest hole, or else at the oldest message."""
-    reason = (
-        F.when(F.col("messages") == 1, "single").when(F.col("holes") > 0, "gap").otherwise("oldest")
-    )
-    return newest_stretches(block_summaries(line, hole), hole).select(
-        "ticker",
-        F.col("start_id").alias("resume_id"),
-        F.col("start_time").alias("resume_time"),
-        reason.alias("reason"),
+    """Where mining should go on: just above the newest hole, or else at the oldest message.
+
+    Only three messages of a block matter: its first, its last, and that above its newest hole.
+    """
+    time = F.col("message_time")
+    older = F.lag(time).over(Window.partitionBy(*BLOCK_KEY).orderBy("id"))
+    before_seam = F.lag("last_time").over(Window.partitionBy("ticker").orderBy("block"))
+    return (
+        line.repartition(*BLOCK_KEY)
+        .withColumn("hole_id", F.when(is_hole(older, time, hole), F.col("id")))
+        .groupBy(*BLOCK_KEY)
+        .agg(*_block_outline(), *_newest_hole())
+        .withColumn("seam_is_hole", is_hole(before_seam, F.col("first_time"), hole))
+        .withColumns(
+            {
+                "hole_id": F.expr("coalesce(hole_id, if(seam_is_hole, first_id, NULL))"),
+                "message_time": F.coalesce("hole_time", "first_time"),
+            }
+        )
+        .groupBy("ticker")
+        .agg(*_joined_outline(), *_newest_hole())
+        .selectExpr(
+            "ticker",
+            "if(block_messages > 1, coalesce(hole_id, first_id), NULL) AS resume_id",
+            "if(block_messages > 1, coalesce(hole_time, first_time), NULL) AS resume_time",
+            "if(block_messages > 1, if(hole_id IS NULL, 'oldest', 'gap'), 'single') AS reason",
+        )
     )
 
 
@@ -378,23 +403,24 @@ def _pauses_by_parity(messages: DataFrame, pause: timedelta) -> DataFrame:
     narrow = stored.select("ticker", "id", "ingest_seq", time)
     newest_first = Window.partitionBy(*BLOCK_KEY).orderBy(time.isNull(), F.desc("id"))
     pause_id = F.when(is_hole(F.lead(time).over(newest_first), time, pause), F.col("id"))
-    readable_id = F.when(time.isNotNull(), F.col("id"))
+    readable_id = "if(message_time IS NULL, NULL, id)"
+    summary = _aggregates(
+        messages="count(*)",
+        readable="count(message_time)",
+        ingest_seq="min(ingest_seq)",
+        first_stored_id="min_by(id, ingest_seq)",
+        first_id=f"min({readable_id})",
+        first_time=f"min_by(message_time, {readable_id})",
+        last_time=f"max_by(message_time, {readable_id})",
+        odd_id="max(if(is_odd, pause_id, NULL))",
+        even_id="max(if(is_odd, NULL, pause_id))",
+    )
     return (
         with_id_block(narrow, messages, "ticker")
         .repartition(*BLOCK_KEY)
         .withColumns({"pause_id": pause_id, "is_odd": F.row_number().over(newest_first) % 2 == 1})
         .groupBy(*BLOCK_KEY)
-        .agg(
-            F.count("*").alias("messages"),
-            F.count(time).alias("readable"),
-            F.min("ingest_seq").alias("ingest_seq"),
-            F.min_by("id", "ingest_seq").alias("first_stored_id"),
-            F.min(readable_id).alias("first_id"),
-            F.min_by(time, readable_id).alias("first_time"),
-            F.max_by(time, readable_id).alias("last_time"),
-            F.max(F.when(F.col("is_odd"), F.col("pause_id"))).alias("odd_id"),
-            F.max(F.when(~F.col("is_odd"), F.col("pause_id"))).alias("even_id"),
-        )
+        .agg(*summary)
     )
 
 

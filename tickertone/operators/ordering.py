@@ -35,15 +35,16 @@ def with_borders_below(
 ) -> DataFrame:
     """Add how many of the sorted borders lie below a whole number or an array of them; 0 for null.
 
-    Each step of the binary search is a projection of its own, so that Spark compiles it.
+    Each step of the binary search is a column of its own, so that Spark compiles it.
     """
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    kind = f"array<{rows.schema['_sought'].dataType.simpleString()}>"
+    kind = "array<array<bigint>>" if borders and isinstance(borders[0], list) else "array<bigint>"
+    steps, found = {"_sought": value}, "0"
     for power in reversed(range(len(borders).bit_length())):
         middles = f"from_json('{list(borders[2**power - 1 :: 2 ** (power + 1)])}', '{kind}')"
-        step = f"2 * {name} + if(get({middles}, {name}) < _sought, 1, 0)"
-        rows = rows.withColumn(name, F.expr(step))
-    return with_costly(rows.drop("_sought"), name, F.col(name).cast("long"))
+        step = F.expr(f"2 * {found} + if(get({middles}, {found}) < _sought, 1, 0)")
+        found = f"_found_{power}"
+        steps[found] = step
+    return with_costly(rows.withColumns(steps), name, F.expr(f"bigint({found})")).drop(*steps)
 
 
 def with_id_block(rows: DataFrame, messages: DataFrame, *keys: str) -> DataFrame:
