@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import (
     assert_matches_statement,
@@ -101,6 +103,14 @@ def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("aé \t\n\v\f\r\0\x1c\xa0", max_size=9).map(str.encode), min_size=1))
+def test_the_word_stream_holds_what_splitting_each_text_gives(texts):
+    stream, sizes = substring_dedup._word_stream(texts)
+    assert stream == b" ".join([b"", *b" ".join(texts).split(), b""])
+    assert sizes.tolist() == [len(text.split()) for text in texts]
+
+
 def test_many_phrases_are_split_over_automata(monkeypatch):
     monkeypatch.setattr(substring_dedup, "AUTOMATON_BYTES", 10)
     automata = substring_dedup._automata([b" a b ", b" b c ", b" c d ", b" a ", b" d e "])

@@ -47,6 +47,7 @@ _ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
 _HASH_BASE = 0x9E3779B97F4A7C15
 _SPACED_WORD = re.compile(rb"\s*\S+\s*")
+_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 # A word's place in the corpus is its shard's number followed by this many bits for its own.
 _PLACE_BITS = 32
@@ -134,13 +135,16 @@ def _stock_anchors(sample: DataFrame) -> Column:
 def _with_first(pieces: DataFrame, is_stock: Column) -> DataFrame:
     """Add where a piece's wording ``first`` occurs, and whether its anchor's wording ``varies``."""
     anchor, wording = F.col("anchor"), F.col("wording")
-    equal, similar = Window.partitionBy(anchor, wording), Window.partitionBy(anchor)
+    # Wordings fall, so the least row so far is the first of the current one. One pass does it all.
+    in_order = Window.partitionBy(anchor).orderBy(wording.desc(), "rank", "place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    similar = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_others = F.min(wording).over(similar) != F.max(wording).over(similar)
     # A stock anchor is known to vary, so each of its wordings can be an anchor of its own.
     spread = pieces.withColumn("anchor", F.when(is_stock, wording).otherwise(anchor))
     return spread.repartition(anchor).withColumns(
         {
-            "first": F.min(F.struct("rank", "place")).over(equal),
+            "first": F.min(F.struct(wording, "rank", "place")).over(so_far),
             "varies": has_others | (anchor == wording),
         }
     )
@@ -169,16 +173,20 @@ def _matches(pieces: DataFrame, window_words: int) -> DataFrame:
 
 
 class _Shard:
-    """A shard's documents as one row of words, in which ``at`` is a word's number."""
+    """A shard's documents as one ``stream`` of words, in which ``at`` is a word's number.
+
+    Each word has one of the ``spaces`` on either side, so that only whole words can match.
+    """
 
     def __init__(self, docs: pa.Table, window_words: int) -> None:
         ranked = docs.append_column("rank", docs["doc_id"].fill_null(_LAST_ID))
         self.docs = ranked.sort_by([("rank", "ascending"), ("digest", "ascending")])
         self.origin, self.window_words = docs["shard"][0].as_py() << _PLACE_BITS, window_words
         self.texts = self.docs["text"].to_pylist()
-        split = [(text or b"").split() for text in self.texts]
-        self.words, self.sizes = list(chain.from_iterable(split)), list(map(len, split))
-        self.owners = np.repeat(np.arange(len(split)), self.sizes)
+        self.stream, self.sizes = _word_stream([text or b"" for text in self.texts])
+        self.spaces = np.flatnonzero(np.frombuffer(self.stream, np.uint8) == ord(" "))
+        self.owners = np.repeat(np.arange(len(self.texts)), self.sizes)
+        self.size = len(self.owners)
         self.ranks = self.docs["rank"].to_numpy()
 
     def stretches(self) -> pa.Table:
@@ -195,13 +203,14 @@ class _Shard:
 
     def phrases(self, wanted: pa.Table) -> pa.Table:
         """The wanted ranges of words, spelled out."""
-        ranges = zip(wanted["source"].to_numpy() - self.origin, wanted["length"].to_numpy())
-        spelled = [_spelled(self.words[at : at + length]) for at, length in ranges]
+        at, length = wanted["source"].to_numpy() - self.origin, wanted["length"].to_numpy()
+        ranges = zip(self.spaces[at].tolist(), self.spaces[at + length].tolist())
+        spelled = [self.stream[first : last + 1] for first, last in ranges]
         return wanted.drop_columns("shard").append_column("phrase", pa.array(spelled, pa.binary()))
 
     def without_repeats(self, phrases: pa.Table) -> pa.Table:
         """Each document without the occurrences of phrases that come after their first."""
-        edges = np.zeros(len(self.words) + 1, np.int64)
+        edges = np.zeros(self.size + 1, np.int64)
         for start, end in self._later_occurrences(phrases):
             np.add.at(edges, start, 1)
             np.add.at(edges, end, -1)
@@ -218,16 +227,15 @@ class _Shard:
         )
 
     def _later_occurrences(self, phrases: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        stream = _spelled(self.words)
-        spaces = np.flatnonzero(np.frombuffer(stream, np.uint8) == ord(" "))
+        stream = self.stream.decode("latin-1")
         # Of equal phrases an automaton reports the one added last, which must be the earliest.
         phrases = phrases.sort_by([("rank", "descending"), ("source", "descending")])
         for automaton in _automata(phrases["phrase"].to_pylist()):
-            hits = np.fromiter(chain.from_iterable(automaton.iter(stream.decode("latin-1"))), int)
+            hits = np.fromiter(chain.from_iterable(automaton.iter(stream)), int)
             length, rank, source = (
                 phrases[name].to_numpy()[hits[1::2]] for name in ("length", "rank", "source")
             )
-            end = np.searchsorted(spaces, hits[::2])
+            end = np.searchsorted(self.spaces, hits[::2])
             start, owner = end - length, self.owners[end - 1]
             loses_tie = source < self.origin + start
             is_later = np.where(rank == self.ranks[owner], loses_tie, rank < self.ranks[owner])
@@ -237,9 +245,9 @@ class _Shard:
     def _stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each stretch's anchor, first word and number of windows."""
         window, anchor_words = self.window_words, math.ceil(0.4 * self.window_words)
-        if len(self.words) < window:
+        if self.size < window:
             return tuple(np.zeros((3, 0), np.int64))
-        hashes = self._hash(np.arange(len(self.words) - anchor_words + 1), anchor_words)
+        hashes = self._hash(np.arange(self.size - anchor_words + 1), anchor_words)
         at = np.flatnonzero(self.owners[: 1 - window] == self.owners[window - 1 :])
         chosen = at + sliding_window_view(hashes, window - anchor_words + 1).argmin(axis=1)[at]
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
@@ -252,10 +260,12 @@ class _Shard:
 
     @cached_property
     def _prefix_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        size = len(self.words)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, size)
-        sums = np.insert(np.cumsum(hashes * _powers(_HASH_BASE, size)), 0, 0)
-        return sums, _powers(pow(_HASH_BASE, -1, 2**64), size)
+        buffers = [None, pa.py_buffer(self.spaces), pa.py_buffer(self.stream)]
+        words = pa.Array.from_buffers(pa.large_binary(), self.size, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+        shifted = hashes[words.indices.to_numpy()] * _powers(_HASH_BASE, self.size)
+        return np.insert(shifted.cumsum(), 0, 0), _powers(pow(_HASH_BASE, -1, 2**64), self.size)
 
     def _pieces(self, anchors: np.ndarray, at: np.ndarray, windows: np.ndarray) -> pa.Table:
         """Each wording's first occurrence here.
@@ -264,7 +274,7 @@ class _Shard:
         """
         wordings, first, group, _ = np.unique_all(self._hash(at, windows + self.window_words - 1))
         spacing = np.zeros(len(wordings), np.uint64)
-        np.add.at(spacing, group, _powers(_HASH_BASE, len(self.words))[at - at[first][group]] - 1)
+        np.add.at(spacing, group, _powers(_HASH_BASE, self.size)[at - at[first][group]] - 1)
         pieces = {
             "anchor": anchors[first],
             "wording": wordings,
@@ -281,9 +291,14 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.insert(np.cumprod(np.full(count, base, np.uint64)), 0, 1)[:count]
 
 
-def _spelled(words: list[bytes]) -> bytes:
-    """Words with a space on both sides of each, so that only whole words can match."""
-    return b" ".join([b"", *words, b""])
+def _word_stream(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """The words of all texts between single spaces, and how many each text has."""
+    joined = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_PLAIN_SPACES), np.uint8)
+    is_space = joined == ord(" ")
+    follows_space = np.insert(is_space[:-1], 0, False)
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    words_so_far = np.flatnonzero(follows_space & ~is_space).searchsorted(ends)
+    return joined[~(follows_space & is_space)].tobytes(), np.diff(words_so_far, prepend=0)
 
 
 def _automata(phrases: list[bytes]) -> Iterator[ahocorasick.Automaton]:
