@@ -16,6 +16,7 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_rows
 from tests.support.rows import frame
+from tests.test_query_plans import final_plan
 from tickertone.llm import queries, simhash
 from tickertone.llm.components import with_components
 from tickertone.llm.tables import Corpus
@@ -79,6 +80,11 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     )
 
 
+def test_dropping_a_few_copies_shuffles_no_text(spark, sample_data):
+    docs = spark.read.parquet(f"{sample_data}/documents.parquet")
+    assert "Exchange hashpartitioning" not in final_plan(simhash.drop_near_duplicates(docs))
+
+
 def test_a_third_of_all_rows_may_be_copies(spark):
     text = F.when(F.col("id") % 3 == 0, "one and the same").otherwise(
         F.md5(F.col("id").cast("string"))

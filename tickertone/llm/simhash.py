@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup
+from tickertone.joins import as_lookup, broadcast_if_small
 from tickertone.llm.components import LINKS, Forest, with_components
-from tickertone.llm.tables import document_key, one_per_key
+from tickertone.llm.tables import document_key
 from tickertone.llm.tiles import map_tiles, meetings, tiled
 from tickertone.llm.workers import with_text_results
 from tickertone.sources.scratch import materialize
@@ -73,12 +73,27 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one unchanged row of each component: that with the smallest id, null ids last."""
+    """Exactly one unchanged row of each component: that with the smallest id, null ids last.
+
+    If the keys of the rows that go are few enough to broadcast, the other texts are not shuffled.
+    """
     rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    keepers = _grouped(docs, shingle_words, max_distance).groupBy("root")
-    keys = keepers.agg(F.min(rank)["key"].alias("key"))
-    distinct = one_per_key(docs, document_key("text"))
-    return distinct.join(keys, "key", "left_semi").select("document.*")
+    members = materialize(_grouped(docs, shingle_words, max_distance).select("root", "key"))
+    groups = members.groupBy("root").agg(F.min(rank)["key"].alias("kept"), F.count("*").alias("n"))
+    surplus = materialize(
+        members.join(as_lookup(groups.filter("n > 1")), "root")
+        .groupBy("key", (F.col("key") == F.col("kept")).alias("is_kept"))
+        .count()
+        .filter("NOT is_kept OR count > 1")
+    )
+    keyed = docs.select(document_key("text").alias("key"), F.struct("*").alias("document"))
+    kept = keyed.join(broadcast_if_small(surplus), "key", "left_anti")
+    # Repeated rows share their key, so all of them have gone, and one must come back.
+    repeated = surplus.filter("is_kept")
+    if not repeated.isEmpty():
+        repeats = keyed.join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def fingerprint_links(
