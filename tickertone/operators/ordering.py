@@ -23,6 +23,8 @@ from tickertone.sources.scratch import materialize
 ID_BLOCK_BITS = 22
 
 _MAX_SAMPLED_BLOCKS = 65_536
+# With a single sample for each, some blocks would be many times as large as the others.
+_SAMPLES_PER_BLOCK = 6
 
 
 def id_block(ids: Column, bits: int = ID_BLOCK_BITS) -> Column:
@@ -56,8 +58,9 @@ def with_id_block(rows: DataFrame, messages: DataFrame, *keys: str) -> DataFrame
     place = F.array(F.xxhash64(*keys), "id") if keys else F.col("id")
     places = messages.select(place.alias("place"))
     total = places.count()
-    share = min(math.isqrt(total), _MAX_SAMPLED_BLOCKS) / max(total, 1)
-    borders = sorted(row.place for row in places.sample(share, seed=0).collect())
+    wanted = _SAMPLES_PER_BLOCK * min(math.isqrt(total), _MAX_SAMPLED_BLOCKS)
+    sample = places.sample(wanted / max(total, wanted, 1), seed=0).collect()
+    borders = sorted(row.place for row in sample)[_SAMPLES_PER_BLOCK - 1 :: _SAMPLES_PER_BLOCK]
     return with_borders_below(rows, "block", place, borders)
 
 
