@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -54,7 +55,8 @@ def test_an_upsert_leaves_the_files_of_other_partitions_alone(spark, table, tmp_
 def test_a_failed_upsert_leaves_no_trace(spark, table):
     table.upsert(frame(spark, [("a", 1, 1), ("b", 1, 1)], VALUES), position=[1])
     failing = table.read().withColumn("value", F.raise_error("stopped").cast("long"))
-    with pytest.raises(PySparkException, match="stopped"):
+    # If two stages fail at the same moment, Spark wraps both errors in a plain Java exception.
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
         table.upsert(failing, position=[2])
     assert table.position() == [1]
     table.upsert(frame(spark, [("a", 2, 2)], VALUES))
