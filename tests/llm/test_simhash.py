@@ -15,6 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support.compare import assert_rows
+from tests.support.plans import written_steps
 from tests.support.rows import frame
 from tests.test_query_plans import final_plan
 from tickertone.llm import queries, simhash
@@ -94,5 +95,16 @@ def test_a_third_of_all_rows_may_be_copies(spark):
     assert_rows(sizes, [(0, 10_000)])
 
 
+def in_pairs_of_copies(spark, count):
+    return spark.range(count).selectExpr("id AS doc_id", "md5(string(id DIV 2)) AS text")
+
+
+def test_grouping_broadcasts_neither_fingerprints_nor_their_cells(spark):
+    with written_steps() as steps:
+        groups = simhash.near_duplicate_groups(in_pairs_of_copies(spark, 4000))
+    assert not any("Broadcast" in final_plan(step) for step in [*steps, groups])
+    assert_rows(groups.drop("fingerprint"), [(n, n - n % 2) for n in range(4000)])
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
