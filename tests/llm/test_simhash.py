@@ -18,6 +18,7 @@ from tests.support.compare import assert_rows
 from tests.support.plans import written_steps
 from tests.support.rows import frame
 from tests.test_query_plans import final_plan
+from tickertone import joins
 from tickertone.llm import queries, simhash
 from tickertone.llm.components import with_components
 from tickertone.llm.tables import Corpus
@@ -106,5 +107,13 @@ def test_grouping_broadcasts_neither_fingerprints_nor_their_cells(spark):
     assert_rows(groups.drop("fingerprint"), [(n, n - n % 2) for n in range(4000)])
 
 
+def test_dropping_many_copies_broadcasts_none_of_their_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    with written_steps() as steps:
+        kept = simhash.drop_near_duplicates(in_pairs_of_copies(spark, 4000))
+    assert not any("Broadcast" in final_plan(step) for step in [*steps, kept])
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(0, 4000, 2)])
+
+
 def test_no_documents(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
