@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -13,12 +14,13 @@ from tests.support.rows import (
     bar,
     closes,
     element,
+    frame,
     message,
     talk,
     write_data_folder,
 )
 from tickertone.jobs import exports, reports
-from tickertone.sources.exports import publish
+from tickertone.sources.exports import publish, write_csv_per_ticker
 from tickertone.sources.message_store import MessageStore
 from tickertone.sources.tables import Tables
 
@@ -60,6 +62,31 @@ def test_sentiment_export_is_replaced_by_a_rerun(spark, paths, tmp_path):
     assert exports.export_sentiment(spark, messages, blank, str(tmp_path)).isEmpty()
 
 
+def test_an_export_of_many_tickers_makes_one_file_each_and_lists_none(spark, tmp_path):
+    rows = [(f"t{number}", MONDAY, number) for number in range(200)]
+    series = frame(spark, rows, "ticker string, day date, messages bigint")
+    exported = write_csv_per_ticker(series, str(tmp_path), "series", "day")
+    assert_rows(exported, rows)
+    assert len(list(tmp_path.glob("series/ticker=*/*"))) == 200
+    assert not any("ticker=" in file for file in exported.inputFiles())
+
+
+def test_mounted_and_other_file_systems_get_the_same_export(spark, tmp_path):
+    names = ["", "007", "a", "A", "a b", "a+b", "a*", "%2A", "%25", "../é=\n", "null"]
+    values = [(2, 1e-9), (0, None), (1, math.inf), (-700_000, -0.1)]
+    rows = [(name, MONDAY + days * DAY, value) for name in names for days, value in values]
+    series = frame(spark, rows, "ticker string, day date, sentiment double")
+    output = tmp_path / "it's 100% out"
+    assert_rows(write_csv_per_ticker(series, f"file:{output}", "mounted", "day"), rows)
+    with patch("tickertone.sources.exports.mounted_path", return_value=None):
+        assert_rows(write_csv_per_ticker(series, str(output), "other", "day"), rows)
+    mounted, other = (
+        sorted((file.parent.name, file.read_bytes()) for file in output.glob(f"{name}/*/*.csv"))
+        for name in ("mounted", "other")
+    )
+    assert mounted == other and len(mounted) == len(names)
+
+
 def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
     def fail(path):
         raise OSError("disk full")

@@ -8,33 +8,35 @@ kept under ``_replaced``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.sources.folders import exists, rename
+from tickertone.sources.folders import create, exists, mounted_path, rename
+from tickertone.sources.tables import read_table
+
+_TICKER_FILE = "ticker={}/part-00000.csv"
+# The names of an export's tickers, in a folder that readers of the CSV files skip.
+_INDEX = "_index/tickers"
+# What Spark calls the partition of an empty name.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def write_csv_per_ticker(rows: DataFrame, output: str, name: str, day: str) -> DataFrame:
     """Write one CSV file per ticker, with a header and in date order, and read them back.
 
-    ``rows`` holds at most one row per ticker and ``day``, so the calendar bounds each file.
+    ``rows`` holds at most one row per ticker and ``day``, so the calendar bounds each file. Its
+    other columns are numbers.
     """
     spark = rows.sparkSession
-    # The cost lies in opening files, which Spark's sizing of tasks by bytes does not see.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    export = _export_by_tasks if mounted_path(spark, output) else _export_by_hadoop
     # Encoding keeps unusual names intact on any file system and leaves ordinary ones as they are.
-    writer = (
-        rows.withColumn("ticker", F.url_encode("ticker"))
-        .repartition(tasks, "ticker")
-        .sortWithinPartitions("ticker", day)
-        .write.partitionBy("ticker")
-        .option("header", True)
-    )
-    path = publish(spark, output, name, writer.csv)
-    # The declared schema keeps a ticker such as 0000013 from being read as a number.
-    written = spark.read.schema(rows.schema).csv(path, header=True)
+    written = export(rows.withColumn("ticker", F.url_encode("ticker")), output, name, day)
     ticker = F.coalesce(F.url_decode("ticker"), F.lit(""))
     return written.withColumn("ticker", ticker).select(*rows.columns)
 
@@ -58,3 +60,76 @@ def publish(spark: SparkSession, output: str, name: str, write: Callable[[str],
         rename(spark, path, f"{output}/_replaced/{edition}")
     rename(spark, staged, path)
     return path
+
+
+def _by_ticker(rows: DataFrame) -> DataFrame:
+    # The cost lies in opening files, which Spark's sizing of tasks by bytes does not see.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "ticker")
+
+
+def _export_by_hadoop(rows: DataFrame, output: str, name: str, day: str) -> DataFrame:
+    spark = rows.sparkSession
+    writer = _by_ticker(rows).sortWithinPartitions("ticker", day).write.partitionBy("ticker")
+    path = publish(spark, output, name, writer.option("header", True).csv)
+    # The declared schema keeps a ticker such as 0000013 from being read as a number.
+    return spark.read.schema(rows.schema).csv(path, header=True)
+
+
+def _export_by_tasks(rows: DataFrame, output: str, name: str, day: str) -> DataFrame:
+    """The same folders and lines on a mounted file system, with the tasks opening the files.
+
+    There, Hadoop without its native library starts a process for every folder, file and checksum,
+    and Spark's reader gathers the list of all files on the driver.
+    """
+    spark, values, names = rows.sparkSession, rows.drop("ticker").schema, "ticker string"
+    escaped = F.expr("replace(replace(ticker, '%', '%25'), '*', '%2A')")
+    line = F.to_csv(F.struct(*values.names)).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct(day, line)))["line"]
+    files = (
+        rows.withColumn("ticker", F.when(escaped != "", escaped).otherwise(_UNNAMED))
+        .transform(_by_ticker)
+        .groupBy("ticker")
+        .agg(F.concat_ws("\n", F.lit(",".join(values.names)), lines, F.lit("")).alias("text"))
+    )
+
+    def write(staged: str) -> None:
+        create(spark, staged)
+        folder = mounted_path(spark, staged)
+        files.mapInArrow(_file_writer(folder), names).write.parquet(f"{staged}/{_INDEX}")
+        Path(folder, "_SUCCESS").touch()
+
+    path = publish(spark, output, name, write)
+    ticker = F.when(F.col("ticker") != _UNNAMED, F.expr("replace(ticker, '%25', '%')"))
+    return (
+        read_table(spark, f"{path}/{_INDEX}", names)
+        .mapInArrow(_file_reader(mounted_path(spark, path)), f"{names}, text string")
+        .select(ticker.alias("ticker"), F.split("text", "\n").alias("lines"))
+        .select("ticker", F.explode(F.slice("lines", 2, F.size("lines") - 2)).alias("line"))
+        .select("ticker", F.inline(F.array(F.from_csv("line", values.toDDL()))))
+    )
+
+
+def _file_writer(folder: str) -> Callable[[_Batches], _Batches]:
+    def write(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for ticker, text in zip(batch["ticker"], batch["text"]):
+                file = Path(folder, _TICKER_FILE.format(ticker.as_py()))
+                file.parent.mkdir(exist_ok=True)
+                # A task may run twice or die midway, so a file gets its name only when complete.
+                draft = file.with_name(f".{uuid.uuid4().hex}")
+                draft.write_bytes(text.as_buffer())
+                draft.replace(file)
+            yield batch.select(["ticker"])
+
+    return write
+
+
+def _file_reader(folder: str) -> Callable[[_Batches], _Batches]:
+    def read(batches: _Batches) -> _Batches:
+        for batch in batches:
+            for ticker in batch["ticker"].to_pylist():
+                text = Path(folder, _TICKER_FILE.format(ticker)).read_text("utf-8")
+                yield pa.record_batch([[ticker], [text]], names=["ticker", "text"])
+
+    return read

@@ -29,6 +29,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or None if only Hadoop can reach it."""
+    file_system, location = _resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A name for a file or folder as it is now. It changes with its size or modification time."""
     file_system, location = _resolve(spark, path)
