@@ -67,8 +67,10 @@ def test_files_that_are_large_enough_stay(spark, tmp_path, monkeypatch):
         lambda rows: rows.filter("id > 0"),
         lambda rows: rows.union(rows.filter("id = 0")),
         lambda rows: rows.fillna("", ["body"]),
+        lambda rows: rows.withColumns({"ingest_seq": rows.reply_id, "reply_id": rows.ingest_seq}),
+        lambda rows: rows.withColumn("sentiment", rows.sentiment.withField("class", rows.body)),
     ],
-    ids=["lost", "doubled", "altered"],
+    ids=["lost", "doubled", "altered", "moved", "retagged"],
 )
 def test_the_old_files_stay_if_the_new_ones_hold_other_rows(spark, tmp_path, spoil):
     store, draft = grown(spark, tmp_path, 10), PartitionedTable._draft

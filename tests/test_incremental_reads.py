@@ -114,6 +114,20 @@ def test_bloom_filters_skip_the_row_groups_without_a_batchs_ids(spark, wide_stor
     assert rows_scanned((name, number + 1) for name, number in known.items()) == 0
 
 
+def test_a_large_batch_of_old_and_new_ids_meets_none_of_those_between(spark, tmp_path, monkeypatch):
+    store, step = MessageStore(spark, str(tmp_path)), IDS_PER_PERIOD // 1000
+    stored = [message(name, number * step) for name in "ab" for number in range(2000)]
+    store.insert_absent(message_frame(spark, stored))
+    numbers = [*range(-600, 2), *range(1997, 2600)]
+    batch = message_frame(spark, [message("a", number * step) for number in numbers])
+    known = [("a", number * step) for number in (0, 1, 1997, 1998, 1999)]
+    assert_rows(store.read_near(batch).select("ticker", "id"), known)
+
+    monkeypatch.setattr(message_store, "SPAN_SLOTS", 2)
+    added = store.insert_absent(batch).select("id")
+    assert_rows(added, [(number * step,) for number in numbers if not 0 <= number < 2000])
+
+
 def test_an_import_is_repeated_only_if_its_table_has_changed(spark, tmp_path):
     store = MessageStore(spark, str(tmp_path / "store"))
     for size in (1, 2):

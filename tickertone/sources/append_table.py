@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def last_load(self) -> int:
         """The number of the latest append, or 0 if there has been none."""
@@ -40,7 +42,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows as a new load, and return its number."""
         load = self.last_load() + 1
-        rows.write.parquet(self.folder(load))
+        rows.write.options(**self.write_options).parquet(self.folder(load))
         return load
 
     def folder(self, load: int) -> str:

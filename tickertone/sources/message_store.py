@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.joins import ticker_filter
-from tickertone.operators.ordering import with_rank
+from tickertone.joins import MAX_BROADCAST_ROWS, ticker_filter
+from tickertone.operators.ordering import id_block, with_rank
 from tickertone.sources import folders, schemas
 from tickertone.sources.append_table import AppendTable
 from tickertone.sources.partitioned_table import PartitionedTable
+from tickertone.sources.scratch import materialize
 from tickertone.sources.tables import read_messages
 from tickertone.sources.ticker_layout import DEFAULT_BUCKETS, Layout
 
@@ -23,6 +24,10 @@ IDS_PER_PERIOD = 2**31
 # So many ids or names are also handed to Parquet, to skip row groups inside the open partitions.
 MAX_PUSHED_VALUES = 1000
 
+# More ids are summed up as spans, each inside an eighth of a period.
+_SPAN_BITS = 28
+SPAN_SLOTS = MAX_BROADCAST_ROWS
+
 # reply_id names the feed reply that a message was mined from; it is null for other messages.
 _SCHEMA = f"{schemas.TICKER_MESSAGES}, reply_id bigint"
 # Each insert numbers its rows in a range of its own, and imported history keeps the lowest.
@@ -36,6 +41,11 @@ _BLOOM_FILTER_ON_ID = {
     "parquet.bloom.filter.candidates.number#id": "10",
     "parquet.bloom.filter.max.bytes": str(4 * 2**20),
 }
+# These values hardly repeat. Parquet would build a dictionary in every file, only to discard it.
+_NO_DICTIONARIES = {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in ("ingest_seq", "id", "created_at", "body")
+}
 
 
 @dataclass(frozen=True)
@@ -56,11 +66,12 @@ class MessageStore:
     @property
     def table(self) -> PartitionedTable:
         layout = Layout("id", IDS_PER_PERIOD, buckets=self.buckets)
-        return PartitionedTable(self.spark, self.path, _SCHEMA, KEY, layout, _BLOOM_FILTER_ON_ID)
+        options = _BLOOM_FILTER_ON_ID | _NO_DICTIONARIES
+        return PartitionedTable(self.spark, self.path, _SCHEMA, KEY, layout, options)
 
     @property
     def loads(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/_loads", _SCHEMA)
+        return AppendTable(self.spark, f"{self.path}/_loads", _SCHEMA, _NO_DICTIONARIES)
 
     def exists(self) -> bool:
         """Whether ``path`` is a store that has been written to, and not some other table."""
@@ -73,10 +84,17 @@ class MessageStore:
     def read_near(self, batch: DataFrame) -> DataFrame:
         """At least the stored messages that a batch's tickers, and ids if it has any, could match.
 
-        Only their partitions are opened, however many tickers there are.
+        Only their partitions are opened, however many tickers there are. A large batch's ids may
+        range over the whole store, so it is matched by the spans that they cover in each ticker.
         """
-        nearby = self._with_history(self.table.read_near(batch))
-        return nearby.filter(_could_be_in(batch)) if "id" in batch.columns else nearby
+        if "id" not in batch.columns:
+            return self._with_history(self.table.read_near(batch))
+        count, lowest, highest = batch.agg(F.count("id"), F.min("id"), F.max("id")).first()
+        if count <= MAX_PUSHED_VALUES:
+            return self._with_history(self.table.read_near(batch)).filter(_is_among_ids(batch))
+        spans = materialize(_id_spans(batch))
+        nearby = self._with_history(self.table.read_near(spans))
+        return _inside(nearby.filter(F.col("id").between(lowest, highest)), spans)
 
     def read_tickers(self, tickers: Sequence[str]) -> DataFrame:
         """The messages of some tickers, given in any case."""
@@ -160,13 +178,30 @@ def _read_named(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     return read_messages(spark, path).filter(F.col("ticker").isin(names))
 
 
-def _could_be_in(batch: DataFrame) -> Column:
-    """A condition on ``id`` for Parquet: a few ids for its Bloom filters, or else their range."""
-    count, lowest, highest = batch.agg(F.count("id"), F.min("id"), F.max("id")).first()
-    if not 0 < count <= MAX_PUSHED_VALUES:
-        return F.col("id").between(lowest, highest)
+def _is_among_ids(batch: DataFrame) -> Column:
+    """A small batch's ids as a condition for Parquet's Bloom filters."""
     ids = {row.id for row in batch.select("id").dropna().collect()}
-    return F.expr(f"id IN ({', '.join(f'{number}L' for number in ids)})")
+    return F.expr(f"id IN ({', '.join(f'{number}L' for number in ids)})") if ids else F.lit(False)
+
+
+def _id_spans(batch: DataFrame) -> DataFrame:
+    """Each ticker's lowest ``id`` and its highest, in every part of a period where it has any."""
+    parts = batch.groupBy("ticker", id_block(F.col("id"), _SPAN_BITS).alias("part"))
+    return parts.agg(F.min("id").alias("id"), F.max("id").alias("high")).drop("part")
+
+
+def _inside(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """At least the messages inside the spans, found without shuffling a stored one.
+
+    Spans are hashed into a fixed number of slots, so these can be broadcast for a batch of any
+    size. Those that share a slot are merged, which only lets more messages through.
+    """
+    slot = F.pmod(F.xxhash64("ticker", id_block(F.col("id"), _SPAN_BITS)), F.lit(SPAN_SLOTS))
+    slots = spans.groupBy(slot.alias("slot")).agg(
+        F.min("id").alias("low"), F.max("high").alias("high")
+    )
+    is_inside = (slot == F.col("slot")) & F.col("id").between(F.col("low"), F.col("high"))
+    return stored.join(F.broadcast(slots), is_inside, "left_semi")
 
 
 def _stored_columns(rows: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from tickertone.sources import folders
 from tickertone.sources.scratch import cached, materialize
@@ -215,5 +215,16 @@ class PartitionedTable:
 
 
 def _checksum(rows: DataFrame) -> tuple:
-    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
-    return rows.agg(F.count("*"), F.sum(digest)).first()
+    parts = (part for each in rows.schema for part in _hashed_parts(rows[each.name], each.dataType))
+    digests = rows.select(F.xxhash64(*parts).cast("decimal(28, 0)").alias("digest"))
+    return digests.agg(F.count("*"), F.sum("digest")).first()
+
+
+def _hashed_parts(value: Column, kind: DataType) -> Iterator[Column]:
+    """A hash skips nulls, so every value and every field goes with whether it is one."""
+    yield value.isNull()
+    if isinstance(kind, StructType):
+        for each in kind:
+            yield from _hashed_parts(value[each.name], each.dataType)
+    else:
+        yield value if isinstance(kind, AtomicType) else F.to_json(value)
