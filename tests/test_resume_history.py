@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tests.support.rows import HOUR, NOON, frame
 from tickertone.defaults import MINING_HOLE
 from tickertone.jobs.mining import backfill_feed
 from tickertone.operators.messages import timed
-from tickertone.operators.ordering import id_block
+from tickertone.operators.ordering import BlockedOrder, id_block
 from tickertone.operators.resume_history import resume_points_as_of
 from tickertone.sources.message_store import MessageStore
 from tickertone.sources.tables import Tables
@@ -50,6 +51,23 @@ def test_random_histories_under_any_block_size(spark, block_bits):
     assert_rows(resume_points_as_of(line, asked, MINING_HOLE), by_plain_loop(messages, calls))
 
 
+def test_one_long_history_adds_no_work_for_the_short_ones(spark):
+    rng = random.Random(1)
+    sizes = {"long": 700, "longer than one span": 65, **{f"t{number}": 20 for number in range(150)}}
+    messages = [
+        (ticker, number, NOON + 30 * HOUR * number, rng.choice([None, *range(30)]))
+        for ticker, size in sizes.items()
+        for number in range(size)
+    ]
+    calls = [(ticker, call) for ticker in sizes for call in range(30)]
+    line = frame(spark, messages, STORED).withColumn("block", id_block(F.col("id"), 5))
+    asked = frame(spark, calls, "ticker string, reply_id bigint")
+    spy = {"autospec": True, "side_effect": BlockedOrder.with_running}
+    with patch.object(BlockedOrder, "with_running", **spy) as search:
+        assert_rows(resume_points_as_of(line, asked, MINING_HOLE), by_plain_loop(messages, calls))
+    assert sum(call.args[1].count() for call in search.call_args_list) < 2 * len(messages)
+
+
 def test_every_jump_in_the_sample_feed(spark, sample_data, tmp_path):
     names = ["symbol_pages", "feed_replies", "ticker_messages"]
     pages, feed, history = map(Tables(spark, sample_data).path, names)

@@ -8,6 +8,7 @@ tables live in the store's folder, under names that readers of the messages skip
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,8 @@ def _store_until_duplicate(store: MessageStore, decoded_replies: DataFrame) -> D
     known = stored.filter(F.col("reply_id").isNull()).unionByName(from_others)
     offered_again = known.join(delivered.select(*KEY), KEY, "left_semi")
     seen = materialize(read_until_duplicate(delivered, offered_again))
-    store.insert_absent(seen.filter(~F.col("is_duplicate")), DELIVERY_ORDER)
+    # Whatever the history holds has just been marked as a duplicate, so it needs no second search.
+    replace(store, history=None).insert_absent(seen.filter(~F.col("is_duplicate")), DELIVERY_ORDER)
     return seen
 
 
@@ -209,7 +211,8 @@ def backfill_feed(
     )
     replies = read_replies(spark, feed, feed_format).dropna(subset=["reply_id", "run_id"])
     opened = materialize(decoded(replies).transform(ticker_filter(streams)))
-    made = materialize(backfill.budgeted(outcomes(opened).dropDuplicates(["reply_id"]), calls))
+    landed = materialize(outcomes(opened).dropDuplicates(["reply_id"]))
+    made = materialize(backfill.budgeted(landed, calls))
     used = made.filter(F.col("unused").isNull()).select("reply_id")
     seen = _store_until_duplicate(messages, opened.join(used, "reply_id", "left_semi"))
 
@@ -217,7 +220,10 @@ def backfill_feed(
     jumping = materialize(jumps.select("ticker").distinct())
     stored = messages.read_near(jumping).transform(ticker_filter(jumping))
     added = seen.filter(~F.col("is_duplicate")).select(*KEY, "reply_id")
-    line = gaps.timeline(stored).join(added, KEY, "left")
+    # Only a mined message can stem from these calls, so the others skip the join and its shuffle.
+    line, is_mined = gaps.timeline(stored, extra=["reply_id"]), F.col("reply_id").isNotNull()
+    mined = line.filter(is_mined).drop("reply_id").join(added, KEY, "left")
+    line = line.filter(~is_mined).unionByName(mined)
     resume = resume_points_as_of(line, jumps, defaults.MINING_HOLE)
     return backfill.call_log(made, seen, resume, calls)
 

@@ -112,4 +112,6 @@ def _walk_blocks(offers: DataFrame, claims: DataFrame) -> DataFrame:
 
     is_claimed = (F.col("claimed_in") < F.col("block")).eqNullSafe(True).alias("is_duplicate")
     marked = offers.join(claims, _MESSAGE, "left").select(*offers.columns, is_claimed)
-    return marked.groupBy(*_BLOCK).applyInArrow(walk, marked.schema)
+    # The cost lies in the number of blocks, which Spark's sizing of tasks by bytes does not see.
+    tasks = offers.sparkSession.sparkContext.defaultParallelism
+    return marked.repartition(tasks, *_BLOCK).groupBy(*_BLOCK).applyInArrow(walk, marked.schema)

@@ -7,7 +7,7 @@ id blocks (see ``ordering``), so no task ever sorts a whole ticker.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,17 +36,19 @@ BLOCK_SUMMARY = """
 """
 
 
-def timeline(messages: DataFrame, block: Column | None = None) -> DataFrame:
-    """Ticker, id block, id and time of the readable messages.
+def timeline(
+    messages: DataFrame, block: Column | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Ticker, id block, id, time and any ``extra`` columns of the readable messages.
 
     Unless ``block`` is given, a sample is drawn here, by which only the large tickers are cut.
     """
-    readable = timed(messages).select("ticker", "id", "message_time")
+    readable = timed(messages).select("ticker", "id", "message_time", *extra)
     if block is None:
         blocked = with_id_block(readable, messages, "ticker")
     else:
         blocked = readable.withColumn("block", block)
-    return blocked.select(*BLOCK_KEY, "id", "message_time")
+    return blocked.select(*BLOCK_KEY, "id", "message_time", *extra)
 
 
 def fine_timeline(messages: DataFrame, *extra: str) -> DataFrame:

@@ -18,12 +18,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.joins import as_lookup
+from tickertone.joins import as_lookup, never_broadcast
 from tickertone.operators.gaps import BLOCK_KEY, is_hole
 from tickertone.operators.ordering import BlockedOrder, with_rank
 from tickertone.operators.rows import fan_out
 from tickertone.sources.scratch import materialize
 
+# Inside a span of 2**6 steps, runs are compared directly.
+_SHORT_LEVELS = 6
+
 
 @dataclass(frozen=True)
 class _Spans:
@@ -59,7 +62,9 @@ def resume_points_as_of(line: DataFrame, calls: DataFrame, hole: timedelta) -> D
     ``line`` is a timeline with the ``reply_id`` that stored each message, which is null for those
     that were there before. As ever, a ticker with fewer than two messages has no resume point.
     """
-    events = _runs(line, hole).unionByName(calls[["ticker", "reply_id"]], allowMissingColumns=True)
+    # Ranking reads its rows twice, which must not mean sorting all messages twice.
+    runs = materialize(_runs(line, hole))
+    events = runs.unionByName(calls[["ticker", "reply_id"]], allowMissingColumns=True)
     order = [F.asc_nulls_first("reply_id"), F.asc_nulls_last("run.id")]
     steps = materialize(with_rank(events, order, ["ticker"]).withColumnRenamed("rank_no", "step"))
     spans = _Spans((steps.agg(F.max("step")).first()[0] or 1).bit_length())
@@ -119,24 +124,58 @@ def _runs(line: DataFrame, hole: timedelta) -> DataFrame:
 
 def _with_neighbours(runs: DataFrame, spans: _Spans) -> DataFrame:
     """Add the ``older`` and the ``newer`` run between which each one arrived."""
+    return (
+        _nearest_in_short_span(runs)
+        .unionByName(_nearest_in_first_halves(runs, spans))
+        .groupBy("ticker", "step", "run")
+        .agg(F.max("older").alias("older"), F.min("newer").alias("newer"))
+    )
+
+
+def _nearest_in_short_span(runs: DataFrame) -> DataFrame:
+    """Each run's neighbours among the few that arrived just before it."""
+    in_span = Window.partitionBy("ticker", F.shiftright("step", _SHORT_LEVELS)).orderBy("step")
+    own_id = F.col("run.id")
+    return runs.withColumn("recent", F.collect_list("run").over(in_span)).select(
+        "ticker",
+        "step",
+        "run",
+        F.array_max(F.filter("recent", lambda other: other["id"] < own_id)).alias("older"),
+        F.array_min(F.filter("recent", lambda other: other["id"] > own_id)).alias("newer"),
+    )
+
+
+def _nearest_in_first_halves(runs: DataFrame, spans: _Spans) -> DataFrame:
+    """For each longer span with a run in its second half, that run's neighbours in the first.
+
+    A ticker takes part only in the spans whose second half it reaches, so the long history of one
+    costs the others nothing.
+    """
     looks_up = F.col("looks_up")
 
     def mirrored(name: str) -> Column:
         return F.when(looks_up, F.bitwise_not(name)).otherwise(F.col(name))
 
-    both_ways = runs.withColumn("looks_up", F.explode(F.lit([False, True])))
-    offering = both_ways.withColumn("span", spans.holding("step")).withColumn("offer", F.col("run"))
-    asking = both_ways.withColumn("span", spans.tiling("0", "step"))
+    last_steps = runs.groupBy("ticker").agg(F.max("step").alias("last_step"))
+    levels = F.lit(list(range(_SHORT_LEVELS, spans.levels))).cast("array<int>")
+    halves = (
+        runs.join(as_lookup(last_steps), "ticker")
+        .withColumn("level", F.explode(levels))
+        .filter("shiftleft(shiftright(step, level) | 1, level) <= last_step")
+        .withColumn("span", F.expr(f"shiftright(step + {spans.end}, level + 1)"))
+        .withColumn("offer", F.expr("if(getbit(step, level) = 0, run, NULL)"))
+        .select("ticker", "block", "step", "run", "span", "offer")
+        .withColumn("looks_up", F.explode(F.lit([False, True])))
+    )
     return (
         BlockedOrder(["ticker", "span", "looks_up"], mirrored("run.id"), mirrored("block"))
-        .with_running(
-            offering.unionByName(asking, allowMissingColumns=True),
-            carried={"nearest": F.col("offer")},
-        )
+        .with_running(never_broadcast(halves), carried={"nearest": F.col("offer")})
         .filter("offer IS NULL")
-        .groupBy("ticker", "step", "run")
-        .agg(
-            F.max(F.when(~looks_up, F.col("nearest"))).alias("older"),
-            F.min(F.when(looks_up, F.col("nearest"))).alias("newer"),
+        .select(
+            "ticker",
+            "step",
+            "run",
+            F.when(~looks_up, F.col("nearest")).alias("older"),
+            F.when(looks_up, F.col("nearest")).alias("newer"),
         )
     )
