@@ -241,6 +241,27 @@ def test_backfills_close_holes(spark, messages, output):
     )
 
 
+def test_only_crowded_id_ranges_keep_a_summary_of_each_block(spark, messages, output, monkeypatch):
+    monkeypatch.setattr(mining, "CROWDED_RANGE", 10, raising=False)
+
+    def on_days(ticker, days):
+        return [message(ticker, day * 2**24, time=NOON + day * DAY) for day in days]
+
+    thin = ("thin", 3, 1, 9 * 2**24)
+    messages.land(*on_days("busy", range(10, 16)), *on_days("thin", [1, 2, 9]))
+    assert_rows(
+        mining.resume_points(spark, messages.path, output), [("busy", 6, 0, 10 * 2**24), thin]
+    )
+    messages.land(*on_days("busy", [*range(20, 26), 40]))
+    with dying_after(PartitionedTable, "upsert"):
+        mining.resume_points(spark, messages.path, output)
+    messages.land(*on_days("busy", [17, 18, 39]))
+    assert_rows(
+        mining.resume_points(spark, messages.path, output), [("busy", 16, 1, 39 * 2**24), thin]
+    )
+    assert_rows(spark.read.parquet(f"{output}/blocks").groupBy("ticker").count(), [("busy", 16)])
+
+
 def test_prices_and_messages_meet_whichever_comes_first(spark, messages, output, tmp_path):
     downloads = Inbox(tmp_path / "downloads", schemas.PRICE_DOWNLOADS)
     downloads.land(bar("A", MONDAY, 2.0, 3.0, fetch_id=2, volume=None))

@@ -27,6 +27,11 @@ _BLOCK_LAYOUT = Layout("block", period_length=2**_RANGE_BITS)
 _RANGE_LAYOUT = Layout("block", period_length=2**_REGION_BITS)
 _HOUR_LAYOUT = Layout("hour_start", period_length=128, in_days=True)
 
+# A ticker's range with more messages than this also keeps a summary of each block. In a smaller
+# one there would be nearly as many summaries as messages.
+CROWDED_RANGE = 2**14
+_ALL_PARTS = -1
+
 
 def _remember(table: PartitionedTable, batch: DataFrame, number: int) -> None:
     """Append a batch. A replayed one shows twice, so whatever reads the table ignores copies."""
@@ -123,28 +128,24 @@ def resume_points(
     """Publish each ticker's holes and resume point after every batch of messages.
 
     A late message can fall between any two others, so all ids and times are kept, in a table
-    rather than in stream state. A batch rereads the messages of the id blocks that it touches, the
-    block summaries of the ranges around those, and one row for each other range of its tickers.
+    rather than in stream state. A batch rereads the messages of the id ranges that it touches, and
+    one row for each other range of its tickers. Of a crowded range it rereads only the blocks
+    around its own messages, and a summary of each other block.
     """
     timeline = PartitionedTable(spark, f"{output}/timeline", gaps.TIMELINE, layout=_BLOCK_LAYOUT)
     blocks, ranges = (
         PartitionedTable(spark, f"{output}/{name}", gaps.BLOCK_SUMMARY, gaps.BLOCK_KEY, layout)
         for name, layout in (("blocks", _BLOCK_LAYOUT), ("ranges", _RANGE_LAYOUT))
     )
-    table, in_range = resume_points_table(spark, output), 2**_RANGE_BITS - 1
+    table = resume_points_table(spark, output)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with cached(batch):
             _remember(timeline, batch, number)
-            arrived = materialize(batch[gaps.BLOCK_KEY].distinct())
-        # Partitioned by block, dropping the copies of a replayed batch needs no further shuffle.
-        touched = timeline.read(matching=arrived).repartition(*gaps.BLOCK_KEY).distinct()
-        blocks.upsert(gaps.block_summaries(touched, MINING_HOLE))
-        spans = _BLOCK_LAYOUT.spans(arrived).withColumns(
-            {"low": F.col("low").bitwiseAND(~in_range), "high": F.col("high").bitwiseOR(in_range)}
-        )
-        ranges.upsert(gaps.coarser_summaries(blocks.read_spans(spans), MINING_HOLE, _RANGE_BITS))
-        histories = ranges.read(matching=spans.select("ticker"))
+            touched = materialize(_touched_ranges(batch, ranges))
+        summaries = _renewed_summaries(touched, timeline, blocks)
+        ranges.upsert(gaps.coarser_summaries(summaries, MINING_HOLE, _RANGE_BITS))
+        histories = ranges.read(matching=touched.select("ticker"))
         regions = gaps.coarser_summaries(histories, MINING_HOLE, _REGION_BITS)
         stretches = gaps.newest_stretches(regions, MINING_HOLE)
         table.upsert(stretches.withColumnRenamed("start_id", "resume_id"))
@@ -153,3 +154,55 @@ def resume_points(
     line = gaps.timeline(arriving, block=id_block(F.col("id")))
     run_numbered(line, write_batch, output, poll_seconds)
     return table.read()
+
+
+def _touched_ranges(batch: DataFrame, ranges: PartitionedTable) -> DataFrame:
+    """A batch's ranges, whether each ``is_crowded``, and the ``parts`` of it to be read again.
+
+    A replayed batch may count twice, which only makes a range seem crowded a little early.
+    """
+    ranges.recover()
+    arrived = batch.groupBy("ticker", F.shiftright("block", _RANGE_BITS).alias("block")).agg(
+        F.count("*").alias("arrived"), F.bit_or(_part_of_range()).alias("parts")
+    )
+    arrived, before = materialize(arrived), F.zeroifnull("block_messages")
+    return arrived.join(ranges.read_near(arrived), gaps.BLOCK_KEY, "left").select(
+        "ticker",
+        F.shiftleft("block", _RANGE_BITS).alias("first_block"),
+        (before + F.col("arrived") > CROWDED_RANGE).alias("is_crowded"),
+        F.when(before > CROWDED_RANGE, F.col("parts")).otherwise(_ALL_PARTS).alias("parts"),
+    )
+
+
+def _renewed_summaries(
+    touched: DataFrame, timeline: PartitionedTable, blocks: PartitionedTable
+) -> DataFrame:
+    """Summaries of the touched ranges: one for each, or one per block of a crowded one."""
+    line = (
+        _read_ranges(timeline, touched)
+        .filter(F.col("parts").bitwiseAND(_part_of_range()) != 0)
+        .selectExpr("ticker", "if(is_crowded, block, first_block) AS block", "id", "message_time")
+    )
+    # Partitioned by block, dropping the copies of a replayed batch needs no further shuffle.
+    summaries = gaps.block_summaries(line.repartition(*gaps.BLOCK_KEY).distinct(), MINING_HOLE)
+    summaries, crowded = materialize(summaries), touched.filter("is_crowded")
+    if crowded.isEmpty():
+        return summaries
+    columns = summaries.columns
+    blocks.upsert(_join_ranges(summaries, crowded, "left_semi"))
+    others = _join_ranges(summaries, crowded, "left_anti")
+    return others[columns].union(_read_ranges(blocks, crowded)[columns])
+
+
+def _part_of_range() -> Column:
+    """The bit that stands for the sixty-fourth of its range in which a block lies."""
+    return F.expr(f"shiftleft(1L, int(shiftright(block, {_RANGE_BITS - 6}) & 63))")
+
+
+def _read_ranges(table: PartitionedTable, ranges: DataFrame) -> DataFrame:
+    return _join_ranges(table.read_near(ranges.withColumnRenamed("first_block", "block")), ranges)
+
+
+def _join_ranges(rows: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
+    placed = rows.withColumn("first_block", F.col("block").bitwiseAND(-(2**_RANGE_BITS)))
+    return placed.join(ranges, ["ticker", "first_block"], how)
